@@ -1,0 +1,93 @@
+"""Running totals and ranks in ordered groups of any size.
+
+A plain window sorts each group in one task. Here a group is cut into slices along its order;
+each slice is windowed on its own, and only one summary row per slice is carried across them.
+"""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lapwing.sources.scratch import materialize
+
+_SLICE = "_slice"
+
+
+class Total(NamedTuple):
+    """An aggregate whose results for two sets of rows can be combined."""
+
+    value: Column
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def sum_of(value: Column) -> Total:
+    """The sum, 0 over no rows."""
+    return Total(value, F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+
+
+def count_of_rows() -> Total:
+    return sum_of(F.lit(1))
+
+
+def least_of(value: Column) -> Total:
+    return Total(value, F.min, F.least)
+
+
+def greatest_of(value: Column) -> Total:
+    return Total(value, F.max, F.greatest)
+
+
+def with_preceding(
+    rows: DataFrame,
+    group: Sequence[str],
+    slice_by: Column,
+    order: Sequence[Column | str],
+    **totals: Total,
+) -> DataFrame:
+    """Add each of `totals`, taken over the rows that come strictly before a row in its group.
+
+    `slice_by` must never decrease along `order`, and neither it nor a group column may be null
+    (wrap nullable group columns in a struct). `rows` is read twice, so materialize it first if
+    it is costly.
+    """
+    sliced = rows.withColumn(_SLICE, slice_by)
+    before = (Window.unboundedPreceding, -1)
+    in_slice = Window.partitionBy(*group, _SLICE).orderBy(*order).rowsBetween(*before)
+    across_slices = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(*before)
+    carried = (
+        sliced.groupBy(*group, _SLICE)
+        .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
+        .select(
+            *group,
+            _SLICE,
+            *(
+                total.aggregate(F.col(name)).over(across_slices).alias(f"_carried_{name}")
+                for name, total in totals.items()
+            ),
+        )
+    )
+    local = sliced.withColumns(
+        {name: total.aggregate(total.value).over(in_slice) for name, total in totals.items()}
+    )
+    return local.join(carried, [*group, _SLICE]).select(
+        *rows.columns,
+        *(
+            total.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
+            for name, total in totals.items()
+        ),
+    )
+
+
+def with_preceding_overall(rows: DataFrame, order: Sequence[str], **totals: Total) -> DataFrame:
+    """`with_preceding` along one order of all rows, whatever the spread of its values.
+
+    The slices are Spark's sampled range partitions. They are materialized because a second
+    evaluation could sample other boundaries. One row per partition is carried.
+    """
+    ranged = materialize(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
+    return with_preceding(ranged, [], F.col("_range"), order, **totals).drop("_range")
