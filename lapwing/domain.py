@@ -1,22 +1,28 @@
 """Keys and vocabularies of the timing data."""
 
+SESSION = ["session_key"]
 # A car is one driver number in one session.
-CAR = ["session_key", "driver_number"]
+CAR = [*SESSION, "driver_number"]
 LAP = [*CAR, "lap_number"]
+# A run is a car's laps from one exit of the pit lane to the next.
+RUN = [*CAR, "run_number"]
 DRIVER_SEASON = ["driver_number", "year"]
 
 SECTORS = ["duration_sector_1", "duration_sector_2", "duration_sector_3"]
-FLAGS = ["under_safety_car", "under_vsc"]
 
 # The session types, tyre compounds and seasons that the published tables accept.
 SESSION_TYPES = ["Practice", "Qualifying", "Race", "Sprint"]
 COMPOUNDS = ["SOFT", "MEDIUM", "HARD", "INTERMEDIATE", "WET"]
 UNKNOWN_COMPOUND = "UNKNOWN"
+PUBLISHED_COMPOUNDS = [*COMPOUNDS, UNKNOWN_COMPOUND]
 FIRST_SEASON = 2023
 LAST_SEASON = 2026
 
+DRY_COMPOUNDS = ["SOFT", "MEDIUM", "HARD"]
+
 # Published in place of a missing venue name or an unforeseen session type.
 UNKNOWN = "Unknown"
 
 # The race-control category that raises each lap flag.
 FLAG_CATEGORIES = {"under_safety_car": "SafetyCar", "under_vsc": "VSC"}
+FLAGS = list(FLAG_CATEGORIES)

@@ -1 +1 @@
-"""Column expressions shared by the models and reports."""
+"""Spark SQL expressions shared by the models and reports, as text for `selectExpr` and `where`."""

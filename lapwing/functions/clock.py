@@ -1,33 +1,45 @@
 """Timestamp arithmetic that does not depend on the session's time zone."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from lapwing.functions.durations import millis, quotient
+from datetime import UTC, datetime, timedelta
 
 MILLISECOND = 1_000
 SECOND = 1_000 * MILLISECOND
-MINUTE = 60 * SECOND
-DAY = 24 * 60 * MINUTE
+DAY = 24 * 60 * 60 * SECOND
+
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
-def whole(micros: Column, unit: int) -> Column:
+def whole(micros: str, unit: int) -> str:
     """Microseconds rounded down (not towards zero) to a number of whole units."""
-    return quotient(micros - F.pmod(micros, F.lit(unit)), unit)
+    return f"(({micros} - pmod({micros}, {unit})) div {unit})"
+
+
+def micros_between(earlier: str, later: str) -> str:
+    return f"(unix_micros({later}) - unix_micros({earlier}))"
 
 
-def micros_between(earlier: Column | str, later: Column | str) -> Column:
-    return F.unix_micros(later) - F.unix_micros(earlier)
+def millis_between(earlier: str, later: str) -> str:
+    return whole(micros_between(earlier, later), MILLISECOND)
 
 
-def plus_seconds(instant: Column | str, duration: Column) -> Column:
-    return F.timestamp_micros(F.unix_micros(instant) + millis(duration) * MILLISECOND)
+def plus_seconds(instant: str, duration: str) -> str:
+    return f"timestamp_micros(unix_micros({instant}) + bigint({duration} * {SECOND}))"
 
 
-def utc_date(instant: Column | str) -> Column:
-    return F.date_from_unix_date(whole(F.unix_micros(instant), DAY).cast("int"))
+def utc_date(instant: str) -> str:
+    return f"date_from_unix_date(int({whole(f'unix_micros({instant})', DAY)}))"
 
 
-def utc_month(instant: Column | str) -> Column:
+def utc_month(instant: str) -> str:
     """The first day of the instant's UTC month."""
-    return F.trunc(utc_date(instant), "month")
+    return f"trunc({utc_date(instant)}, 'month')"
+
+
+def month_name(day: str) -> str:
+    """A date's month written as YYYY-MM."""
+    return f"format_string('%04d-%02d', year({day}), month({day}))"
+
+
+def epoch_micros(instant: datetime) -> int:
+    """A Python instant, which must carry its time zone, on the scale of `unix_micros`."""
+    return (instant - EPOCH) // timedelta(microseconds=1)

@@ -1,49 +1,51 @@
 """Exact arithmetic on durations, which are published as seconds with three decimals."""
 
-from decimal import Decimal
+SECONDS = "DECIMAL(10,3)"
+TOTAL_SECONDS = "DECIMAL(18,3)"
+MEDIAN_SECONDS = "DECIMAL(11,4)"
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-SECONDS = "decimal(10,3)"
-TOTAL_SECONDS = "decimal(18,3)"
-MEDIAN_SECONDS = "decimal(11,4)"
+def raw_millis(raw: str) -> str:
+    """A raw duration, a double, rounded half-up to whole milliseconds.
+
+    Casting a double to a decimal goes through its text, which costs more than shuffling the row.
+    Only values that are not whole milliseconds already take that way.
+    """
+    nearest = f"rint({raw} * 1000)"
+    rounded = millis(f"CAST({raw} AS {SECONDS})")
+    return f"IF({nearest} / 1000 - {raw} = 0, bigint({nearest}), {rounded})"
 
 
-def seconds(name: str) -> Column:
-    """A raw duration rounded half-up to the millisecond."""
-    return F.col(name).cast(SECONDS)
+def raw_seconds(raw: str) -> str:
+    """A raw duration as it is published."""
+    return seconds(raw_millis(raw))
 
 
-def positive(name: str) -> Column:
-    """The duration if it is above zero, else null, so that aggregates skip it."""
-    return F.when(F.col(name) > 0, F.col(name))
+def millis(duration: str) -> str:
+    """A published duration as whole milliseconds."""
+    return f"bigint({duration} * 1000)"
 
 
-def millis(duration: Column) -> Column:
-    """A decimal duration as whole milliseconds."""
-    return (duration * 1000).cast("bigint")
+def seconds(milliseconds: str) -> str:
+    """Whole milliseconds as a published duration."""
+    return f"CAST({milliseconds} * 0.001 AS {SECONDS})"
 
 
-def quotient(dividend: Column, divisor: Column | int) -> Column:
-    """Integer division, truncating towards zero."""
-    return F.call_function("div", dividend, F.lit(divisor))
+def least_positive(duration: str) -> str:
+    """Aggregate: the least duration above zero, else null."""
+    return f"min(IF({duration} > 0, {duration}, NULL))"
 
 
-def rounded_mean(total: Column, count: Column) -> Column:
+def rounded_mean(total: str, count: str) -> str:
     """``total / count`` rounded once, half away from zero; null when there is nothing to count.
 
     Decimal division would round to its own scale first, and so be a millisecond off whenever
     the mean of a large group lies just below a half-way value.
     """
-    magnitude = quotient(F.abs(total) * 2000 + count, count * 2)
-    mean_millis = F.when(total < 0, -magnitude).otherwise(magnitude)
-    return F.when(count > 0, (mean_millis * F.lit(Decimal("0.001"))).cast(SECONDS))
+    pushed_outwards = f"{total} * 2000 + IF({total} < 0, -{count}, {count})"
+    return seconds(f"(({pushed_outwards}) div nullif(2 * {count}, 0))")
 
 
-def ratio(numerator: Column | str, denominator: Column | str) -> Column:
+def ratio(numerator: str, denominator: str) -> str:
     """The quotient as a double; null when the denominator is zero."""
-    numerator, denominator = (
-        F.col(side) if isinstance(side, str) else side for side in (numerator, denominator)
-    )
-    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+    return f"try_divide(double({numerator}), double({denominator}))"

@@ -1,42 +1,18 @@
-"""Predicates and mappings on lap, stint and session columns."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from lapwing.domain import COMPOUNDS, UNKNOWN_COMPOUND
-
-
-def all_present(names: list[str]) -> Column:
-    """True if none of the columns is null."""
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
-
-
-def has_car() -> Column:
-    return F.col("session_key").isNotNull() & F.col("driver_number").isNotNull()
-
-
-def is_valid_lap() -> Column:
-    """True for raw rows that can be published: a whole key and a lap number from 1."""
-    return has_car() & (F.col("lap_number") > 0)
-
-
-def is_race() -> Column:
-    return F.col("session_type") == "Race"
-
-
-def is_neutralised() -> Column:
-    return F.col("under_safety_car") | F.col("under_vsc")
-
-
-def mapped_compound(name: str = "compound") -> Column:
-    """The upper-cased compound if it is a known one, else UNKNOWN. Blanks are not trimmed."""
-    upper = F.upper(name)
-    return F.when(upper.isin(COMPOUNDS), upper).otherwise(UNKNOWN_COMPOUND)
-
-
-def count_where(condition: Column, data_type: str = "bigint") -> Column:
-    return F.count_if(condition).cast(data_type)
-
-
-def zero_if_null(value: Column | str, data_type: str = "bigint") -> Column:
-    return F.coalesce(value, F.lit(0)).cast(data_type)
+"""Predicates and mappings on lap, stint, event and session columns."""
+
+from lapwing.domain import CAR, COMPOUNDS, FLAG_CATEGORIES, UNKNOWN_COMPOUND
+from lapwing.functions.text import all_present, one_of, quoted
+
+HAS_CAR = all_present(CAR)
+# Raw rows that can be published have a whole key and a lap number from 1.
+IS_VALID_LAP = f"({HAS_CAR} AND lap_number > 0)"
+IS_RACE = "(session_type = 'Race')"
+IS_NEUTRALISED = "(under_safety_car OR under_vsc)"
+IS_FLAG_EVENT = one_of("category", FLAG_CATEGORIES.values())
+# Stints with a missing bound or an inverted range cover no lap.
+COVERS_LAPS = f"({HAS_CAR} AND lap_start <= lap_end)"
+
+# The upper-cased compound if it is a known one. Blanks are not trimmed.
+MAPPED_COMPOUND = (
+    f"IF({one_of('upper(compound)', COMPOUNDS)}, upper(compound), {quoted(UNKNOWN_COMPOUND)})"
+)

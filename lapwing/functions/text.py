@@ -1,0 +1,39 @@
+"""Putting SQL expressions together."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """SQL expressions as columns called by their keywords, for `agg` and `select`."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
+def quoted(text: str) -> str:
+    """`text` as a string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def listed(expressions: Iterable[str]) -> str:
+    return ", ".join(expressions)
+
+
+def one_of(value: str, texts: Iterable[str]) -> str:
+    return f"({value} IN ({listed(map(quoted, texts))}))"
+
+
+def all_present(names: Iterable[str]) -> str:
+    """True if none of the columns is null."""
+    return "(" + " AND ".join(f"{name} IS NOT NULL" for name in names) + ")"
+
+
+def sums(names: Iterable[str]) -> dict[str, str]:
+    """Aggregates for `named` that add up partial counts under the names they have."""
+    return {name: f"sum({name})" for name in names}
+
+
+def zero_if_null(name: str, data_type: str = "BIGINT") -> str:
+    """A count that an outer join may have left null, under its own name."""
+    return f"CAST(coalesce({name}, 0) AS {data_type}) AS {name}"

@@ -1,53 +1,44 @@
-"""Who drove under a number, and for which team."""
+"""Who drove under a number, and for which team.
+
+A record that names a team beats a newer one that doesn't: guest outings often come without.
+"""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lapwing.domain import CAR, DRIVER_SEASON
-from lapwing.functions.laps import has_car
+from lapwing.functions.laps import HAS_CAR
+from lapwing.functions.text import named
+from lapwing.models.sessions import with_session
+from lapwing.operators.frames import best_per_key
 
+HAS_TEAM = "team_name IS NOT NULL"
 
-def season_entries(drivers: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The driver records of known sessions, with the session's year."""
-    numbered = drivers.where(F.col("driver_number").isNotNull())
-    return numbered.join(sessions.select("session_key", "year"), "session_key")
 
+def car_teams(drivers: DataFrame) -> DataFrame:
+    """Each car's team in its session: that of the last record which names one."""
+    return best_per_key(drivers.where(f"{HAS_CAR} AND {HAS_TEAM}"), CAR, ["row_id"], ["team_name"])
 
-def driver_seasons(drivers: DataFrame, sessions: DataFrame) -> DataFrame:
-    """One record per driver and season, resolved or not, and the number of sessions entered.
 
-    A record that names a team beats a newer one that doesn't: guest outings often come without.
-    """
-    chosen = F.max(
-        F.struct(F.col("team_name").isNotNull(), "session_key", "row_id", "full_name", "team_name")
+def driver_seasons(drivers: DataFrame, sessions: DataFrame) -> DataFrame:
+    """One record per driver and season, resolved or not, and the number of sessions entered."""
+    cars = best_per_key(
+        drivers.where(HAS_CAR), CAR, [HAS_TEAM, "row_id"], ["full_name", "team_name"]
     )
+    record = "struct(session_key, full_name AS driver_name, team_name)"
     return (
-        season_entries(drivers, sessions)
+        with_session(cars, sessions, "year")
         .groupBy(*DRIVER_SEASON)
-        .agg(chosen.alias("chosen"), F.count_distinct("session_key").alias("session_count"))
-        .select(
-            *DRIVER_SEASON,
-            "chosen.session_key",
-            F.col("chosen.full_name").alias("driver_name"),
-            "chosen.team_name",
-            "session_count",
+        .agg(
+            *named(
+                chosen=f"max_by({record}, struct({HAS_TEAM}, session_key))",
+                session_count="count(*)",
+            )
         )
+        .selectExpr(*DRIVER_SEASON, "chosen.*", "session_count")
     )
 
 
 def season_drivers(drivers: DataFrame, sessions: DataFrame) -> DataFrame:
     """Name and team per driver and season. A season without any team gives no row."""
-    return (
-        driver_seasons(drivers, sessions)
-        .where(F.col("team_name").isNotNull())
-        .select(*DRIVER_SEASON, "driver_name", "team_name")
-    )
-
-
-def car_teams(drivers: DataFrame) -> DataFrame:
-    """Each car's team in its session: that of the last record which names one."""
-    return (
-        drivers.where(has_car() & F.col("team_name").isNotNull())
-        .groupBy(*CAR)
-        .agg(F.max_by("team_name", "row_id").alias("team_name"))
-    )
+    resolved = driver_seasons(drivers, sessions).where(HAS_TEAM)
+    return resolved.selectExpr(*DRIVER_SEASON, "driver_name", "team_name")

@@ -1,126 +1,114 @@
 """The lap fact table.
 
-Every side table is reduced to one row per lap or car before it is joined, so no join multiplies
-laps, and laps are only ever shuffled by lap or car, never by session.
+Laps, pit stops, stint starts and flag hits all carry a car and a lap number. They are shuffled
+together by car, once, and folded into one row per lap number. So no join can multiply laps, a
+crowded session is spread over its cars, and the result lies where per-car analyses need it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
-from lapwing.domain import CAR, FLAG_CATEGORIES, FLAGS, LAP, SECTORS, UNKNOWN_COMPOUND
-from lapwing.functions.durations import seconds
-from lapwing.functions.laps import has_car, is_valid_lap, mapped_compound
-from lapwing.models.sessions import clean_sessions
-from lapwing.operators.frames import best_per_key
-from lapwing.operators.intervals import windows_holding_events
+from pyspark.sql import DataFrame
+
+from lapwing.domain import CAR, FLAGS, LAP, PUBLISHED_COMPOUNDS, SECTORS, UNKNOWN_COMPOUND
+from lapwing.functions.durations import raw_millis, raw_seconds, seconds
+from lapwing.functions.laps import COVERS_LAPS, IS_VALID_LAP, MAPPED_COMPOUND
+from lapwing.functions.text import listed, named, quoted
+from lapwing.models.flags import FLAGS_FROM_HITS, flag_hits
+from lapwing.models.sessions import with_session
+from lapwing.operators.frames import union_all
+from lapwing.operators.ordered import Ordered, so_far
 from lapwing.sources.raw import RawTables
 from lapwing.sources.schemas import PUBLISHED_COLUMNS
 
 MEASURES = [name for name in PUBLISHED_COLUMNS["lap_times"] if name not in LAP]
-_JOINED = ["compound", "pit_duration", *FLAGS]
 
+# These come from the version of a lap that is kept: the quickest, then the one loaded last.
+_KEPT_DETAILS = [*SECTORS, "is_pit_out_lap", "date_start"]
+
+# A compound covers a lap if, of its stints begun so far, the longest reaches that lap. Where
+# stints overlap, the alphabetically first compound is published.
+_ALPHABETICAL = sorted(PUBLISHED_COMPOUNDS)
+_COVERING_COMPOUND = "CASE {} END".format(
+    " ".join(f"WHEN {name}_reach >= lap_number THEN {quoted(name)}" for name in _ALPHABETICAL)
+)
+
+_EXPRESSIONS = {
+    "lap_duration": seconds("lap_millis"),
+    **{name: raw_seconds(f"kept.{name}") for name in SECTORS},
+    "compound": f"coalesce({_COVERING_COMPOUND}, {quoted(UNKNOWN_COMPOUND)})",
+    "is_pit_out_lap": "coalesce(kept.is_pit_out_lap, false)",
+    "pit_duration": raw_seconds("lane_duration"),
+    **{flag: flag for flag in FLAGS},
+    "date_start": "kept.date_start",
+    "has_stint": f"{_COVERING_COMPOUND} IS NOT NULL",
+}
+
+
+def lap_facts(
+    raw: RawTables,
+    columns: Sequence[str] = tuple(MEASURES),
+    sessions: DataFrame | None = None,
+    scope: DataFrame | None = None,
+) -> DataFrame:
+    """One row per valid lap, with its key and `columns`. Only the tables these need are read.
+
+    Besides the published measures, `date_start` and `has_stint` may be asked for. The flags need
+    the session dimension `sessions`. A `scope` of distinct session keys leaves out all others.
+    """
 
-def lap_facts(raw: RawTables, *columns: str, sessions: DataFrame | None = None) -> DataFrame:
-    """One row per lap with the published measures, or with just the named `columns`.
+    def table(name: str) -> DataFrame:
+        return raw[name] if scope is None else with_session(raw[name], scope, how="left_semi")
 
-    Only the tables that these columns need are read. The raw row's `date_start` may be named too.
-    `sessions` is the session dimension, if it has been built already.
-    """
-    columns = columns or MEASURES
-    laps = kept_laps(raw["laps"], *(name for name in columns if name not in _JOINED))
+    details = [name for name in _KEPT_DETAILS if name in columns]
+    inputs = {"laps": _versions(table("laps"), details)}
     if "pit_duration" in columns:
-        laps = with_pit_duration(laps, raw["pit"])
+        inputs["pit"] = _stops(table("pit"))
+    if "compound" in columns or "has_stint" in columns:
+        inputs["stints"] = _stint_starts(table("stints"))
+    by_car = lap_order(raw, *inputs)
     if any(flag in columns for flag in FLAGS):
-        sessions = clean_sessions(raw, "date_end") if sessions is None else sessions
-        laps = with_flags(laps, flagged_laps(raw["laps"], raw["race_control"], sessions))
-    # Last, because it moves the laps from their own key to the car's, where windows need them.
-    if "compound" in columns:
-        laps = with_compound(laps, raw["stints"])
-    return laps.select(*LAP, *columns)
-
-
-def kept_laps(laps: DataFrame, *columns: str) -> DataFrame:
-    """One row per valid lap, with the `columns` of its quickest version; ties go to the last."""
-    valid = laps.where(is_valid_lap())
-    if not columns:
-        return valid.select(*LAP).distinct()
-    if columns == ("lap_duration",):
-        return valid.groupBy(*LAP).agg(F.min(seconds("lap_duration")).alias("lap_duration"))
-    typed = valid.withColumn("lap_duration", seconds("lap_duration"))
-    kept = best_per_key(typed, LAP, [-F.col("lap_duration"), "row_id"], columns)
-    published = {name: seconds(name) for name in SECTORS}
-    published["is_pit_out_lap"] = F.coalesce("is_pit_out_lap", F.lit(False))
-    return kept.select(*LAP, *(published.get(name, F.col(name)).alias(name) for name in columns))
-
-
-def with_pit_duration(laps: DataFrame, pit: DataFrame) -> DataFrame:
-    """Add the shortest time in the pit lane that is booked on the lap."""
-    stops = pit.groupBy(*LAP).agg(F.min(seconds("lane_duration")).alias("pit_duration"))
-    return laps.join(stops, LAP, "left")
-
-
-def with_covering_stints(laps: DataFrame, stints: DataFrame, label: Column) -> DataFrame:
-    """Add `covering`: the `label` of each distinct stint of the car whose range holds the lap."""
-    stint = F.struct(label.alias("label"), "lap_start", "lap_end")
-    per_car = (
-        stints.where(has_car() & (F.col("lap_start") <= F.col("lap_end")))
-        .groupBy(*CAR)
-        .agg(F.collect_set(stint).alias("stints"))
-    )
-    lap = F.col("lap_number")
-    covering = F.filter("stints", lambda stint: lap.between(stint["lap_start"], stint["lap_end"]))
-    return laps.join(per_car, CAR, "left").select(
-        *laps.columns, F.coalesce(covering["label"], F.array()).alias("covering")
-    )
+        hits = flag_hits(raw["laps"], table("race_control"), sessions, by_car.crowded)
+        inputs["race_control"] = hits, FLAGS_FROM_HITS
 
+    entries = union_all(rows for rows, _ in inputs.values()).where(IS_VALID_LAP)
+    folds = {name: fold for _, per_lap in inputs.values() for name, fold in per_lap.items()}
+    laps = by_car.gather(entries).groupBy(*LAP).agg(*named(**folds))
+    if "stints" in inputs:
+        reaches = {f"{name}_reach": so_far("max", f"{name}_end") for name in _ALPHABETICAL}
+        laps = by_car.add(laps, **reaches)
+    published = (f"{_EXPRESSIONS[name]} AS {name}" for name in columns)
+    return laps.where("driven").selectExpr(*LAP, *published)
 
-def first_compound(covering: Column | str) -> Column:
-    """The compound of a lap: overlapping stints are settled alphabetically."""
-    return F.coalesce(F.array_min(covering), F.lit(UNKNOWN_COMPOUND))
 
+def lap_order(raw: RawTables, *tables: str) -> Ordered:
+    """Each car's rows by lap number, for rows that derive from the named raw `tables`."""
+    return Ordered(CAR, ["lap_number"], raw.crowded(CAR, *tables))
 
-def with_compound(laps: DataFrame, stints: DataFrame) -> DataFrame:
-    covered = with_covering_stints(laps, stints, mapped_compound())
-    return covered.select(*laps.columns, first_compound("covering").alias("compound"))
 
+# Each input is its rows by lap number, and the aggregates that fold those of one lap.
+_Input = tuple[DataFrame, dict[str, str]]
 
-def lap_windows(laps: DataFrame) -> DataFrame:
-    """The time window of every version of a lap: from its start to that of the car's next row.
 
-    Rows without a lap number sort last, so they can close the final lap's window. A null
-    `window_end` means that the window stays open until the session ends.
-    """
-    lap = F.col("lap_number")
-    in_order = Window.partitionBy(*CAR).orderBy(lap.asc_nulls_last(), "row_id")
-    return (
-        laps.where(has_car() & (lap.isNull() | (lap > 0)))
-        .select(*LAP, "row_id", F.col("date_start").alias("window_start"))
-        # Copies only add empty windows; dropping them as they are read keeps a car's rows few.
-        .distinct()
-        .select(*LAP, "window_start", F.lead("window_start").over(in_order).alias("window_end"))
-        .where(lap.isNotNull())
+def _versions(laps: DataFrame, details: Sequence[str]) -> _Input:
+    rows = laps.selectExpr(
+        *LAP, "row_id", f"{raw_millis('lap_duration')} AS lap_millis", *details, "true AS driven"
     )
+    per_lap = {"driven": "max(driven)", "lap_millis": "min(lap_millis)"}
+    if details:
+        per_lap["kept"] = f"max(struct(-lap_millis, row_id, {listed(details)}))"
+    return rows, per_lap
 
 
-def is_flag_event() -> Column:
-    return F.col("category").isin(*FLAG_CATEGORIES.values())
+def _stops(pit: DataFrame) -> _Input:
+    return pit.selectExpr(*LAP, "lane_duration"), {"lane_duration": "min(lane_duration)"}
 
 
-def flagged_laps(laps: DataFrame, race_control: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The few laps in whose windows a safety car or virtual safety car was announced."""
-    events = (
-        race_control.where(is_flag_event())
-        .join(sessions.select("session_key", "date_end"), "session_key", "left")
-        .withColumn("in_open_window", F.col("date") < F.col("date_end"))
-    )
-    held = windows_holding_events(lap_windows(laps), events, ["session_key"], "category")
-    return held.groupBy(*LAP).agg(
-        *(
-            F.bool_or(F.col("category") == category).alias(flag)
-            for flag, category in FLAG_CATEGORIES.items()
-        )
+def _stint_starts(stints: DataFrame) -> _Input:
+    place = f"array_position(array({listed(map(quoted, _ALPHABETICAL))}), {MAPPED_COMPOUND})"
+    rows = stints.where(COVERS_LAPS).selectExpr(
+        *CAR, "greatest(lap_start, 1) AS lap_number", "lap_end", f"{place} AS tyre"
     )
-
-
-def with_flags(laps: DataFrame, flagged: DataFrame) -> DataFrame:
-    return laps.join(flagged, LAP, "left").fillna(False, FLAGS)
+    return rows, {
+        f"{name}_end": f"max(IF(tyre = {number}, lap_end, NULL))"
+        for number, name in enumerate(_ALPHABETICAL, start=1)
+    }

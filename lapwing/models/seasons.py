@@ -1,73 +1,69 @@
 """The season summary of each driver."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lapwing.domain import CAR, DRIVER_SEASON, FLAGS
+from lapwing.domain import CAR, DRIVER_SEASON, DRY_COMPOUNDS, FLAGS
 from lapwing.functions.durations import rounded_mean
-from lapwing.functions.laps import is_race, zero_if_null
-from lapwing.models.drivers import season_drivers
-from lapwing.models.laps import lap_facts
-from lapwing.models.sessions import clean_sessions
-from lapwing.sources.raw import RawTables
+from lapwing.functions.laps import IS_RACE
+from lapwing.functions.text import named, quoted, zero_if_null
+from lapwing.models.sessions import with_session
+from lapwing.sources.schemas import PUBLISHED_COLUMNS
+
+# The race totals that each lap column gives, as aggregates over a car's laps.
+_TOTALS = {
+    "lap_duration": {
+        "timed_laps": "count(lap_duration)",
+        "lap_seconds": "sum(lap_duration)",
+        "fastest_lap_seconds": "min(lap_duration)",
+    },
+    "pit_duration": {"total_pit_stops": "count(pit_duration)", "pit_seconds": "sum(pit_duration)"},
+    **{flag: {f"laps_{flag}": f"count_if({flag})"} for flag in FLAGS},
+    "compound": {
+        f"{name.lower()}_lap_count": f"count_if(compound = {quoted(name)})"
+        for name in DRY_COMPOUNDS
+    },
+}
+# Each published mean, with the totals that it is the quotient of.
+_MEANS = {
+    "avg_lap_duration_seconds": ("lap_seconds", "timed_laps"),
+    "avg_pit_duration_seconds": ("pit_seconds", "total_pit_stops"),
+}
 
-# The published counts of race laps on each dry compound.
-COMPOUND_COUNTS = {"soft_lap_count": "SOFT", "medium_lap_count": "MEDIUM", "hard_lap_count": "HARD"}
+SUMMARISED_COLUMNS = tuple(_TOTALS)
 
 
-def season_stats(drivers: DataFrame, laps: DataFrame, sessions: DataFrame) -> DataFrame:
+def season_stats(
+    drivers: DataFrame,
+    laps: DataFrame,
+    sessions: DataFrame,
+    lap_columns: Sequence[str] = SUMMARISED_COLUMNS,
+) -> DataFrame:
     """Lap counts, pace, stops, safety-car exposure and tyre use for each row of `drivers`.
 
-    `total_laps` covers all sessions; everything else covers races only. Laps are summed per car
-    before they meet their session, so the skewed join on the session key moves cars, not laps.
+    `total_laps` covers all sessions; everything else covers races only. Figures that need other
+    columns than `lap_columns` are left out. Laps are summed per car before they meet their
+    session, so the join on the session key moves cars, not laps.
     """
-    counts = {
-        "total_race_laps": F.count("*"),
-        "timed_laps": F.count("lap_duration"),
-        "total_pit_stops": F.count("pit_duration"),
-        "laps_under_safety_car": F.count_if("under_safety_car"),
-        "laps_under_vsc": F.count_if("under_vsc"),
-        **{name: F.count_if(F.col("compound") == tyre) for name, tyre in COMPOUND_COUNTS.items()},
+    totals = {"total_race_laps": "count(*)"}
+    for column in lap_columns:
+        totals.update(_TOTALS[column])
+    over_races = {
+        name: f"{'min' if name == 'fastest_lap_seconds' else 'sum'}(IF({IS_RACE}, {name}, NULL))"
+        for name in totals
     }
-    sums = {**counts, "lap_seconds": F.sum("lap_duration"), "pit_seconds": F.sum("pit_duration")}
-    per_car = laps.groupBy(*CAR).agg(
-        *(total.alias(name) for name, total in sums.items()),
-        F.count("*").alias("laps"),
-        F.min("lap_duration").alias("fastest"),
-    )
+    per_car = laps.groupBy(*CAR).agg(*named(laps="count(*)", **totals))
     per_season = (
-        per_car.join(sessions.select("session_key", "year", "session_type"), "session_key")
+        with_session(per_car, sessions, "year", "session_type")
         .groupBy(*DRIVER_SEASON)
-        .agg(
-            *(F.sum(F.when(is_race(), F.col(name))).alias(name) for name in sums),
-            F.sum("laps").alias("total_laps"),
-            F.min(F.when(is_race(), F.col("fastest"))).alias("fastest_lap_seconds"),
-        )
+        .agg(*named(total_laps="sum(laps)", **over_races))
     )
 
-    def count(name: str):
-        return zero_if_null(name, "int").alias(name)
-
-    return drivers.join(per_season, DRIVER_SEASON, "left").select(
-        *DRIVER_SEASON,
-        "driver_name",
-        "team_name",
-        count("total_laps"),
-        count("total_race_laps"),
-        rounded_mean(F.col("lap_seconds"), F.col("timed_laps")).alias("avg_lap_duration_seconds"),
-        "fastest_lap_seconds",
-        count("total_pit_stops"),
-        rounded_mean(F.col("pit_seconds"), F.col("total_pit_stops")).alias(
-            "avg_pit_duration_seconds"
-        ),
-        count("laps_under_safety_car"),
-        count("laps_under_vsc"),
-        *(count(name) for name in COMPOUND_COUNTS),
-    )
-
-
-def season_stats_from_raw(raw: RawTables) -> DataFrame:
-    """The season summary as one lazy plan; Spark drops the joins of columns that go unused."""
-    sessions = clean_sessions(raw, "year", "session_type")
-    laps = lap_facts(raw, "lap_duration", "pit_duration", *FLAGS, "compound")
-    return season_stats(season_drivers(raw["drivers"], sessions), laps, sessions)
+    figures = []
+    for name, data_type in PUBLISHED_COLUMNS["driver_season_stats"].items():
+        if name in _MEANS and _MEANS[name][0] in totals:
+            figures.append(f"{rounded_mean(*_MEANS[name])} AS {name}")
+        elif name in totals or name == "total_laps":
+            figures.append(zero_if_null(name, data_type) if data_type == "int" else name)
+    return drivers.join(per_season, DRIVER_SEASON, "left").selectExpr(*drivers.columns, *figures)

@@ -1,31 +1,26 @@
 """The session dimension."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lapwing.domain import UNKNOWN
-from lapwing.functions.laps import is_race
-from lapwing.operators.frames import best_per_key
-from lapwing.sources.raw import RawTables
+from lapwing.domain import SESSION, UNKNOWN
+from lapwing.operators.frames import best_per_key, join_lookup
 from lapwing.sources.schemas import PUBLISHED_COLUMNS
 
-DETAILS = [name for name in PUBLISHED_COLUMNS["sessions"] if name != "session_key"]
+_DETAILS = [name for name in PUBLISHED_COLUMNS["sessions"] if name not in SESSION]
 
 
-def clean_sessions(raw: RawTables, *details: str) -> DataFrame:
+def clean_sessions(sessions: DataFrame) -> DataFrame:
     """One row per session key: the record with the latest start, then the one loaded last.
 
-    A missing venue name becomes Unknown; every other value is kept as it came. Naming `details`
-    leaves the other columns unread.
+    A missing venue name becomes Unknown; every other value is kept as it came.
     """
-    details = details or DETAILS
-    keyed = raw["sessions"].where(F.col("session_key").isNotNull())
-    sessions = best_per_key(keyed, ["session_key"], ["date_start", "row_id"], details)
-    venues = [name for name in ("circuit_short_name", "location") if name in details]
-    return sessions.fillna(UNKNOWN, venues) if venues else sessions
+    keyed = sessions.where("session_key IS NOT NULL")
+    latest = best_per_key(keyed, SESSION, ["date_start", "row_id"], _DETAILS)
+    return latest.fillna(UNKNOWN, ["circuit_short_name", "location"])
 
 
-def races(raw: RawTables, *details: str) -> DataFrame:
-    """The keys and `details` of the sessions that are races."""
-    sessions = clean_sessions(raw, "session_type", *details)
-    return sessions.where(is_race()).drop("session_type")
+def with_session(
+    rows: DataFrame, sessions: DataFrame, *details: str, how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to the named `details` of their session; one session may hold most of them."""
+    return join_lookup(rows, sessions.selectExpr(*SESSION, *details), SESSION, how)

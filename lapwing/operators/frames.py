@@ -3,39 +3,38 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapwing.functions.text import listed, named
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
-    """A few rows that the code itself declares, built without starting a Python worker."""
-    structs = [F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
-
-
 def best_per_key(
-    rows: DataFrame, key: Sequence[str], preference: Sequence[Column | str], columns: Sequence[str]
+    rows: DataFrame, key: Sequence[str], preference: Sequence[str], columns: Iterable[str]
 ) -> DataFrame:
     """One row per key: the `columns` of the row that is greatest by `preference`, nulls least.
 
     This is an aggregation, not a window, so that the rows of a much-repeated key are reduced
     where they are read and do not meet in one task.
     """
-    best = F.max(F.struct(F.struct(*preference).alias("preference"), *columns))
-    return (
-        rows.groupBy(*key)
-        .agg(best.alias("best"))
-        .select(*key, *(F.col("best")[name].alias(name) for name in columns))
-    )
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """A left, inner, semi or anti join in which a null key matches a null key."""
-    renamed = {name: f"right_{name}" for name in key}
-    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    best = f"max_by(struct({listed(columns)}), struct({listed(preference)}))"
+    return rows.groupBy(*key).agg(*named(best=best)).selectExpr(*key, "best.*")
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows`, in which one key may be very common, to a table with few rows per key.
+
+    Spark broadcasts the lookup while it is small. Beyond that, adaptive execution splits a
+    common key over many tasks, but only if both sides come straight from a shuffle. A lookup
+    that was just aggregated by the key would be joined where it lies; passing its key through an
+    identity expression gives it the shuffle that the split needs.
+    """
+    first = key[0]
+    return rows.join(lookup.withColumn(first, F.expr(f"greatest({first}, {first})")), [*key], how)

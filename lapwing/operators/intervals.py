@@ -11,14 +11,11 @@ of event, however long the window and however dense the events.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-_BITS_PER_LEVEL = 4
-_TOP_LEVEL = 15
-# Windows without an end are looked up at a level of their own that has a single cell.
-_OPEN_LEVEL = -1
-_END_OF_TIME = 2**63 - 1
+from lapwing.functions.text import named
+
+_DIGIT_BITS = 4
 
 
 def windows_holding_events(
@@ -26,45 +23,25 @@ def windows_holding_events(
 ) -> DataFrame:
     """Rows of `windows` with each `kind` of event they hold; a pair may come more than once.
 
-    `windows` has `window_start` (included) and `window_end` (excluded). `events` has `date` and
-    `in_open_window`, which says whether a window with a null end reaches that far.
+    `windows` has `window_start` (included) and `window_end` (excluded), and `events` has `date`.
+    A null in any of the three matches nothing.
     """
-    level, start, end = F.col("_level"), F.col("_start"), F.col("_end")
-    lowest_level = F.when(F.col("in_open_window"), _OPEN_LEVEL).otherwise(0)
     cells = (
-        events.where(F.col("date").isNotNull())
-        .select(
-            *group,
-            kind,
-            F.unix_micros("date").alias("_at"),
-            F.explode(F.sequence(lowest_level, F.lit(_TOP_LEVEL))).alias("_level"),
-        )
-        .groupBy(*group, kind, level, _cell(F.col("_at"), level).alias("_cell"))
-        .agg(F.min("_at").alias("_first"), F.max("_at").alias("_last"))
-        .withColumn("_block", F.shiftrightunsigned("_cell", _BITS_PER_LEVEL))
+        events.where("date IS NOT NULL")
+        .selectExpr(*group, kind, "date", f"explode(sequence(0, 63, {_DIGIT_BITS})) AS _low_bits")
+        .groupBy(*group, kind, "_low_bits", *named(_cell="unix_micros(date) >>> _low_bits"))
+        .agg(*named(_first="min(date)", _last="max(date)"))
+        .selectExpr("*", f"_cell >>> {_DIGIT_BITS} AS _block")
     )
-    differing_digit = F.length(F.hex(start.bitwiseXOR(end))) - 1
+    differing_digits = "length(hex(unix_micros(window_start) ^ unix_micros(window_end)))"
     lookups = (
-        windows.withColumns(
-            {
-                "_start": F.unix_micros("window_start"),
-                "_end": F.coalesce(F.unix_micros("window_end"), F.lit(_END_OF_TIME)),
-            }
-        )
-        .where(start < end)
-        .withColumn("_level", F.when(end == _END_OF_TIME, _OPEN_LEVEL).otherwise(differing_digit))
-        .withColumn("_block", F.shiftrightunsigned(_cell(start, level), _BITS_PER_LEVEL))
-    )
-    first_inside, last_inside = (
-        (F.col(name) >= start) & (F.col(name) < end) for name in ("_first", "_last")
+        windows.where("window_start < window_end")
+        .selectExpr("*", f"({differing_digits} - 1) * {_DIGIT_BITS} AS _low_bits")
+        .selectExpr("*", f"unix_micros(window_start) >>> _low_bits >>> {_DIGIT_BITS} AS _block")
     )
+    inside = (f"({at} >= window_start AND {at} < window_end)" for at in ("_first", "_last"))
     return (
-        lookups.join(cells, [*group, "_level", "_block"])
-        .where(first_inside | last_inside)
-        .select(*windows.columns, kind)
+        lookups.join(cells, [*group, "_low_bits", "_block"])
+        .where(" OR ".join(inside))
+        .selectExpr(*windows.columns, kind)
     )
-
-
-def _cell(micros: Column, level: Column) -> Column:
-    shifted = F.call_function("shiftrightunsigned", micros, level * _BITS_PER_LEVEL)
-    return F.when(level == _OPEN_LEVEL, 0).otherwise(shifted)

@@ -1,53 +1,39 @@
 """Exact percentiles of decimal values, from value counts.
 
-Durations are timed to the millisecond, so a group has far fewer distinct values than rows, and
-their number stops growing with the data. Counting them first keeps a crowded group small.
+Durations are timed to the millisecond, so the number of distinct values in a group stops growing
+with the data. Counting them first, where the rows are read, keeps a crowded group small.
 """
 
 from collections.abc import Sequence
-from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from lapwing.functions.durations import quotient
+from lapwing.functions.text import named
+from lapwing.operators.ordered import Ordered, overall, so_far
 
 
-def value_counts(rows: DataFrame, group: Sequence[str], value: str, *extras: Column) -> DataFrame:
-    """One row per group and value, with `occurrences` and any further aggregates.
+def value_counts(rows: DataFrame, group: Sequence[str], value: str, **extras: str) -> DataFrame:
+    """One row per group and non-null value, with `occurrences` and any further aggregates.
 
-    Group the result by `group` again and aggregate it with `percentile` or `median`.
+    `rows_up_to` counts the group's rows with this value or a lower one. Group the result by
+    `group` again, which needs no further shuffle, and aggregate it with `percentile` or `median`.
     """
-    ordered = Window.partitionBy(*group).orderBy(value)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        rows.groupBy(*group, value)
-        .agg(F.count("*").alias("occurrences"), *extras)
-        .withColumns(
-            {
-                "rows_up_to": F.sum("occurrences").over(so_far),
-                "group_rows": F.sum("occurrences").over(whole),
-            }
-        )
+    counts = rows.groupBy(*group, value).agg(*named(occurrences="count(*)", **extras))
+    return Ordered(group, [value], crowded=None).add(
+        counts.where(f"{value} IS NOT NULL"),
+        rows_up_to=so_far("sum", "occurrences"),
+        group_rows=overall("sum", "occurrences"),
     )
 
 
-def occurrences(condition: Column | None = None) -> Column:
-    """Aggregate over `value_counts`: the number of original rows, or of those that qualify."""
-    counted = F.col("occurrences")
-    return F.sum(counted if condition is None else F.when(condition, counted).otherwise(0))
-
-
-def percentile(value: str, percent: int) -> Column:
+def percentile(value: str, percent: int) -> str:
     """Aggregate over `value_counts`: the exact percentile, interpolated between neighbours."""
-    hundredths = (F.col("group_rows") - 1) * percent
-    place = quotient(hundredths, 100)
-    lower = F.min(F.when(F.col("rows_up_to") > place, F.col(value)))
-    upper = F.min(F.when(F.col("rows_up_to") > place + 1, F.col(value)))
-    fraction = F.max(hundredths % 100).cast("decimal(2,0)") * F.lit(Decimal("0.01"))
-    return lower + (F.coalesce(upper, lower) - lower) * fraction
+    hundredths = f"(group_rows - 1) * {percent}"
+    lower = f"min(IF(rows_up_to > {hundredths} div 100, {value}, NULL))"
+    upper = f"min(IF(rows_up_to > ({hundredths} + 99) div 100, {value}, NULL))"
+    fraction = f"CAST(max({hundredths} % 100) AS DECIMAL(2,0)) * 0.01"
+    return f"({lower} + ({upper} - {lower}) * {fraction})"
 
 
-def median(value: str) -> Column:
+def median(value: str) -> str:
     return percentile(value, 50)

@@ -1,11 +1,14 @@
 """A source folder holds one Parquet file or folder per table, named ``<table>.parquet``."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapwing.functions.text import all_present
+from lapwing.operators.frames import union_all
+from lapwing.operators.ordered import crowded_groups
 from lapwing.sources.schemas import SOURCE_COLUMNS, ddl
 
 
@@ -29,22 +32,32 @@ def stream_table(
 
 
 class RawTables:
-    """The six raw tables, wherever they come from. Each is opened on first use.
+    """The input tables by name, wherever they come from. Each is opened on first use.
 
-    Besides its record's fields a table has `row_id`, of any sortable type: later rows have
+    Besides its record's fields a raw table has `row_id`, of any sortable type: later rows have
     higher ones, and rows with the same one are copies.
     """
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open = cache(open_table)
+        self._crowded: dict[tuple[str, ...], dict[str, str | None]] = {}
 
     @classmethod
     def read(cls, spark: SparkSession, source: str) -> "RawTables":
         return cls(lambda name: read_table(spark, source, name))
 
-    def transform(self, change: Callable[[DataFrame], DataFrame]) -> "RawTables":
-        """The same tables with `change` applied to each."""
-        return RawTables(lambda name: change(self[name]))
-
     def __getitem__(self, name: str) -> DataFrame:
         return self._open(name)
+
+    def where(self, condition: str) -> "RawTables":
+        """The rows of each table that meet `condition`."""
+        return RawTables(lambda name: self[name].where(condition))
+
+    def crowded(self, group: Sequence[str], *names: str) -> str | None:
+        """The `crowded_groups` among the non-null keys of the named tables, each checked once."""
+        known = self._crowded.setdefault(tuple(group), {})
+        if unchecked := [name for name in names if name not in known]:
+            keys = union_all(self[name].selectExpr(*group) for name in unchecked)
+            found = crowded_groups(keys.where(all_present(group)), group)
+            known.update(dict.fromkeys(unchecked, found))
+        return " OR ".join(sorted({known[name] for name in names} - {None})) or None

@@ -1,21 +1,28 @@
 """Parquet tables that readers never see half-written.
 
-Every write goes to a new folder below the table's path and counts only once Spark has put its
-``_SUCCESS`` marker there. Nothing is overwritten or deleted, so a job may read the table that it
-replaces, and a job that is stopped leaves the previous contents in place.
+Every write goes to a new numbered folder below the table's path and counts only once the
+``_SUCCESS`` marker is there. Nothing is overwritten or deleted, so a job may read the table that
+it replaces, and a job that is stopped leaves the previous contents in place. A table takes one
+writer at a time.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from lapwing.functions.text import listed, named
+from lapwing.operators.frames import join_lookup, union_all
+from lapwing.session import concurrently
+from lapwing.sources.raw import table_path
+from lapwing.sources.schemas import ddl
 
 _FOLDER_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
-_COMMIT = "_commit"
+_MARKER = "_SUCCESS"
+_MAX_LISTED_KEYS = 1_000
 
 
 class Part(NamedTuple):
@@ -26,130 +33,175 @@ class Part(NamedTuple):
     path: str
 
 
-class Table:
-    """A table that is replaced as a whole."""
+class _Folders:
+    """The numbered folders below one path."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.path = str(path).rstrip("/")
 
     def exists(self) -> bool:
-        return bool(_current_parts(self.spark, self.path))
+        return bool(self._current())
 
+    def last_commit(self) -> int | None:
+        return max((part.last for part in self._current()), default=None)
+
+    def superseded(self) -> list[str]:
+        """The folders that no new reader will open, for a retention job to clear."""
+        current = self._current()
+        return [part.path for part in self._complete() if part not in current]
+
+    def _new_folder(self, first: int, last: int) -> str:
+        return f"{self.path}/{first:06d}-{last:06d}-{uuid.uuid4().hex[:12]}"
+
+    def _current(self, before: int | None = None) -> list[Part]:
+        """The complete folders that no later one stands in for, oldest first."""
+        current: list[Part] = []
+        for part in self._complete():
+            if before is None or part.last < before:
+                current.append(part)
+                before = part.first
+        return current[::-1]
+
+    def _complete(self) -> list[Part]:
+        file_system, markers = self._hadoop_path(f"{self.path}/*/{_MARKER}")
+        parts = []
+        for marker in file_system.globStatus(markers) or []:
+            name = marker.getPath().getParent().getName()
+            if numbers := _FOLDER_NAME.fullmatch(name):
+                parts.append(Part(int(numbers[1]), int(numbers[2]), f"{self.path}/{name}"))
+        return sorted(parts, key=lambda part: (-part.last, part.first, part.path))
+
+    def _hadoop_path(self, text: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(text)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class _Replaceable(_Folders):
     def location(self) -> str:
-        """The plain Parquet folder that holds the current contents."""
-        parts = _current_parts(self.spark, self.path)
+        """The plain folder that holds the current contents."""
+        parts = self._current()
         if not parts:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
         return parts[-1].path
 
+    def _next_version(self) -> str:
+        return self._new_folder(0, (self.last_commit() or 0) + 1)
+
+
+class Table(_Replaceable):
+    """A table that is replaced as a whole."""
+
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.location())
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the table's contents, and return them as stored."""
-        version = max((part.last for part in _current_parts(self.spark, self.path)), default=0) + 1
-        folder = _write_part(rows, self.path, 0, version, partition_by)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        return _write(rows, self._next_version(), partition_by)
+
+
+class Release(_Replaceable):
+    """Tables that are replaced together, laid out as ``<name>.parquet`` like a source folder."""
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(table_path(self.location(), name))
+
+    def replace(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Make `tables` the release's contents, and return them as stored."""
+        folder = self._next_version()
+        writes = (partial(_write, rows, table_path(folder, name)) for name, rows in tables.items())
+        stored = concurrently(self.spark, *writes)
+        file_system, marker = self._hadoop_path(f"{folder}/{_MARKER}")
+        file_system.create(marker).close()
+        return dict(zip(tables, stored))
 
 
-class GrowingTable:
+class GrowingTable(_Folders):
     """A table that is changed by numbered commits, each costing only its own rows.
 
     With a `key`, a commit's rows take the place of all earlier rows that share their key;
-    without one, they are appended. A number is committed at most once, so that a repeated load
-    or a replayed micro-batch changes nothing.
+    without one, they are appended. Numbers must rise, and one that has been passed is ignored,
+    so that a repeated load or a replayed micro-batch changes nothing.
     """
 
     # Beyond this many folders, those after the first are folded into one.
     MAX_PARTS = 32
-    # A lookup of up to this many values is pushed into the scan as a list, a larger one as a range.
-    MAX_LISTED_VALUES = 1000
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = ()
+        self, spark: SparkSession, path: str, columns: Mapping[str, str], key: Sequence[str] = ()
     ):
-        self.spark = spark
-        self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        super().__init__(spark, path)
+        self.columns = dict(columns)
         self.key = list(key)
 
-    def last_commit(self) -> int | None:
-        return max((part.last for part in _current_parts(self.spark, self.path)), default=None)
-
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that the commits numbered below `before` left."""
-        return self._merged(_current_parts(self.spark, self.path, before))
+        return self._merged(self._current(before)).where("_present").selectExpr(*self.columns)
 
     def lookup(self, wanted: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame:
         """The rows that match `wanted`. Files without its values of ``on[0]`` are skipped."""
-        parts = _current_parts(self.spark, self.path, before)
-        if not parts:
-            return self._merged(parts)
-        values = wanted.select(on[0]).dropna()
-        listed = [row[0] for row in values.distinct().take(self.MAX_LISTED_VALUES + 1)]
-        if len(listed) <= self.MAX_LISTED_VALUES:
-            nearby = F.col(on[0]).isin(listed)
-        else:
-            nearby = F.col(on[0]).between(*values.agg(F.min(on[0]), F.max(on[0])).first())
-        matches = self._merged(parts).where(nearby)
-        return matches.join(wanted.select(*on).distinct(), list(on), "left_semi")
-
-    def commit(self, number: int, rows: DataFrame) -> None:
-        parts = _current_parts(self.spark, self.path)
+        rows = self.read(before)
+        if not self._current(before):
+            return rows
+        nearby = rows.where(key_filter(wanted, on[0]))
+        return join_lookup(nearby, wanted.selectExpr(*on).distinct(), on, "left_semi")
+
+    def commit(self, number: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
+        """Add `rows`. The keys in `cleared` lose their earlier rows even if they get no new one."""
+        parts = self._current()
         if parts and number <= parts[-1].last:
             return
         if len(parts) > self.MAX_PARTS:
-            self._write(self._merged(parts[1:]), parts[1].first, parts[-1].last)
-        self._write(rows, number, number)
+            self._fold(parts[1:])
+        changes = [rows.selectExpr(*self.columns, "true AS _present")]
+        if cleared is not None and parts:
+            changes.append(cleared.selectExpr(*self.key, "false AS _present"))
+        self._store(union_all(changes), number, number)
 
     def compact(self) -> None:
         """Fold all commits into one folder, after which reading needs no join."""
-        parts = _current_parts(self.spark, self.path)
+        parts = self._current()
         if len(parts) > 1:
-            self._write(self._merged(parts), parts[0].first, parts[-1].last)
+            self._fold(parts)
+
+    def _fold(self, parts: Sequence[Part]) -> None:
+        self._store(self._merged(parts), parts[0].first, parts[-1].last)
 
-    def _write(self, rows: DataFrame, first: int, last: int) -> None:
-        stamped = rows.select(*self.schema.names, F.lit(last).cast("bigint").alias(_COMMIT))
-        _write_part(stamped, self.path, first, last)
+    def _store(self, rows: DataFrame, first: int, last: int) -> None:
+        typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
+        stamped = rows.selectExpr(*typed, "_present", f"{last}L AS _commit")
+        _write(stamped, self._new_folder(first, last))
 
     def _merged(self, parts: Sequence[Part]) -> DataFrame:
-        if not parts:
-            columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(0).select(*columns).limit(0)
         rows = self._scan(parts)
-        if self.key and len(parts) > 1:
-            newest = self._scan(parts[1:]).groupBy(*self.key).agg(F.max(_COMMIT).alias("_newest"))
-            rows = rows.join(newest, self.key, "left").where(
-                F.col("_newest").isNull() | (F.col(_COMMIT) == F.col("_newest"))
-            )
-        return rows.select(*self.schema.names)
+        if not self.key or len(parts) < 2:
+            return rows
+        # The first folder is the large one, and nothing in it can displace a later row.
+        newest = self._scan(parts[1:]).groupBy(*self.key).agg(*named(_newest="max(_commit)"))
+        return join_lookup(rows, newest, self.key, "left").where("_commit >= coalesce(_newest, 0)")
 
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
-        stored = StructType(list(self.schema)).add(_COMMIT, "long")
-        return self.spark.read.schema(stored).parquet(*(part.path for part in parts))
+        stored = {**self.columns, "_present": "boolean", "_commit": "bigint"}
+        if not parts:
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in stored.items())
+            return self.spark.sql(f"SELECT {listed(nulls)} LIMIT 0")
+        return self.spark.read.schema(ddl(stored)).parquet(*(part.path for part in parts))
+
+
+def key_filter(wanted: DataFrame, column: str) -> str:
+    """A condition that Parquet can skip files by, true for all of `wanted`'s integer `column`.
+
+    It lists the values while they are few, and gives their range otherwise.
+    """
+    values = wanted.selectExpr(column).where(f"{column} IS NOT NULL")
+    few = [str(row[0]) for row in values.distinct().take(_MAX_LISTED_KEYS + 1)]
+    if len(few) <= _MAX_LISTED_KEYS:
+        return f"{column} IN ({listed(few)})" if few else "false"
+    least, greatest = values.selectExpr(f"min({column})", f"max({column})").first()
+    return f"{column} >= {least} AND {column} <= {greatest}"
 
 
-def _write_part(
-    rows: DataFrame, path: str, first: int, last: int, partition_by: Sequence[str] = ()
-) -> str:
-    folder = f"{path}/{first:06d}-{last:06d}-{uuid.uuid4().hex[:12]}"
+def _write(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(folder)
-    return folder
-
-
-def _current_parts(spark: SparkSession, path: str, before: int | None = None) -> list[Part]:
-    """The complete folders that no later one stands in for, oldest first."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
-    complete = []
-    for marker in markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers) or []:
-        name = marker.getPath().getParent().getName()
-        if numbers := _FOLDER_NAME.fullmatch(name):
-            complete.append(Part(int(numbers[1]), int(numbers[2]), f"{path}/{name}"))
-    current: list[Part] = []
-    for part in sorted(complete, key=lambda part: (-part.last, part.first, part.path)):
-        if before is None or part.last < before:
-            current.append(part)
-            before = part.first
-    return current[::-1]
+    writer.parquet(folder, partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

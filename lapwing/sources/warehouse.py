@@ -1,12 +1,14 @@
 """Where the jobs keep their tables: one folder per layer below a root."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from lapwing.functions.text import quoted
+from lapwing.session import concurrently
 from lapwing.sources.scratch import new_folder
-from lapwing.sources.tables import GrowingTable, Table
+from lapwing.sources.tables import GrowingTable, Release, Table
 
 
 class Warehouse:
@@ -25,10 +27,13 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, self.path(name))
 
+    def release(self, name: str) -> Release:
+        return Release(self.spark, self.path(name))
+
     def growing_table(
-        self, name: str, schema: StructType | str, key: Sequence[str] = ()
+        self, name: str, columns: Mapping[str, str], key: Sequence[str] = ()
     ) -> GrowingTable:
-        return GrowingTable(self.spark, self.path(name), schema, key)
+        return GrowingTable(self.spark, self.path(name), columns, key)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -37,10 +42,20 @@ class Warehouse:
         """Replace the table, and return its rows as stored."""
         return self.table(name).replace(rows, partition_by)
 
+    def replace_each(
+        self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()
+    ) -> list[DataFrame]:
+        """Replace independent tables side by side, and return their rows as stored."""
+        writes = (partial(self.replace, name, rows, partition_by) for name, rows in tables.items())
+        return concurrently(self.spark, *writes)
+
+    def register_layer(self, layer: str) -> None:
+        """Give the layer a namespace of exactly its name in the session's catalog."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {quoted(self.path(layer))}")
+
     def register_table(self, name: str) -> None:
         """Point the catalog's external table of this name at the current contents."""
-        self._create_namespace(name)
-        location = _string_literal(self.table(name).location())
+        location = quoted(self.table(name).location())
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
         else:
@@ -48,15 +63,5 @@ class Warehouse:
 
     def register_view(self, name: str, parquet_path: str) -> None:
         """Define a catalog view that shows all rows and columns at `parquet_path`."""
-        self._create_namespace(name)
-        quoted = parquet_path.replace("`", "``")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{quoted}`")
-
-    def _create_namespace(self, name: str) -> None:
-        layer = name.split(".")[0]
-        location = _string_literal(self.path(layer))
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {location}")
-
-
-def _string_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        escaped = parquet_path.replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{escaped}`")
