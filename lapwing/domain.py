@@ -7,6 +7,7 @@ LAP = [*CAR, "lap_number"]
 # A run is a car's laps from one exit of the pit lane to the next.
 RUN = [*CAR, "run_number"]
 DRIVER_SEASON = ["driver_number", "year"]
+CIRCUIT = "circuit_short_name"
 
 SECTORS = ["duration_sector_1", "duration_sector_2", "duration_sector_3"]
 

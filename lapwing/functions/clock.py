@@ -2,44 +2,51 @@
 
 from datetime import UTC, datetime, timedelta
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lapwing.functions.columns import ColumnOrName, column
+
+# Lengths of time in microseconds.
 MILLISECOND = 1_000
 SECOND = 1_000 * MILLISECOND
 DAY = 24 * 60 * 60 * SECOND
 
-EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
-def whole(micros: str, unit: int) -> str:
+def whole(micros: Column, unit: int) -> Column:
     """Microseconds rounded down (not towards zero) to a number of whole units."""
-    return f"(({micros} - pmod({micros}, {unit})) div {unit})"
+    return F.call_function("div", micros - F.pmod(micros, unit), F.lit(unit))
 
 
-def micros_between(earlier: str, later: str) -> str:
-    return f"(unix_micros({later}) - unix_micros({earlier}))"
+def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    return F.unix_micros(later) - F.unix_micros(earlier)
 
 
-def millis_between(earlier: str, later: str) -> str:
+def millis_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return whole(micros_between(earlier, later), MILLISECOND)
 
 
-def plus_seconds(instant: str, duration: str) -> str:
-    return f"timestamp_micros(unix_micros({instant}) + bigint({duration} * {SECOND}))"
+def plus_seconds(instant: ColumnOrName, seconds: ColumnOrName) -> Column:
+    """The instant moved on by an exact decimal number of seconds."""
+    return F.timestamp_micros(F.unix_micros(instant) + (column(seconds) * SECOND).cast("bigint"))
 
 
-def utc_date(instant: str) -> str:
-    return f"date_from_unix_date(int({whole(f'unix_micros({instant})', DAY)}))"
+def utc_date(instant: ColumnOrName) -> Column:
+    return F.date_from_unix_date(whole(F.unix_micros(instant), DAY).cast("int"))
 
 
-def utc_month(instant: str) -> str:
+def utc_month(instant: ColumnOrName) -> Column:
     """The first day of the instant's UTC month."""
-    return f"trunc({utc_date(instant)}, 'month')"
+    return F.trunc(utc_date(instant), "month")
 
 
-def month_name(day: str) -> str:
+def month_name(day: ColumnOrName) -> Column:
     """A date's month written as YYYY-MM."""
-    return f"format_string('%04d-%02d', year({day}), month({day}))"
+    return F.format_string("%04d-%02d", F.year(day), F.month(day))
 
 
-def epoch_micros(instant: datetime) -> int:
-    """A Python instant, which must carry its time zone, on the scale of `unix_micros`."""
-    return (instant - EPOCH) // timedelta(microseconds=1)
+def from_micros(micros: int) -> datetime:
+    """A value of `unix_micros` as a Python instant. Collected timestamps would lose their zone."""
+    return _EPOCH + timedelta(microseconds=micros)

@@ -1,51 +1,62 @@
 """Exact arithmetic on durations, which are published as seconds with three decimals."""
 
-SECONDS = "DECIMAL(10,3)"
-TOTAL_SECONDS = "DECIMAL(18,3)"
-MEDIAN_SECONDS = "DECIMAL(11,4)"
+from decimal import Decimal
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def raw_millis(raw: str) -> str:
-    """A raw duration, a double, rounded half-up to whole milliseconds.
+from lapwing.functions.columns import ColumnOrName, column, ratio
 
-    Casting a double to a decimal goes through its text, which costs more than shuffling the row.
-    Only values that are not whole milliseconds already take that way.
-    """
-    nearest = f"rint({raw} * 1000)"
-    rounded = millis(f"CAST({raw} AS {SECONDS})")
-    return f"IF({nearest} / 1000 - {raw} = 0, bigint({nearest}), {rounded})"
-
-
-def raw_seconds(raw: str) -> str:
-    """A raw duration as it is published."""
-    return seconds(raw_millis(raw))
+SECONDS = "decimal(10,3)"
+TOTAL_SECONDS = "decimal(18,3)"
+MEDIAN_SECONDS = "decimal(11,4)"
 
 
-def millis(duration: str) -> str:
+def millis(duration: ColumnOrName) -> Column:
     """A published duration as whole milliseconds."""
-    return f"bigint({duration} * 1000)"
+    return (column(duration) * 1000).cast("bigint")
 
 
-def seconds(milliseconds: str) -> str:
+def seconds(milliseconds: ColumnOrName) -> Column:
     """Whole milliseconds as a published duration."""
-    return f"CAST({milliseconds} * 0.001 AS {SECONDS})"
+    return (column(milliseconds) * Decimal("0.001")).cast(SECONDS)
 
 
-def least_positive(duration: str) -> str:
+def raw_millis(name: str) -> Column:
+    """The named raw duration, a double, rounded half-up to whole milliseconds.
+
+    Casting a double to a decimal goes through its text, which costs more than shuffling the row.
+    Only values that are not whole milliseconds already take that way.
+    """
+    return F.expr(
+        f"""IF(rint({name} * 1000) / 1000 - {name} = 0,
+               bigint(rint({name} * 1000)),
+               bigint(CAST({name} AS {SECONDS}) * 1000))"""
+    )
+
+
+def positive(duration: ColumnOrName) -> Column:
+    """The duration if it is above zero, else null."""
+    duration = column(duration)
+    return F.when(duration > 0, duration)
+
+
+def least_positive(duration: ColumnOrName) -> Column:
     """Aggregate: the least duration above zero, else null."""
-    return f"min(IF({duration} > 0, {duration}, NULL))"
+    return F.min(positive(duration))
 
 
-def rounded_mean(total: str, count: str) -> str:
+def unrounded_mean(duration: ColumnOrName) -> Column:
+    """Aggregate: the exact total over the count. `avg` would round decimals to seven places."""
+    return ratio(F.sum(duration), F.count(duration))
+
+
+def rounded_mean(total: ColumnOrName, count: ColumnOrName) -> Column:
     """``total / count`` rounded once, half away from zero; null when there is nothing to count.
 
     Decimal division would round to its own scale first, and so be a millisecond off whenever
     the mean of a large group lies just below a half-way value.
     """
-    pushed_outwards = f"{total} * 2000 + IF({total} < 0, -{count}, {count})"
-    return seconds(f"(({pushed_outwards}) div nullif(2 * {count}, 0))")
-
-
-def ratio(numerator: str, denominator: str) -> str:
-    """The quotient as a double; null when the denominator is zero."""
-    return f"try_divide(double({numerator}), double({denominator}))"
+    total, count = column(total), column(count)
+    pushed_outwards = total * 2000 + F.when(total < 0, -count).otherwise(count)
+    return seconds(F.call_function("div", pushed_outwards, F.nullifzero(count * 2)))

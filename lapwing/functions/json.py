@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARKER = "lapwing: end of body"
 _EMPTY_ARRAY = r"\A[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*\z"
 # Spark's own cast also takes a bare year or time of day, which name no instant.
 _DATE_AND_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
@@ -18,9 +19,11 @@ def array_elements(body: Column) -> Column:
     The parser stops after the first value it finds. A marker placed behind the body makes it
     read on, so that trailing text is noticed too.
     """
-    framed = F.concat(F.lit('{"elements":'), body, F.lit(',"complete":true}'))
-    parsed = F.from_json(framed, "elements array<string>, complete boolean", _STRICT)
-    return F.get(F.filter(F.array(parsed), lambda frame: frame["complete"]), 0)["elements"]
+    framed = F.concat(F.lit("["), body, F.lit(f',["{_END_MARKER}"]]'))
+    parsed = F.from_json(framed, "array<array<string>>", _STRICT)
+    # Filtering a one-element array looks at the parsed value twice without parsing it twice.
+    whole = F.filter(F.array(parsed), lambda frame: F.get(F.get(frame, 1), 0) == _END_MARKER)
+    return F.get(F.get(whole, 0), 0)
 
 
 def is_empty_array(body: Column) -> Column:
@@ -39,7 +42,8 @@ def loose_record(element: Column, fields: Mapping[str, str]) -> Column:
 def typed_field(value: Column, data_type: str) -> Column:
     """A field of a `loose_record` as its declared type; null if it cannot be read as one."""
     if data_type == "string":
-        return F.when(~json_type(value).isin("object", "array"), value.try_cast("string"))
+        is_scalar = ~json_type(F.schema_of_variant(value)).isin("object", "array")
+        return F.when(is_scalar, value.try_cast("string"))
     if data_type == "timestamp":
         in_utc = F.when(value.rlike(_UTC_OFFSET), value).otherwise(F.concat(value, F.lit("Z")))
         return F.when(value.rlike(_DATE_AND_TIME), in_utc.try_cast("timestamp"))
@@ -52,14 +56,14 @@ def typed_field(value: Column, data_type: str) -> Column:
     return value.try_cast(data_type)
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: null, boolean, string, object, array or number."""
-    schema = F.schema_of_variant(value)
+def json_type(variant_schema: Column) -> Column:
+    """What `schema_of_variant` says, as null, boolean, string, object, array or number."""
+    outermost = F.substring_index(variant_schema, "<", 1)
     return (
-        F.when(value.isNull() | (schema == "VOID"), "null")
-        .when(schema == "BOOLEAN", "boolean")
-        .when(schema == "STRING", "string")
-        .when(schema.startswith("OBJECT"), "object")
-        .when(schema.startswith("ARRAY"), "array")
+        F.when(outermost.isNull() | (outermost == "VOID"), "null")
+        .when(outermost == "BOOLEAN", "boolean")
+        .when(outermost == "STRING", "string")
+        .when(outermost == "OBJECT", "object")
+        .when(outermost == "ARRAY", "array")
         .otherwise("number")
     )

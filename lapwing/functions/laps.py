@@ -1,18 +1,34 @@
 """Predicates and mappings on lap, stint, event and session columns."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from lapwing.domain import CAR, COMPOUNDS, FLAG_CATEGORIES, UNKNOWN_COMPOUND
-from lapwing.functions.text import all_present, one_of, quoted
-
-HAS_CAR = all_present(CAR)
-# Raw rows that can be published have a whole key and a lap number from 1.
-IS_VALID_LAP = f"({HAS_CAR} AND lap_number > 0)"
-IS_RACE = "(session_type = 'Race')"
-IS_NEUTRALISED = "(under_safety_car OR under_vsc)"
-IS_FLAG_EVENT = one_of("category", FLAG_CATEGORIES.values())
-# Stints with a missing bound or an inverted range cover no lap.
-COVERS_LAPS = f"({HAS_CAR} AND lap_start <= lap_end)"
-
-# The upper-cased compound if it is a known one. Blanks are not trimmed.
-MAPPED_COMPOUND = (
-    f"IF({one_of('upper(compound)', COMPOUNDS)}, upper(compound), {quoted(UNKNOWN_COMPOUND)})"
-)
+from lapwing.functions.columns import all_present
+
+
+def is_valid_lap() -> Column:
+    """Raw rows that can be published have a whole key and a lap number from 1."""
+    return all_present(CAR) & (F.col("lap_number") > 0)
+
+
+def is_race() -> Column:
+    return F.col("session_type") == "Race"
+
+
+def is_neutralised() -> Column:
+    return F.col("under_safety_car") | F.col("under_vsc")
+
+
+def is_flag_event() -> Column:
+    return F.col("category").isin(*FLAG_CATEGORIES.values())
+
+
+def has_known_compound() -> Column:
+    return F.col("compound") != UNKNOWN_COMPOUND
+
+
+def mapped_compound() -> Column:
+    """A stint's upper-cased compound if that is a known one. Blanks are not trimmed."""
+    upper = F.upper("compound")
+    return F.when(upper.isin(COMPOUNDS), upper).otherwise(UNKNOWN_COMPOUND)

@@ -4,41 +4,37 @@ A record that names a team beats a newer one that doesn't: guest outings often c
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lapwing.domain import CAR, DRIVER_SEASON
-from lapwing.functions.laps import HAS_CAR
-from lapwing.functions.text import named
+from lapwing.functions.columns import all_present, named
 from lapwing.models.sessions import with_session
 from lapwing.operators.frames import best_per_key
 
-HAS_TEAM = "team_name IS NOT NULL"
-
 
 def car_teams(drivers: DataFrame) -> DataFrame:
     """Each car's team in its session: that of the last record which names one."""
-    return best_per_key(drivers.where(f"{HAS_CAR} AND {HAS_TEAM}"), CAR, ["row_id"], ["team_name"])
+    with_team = drivers.where(all_present([*CAR, "team_name"]))
+    return best_per_key(with_team, CAR, ["row_id"], ["team_name"])
 
 
 def driver_seasons(drivers: DataFrame, sessions: DataFrame) -> DataFrame:
     """One record per driver and season, resolved or not, and the number of sessions entered."""
-    cars = best_per_key(
-        drivers.where(HAS_CAR), CAR, [HAS_TEAM, "row_id"], ["full_name", "team_name"]
+    has_team = F.isnotnull("team_name")
+    records = drivers.where(all_present(CAR)).withColumnRenamed("full_name", "driver_name")
+    cars = best_per_key(records, CAR, [has_team, "row_id"], ["driver_name", "team_name"])
+    chosen = F.max_by(
+        F.struct("session_key", "driver_name", "team_name"), F.struct(has_team, "session_key")
     )
-    record = "struct(session_key, full_name AS driver_name, team_name)"
     return (
         with_session(cars, sessions, "year")
         .groupBy(*DRIVER_SEASON)
-        .agg(
-            *named(
-                chosen=f"max_by({record}, struct({HAS_TEAM}, session_key))",
-                session_count="count(*)",
-            )
-        )
-        .selectExpr(*DRIVER_SEASON, "chosen.*", "session_count")
+        .agg(*named(chosen=chosen, session_count=F.count("*")))
+        .select(*DRIVER_SEASON, "chosen.*", "session_count")
     )
 
 
 def season_drivers(drivers: DataFrame, sessions: DataFrame) -> DataFrame:
     """Name and team per driver and season. A season without any team gives no row."""
-    resolved = driver_seasons(drivers, sessions).where(HAS_TEAM)
-    return resolved.selectExpr(*DRIVER_SEASON, "driver_name", "team_name")
+    resolved = driver_seasons(drivers, sessions).where("team_name IS NOT NULL")
+    return resolved.select(*DRIVER_SEASON, "driver_name", "team_name")

@@ -1,60 +1,35 @@
-"""Which laps were driven when a safety car or virtual safety car was announced."""
+"""Which laps were being driven when a safety car or virtual safety car was announced.
+
+Every raw version of a lap has a window, from its start to that of the car's next raw row, or
+else to the session's end. A lap is flagged if any of its windows holds an event.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lapwing.domain import CAR, FLAG_CATEGORIES, LAP, SESSION
-from lapwing.functions.laps import HAS_CAR, IS_FLAG_EVENT
-from lapwing.functions.text import named, quoted
+from lapwing.functions.laps import is_flag_event
 from lapwing.models.sessions import with_session
-from lapwing.operators.frames import union_all
-from lapwing.operators.intervals import windows_holding_events
-from lapwing.operators.ordered import Ordered, following
-
-# Aggregates that turn the `flag_hits` of a lap, if there are any, into its flags.
-FLAGS_FROM_HITS = {flag: f"coalesce(max({flag}), false)" for flag in FLAG_CATEGORIES}
-
-
-def flag_hits(
-    laps: DataFrame, race_control: DataFrame, sessions: DataFrame, crowded_cars: str | None
-) -> DataFrame:
-    """A row with one flag set, or several rows, for each lap whose window holds a flag event."""
-    events = race_control.where(IS_FLAG_EVENT)
-    windows = lap_windows(laps, _eventful(sessions, events), crowded_cars)
-    return windows_holding_events(windows, events, SESSION, "category").selectExpr(
-        *LAP, *(f"category = {quoted(name)} AS {flag}" for flag, name in FLAG_CATEGORIES.items())
-    )
+from lapwing.operators.intervals import join_events
+from lapwing.operators.ordered import Running, following
 
 
-def lap_windows(laps: DataFrame, sessions: DataFrame, crowded_cars: str | None) -> DataFrame:
-    """The time window of every raw version of a lap in `sessions`.
+def next_version() -> dict[str, Running]:
+    """The start of the car's next raw lap row, which may be null. Other entries are skipped."""
+    return {"next_version": following(F.when(F.col("is_lap"), F.struct("date_start")))}
 
-    It runs from the row's start to that of the car's next row, or else to the session's end.
-    Rows without a lap number sort last, so they can close the final lap's window.
-    """
-    starts = laps.where(f"{HAS_CAR} AND (lap_number IS NULL OR lap_number > 0)").selectExpr(
-        *LAP, "row_id", "date_start AS window_start"
-    )
-    if crowded_cars:
-        # Copies only add empty windows, and no order can tell them apart to spread them out.
-        starts = starts.distinct()
-    in_order = Ordered(CAR, ["lap_number IS NULL", "lap_number", "row_id"], crowded_cars)
-    by_car = in_order.spread(with_session(starts, sessions, "date_end"))
-    return (
-        in_order.add(by_car, next_start=following("window_start"))
-        .where("lap_number IS NOT NULL")
-        .selectExpr(*LAP, "window_start", "coalesce(next_start, date_end) AS window_end")
+
+def with_flag_events(entries: DataFrame, race_control: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Left-join entries that have their `next_version` to the `category` of their flag events."""
+    windows = with_session(entries, sessions, "date_end", how="left").withColumns(
+        {
+            "window_start": F.col("date_start"),
+            "window_end": F.coalesce("next_version.date_start", "date_end"),
+        }
     )
+    return join_events(windows, race_control.where(is_flag_event()), "session_key", "category")
 
 
-def _eventful(sessions: DataFrame, events: DataFrame) -> DataFrame:
-    """The keys and ends of the sessions, known or not, that have events. Most have none."""
-    marks = [
-        sessions.selectExpr(*SESSION, "date_end"),
-        events.selectExpr(*SESSION, "true AS eventful"),
-    ]
-    return (
-        union_all(marks)
-        .groupBy(*SESSION)
-        .agg(*named(date_end="max(date_end)", eventful="max(eventful)"))
-        .where("eventful")
-    )
+def of_flagged_sessions(rows: DataFrame, race_control: DataFrame) -> DataFrame:
+    """The rows of sessions that have a flag event at all. Most have none."""
+    flagged = race_control.where(is_flag_event()).select("session_key").distinct()
+    return with_session(rows, flagged, how="left_semi")

@@ -1,114 +1,127 @@
 """The lap fact table.
 
-Laps, pit stops, stint starts and flag hits all carry a car and a lap number. They are shuffled
-together by car, once, and folded into one row per lap number. So no join can multiply laps, a
-crowded session is spread over its cars, and the result lies where per-car analyses need it.
+Lap versions, pit stops and stint starts all carry a car and a lap number. They are shuffled
+together by car, once, sorted once, and folded into one row per lap. So no join can multiply
+laps, a crowded session is spread over its cars, and the result lies where per-car analyses
+need it.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lapwing.domain import CAR, FLAGS, LAP, PUBLISHED_COMPOUNDS, SECTORS, UNKNOWN_COMPOUND
-from lapwing.functions.durations import raw_millis, raw_seconds, seconds
-from lapwing.functions.laps import COVERS_LAPS, IS_VALID_LAP, MAPPED_COMPOUND
-from lapwing.functions.text import listed, named, quoted
-from lapwing.models.flags import FLAGS_FROM_HITS, flag_hits
-from lapwing.models.sessions import with_session
+from lapwing.domain import CAR, FLAG_CATEGORIES, FLAGS, LAP, SECTORS, UNKNOWN_COMPOUND
+from lapwing.functions.columns import all_present, named, or_false
+from lapwing.functions.durations import raw_millis, seconds
+from lapwing.functions.laps import is_valid_lap, mapped_compound
+from lapwing.models.flags import next_version, of_flagged_sessions, with_flag_events
+from lapwing.models.stints import compound_reaches, covering_compounds, stint_starts
 from lapwing.operators.frames import union_all
-from lapwing.operators.ordered import Ordered, so_far
+from lapwing.operators.ordered import Ordered
+from lapwing.operators.skew import is_small
 from lapwing.sources.raw import RawTables
 from lapwing.sources.schemas import PUBLISHED_COLUMNS
 
-MEASURES = [name for name in PUBLISHED_COLUMNS["lap_times"] if name not in LAP]
+MEASURES = tuple(name for name in PUBLISHED_COLUMNS["lap_times"] if name not in LAP)
 
 # These come from the version of a lap that is kept: the quickest, then the one loaded last.
 _KEPT_DETAILS = [*SECTORS, "is_pit_out_lap", "date_start"]
 
-# A compound covers a lap if, of its stints begun so far, the longest reaches that lap. Where
-# stints overlap, the alphabetically first compound is published.
-_ALPHABETICAL = sorted(PUBLISHED_COMPOUNDS)
-_COVERING_COMPOUND = "CASE {} END".format(
-    " ".join(f"WHEN {name}_reach >= lap_number THEN {quoted(name)}" for name in _ALPHABETICAL)
-)
-
-_EXPRESSIONS = {
-    "lap_duration": seconds("lap_millis"),
-    **{name: raw_seconds(f"kept.{name}") for name in SECTORS},
-    "compound": f"coalesce({_COVERING_COMPOUND}, {quoted(UNKNOWN_COMPOUND)})",
-    "is_pit_out_lap": "coalesce(kept.is_pit_out_lap, false)",
-    "pit_duration": raw_seconds("lane_duration"),
-    **{flag: flag for flag in FLAGS},
-    "date_start": "kept.date_start",
-    "has_stint": f"{_COVERING_COMPOUND} IS NOT NULL",
-}
+# Raw rows without a lap number are never published, but can close the last lap's window.
+_AFTER_ALL_LAPS = 2**31 - 1
+_ENTRY_ORDER = ["lap_number", "unnumbered", "row_id"]
 
 
 def lap_facts(
-    raw: RawTables,
-    columns: Sequence[str] = tuple(MEASURES),
-    sessions: DataFrame | None = None,
-    scope: DataFrame | None = None,
+    raw: RawTables, sessions: DataFrame | None, columns: Sequence[str] = MEASURES
 ) -> DataFrame:
     """One row per valid lap, with its key and `columns`. Only the tables these need are read.
 
-    Besides the published measures, `date_start` and `has_stint` may be asked for. The flags need
-    the session dimension `sessions`. A `scope` of distinct session keys leaves out all others.
+    Besides the published measures, `date_start` and `has_stint` may be asked for. The session
+    dimension `sessions` is needed for the flags only.
     """
-
-    def table(name: str) -> DataFrame:
-        return raw[name] if scope is None else with_session(raw[name], scope, how="left_semi")
-
-    details = [name for name in _KEPT_DETAILS if name in columns]
-    inputs = {"laps": _versions(table("laps"), details)}
+    entries = {"laps": _versions(raw["laps"])}
+    running = {}
     if "pit_duration" in columns:
-        inputs["pit"] = _stops(table("pit"))
+        entries["pit"] = _stops(raw["pit"])
     if "compound" in columns or "has_stint" in columns:
-        inputs["stints"] = _stint_starts(table("stints"))
-    by_car = lap_order(raw, *inputs)
-    if any(flag in columns for flag in FLAGS):
-        hits = flag_hits(raw["laps"], table("race_control"), sessions, by_car.crowded)
-        inputs["race_control"] = hits, FLAGS_FROM_HITS
-
-    entries = union_all(rows for rows, _ in inputs.values()).where(IS_VALID_LAP)
-    folds = {name: fold for _, per_lap in inputs.values() for name, fold in per_lap.items()}
-    laps = by_car.gather(entries).groupBy(*LAP).agg(*named(**folds))
-    if "stints" in inputs:
-        reaches = {f"{name}_reach": so_far("max", f"{name}_end") for name in _ALPHABETICAL}
-        laps = by_car.add(laps, **reaches)
-    published = (f"{_EXPRESSIONS[name]} AS {name}" for name in columns)
-    return laps.where("driven").selectExpr(*LAP, *published)
-
+        entries["stints"] = _stints(raw["stints"])
+        running = compound_reaches()
+    by_car = Ordered(CAR, _ENTRY_ORDER, raw.crowded(CAR, *entries))
+    rows = union_all(entries.values())
+
+    if not any(flag in columns for flag in FLAGS):
+        rows = by_car.add(by_car.gather(rows), **running)
+    elif is_small(raw["race_control"]):
+        # Few events are sent to the laps, which stay in place.
+        rows = by_car.add(by_car.gather(rows), **running, **next_version())
+        rows = with_flag_events(rows, raw["race_control"], sessions)
+    else:
+        hits = _flag_hits(entries["laps"], raw["race_control"], sessions, by_car)
+        rows = by_car.add(by_car.gather(union_all([rows, hits])), **running)
+
+    return (
+        rows.where(~or_false("unnumbered"))
+        .groupBy(*LAP)
+        .agg(F.max("is_lap").alias("driven"), *(_fold(name, columns) for name in columns))
+        .where("driven")
+        .drop("driven")
+    )
 
-def lap_order(raw: RawTables, *tables: str) -> Ordered:
-    """Each car's rows by lap number, for rows that derive from the named raw `tables`."""
-    return Ordered(CAR, ["lap_number"], raw.crowded(CAR, *tables))
 
+def _versions(laps: DataFrame) -> DataFrame:
+    """The raw rows that have a car, with durations in milliseconds."""
+    durations = [name for name in ("lap_duration", *SECTORS) if name in laps.columns]
+    return laps.where(all_present(CAR) & F.expr("coalesce(lap_number, 1) > 0")).withColumns(
+        {
+            "lap_number": F.coalesce("lap_number", F.lit(_AFTER_ALL_LAPS)),
+            "unnumbered": F.isnull("lap_number"),
+            "is_lap": F.lit(True),
+            **{name: raw_millis(name) for name in durations},
+        }
+    )
 
-# Each input is its rows by lap number, and the aggregates that fold those of one lap.
-_Input = tuple[DataFrame, dict[str, str]]
 
+def _stops(pit: DataFrame) -> DataFrame:
+    duration = raw_millis("lane_duration").alias("pit_duration")
+    return pit.where(is_valid_lap()).select(*LAP, "row_id", duration)
 
-def _versions(laps: DataFrame, details: Sequence[str]) -> _Input:
-    rows = laps.selectExpr(
-        *LAP, "row_id", f"{raw_millis('lap_duration')} AS lap_millis", *details, "true AS driven"
-    )
-    per_lap = {"driven": "max(driven)", "lap_millis": "min(lap_millis)"}
-    if details:
-        per_lap["kept"] = f"max(struct(-lap_millis, row_id, {listed(details)}))"
-    return rows, per_lap
 
+def _stints(stints: DataFrame) -> DataFrame:
+    compound = mapped_compound().alias("compound")
+    return stint_starts(stints).select(*LAP, "row_id", "lap_end", compound)
 
-def _stops(pit: DataFrame) -> _Input:
-    return pit.selectExpr(*LAP, "lane_duration"), {"lane_duration": "min(lane_duration)"}
 
+def _flag_hits(
+    versions: DataFrame, race_control: DataFrame, sessions: DataFrame, by_car: Ordered
+) -> DataFrame:
+    """Entries that say which laps hold an event, for when events are too many to broadcast.
 
-def _stint_starts(stints: DataFrame) -> _Input:
-    place = f"array_position(array({listed(map(quoted, _ALPHABETICAL))}), {MAPPED_COMPOUND})"
-    rows = stints.where(COVERS_LAPS).selectExpr(
-        *CAR, "greatest(lap_start, 1) AS lap_number", "lap_end", f"{place} AS tyre"
-    )
-    return rows, {
-        f"{name}_end": f"max(IF(tyre = {number}, lap_end, NULL))"
-        for number, name in enumerate(_ALPHABETICAL, start=1)
-    }
+    Only the bare windows of sessions with events travel to them, and only the hits come back.
+    """
+    starts = versions.select(*CAR, *_ENTRY_ORDER, "is_lap", "date_start")
+    starts = by_car.gather(of_flagged_sessions(starts, race_control))
+    windows = with_flag_events(by_car.add(starts, **next_version()), race_control, sessions)
+    return windows.where("category IS NOT NULL AND NOT unnumbered").select(*LAP, "category")
+
+
+def _fold(name: str, columns: Sequence[str]) -> Column:
+    """The aggregate that gives the named one of `columns` from the entries of a lap."""
+    if name in ("lap_duration", "pit_duration"):
+        value = seconds(F.min(name))
+    elif name in FLAGS:
+        value = or_false(F.max(F.col("category") == FLAG_CATEGORIES[name]))
+    elif name in ("compound", "has_stint"):
+        # Where stints overlap, the alphabetically first compound is published.
+        first = F.min(F.coalesce(*covering_compounds()))
+        value = first.isNotNull() if name == "has_stint" else F.nvl(first, F.lit(UNKNOWN_COMPOUND))
+    else:
+        details = [detail for detail in _KEPT_DETAILS if detail in columns]
+        version = F.when(F.col("is_lap"), F.struct(-F.col("lap_duration"), "row_id", *details))
+        value = F.max(version)[name]
+        if name in SECTORS:
+            value = seconds(value)
+        elif name == "is_pit_out_lap":
+            value = or_false(value)
+    return value.alias(name)

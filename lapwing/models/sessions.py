@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from lapwing.domain import SESSION, UNKNOWN
-from lapwing.operators.frames import best_per_key, join_lookup
+from lapwing.domain import CIRCUIT, SESSION, UNKNOWN
+from lapwing.operators.frames import best_per_key
+from lapwing.operators.skew import join_lookup
 from lapwing.sources.schemas import PUBLISHED_COLUMNS
 
 _DETAILS = [name for name in PUBLISHED_COLUMNS["sessions"] if name not in SESSION]
@@ -16,11 +17,11 @@ def clean_sessions(sessions: DataFrame) -> DataFrame:
     """
     keyed = sessions.where("session_key IS NOT NULL")
     latest = best_per_key(keyed, SESSION, ["date_start", "row_id"], _DETAILS)
-    return latest.fillna(UNKNOWN, ["circuit_short_name", "location"])
+    return latest.fillna(UNKNOWN, [CIRCUIT, "location"])
 
 
 def with_session(
     rows: DataFrame, sessions: DataFrame, *details: str, how: str = "inner"
 ) -> DataFrame:
     """Join `rows` to the named `details` of their session; one session may hold most of them."""
-    return join_lookup(rows, sessions.selectExpr(*SESSION, *details), SESSION, how)
+    return join_lookup(rows, sessions.select(*SESSION, *details), SESSION, how)

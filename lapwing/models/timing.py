@@ -1,82 +1,78 @@
-"""The models of one data set, as the jobs ask for them."""
+"""The models of one data set, as the reports ask for them."""
 
-from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapwing.domain import FLAGS, LAP, SESSION
-from lapwing.functions.laps import IS_RACE
+from lapwing.domain import CAR, FLAGS, LAP
+from lapwing.functions.laps import is_race
 from lapwing.models.drivers import season_drivers
-from lapwing.models.laps import MEASURES, lap_facts, lap_order
+from lapwing.models.laps import MEASURES, lap_facts
 from lapwing.models.seasons import SUMMARISED_COLUMNS, season_stats
 from lapwing.models.sessions import clean_sessions, with_session
 from lapwing.operators.ordered import Ordered
 from lapwing.sources.raw import RawTables
+from lapwing.sources.warehouse import Warehouse, gold_table
 
 
-@dataclass(frozen=True)
 class Timing:
-    """Sessions, drivers, laps and seasons, derived from `raw` unless a stored table is given.
+    """Sessions, drivers, laps and seasons, derived from `raw` as far as they are needed.
 
-    `scope`, a DataFrame of distinct session keys, narrows the laps before they are shuffled.
+    Given a warehouse in which `raw` has been `built`, its gold tables are read instead.
     """
 
-    raw: RawTables
-    stored_sessions: DataFrame | None = None
-    stored_laps: DataFrame | None = None
-    scope: DataFrame | None = None
+    def __init__(self, raw: RawTables, built: Warehouse | None = None):
+        self.raw = raw
+        self.built = built
 
     @classmethod
-    def of(cls, spark: SparkSession, source: "Source") -> "Timing":
+    def of(cls, spark: SparkSession, source: "Source", built: str | None = None) -> "Timing":
         """What a job was given as its source: a folder of raw tables, or a `Timing` already."""
-        return source if isinstance(source, cls) else cls(RawTables.read(spark, source))
+        if isinstance(source, cls):
+            return source
+        return cls(RawTables.read(spark, source), Warehouse(spark, built) if built else None)
 
     @classmethod
     def from_frames(cls, **tables: DataFrame) -> "Timing":
         """Raw tables that live elsewhere, such as in a catalog, by name."""
         return cls(RawTables(tables.__getitem__))
 
+    @cached_property
     def sessions(self) -> DataFrame:
-        if self.stored_sessions is not None:
-            return self.stored_sessions
+        if self.built:
+            return self.built.read(gold_table("sessions"))
         return clean_sessions(self.raw["sessions"])
 
+    @cached_property
     def drivers(self) -> DataFrame:
-        return season_drivers(self.raw["drivers"], self.sessions())
+        return season_drivers(self.raw["drivers"], self.sessions)
+
+    @cached_property
+    def lap_order(self) -> Ordered:
+        """Each car's laps by number."""
+        return Ordered(CAR, ["lap_number"], self.raw.crowded(CAR, "laps"))
 
     def laps(self, *columns: str) -> DataFrame:
-        """One row per lap with its key and `columns` (see `lap_facts`), partitioned by car."""
-        if self.stored_laps is None or not set(columns) <= set(MEASURES):
-            sessions = self.sessions() if set(columns) & set(FLAGS) else None
-            return lap_facts(self.raw, columns, sessions, self.scope)
-        laps = self.stored_laps.selectExpr(*LAP, *columns)
-        if self.scope is not None:
-            laps = with_session(laps, self.scope, how="left_semi")
-        return self.lap_order().gather(laps)
+        """One row per lap with its key and `columns`; see `lap_facts`."""
+        if self.built and set(columns) <= set(MEASURES):
+            return self.built.read(gold_table("lap_times")).select(*LAP, *columns)
+        needs_sessions = any(flag in columns for flag in FLAGS)
+        return lap_facts(self.raw, self.sessions if needs_sessions else None, columns)
 
     def season_stats(self, *lap_columns: str) -> DataFrame:
-        """The season summary, or just the figures that the named lap columns give."""
-        lap_columns = lap_columns or SUMMARISED_COLUMNS
-        return season_stats(self.drivers(), self.laps(*lap_columns), self.sessions(), lap_columns)
-
-    def lap_order(self) -> Ordered:
-        """Each car's laps by number."""
-        return lap_order(self.raw, "laps")
+        """The season summary, or at least the figures that the named lap columns give."""
+        if self.built:
+            return self.built.read(gold_table("driver_season_stats"))
+        laps = self.laps(*(lap_columns or SUMMARISED_COLUMNS))
+        return season_stats(self.drivers, laps, self.sessions)
 
     def with_session(self, rows: DataFrame, *details: str, how: str = "inner") -> DataFrame:
         """Add `details` of each row's session. Do per-car work first: this may reshuffle."""
-        return with_session(rows, self.sessions(), *details, how=how)
-
-    def only(self, condition: str) -> "Timing":
-        """The same data with only the laps of the sessions that meet `condition`."""
-        sessions = self.sessions()
-        scope = sessions.where(condition).selectExpr(*SESSION)
-        if self.scope is not None:
-            scope = scope.join(self.scope, SESSION, "left_semi")
-        return replace(self, stored_sessions=sessions, scope=scope)
-
-    def races(self) -> "Timing":
-        return self.only(IS_RACE)
+        return with_session(rows, self.sessions, *details, how=how)
+
+    def in_races(self, rows: DataFrame, *details: str) -> DataFrame:
+        """`with_session` for the rows of races only."""
+        return with_session(rows, self.sessions.where(is_race()), *details)
 
 
 Source = str | Timing

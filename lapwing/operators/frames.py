@@ -1,12 +1,13 @@
 """Small building blocks on whole DataFrames."""
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwing.functions.text import listed, named
+from lapwing.functions.columns import ColumnOrName
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -15,26 +16,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def best_per_key(
-    rows: DataFrame, key: Sequence[str], preference: Sequence[str], columns: Iterable[str]
+    rows: DataFrame, key: Sequence[str], preference: Sequence[ColumnOrName], columns: Iterable[str]
 ) -> DataFrame:
     """One row per key: the `columns` of the row that is greatest by `preference`, nulls least.
 
     This is an aggregation, not a window, so that the rows of a much-repeated key are reduced
     where they are read and do not meet in one task.
     """
-    best = f"max_by(struct({listed(columns)}), struct({listed(preference)}))"
-    return rows.groupBy(*key).agg(*named(best=best)).selectExpr(*key, "best.*")
+    best = F.max_by(F.struct(*columns), F.struct(*preference))
+    return rows.groupBy(*key).agg(best.alias("best")).select(*key, "best.*")
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join `rows`, in which one key may be very common, to a table with few rows per key.
-
-    Spark broadcasts the lookup while it is small. Beyond that, adaptive execution splits a
-    common key over many tasks, but only if both sides come straight from a shuffle. A lookup
-    that was just aggregated by the key would be joined where it lies; passing its key through an
-    identity expression gives it the shuffle that the split needs.
-    """
-    first = key[0]
-    return rows.join(lookup.withColumn(first, F.expr(f"greatest({first}, {first})")), [*key], how)
+def constant_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
+    """A few declared rows as a literal in the plan, which needs no Python worker to be read."""
+    records = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(records))

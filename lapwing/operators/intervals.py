@@ -1,47 +1,75 @@
-"""Which time windows hold an event, without comparing every window with every event.
-
-Joining on the group alone costs windows x events, which is quadratic in a crowded session.
-Instead, time is cut into cells at 16 levels, one per hexadecimal digit of the microsecond clock,
-and each cell keeps only its first and last event. A window is looked up at the level of the
-highest digit in which its bounds differ. There it starts in one cell and ends in a later one, so
-it holds an event exactly if it holds the first or last event of some cell. The cells in question
-share all higher digits, which makes the lookup an equi-join that meets at most 16 cells per kind
-of event, however long the window and however dense the events.
+"""Matching intervals with points, without comparing every interval with every point.
+
+A join on the group alone costs intervals x points, which is quadratic in a crowded session.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from lapwing.functions.text import named
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-_DIGIT_BITS = 4
+from lapwing.functions.columns import named, or_zero
+from lapwing.operators.frames import union_all
+from lapwing.operators.ordered import Ordered, following, so_far
 
 
-def windows_holding_events(
-    windows: DataFrame, events: DataFrame, group: Sequence[str], kind: str
-) -> DataFrame:
-    """Rows of `windows` with each `kind` of event they hold; a pair may come more than once.
+def join_events(windows: DataFrame, events: DataFrame, key: str, kind: str) -> DataFrame:
+    """Left-join time windows to each `kind` of event they hold; a kind may come several times.
 
     `windows` has `window_start` (included) and `window_end` (excluded), and `events` has `date`.
     A null in any of the three matches nothing.
+
+    Time is cut into cells at 16 levels, one per hexadecimal digit of the microsecond clock, and
+    each cell keeps only its first and last event. A window is looked up at the level of the
+    highest digit in which its bounds differ. There it starts in one cell and ends in a later one,
+    so it holds an event exactly if it holds the first or last event of some cell. The cells in
+    question share all higher digits, which makes the lookup an equi-join that meets at most 16
+    cells per kind, however long the window and however dense the events.
     """
     cells = (
         events.where("date IS NOT NULL")
-        .selectExpr(*group, kind, "date", f"explode(sequence(0, 63, {_DIGIT_BITS})) AS _low_bits")
-        .groupBy(*group, kind, "_low_bits", *named(_cell="unix_micros(date) >>> _low_bits"))
-        .agg(*named(_first="min(date)", _last="max(date)"))
-        .selectExpr("*", f"_cell >>> {_DIGIT_BITS} AS _block")
+        .selectExpr(f"{key} AS _key", kind, "date", "explode(sequence(1, 16)) AS _digit")
+        .withColumn("_cell", F.expr("unix_micros(date) >>> (4 * _digit - 4)"))
+        .groupBy("_key", kind, "_digit", "_cell")
+        .agg(*named(_first=F.min("date"), _last=F.max("date")))
+    )
+    differing_digit = F.expr("length(hex(unix_micros(window_start) ^ unix_micros(window_end)))")
+    holds_event = F.expr(
+        f"""{key} = _key AND _differing_digit = _digit
+            AND unix_micros(window_start) >>> (4 * _differing_digit - 4) >>> 4 = _cell >>> 4
+            AND (window_start <= _first AND _first < window_end
+                 OR window_start <= _last AND _last < window_end)"""
+    )
+    return (
+        windows.withColumn("_differing_digit", differing_digit)
+        .join(cells, holds_event, "left")
+        .drop("_differing_digit", "_key", "_digit", "_cell", "_first", "_last")
     )
-    differing_digits = "length(hex(unix_micros(window_start) ^ unix_micros(window_end)))"
-    lookups = (
-        windows.where("window_start < window_end")
-        .selectExpr("*", f"({differing_digits} - 1) * {_DIGIT_BITS} AS _low_bits")
-        .selectExpr("*", f"unix_micros(window_start) >>> _low_bits >>> {_DIGIT_BITS} AS _block")
+
+
+def count_points(
+    intervals: DataFrame, points: DataFrame, group: Sequence[str], crowded: Column | None
+) -> DataFrame:
+    """The distinct `intervals` with `point_count` and `first_point` of the points they hold.
+
+    `intervals` has `start` (included) and `end` (excluded), and `points` has `at`, all of one
+    type. Nulls and inverted intervals match nothing. `crowded` marks the large groups.
+
+    Bounds and points are swept in one order. What an interval holds is the difference between
+    the counts of points passed at its two bounds.
+    """
+    bounds = intervals.withColumn("at", F.explode(F.array("start", "end")))
+    marks = points.where("at IS NOT NULL").groupBy(*group, "at").agg(F.count("*").alias("_points"))
+    # `_points` is null on a bound, which so comes before the points at the same place.
+    order = ["at", "_points", *(name for name in intervals.columns if name not in group)]
+    swept = Ordered(group, order, crowded).add(
+        union_all([bounds, marks]),
+        _passed=so_far(F.sum, or_zero("_points")),
+        _next=following(F.when(F.isnotnull("_points"), F.col("at"))),
     )
-    inside = (f"({at} >= window_start AND {at} < window_end)" for at in ("_first", "_last"))
+    held = or_zero(F.when(F.col("start") < F.col("end"), F.max("_passed") - F.min("_passed")))
     return (
-        lookups.join(cells, [*group, "_low_bits", "_block"])
-        .where(" OR ".join(inside))
-        .selectExpr(*windows.columns, kind)
+        swept.where("_points IS NULL")
+        .groupBy(*intervals.columns)
+        .agg(*named(point_count=held, first_point=F.when(held > 0, F.min("_next"))))
     )

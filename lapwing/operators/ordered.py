@@ -1,176 +1,152 @@
 """Window functions over ordered groups of any size.
 
 A plain window sorts each group in one task, which is the best plan until a group is crowded.
-Crowded groups are found from a sample of the keys and cut into slices by range partitioning.
-Each slice then gets two extra rows that sum up the slices before and after it, so that the same
-window function, run on the slice alone, gives the result for the whole group.
+Crowded groups are cut into slices by range partitioning instead. Each slice then gets two extra
+rows that sum up the slices before and after it, so that the same window function, run on the
+slice alone, gives the result for the whole group.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lapwing.functions.text import listed, named
+from lapwing.functions.columns import ColumnOrName, column
 from lapwing.operators.frames import union_all
 from lapwing.sources.scratch import materialize
 
-# A group is crowded from about this many rows; the session setting overrides the default.
-CROWDED_ROWS_SETTING = "spark.lapwing.crowdedGroupRows"
-CROWDED_ROWS = 100_000
-ALL_GROUPS = "true"
+# One of `F.sum`, `F.min` and `F.max`: aggregates that can be applied to their own results.
+Aggregate = Callable[[str], Column]
 
-_SAMPLED_ROWS_OF_CROWDED_GROUP = 100
-_MAX_LISTED_GROUPS = 1_000
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_FIRST_PLACE, _LAST_PLACE = -1, 2**63 - 1
+_START, _END = Window.unboundedPreceding, Window.unboundedFollowing
+_BEFORE, _INSIDE, _AFTER = -1, 0, 1
 
 
 class Running(NamedTuple):
-    """A window function: ``sum``, ``min`` or ``max`` over a frame, or ``lag`` or ``lead``."""
+    """A window function of `value`. Both callables take the name of the column that holds it."""
 
-    function: str
-    value: str
-    frame: str = ""
+    value: ColumnOrName
+    over: Callable[[str, WindowSpec], Column]
+    # The aggregate that can stand in for a stretch of rows, given what they are ordered by.
+    summary: Callable[[str, Column], Column]
 
-    def summary(self, value: str, place: str) -> str:
-        """The aggregate that can stand in for a stretch of rows ordered by `place`."""
-        nearest = {"lag": "max_by", "lead": "min_by"}.get(self.function)
-        return f"{nearest}({value}, {place})" if nearest else f"{self.function}({value})"
 
-
-def so_far(function: str, value: str) -> Running:
+def so_far(aggregate: Aggregate, value: ColumnOrName) -> Running:
     """The aggregate over this row and the earlier ones."""
-    return Running(function, value, "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
+    return _framed(aggregate, value, Window.currentRow)
 
 
-def before(function: str, value: str) -> Running:
+def before(aggregate: Aggregate, value: ColumnOrName) -> Running:
     """The aggregate over the earlier rows; null on the first."""
-    return Running(function, value, _EARLIER_ROWS)
+    return _framed(aggregate, value, -1)
 
 
-def overall(function: str, value: str) -> Running:
+def overall(aggregate: Aggregate, value: ColumnOrName) -> Running:
     """The aggregate over the whole group."""
-    return Running(function, value, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    return _framed(aggregate, value, _END)
 
 
-def previous(value: str) -> Running:
-    return Running("lag", value)
+def row_number() -> Running:
+    """The row's place in its group, from 1, as a bigint."""
+    return so_far(F.sum, F.lit(1))
 
 
-def following(value: str) -> Running:
-    return Running("lead", value)
+def previous(value: ColumnOrName) -> Running:
+    """The nearest earlier value that is not null. Wrap it in a struct to see nulls too."""
+    return Running(
+        value,
+        lambda name, window: F.last(name, ignorenulls=True).over(window.rowsBetween(_START, -1)),
+        lambda name, place: F.max_by(name, F.when(F.isnotnull(name), place)),
+    )
 
 
-ROW_NUMBER = so_far("sum", "1")
+def following(value: ColumnOrName) -> Running:
+    """The nearest later value that is not null. Wrap it in a struct to see nulls too."""
+    return Running(
+        value,
+        lambda name, window: F.expr(f"lead(`{name}`) IGNORE NULLS").over(window),
+        lambda name, place: F.min_by(name, F.when(F.isnotnull(name), place)),
+    )
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Ordered:
-    """Groups of rows, each ascending by the `order` expressions, which should leave few ties.
+    """Groups of rows, each ascending by `order` (nulls first), which should leave few ties.
 
-    `crowded` is a condition on the group columns that marks the groups to be sliced, as given
-    by `crowded_groups`. It decides how the work is laid out, never the result.
+    `crowded` is a condition on the group columns that marks the groups to be sliced, as given by
+    `crowded_groups`. It decides how the work is laid out, never the result.
     """
 
     group: Sequence[str]
-    order: Sequence[str]
-    crowded: str | None
+    order: Sequence[ColumnOrName]
+    crowded: Column | None
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each group's rows together, so that all later work within groups shares a shuffle.
 
-        With a crowded group the rows stay put, for the next aggregation to reduce them first.
+        With a crowded group the rows are spread evenly instead, and lose their exact copies,
+        which no order could tell apart. So use this only where copies don't matter.
         """
-        return rows if self.crowded else rows.repartition(*self.group)
+        return rows.repartition(*self.group) if self.crowded is None else rows.distinct()
 
     def add(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """`rows` with the new `columns`."""
-        if self.crowded == ALL_GROUPS:
-            return self._by_slice(rows, columns)
-        if not self.crowded:
-            return self._by_group(rows, columns)
-        ordinary = self._by_group(rows.where(f"NOT ({self.crowded})"), columns)
-        return ordinary.unionByName(self._by_slice(rows.where(self.crowded), columns))
-
-    def _by_group(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
-        return rows.selectExpr(
-            "*",
-            *(
-                f"{function}({value}) {_over(self.group, self.order, frame)} AS {name}"
-                for name, (function, value, frame) in columns.items()
-            ),
-        )
-
-    def _by_slice(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
-        keys = [F.expr(key) for key in (*self.group, *self.order)]
-        slice_key = [*self.group, "_slice"]
-        # Materialized because a second evaluation could sample other range boundaries.
-        placed = materialize(
-            rows.repartitionByRange(*keys)
-            .sortWithinPartitions(*keys)
-            .selectExpr(
-                "*",
-                *(f"{column.value} AS {name}" for name, column in columns.items()),
-                "spark_partition_id() AS _slice",
-                "monotonically_increasing_id() AS _place",
-            )
-        )
-        slices = placed.groupBy(*slice_key).agg(
-            *named(**{name: column.summary(name, "_place") for name, column in columns.items()})
-        )
+        if not columns:
+            return rows
+        window = Window.partitionBy(*self.group).orderBy(*self.order)
+        if self.crowded is None:
+            return _evaluate(_with_values(rows, columns), window, columns)
+        ordinary = _evaluate(_with_values(rows.where(~self.crowded), columns), window, columns)
+        sliced = in_slices(rows.where(self.crowded), self.group, self.order, **columns)
+        return ordinary.unionByName(sliced)
+
+
+def in_slices(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], **columns: Running
+) -> DataFrame:
+    """`Ordered.add` for groups that are all large, or for one order over the whole table."""
+    # Materialized because a second evaluation could sample other range boundaries.
+    sliced = materialize(
+        _with_values(rows, columns)
+        .repartitionByRange(*group, *order)
+        .withColumns({"_slice": F.spark_partition_id(), "_side": F.lit(_INSIDE)})
+    )
+    place = F.struct(*order)
+    summaries = sliced.groupBy(*group, "_slice").agg(
+        *(running.summary(name, place).alias(name) for name, running in columns.items())
+    )
 
-        def stand_ins(place: int, direction: str) -> DataFrame:
-            others = _over(self.group, [f"_slice {direction}"], _EARLIER_ROWS)
-            return slices.selectExpr(
-                *slice_key,
-                f"{place}L AS _place",
-                *(f"{c.summary(name, '_slice')} {others} AS {name}" for name, c in columns.items()),
-            )
-
-        padded = union_all([placed, stand_ins(_FIRST_PLACE, "ASC"), stand_ins(_LAST_PLACE, "DESC")])
-        results = {
-            name: F.expr(f"{function}({name}) {_over(slice_key, ['_place'], frame)}")
-            for name, (function, _, frame) in columns.items()
-        }
-        return (
-            padded.withColumns(results)
-            .where(f"_place NOT IN ({_FIRST_PLACE}, {_LAST_PLACE})")
-            .drop("_slice", "_place")
+    def stand_ins(side: int, towards_slice: Column) -> DataFrame:
+        # This window sees one row per partition of `sliced` at most.
+        others = Window.partitionBy(*group).orderBy(towards_slice).rowsBetween(_START, -1)
+        return summaries.withColumn("_side", F.lit(side)).withColumns(
+            {
+                name: running.summary(name, F.col("_slice")).over(others)
+                for name, running in columns.items()
+            }
         )
 
+    padded = union_all(
+        [sliced, stand_ins(_BEFORE, F.asc("_slice")), stand_ins(_AFTER, F.desc("_slice"))]
+    )
+    window = Window.partitionBy(*group, "_slice").orderBy("_side", *order)
+    results = _evaluate(padded, window, columns)
+    return results.where(F.col("_side") == _INSIDE).drop("_slice", "_side")
 
-def crowded_groups(rows: DataFrame, group: Sequence[str]) -> str | None:
-    """A condition that holds for the groups too large for one task; None if there are none.
 
-    This runs a small job over the group columns. Where crowded groups are too many to list, all
-    groups count as crowded.
-    """
-    limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(CROWDED_ROWS)))
-    sampled_rows = min(limit, _SAMPLED_ROWS_OF_CROWDED_GROUP)
-    fingerprint = f"xxhash64({listed(group)})"
-    found = (
-        rows.sample(sampled_rows / limit, seed=0)
-        .groupBy(F.expr(fingerprint))
-        .count()
-        .where(f"count >= {sampled_rows}")
-        .take(_MAX_LISTED_GROUPS + 1)
+def _framed(aggregate: Aggregate, value: ColumnOrName, last_row: int) -> Running:
+    return Running(
+        value,
+        lambda name, window: aggregate(name).over(window.rowsBetween(_START, last_row)),
+        lambda name, place: aggregate(name),
     )
-    if len(found) > _MAX_LISTED_GROUPS:
-        return ALL_GROUPS
-    return f"{fingerprint} IN ({listed(f'{row[0]}L' for row in found)})" if found else None
 
 
-def along(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], **columns: Running
-) -> DataFrame:
-    """`Ordered.add` for derived rows, which are computed once and then checked for crowding."""
-    rows = materialize(rows)
-    return Ordered(group, order, crowded_groups(rows, group)).add(rows, **columns)
+def _with_values(rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
+    return rows.withColumns({name: column(running.value) for name, running in columns.items()})
 
 
-def _over(group: Sequence[str], order: Sequence[str], frame: str) -> str:
-    partitioning = f"PARTITION BY {listed(group)}" if group else ""
-    return f"OVER ({partitioning} ORDER BY {listed(order)} {frame})"
+def _evaluate(rows: DataFrame, window: WindowSpec, columns: Mapping[str, Running]) -> DataFrame:
+    return rows.withColumns({name: running.over(name, window) for name, running in columns.items()})

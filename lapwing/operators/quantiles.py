@@ -1,39 +1,59 @@
-"""Exact percentiles of decimal values, from value counts.
+"""Exact percentiles and ranks of decimal values, from value counts.
 
 Durations are timed to the millisecond, so the number of distinct values in a group stops growing
 with the data. Counting them first, where the rows are read, keeps a crowded group small.
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from lapwing.functions.text import named
-from lapwing.operators.ordered import Ordered, overall, so_far
+from lapwing.functions.columns import named
+from lapwing.operators.skew import join_lookup
+from lapwing.sources.scratch import materialize
 
 
-def value_counts(rows: DataFrame, group: Sequence[str], value: str, **extras: str) -> DataFrame:
+def value_counts(rows: DataFrame, group: Sequence[str], value: str, **extras: Column) -> DataFrame:
     """One row per group and non-null value, with `occurrences` and any further aggregates.
 
     `rows_up_to` counts the group's rows with this value or a lower one. Group the result by
     `group` again, which needs no further shuffle, and aggregate it with `percentile` or `median`.
     """
-    counts = rows.groupBy(*group, value).agg(*named(occurrences="count(*)", **extras))
-    return Ordered(group, [value], crowded=None).add(
-        counts.where(f"{value} IS NOT NULL"),
-        rows_up_to=so_far("sum", "occurrences"),
-        group_rows=overall("sum", "occurrences"),
+    counts = rows.groupBy(*group, value).agg(*named(occurrences=F.count("*"), **extras))
+    in_order = Window.partitionBy(*group).orderBy(value)
+
+    def rows_until(last_row: int) -> Column:
+        return F.sum("occurrences").over(in_order.rowsBetween(Window.unboundedPreceding, last_row))
+
+    return counts.where(F.isnotnull(value)).withColumns(
+        {
+            "rows_up_to": rows_until(Window.currentRow),
+            "group_rows": rows_until(Window.unboundedFollowing),
+        }
     )
 
 
-def percentile(value: str, percent: int) -> str:
+def percentile(value: str, percent: int) -> Column:
     """Aggregate over `value_counts`: the exact percentile, interpolated between neighbours."""
-    hundredths = f"(group_rows - 1) * {percent}"
-    lower = f"min(IF(rows_up_to > {hundredths} div 100, {value}, NULL))"
-    upper = f"min(IF(rows_up_to > ({hundredths} + 99) div 100, {value}, NULL))"
-    fraction = f"CAST(max({hundredths} % 100) AS DECIMAL(2,0)) * 0.01"
-    return f"({lower} + ({upper} - {lower}) * {fraction})"
+    # Places in the sorted group, numbered from 0, in hundredths.
+    wanted = (F.col("group_rows") - 1) * percent
+    last_of_value = (F.col("rows_up_to") - 1) * 100
+    lower = F.min(F.when(last_of_value > wanted - 100, F.col(value)))
+    upper = F.min(F.when(last_of_value >= wanted, F.col(value)))
+    fraction = F.max(wanted % 100).cast("decimal(2,0)") * Decimal("0.01")
+    return lower + (upper - lower) * fraction
 
 
-def median(value: str) -> str:
+def median(value: str) -> Column:
     return percentile(value, 50)
+
+
+def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+    """`rows` with 1 plus the number of rows in their group that have a lower `value`."""
+    rows = materialize(rows)
+    place = F.struct(*group, value).alias("_place")
+    rank = (F.col("rows_up_to") - F.col("occurrences") + 1).cast("int")
+    ranks = value_counts(rows, group, value).select(place, rank.alias(name))
+    return join_lookup(rows.select("*", place), ranks, ["_place"], "left").drop("_place")

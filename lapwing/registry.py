@@ -1,15 +1,28 @@
 """The jobs that can be started by name."""
 
+import pkgutil
 from collections.abc import Callable
+from importlib import import_module
 
 from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
 
-JOBS: dict[str, Job] = {}
+JOB_PACKAGES = ["plans", "quality", "analysis", "learning", "streaming"]
+
+_jobs: dict[str, Job] = {}
 
 
 def job(function: Job) -> Job:
     """List a function of ``(spark, source, ...)`` under its own name."""
-    JOBS[function.__name__] = function
+    _jobs[function.__name__] = function
     return function
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every job of the library, by name."""
+    for name in JOB_PACKAGES:
+        package = import_module(f"{__package__}.{name}")
+        for module in pkgutil.iter_modules(package.__path__, prefix=f"{package.__name__}."):
+            import_module(module.name)
+    return dict(sorted(_jobs.items()))

@@ -2,12 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwing.functions.json import array_elements, is_empty_array, loose_record, typed_field
+from lapwing.operators.skew import is_small
+from lapwing.sources.raw import read_table
 from lapwing.sources.schemas import RECORD_FIELDS
 
+LANDING = "api_responses"
+
 OK = 200
 NOT_FOUND = 404
 TOO_MANY_REQUESTS = 429
@@ -15,10 +19,18 @@ TOO_MANY_REQUESTS = 429
 REQUEST = ["endpoint", "request_id"]
 
 
+def read_landing(spark: SparkSession, source: str) -> DataFrame:
+    return read_table(spark, source, LANDING)
+
+
 def counted_responses(responses: DataFrame, endpoints: Sequence[str]) -> DataFrame:
-    """Each request's last successful response. The choice is made without moving the bodies."""
+    """Each request's last successful response. It is chosen among the ids, without the bodies."""
     successful = responses.where(F.col("endpoint").isin(*endpoints) & (F.col("status") == OK))
     last = successful.groupBy(*REQUEST).agg(F.max("response_id").alias("response_id"))
+    if is_small(responses):
+        # JSON compresses so well that a file too small to be split still takes long to parse.
+        cores = responses.sparkSession.sparkContext.defaultParallelism
+        successful = successful.repartition(cores, "response_id")
     return successful.join(last.select("response_id"), "response_id", "left_semi")
 
 
@@ -35,23 +47,23 @@ def parse_records(responses: DataFrame, endpoint: str) -> DataFrame:
     fields = RECORD_FIELDS[endpoint]
     record = F.col("record")
     return (
-        elements(responses, "response_id", "received_at")
+        elements(responses, "request_id", "response_id", "received_at")
         .withColumn("record", loose_record(F.col("element"), fields))
         .select(
+            "request_id",
             "response_id",
             "position",
-            *(typed_field(record[name], data_type).alias(name) for name, data_type in fields.items()),
+            *(typed_field(record[name], kind).alias(name) for name, kind in fields.items()),
             F.col("received_at").alias("loaded_at"),
         )
     )
 
 
-def landed_records(responses: DataFrame, endpoint: str) -> DataFrame:
-    return parse_records(counted_responses(responses, [endpoint]), endpoint)
-
-
 def unreadable_responses(responses: DataFrame, records: DataFrame) -> DataFrame:
-    """The responses that gave no `records` although their body is not an empty array."""
+    """The responses that gave no `records` although their body is not an empty array.
+
+    Going by the records that were stored saves parsing every body a second time.
+    """
     read = records.select("response_id").distinct()
     return responses.where(~is_empty_array(F.col("body"))).join(read, "response_id", "left_anti")
 

@@ -1,34 +1,34 @@
 """A source folder holds one Parquet file or folder per table, named ``<table>.parquet``."""
 
-import re
 from collections.abc import Callable, Sequence
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from lapwing.functions.text import all_present
+from lapwing.domain import SESSION
+from lapwing.functions.columns import all_present
 from lapwing.operators.frames import union_all
-from lapwing.operators.ordered import crowded_groups
+from lapwing.operators.skew import crowded_groups, is_small, join_lookup
+from lapwing.settings import STREAM_BATCH_BYTES
 from lapwing.sources.schemas import SOURCE_COLUMNS, ddl
-
-
-def table_path(folder: str, name: str) -> str:
-    return f"{str(folder).rstrip('/')}/{name}.parquet"
+from lapwing.sources.tables import key_filter, table_path
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(SOURCE_COLUMNS[name])).parquet(table_path(source, name))
 
 
-def stream_table(
-    spark: SparkSession, source: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The table as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(ddl(SOURCE_COLUMNS[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a pattern matches a single file just as well.
-    return reader.parquet(re.sub(r"parquet$", "{parquet}", table_path(source, name)))
+    pattern = table_path(source, name).removesuffix("parquet") + "{parquet}"
+    return (
+        spark.readStream.schema(ddl(SOURCE_COLUMNS[name]))
+        .option("maxBytesPerTrigger", STREAM_BATCH_BYTES.get(spark))
+        # By default, a file a week older than the newest one would be ignored.
+        .option("maxFileAge", "36500d")
+        .parquet(pattern)
+    )
 
 
 class RawTables:
@@ -40,7 +40,7 @@ class RawTables:
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open = cache(open_table)
-        self._crowded: dict[tuple[str, ...], dict[str, str | None]] = {}
+        self._crowded = cache(self._find_crowded)
 
     @classmethod
     def read(cls, spark: SparkSession, source: str) -> "RawTables":
@@ -49,15 +49,23 @@ class RawTables:
     def __getitem__(self, name: str) -> DataFrame:
         return self._open(name)
 
-    def where(self, condition: str) -> "RawTables":
+    def where(self, condition: Column) -> "RawTables":
         """The rows of each table that meet `condition`."""
         return RawTables(lambda name: self[name].where(condition))
 
-    def crowded(self, group: Sequence[str], *names: str) -> str | None:
-        """The `crowded_groups` among the non-null keys of the named tables, each checked once."""
-        known = self._crowded.setdefault(tuple(group), {})
-        if unchecked := [name for name in names if name not in known]:
-            keys = union_all(self[name].selectExpr(*group) for name in unchecked)
-            found = crowded_groups(keys.where(all_present(group)), group)
-            known.update(dict.fromkeys(unchecked, found))
-        return " OR ".join(sorted({known[name] for name in names} - {None})) or None
+    def of_sessions(self, keys: DataFrame) -> "RawTables":
+        """The rows of the sessions in `keys`, which is read often and should be materialized."""
+        nearby = self.where(key_filter(keys, "session_key"))
+        return RawTables(
+            lambda name: join_lookup(nearby[name], keys, SESSION, "left_semi").select(
+                *self[name].columns
+            )
+        )
+
+    def crowded(self, group: Sequence[str], *names: str) -> Column | None:
+        """The `crowded_groups` among the non-null keys of the named tables."""
+        return self._crowded(tuple(group), names)
+
+    def _find_crowded(self, group: Sequence[str], names: Sequence[str]) -> Column | None:
+        large = [self[name].select(*group) for name in names if not is_small(self[name])]
+        return crowded_groups(union_all(large).where(all_present(group)), group) if large else None

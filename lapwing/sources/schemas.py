@@ -127,3 +127,8 @@ PUBLISHED_COLUMNS = {
 def ddl(columns: Mapping[str, str]) -> str:
     """Declared columns as a schema string for Spark's readers."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+
+
+def subset(columns: Mapping[str, str], *names: str) -> dict[str, str]:
+    """The named ones of the declared `columns`, in the given order."""
+    return {name: columns[name] for name in names}

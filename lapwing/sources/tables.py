@@ -12,12 +12,13 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lapwing.functions.text import listed, named
-from lapwing.operators.frames import join_lookup, union_all
+from lapwing.functions.columns import or_zero
+from lapwing.operators.frames import constant_rows, union_all
+from lapwing.operators.skew import join_lookup
 from lapwing.session import concurrently
-from lapwing.sources.raw import table_path
 from lapwing.sources.schemas import ddl
 
 _FOLDER_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
@@ -25,8 +26,12 @@ _MARKER = "_SUCCESS"
 _MAX_LISTED_KEYS = 1_000
 
 
-class Part(NamedTuple):
-    """A completely written folder, standing for the commits numbered `first` to `last`."""
+def table_path(folder: str, name: str) -> str:
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
+
+
+class _Part(NamedTuple):
+    """A completely written folder, standing for the writes numbered `first` to `last`."""
 
     first: int
     last: int
@@ -43,8 +48,8 @@ class _Folders:
     def exists(self) -> bool:
         return bool(self._current())
 
-    def last_commit(self) -> int | None:
-        return max((part.last for part in self._current()), default=None)
+    def next_number(self) -> int:
+        return max((part.last for part in self._current()), default=-1) + 1
 
     def superseded(self) -> list[str]:
         """The folders that no new reader will open, for a retention job to clear."""
@@ -54,22 +59,22 @@ class _Folders:
     def _new_folder(self, first: int, last: int) -> str:
         return f"{self.path}/{first:06d}-{last:06d}-{uuid.uuid4().hex[:12]}"
 
-    def _current(self, before: int | None = None) -> list[Part]:
+    def _current(self, before: int | None = None) -> list[_Part]:
         """The complete folders that no later one stands in for, oldest first."""
-        current: list[Part] = []
+        current: list[_Part] = []
         for part in self._complete():
             if before is None or part.last < before:
                 current.append(part)
                 before = part.first
         return current[::-1]
 
-    def _complete(self) -> list[Part]:
+    def _complete(self) -> list[_Part]:
         file_system, markers = self._hadoop_path(f"{self.path}/*/{_MARKER}")
         parts = []
         for marker in file_system.globStatus(markers) or []:
             name = marker.getPath().getParent().getName()
             if numbers := _FOLDER_NAME.fullmatch(name):
-                parts.append(Part(int(numbers[1]), int(numbers[2]), f"{self.path}/{name}"))
+                parts.append(_Part(int(numbers[1]), int(numbers[2]), f"{self.path}/{name}"))
         return sorted(parts, key=lambda part: (-part.last, part.first, part.path))
 
     def _hadoop_path(self, text: str):
@@ -86,7 +91,7 @@ class _Replaceable(_Folders):
         return parts[-1].path
 
     def _next_version(self) -> str:
-        return self._new_folder(0, (self.last_commit() or 0) + 1)
+        return self._new_folder(0, self.next_number())
 
 
 class Table(_Replaceable):
@@ -121,7 +126,7 @@ class GrowingTable(_Folders):
 
     With a `key`, a commit's rows take the place of all earlier rows that share their key;
     without one, they are appended. Numbers must rise, and one that has been passed is ignored,
-    so that a repeated load or a replayed micro-batch changes nothing.
+    so that a replayed micro-batch changes nothing.
     """
 
     # Beyond this many folders, those after the first are folded into one.
@@ -136,7 +141,12 @@ class GrowingTable(_Folders):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that the commits numbered below `before` left."""
-        return self._merged(self._current(before)).where("_present").selectExpr(*self.columns)
+        return self._merged(self._current(before)).where("_present").select(*self.columns)
+
+    def added_by(self, number: int) -> DataFrame:
+        """The rows that the commit of this number brought."""
+        parts = [part for part in self._complete() if part.first == part.last == number]
+        return self._scan(parts[:1]).where("_present").select(*self.columns)
 
     def lookup(self, wanted: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame:
         """The rows that match `wanted`. Files without its values of ``on[0]`` are skipped."""
@@ -144,12 +154,16 @@ class GrowingTable(_Folders):
         if not self._current(before):
             return rows
         nearby = rows.where(key_filter(wanted, on[0]))
-        return join_lookup(nearby, wanted.selectExpr(*on).distinct(), on, "left_semi")
+        return join_lookup(nearby, wanted.select(*on).distinct(), on, "left_semi")
 
-    def commit(self, number: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
+    def commit(
+        self, rows: DataFrame, number: int | None = None, cleared: DataFrame | None = None
+    ) -> None:
         """Add `rows`. The keys in `cleared` lose their earlier rows even if they get no new one."""
         parts = self._current()
-        if parts and number <= parts[-1].last:
+        unused = parts[-1].last + 1 if parts else 0
+        number = unused if number is None else number
+        if number < unused:
             return
         if len(parts) > self.MAX_PARTS:
             self._fold(parts[1:])
@@ -164,41 +178,40 @@ class GrowingTable(_Folders):
         if len(parts) > 1:
             self._fold(parts)
 
-    def _fold(self, parts: Sequence[Part]) -> None:
+    def _fold(self, parts: Sequence[_Part]) -> None:
         self._store(self._merged(parts), parts[0].first, parts[-1].last)
 
     def _store(self, rows: DataFrame, first: int, last: int) -> None:
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
-        stamped = rows.selectExpr(*typed, "_present", f"{last}L AS _commit")
+        stamped = rows.selectExpr(*typed, "_present", f"bigint({last}) AS _commit")
         _write(stamped, self._new_folder(first, last))
 
-    def _merged(self, parts: Sequence[Part]) -> DataFrame:
+    def _merged(self, parts: Sequence[_Part]) -> DataFrame:
         rows = self._scan(parts)
         if not self.key or len(parts) < 2:
             return rows
         # The first folder is the large one, and nothing in it can displace a later row.
-        newest = self._scan(parts[1:]).groupBy(*self.key).agg(*named(_newest="max(_commit)"))
-        return join_lookup(rows, newest, self.key, "left").where("_commit >= coalesce(_newest, 0)")
+        newest = self._scan(parts[1:]).groupBy(*self.key).agg(F.max("_commit").alias("_newest"))
+        is_current = F.col("_commit") >= or_zero("_newest")
+        return join_lookup(rows, newest, self.key, "left").where(is_current)
 
-    def _scan(self, parts: Sequence[Part]) -> DataFrame:
-        stored = {**self.columns, "_present": "boolean", "_commit": "bigint"}
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        schema = ddl({**self.columns, "_present": "boolean", "_commit": "bigint"})
         if not parts:
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in stored.items())
-            return self.spark.sql(f"SELECT {listed(nulls)} LIMIT 0")
-        return self.spark.read.schema(ddl(stored)).parquet(*(part.path for part in parts))
+            return constant_rows(self.spark, [], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(part.path for part in parts))
 
 
-def key_filter(wanted: DataFrame, column: str) -> str:
-    """A condition that Parquet can skip files by, true for all of `wanted`'s integer `column`.
+def key_filter(wanted: DataFrame, name: str) -> Column:
+    """A condition that Parquet can skip files by, true for all of `wanted`'s integer column.
 
     It lists the values while they are few, and gives their range otherwise.
     """
-    values = wanted.selectExpr(column).where(f"{column} IS NOT NULL")
-    few = [str(row[0]) for row in values.distinct().take(_MAX_LISTED_KEYS + 1)]
+    values = wanted.select(name).dropna()
+    few = [row[0] for row in values.distinct().take(_MAX_LISTED_KEYS + 1)]
     if len(few) <= _MAX_LISTED_KEYS:
-        return f"{column} IN ({listed(few)})" if few else "false"
-    least, greatest = values.selectExpr(f"min({column})", f"max({column})").first()
-    return f"{column} >= {least} AND {column} <= {greatest}"
+        return F.col(name).isin(few)
+    return F.col(name).between(*values.agg(F.min(name), F.max(name)).first())
 
 
 def _write(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -5,12 +5,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapwing.functions.text import quoted
 from lapwing.session import concurrently
 from lapwing.sources.scratch import new_folder
 from lapwing.sources.tables import GrowingTable, Release, Table
 
 
+def gold_table(published_name: str) -> str:
+    """The warehouse's name for the table that consumers know by `published_name`."""
+    return f"gold.gold_{published_name}"
+
+
 class Warehouse:
     """Tables named ``<layer>.<table>``, stored at ``<root>/<layer>/<table>``.
 
@@ -51,11 +55,12 @@ class Warehouse:
 
     def register_layer(self, layer: str) -> None:
         """Give the layer a namespace of exactly its name in the session's catalog."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {quoted(self.path(layer))}")
+        location = _quoted(self.path(layer))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {location}")
 
     def register_table(self, name: str) -> None:
         """Point the catalog's external table of this name at the current contents."""
-        location = quoted(self.table(name).location())
+        location = _quoted(self.table(name).location())
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
         else:
@@ -65,3 +70,8 @@ class Warehouse:
         """Define a catalog view that shows all rows and columns at `parquet_path`."""
         escaped = parquet_path.replace("`", "``")
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{escaped}`")
+
+
+def _quoted(text: str) -> str:
+    """`text` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
