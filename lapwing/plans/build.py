@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapwing.functions.columns import named
 from lapwing.models.drivers import season_drivers
 from lapwing.models.laps import lap_facts
 from lapwing.models.seasons import season_stats
 from lapwing.models.sessions import clean_sessions
+from lapwing.models.timing import Source, Timing
 from lapwing.operators.frames import union_all
 from lapwing.registry import job
 from lapwing.session import concurrently
-from lapwing.sources.raw import RawTables, table_path
+from lapwing.sources.raw import RawTables
 from lapwing.sources.schemas import PUBLISHED_COLUMNS, RAW_TABLES
-from lapwing.sources.warehouse import Warehouse
+from lapwing.sources.tables import table_path
+from lapwing.sources.warehouse import Warehouse, gold_table
 
-SILVER_TABLES = ["silver.silver_sessions", "silver.silver_drivers", "silver.silver_lap_times"]
-GOLD_TABLES = {name: f"gold.gold_{name}" for name in PUBLISHED_COLUMNS}
+LAYERS = ["bronze", "silver", "gold"]
+SILVER_TABLES = {name: f"silver.silver_{name}" for name in ("sessions", "drivers", "lap_times")}
 
 
 class Build:
@@ -30,15 +33,21 @@ class Build:
         self.raw = raw
         self.keep_silver = keep_silver
 
+    @classmethod
+    def of(
+        cls, spark: SparkSession, source: Source, target: str | None, keep_silver: bool = True
+    ) -> "Build":
+        return cls(Warehouse(spark, target), Timing.of(spark, source).raw, keep_silver)
+
     def sessions(self) -> DataFrame:
-        return self._gold("sessions", self._silver("sessions", clean_sessions(self.raw)))
+        sessions = self._silver("sessions", clean_sessions(self.raw["sessions"]))
+        return self._gold("sessions", sessions)
 
     def drivers(self, sessions: DataFrame) -> DataFrame:
         return self._silver("drivers", season_drivers(self.raw["drivers"], sessions))
 
     def lap_times(self, sessions: DataFrame) -> DataFrame:
-        laps = self._silver("lap_times", lap_facts(self.raw, sessions=sessions))
-        return self._gold("lap_times", laps)
+        return self._gold("lap_times", self._silver("lap_times", lap_facts(self.raw, sessions)))
 
     def everything(self) -> dict[str, DataFrame]:
         """Build all models, and return the gold tables by their published names."""
@@ -50,42 +59,52 @@ class Build:
         return {"sessions": sessions, "lap_times": laps, "driver_season_stats": stats}
 
     def _silver(self, name: str, rows: DataFrame) -> DataFrame:
-        return self.warehouse.replace(f"silver.silver_{name}", rows) if self.keep_silver else rows
+        return self.warehouse.replace(SILVER_TABLES[name], rows) if self.keep_silver else rows
 
     def _gold(self, name: str, rows: DataFrame) -> DataFrame:
-        return self.warehouse.replace(GOLD_TABLES[name], rows.select(*PUBLISHED_COLUMNS[name]))
+        return self.warehouse.replace(gold_table(name), rows.select(*PUBLISHED_COLUMNS[name]))
+
+
+def gold_warehouse(spark: SparkSession, source: Source, target: str | None) -> Warehouse:
+    """The warehouse in which `source` has been built; if there is none, it is built in `target`."""
+    if built := Timing.of(spark, source).built:
+        return built
+    build = Build.of(spark, source, target, keep_silver=False)
+    build.everything()
+    return build.warehouse
 
 
-def _start(spark: SparkSession, source: str, target: str | None) -> Build:
-    return Build(Warehouse(spark, target), RawTables.read(spark, source))
+def read_gold(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The gold tables by their published names, with the schemas that their files have."""
+    return {name: warehouse.read(gold_table(name)) for name in PUBLISHED_COLUMNS}
 
 
 @job
-def gold_sessions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def gold_sessions(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish one typed, de-duplicated row per session."""
-    return _start(spark, source, target).sessions()
+    return Build.of(spark, source, target).sessions()
 
 
 @job
-def silver_drivers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def silver_drivers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Resolve one name and team per driver and season."""
-    build = _start(spark, source, target)
+    build = Build.of(spark, source, target)
     return build.drivers(build.sessions())
 
 
 @job
-def gold_lap_times(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def gold_lap_times(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish one row per lap, with its tyre compound, pit stop and safety-car flags."""
-    build = _start(spark, source, target)
+    build = Build.of(spark, source, target)
     return build.lap_times(build.sessions())
 
 
 @job
 def gold_driver_season_stats(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """Publish each driver's season summary, building the models it rests on first."""
-    return _start(spark, source, target).everything()["driver_season_stats"]
+    return Build.of(spark, source, target).everything()["driver_season_stats"]
 
 
 @job
@@ -94,22 +113,26 @@ def build_all_layers(spark: SparkSession, source: str, target: str | None = None
 
     Afterwards ``bronze.bronze_laps``, ``gold.gold_lap_times`` and the rest can be queried in SQL.
     """
-    build = _start(spark, source, target)
-    views = {f"bronze.bronze_{name}": table_path(source, name) for name in RAW_TABLES}
-    tables = [*SILVER_TABLES, *GOLD_TABLES.values()]
-    for name, path in views.items():
-        build.warehouse.register_view(name, path)
-    Build(build.warehouse, RawTables(lambda name: spark.table(f"bronze.bronze_{name}"))).everything()
+    warehouse = Warehouse(spark, target)
+    views = {name: f"bronze.bronze_{name}" for name in RAW_TABLES}
+    tables = [*SILVER_TABLES.values(), *map(gold_table, PUBLISHED_COLUMNS)]
+    for layer in LAYERS:
+        warehouse.register_layer(layer)
+    for name, view in views.items():
+        warehouse.register_view(view, table_path(source, name))
+    Build(warehouse, RawTables(lambda name: spark.table(views[name]))).everything()
     for name in tables:
-        build.warehouse.register_table(name)
+        warehouse.register_table(name)
 
     def describe(name: str) -> DataFrame:
         layer, model = name.split(".")
         return spark.table(name).agg(
-            F.lit(model).alias("model"),
-            F.lit(layer).alias("layer"),
-            F.lit("view" if name in views else "table").alias("materialization"),
-            F.count("*").alias("row_count"),
+            *named(
+                model=F.lit(model),
+                layer=F.lit(layer),
+                materialization=F.lit("table" if name in tables else "view"),
+                row_count=F.count("*"),
+            )
         )
 
-    return union_all(describe(name) for name in [*views, *tables])
+    return union_all(map(describe, [*views.values(), *tables]))
