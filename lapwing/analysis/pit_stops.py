@@ -17,50 +17,39 @@ from lapwing.registry import job
 from lapwing.sources.scratch import materialize
 
 
-def with_stops(timing: Timing, laps: DataFrame) -> DataFrame:
-    """`laps_with_pace` with the `stop` that ends each in-lap, where it and the out-lap are timed.
+@job
+def pit_time_loss(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure the race time that a stop costs at each circuit, with and without a safety car.
 
-    The struct has the `seconds` of both laps together, and whether either was `neutralised`.
+    A stop's loss is its in-lap and out-lap together, less two of the car's median pace laps.
     """
-    lap = F.struct(*named(seconds=positive("lap_duration"), neutralised=is_neutralised()))
-    both_laps = positive("lap_duration") + F.col("next_lap.seconds")
-    stop = F.struct(
-        *named(seconds=both_laps, neutralised=is_neutralised() | F.col("next_lap.neutralised"))
-    )
-    return (
-        timing.lap_order.add(laps, next_lap=following(lap))
-        .withColumn("stop", F.when(F.col("is_in_lap") & both_laps.isNotNull(), stop))
-        .drop("next_lap")
+    timing = Timing.of(spark, source)
+    time, flagged = positive("lap_duration"), is_neutralised()
+    laps = timing.lap_order.add(
+        laps_with_pace(timing), next_lap=following(F.struct(*named(time=time, flagged=flagged)))
+    ).select(
+        *CAR,
+        "lap_duration",
+        "is_pace_lap",
+        *named(
+            stop_seconds=F.when(F.col("is_in_lap"), time + F.col("next_lap.time")),
+            neutralised=flagged | F.col("next_lap.flagged"),
+        ),
     )
-
-
-def median_stop_losses(laps: DataFrame) -> DataFrame:
-    """Per circuit and `neutralised`, the median of what the stops in `laps` cost over race pace.
-
-    `laps` are `with_stops`, with their circuit. They are read twice and should be materialized.
-    """
+    is_stop = F.isnotnull("stop_seconds")
+    laps = materialize(timing.in_races(laps.where(F.col("is_pace_lap") | is_stop), CIRCUIT))
     paces = laps.where("is_pace_lap").groupBy(*CAR).agg(median_pace().alias("pace"))
-    losses = join_lookup(laps.where("stop IS NOT NULL"), paces, CAR).select(
-        CIRCUIT, "stop.neutralised", (F.col("stop.seconds") - F.col("pace") * 2).alias("loss")
-    )
+    stops = join_lookup(laps.where(is_stop), paces, CAR)
+
     group = [CIRCUIT, "neutralised"]
     typical_loss = median("loss").cast("decimal(12,4)")
     return (
-        value_counts(losses, group, "loss")
+        value_counts(stops.withColumn("loss", F.expr("stop_seconds - 2 * pace")), group, "loss")
         .groupBy(*group)
         .agg(*named(stop_count=F.sum("occurrences"), median_loss_seconds=typical_loss))
     )
 
 
-@job
-def pit_time_loss(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure the race time that a stop costs at each circuit, with and without a safety car."""
-    timing = Timing.of(spark, source)
-    laps = with_stops(timing, laps_with_pace(timing)).where("is_pace_lap OR stop IS NOT NULL")
-    laps = laps.select(*CAR, "lap_duration", "is_pace_lap", "stop")
-    return median_stop_losses(materialize(timing.in_races(laps, CIRCUIT)))
-
-
 @job
 def pit_stop_team_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """Rank each season's teams by how far their race stops lie above the race's quickest.

@@ -9,15 +9,18 @@ from lapwing.domain import CAR, CIRCUIT, COMPOUNDS, LAP, RUN, SESSION
 from lapwing.functions.columns import named, sum_if
 from lapwing.functions.durations import MEDIAN_SECONDS
 from lapwing.functions.laps import has_known_compound
-from lapwing.models.runs import laps_in_runs, laps_with_pace, run_times, summarise_runs
+from lapwing.models.runs import (
+    MIN_PACE_LAPS_IN_RUN,
+    laps_in_runs,
+    laps_with_pace,
+    run_times,
+    summarise_runs,
+)
 from lapwing.models.timing import Source, Timing
 from lapwing.operators.quantiles import median, value_counts
 from lapwing.operators.skew import with_group_totals
 from lapwing.registry import job
 
-# Fewer pace laps on a set of tyres say more about traffic than about wear.
-MIN_LAPS_FOR_WEAR = 5
-
 
 @job
 def tyre_age(spark: SparkSession, source: Source) -> DataFrame:
@@ -51,7 +54,7 @@ def tyre_degradation(spark: SparkSession, source: Source) -> DataFrame:
                 variation=F.regr_sxx("lap_duration", "tyre_age"),
             )
         )
-        .where(F.col("laps") >= MIN_LAPS_FOR_WEAR)
+        .where(F.col("laps") >= MIN_PACE_LAPS_IN_RUN)
     )
     slope = F.sum("covariation") / F.sum("variation")
     return (

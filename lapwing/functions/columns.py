@@ -1,7 +1,7 @@
 """General helpers for putting column expressions together."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -33,6 +33,11 @@ def or_false(condition: ColumnOrName) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def looked_up(values: Mapping, key: ColumnOrName) -> Column:
+    """The constant that `values` has for the key, else null."""
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[column(key)]
+
+
 def sums(*names: str) -> list[Column]:
     """Aggregates that add up partial counts under the names they have."""
     return [F.sum(name).alias(name) for name in names]

@@ -41,7 +41,7 @@ def lap_facts(
     Besides the published measures, `date_start` and `has_stint` may be asked for. The session
     dimension `sessions` is needed for the flags only.
     """
-    entries = {"laps": _versions(raw["laps"])}
+    entries = {"laps": _versions(raw["laps"], columns)}
     running = {}
     if "pit_duration" in columns:
         entries["pit"] = _stops(raw["pit"])
@@ -70,16 +70,22 @@ def lap_facts(
     )
 
 
-def _versions(laps: DataFrame) -> DataFrame:
-    """The raw rows that have a car, with durations in milliseconds."""
-    durations = [name for name in ("lap_duration", *SECTORS) if name in laps.columns]
-    return laps.where(all_present(CAR) & F.expr("coalesce(lap_number, 1) > 0")).withColumns(
-        {
-            "lap_number": F.coalesce("lap_number", F.lit(_AFTER_ALL_LAPS)),
-            "unnumbered": F.isnull("lap_number"),
-            "is_lap": F.lit(True),
-            **{name: raw_millis(name) for name in durations},
-        }
+def _versions(laps: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The raw rows that have a car, with what `columns` need. Durations are in milliseconds."""
+    needed = {name for name in ("lap_duration", *_KEPT_DETAILS) if name in columns}
+    if needed:
+        needed.add("lap_duration")
+    if any(flag in columns for flag in FLAGS):
+        needed.add("date_start")
+    return laps.where(all_present(CAR) & F.expr("coalesce(lap_number, 1) > 0")).select(
+        *CAR,
+        "row_id",
+        *named(
+            lap_number=F.coalesce("lap_number", F.lit(_AFTER_ALL_LAPS)),
+            unnumbered=F.isnull("lap_number"),
+            is_lap=F.lit(True),
+            **{name: raw_millis(name) if "duration" in name else name for name in sorted(needed)},
+        ),
     )
 
 

@@ -12,6 +12,8 @@ from lapwing.operators.ordered import Running, following, overall, row_number, s
 
 # A clean lap slower than this share of the car's best was not driven at full pace.
 PACE_LIMIT_PERCENT = 107
+# Fewer pace laps on a set of tyres say more about traffic than about wear.
+MIN_PACE_LAPS_IN_RUN = 5
 
 
 def laps_in_runs(timing: Timing, *columns: str) -> DataFrame:
@@ -27,7 +29,7 @@ def laps_with_pace(timing: Timing) -> DataFrame:
     """`laps_in_runs` with time, tyre, stop and flags, and `is_pace_lap`.
 
     A clean lap is timed, is not the first, and has neither a pit visit nor a safety car in it.
-    It shows true pace if it is also close to the car's best clean lap.
+    It shows true pace if it is also close to the car's `best_clean_time`.
     """
     laps = _placed_laps(timing, "lap_duration", "compound", "pit_duration", *FLAGS)
     visits_pit = F.col("is_pit_out_lap") | F.col("is_in_lap") | F.isnotnull("pit_duration")
@@ -35,7 +37,7 @@ def laps_with_pace(timing: Timing) -> DataFrame:
     laps = laps.withColumn("clean_time", F.when(is_clean, F.col("lap_duration")))
     laps = _number_runs(timing, laps, best_clean_time=overall(F.min, "clean_time"))
     close = F.expr(f"coalesce(clean_time * 100 <= best_clean_time * {PACE_LIMIT_PERCENT}, false)")
-    return laps.withColumn("is_pace_lap", close).drop("clean_time", "best_clean_time")
+    return laps.withColumn("is_pace_lap", close).drop("clean_time")
 
 
 def median_pace() -> Column:
