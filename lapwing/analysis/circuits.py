@@ -7,7 +7,7 @@ from lapwing.domain import CIRCUIT, LAP, SESSION
 from lapwing.functions.columns import named, or_false, or_zero, ratio
 from lapwing.functions.durations import SECONDS
 from lapwing.models.timing import Source, Timing
-from lapwing.operators.ordered import Ordered, before, following, in_slices
+from lapwing.operators.ordered import Ordered, before, following
 from lapwing.registry import job
 
 KMH_PER_METRE_PER_SECOND = 3.6
@@ -65,10 +65,11 @@ def circuit_record_progression(spark: SparkSession, source: Source) -> DataFrame
     )
     races = timing.in_races(best_laps, CIRCUIT, "date_start").where("date_start IS NOT NULL")
     by_date = ["date_start", "session_key"]
-    races = in_slices(races, [CIRCUIT], by_date, old_record=before(F.min, "lap_duration"))
+    races = Ordered([CIRCUIT], by_date).add(races, old_record=before(F.min, "lap_duration"))
     records = races.where("old_record IS NULL OR lap_duration < old_record")
     # Each record is a millisecond or more below the last, so no circuit has many.
-    records = Ordered([CIRCUIT], by_date, None).add(records, broken_at=following("date_start"))
+    history = Ordered([CIRCUIT], by_date, crowded=False)
+    records = history.add(records, broken_at=following("date_start"))
     improvement = (F.col("old_record") - F.col("lap_duration")).cast(SECONDS)
     return records.select(
         CIRCUIT,

@@ -52,7 +52,7 @@ def race_positions(spark: SparkSession, source: Source) -> DataFrame:
 
 @job
 def race_classification(spark: SparkSession, source: Source) -> DataFrame:
-    """Derive each race's finishing order: most laps completed first, then earliest over the line."""
+    """Derive each race's finishing order: by laps completed, then by who finished first."""
     timing = Timing.of(spark, source)
     finishes = (
         timing.laps("lap_duration", "date_start")

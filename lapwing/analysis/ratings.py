@@ -11,9 +11,10 @@ from lapwing.functions.durations import MEDIAN_SECONDS, least_positive
 from lapwing.models.drivers import car_teams
 from lapwing.models.runs import laps_with_pace, median_pace
 from lapwing.models.timing import Source, Timing
+from lapwing.operators.ordered import Ordered, overall
 from lapwing.operators.pairs import tiled_pairs
 from lapwing.operators.quantiles import median, value_counts
-from lapwing.operators.skew import join_lookup
+from lapwing.operators.skew import crowded_groups, join_lookup
 from lapwing.registry import job
 from lapwing.sources.scratch import materialize
 
@@ -49,41 +50,38 @@ def fit_ratings(duels: DataFrame, iterations: int) -> DataFrame:
 
     Every driver is also given one win and one loss against a strength of 1, which keeps the
     unbeaten finite and fixes the scale.
+
+    The state is one edge from each driver to each rival, and a loop, each with the rating of its
+    far end. A driver's edges give its new rating; turned around, they carry that to the rivals and
+    back to the driver. So an iteration takes one shuffle and no join.
     """
     gap = F.col("gap")
     pairs = duels.groupBy(*_PAIR).agg(*named(a=F.count_if(gap > 0), b=F.count_if(gap < 0)))
-    sides = materialize(
+    edges = materialize(
         pairs.selectExpr(
-            *_PAIR,
-            "a + b AS decided",
-            "stack(2, driver_a, a, b, driver_b, b, a) AS (driver_number, wins, losses)",
-        )
+            """stack(4, driver_a, driver_b, a, b, driver_a, driver_a, 0L, 0L,
+                        driver_b, driver_a, b, a, driver_b, driver_b, 0L, 0L)
+               AS (driver_number, rival, wins, losses)""",
+            "1D AS rating",
+        ).distinct()
     )
-    records = sides.groupBy("driver_number").agg(*sums("wins", "losses"))
-    is_a = F.col("driver_number") == F.col("driver_a")
-    both_sides = {
-        f"{name}_{side}": F.max(F.when(on_side, F.col(name)))
-        for name in ("wins", "rating")
-        for side, on_side in (("a", is_a), ("b", ~is_a))
-    }
-
-    def update(ratings: DataFrame) -> DataFrame:
-        # Both ratings of a pair meet by grouping. Two joins would double the plan each time.
-        return (
-            join_lookup(sides, ratings, ["driver_number"])
-            .groupBy(*_PAIR, "decided")
-            .agg(*named(**both_sides))
-            .selectExpr(
-                "decided / (rating_a + rating_b) AS weight",
-                """stack(2, driver_a, wins_a, rating_a, driver_b, wins_b, rating_b)
-                   AS (driver_number, wins, rating)""",
-            )
-            .groupBy("driver_number")
-            .agg(F.expr("(sum(wins) + 1) / (2 / (max(rating) + 1) + sum(weight)) AS rating"))
+    driver = ["driver_number"]
+    by_driver = Ordered(driver, ["rival"], crowded_groups(driver, edges))
+    own_rating = F.expr("IF(rival = driver_number, rating, NULL)")
+    weight = F.expr("(wins + losses) / (own + rating)")
+
+    def update(edges: DataFrame) -> DataFrame:
+        edges = by_driver.add(edges, own=overall(F.max, own_rating), won=overall(F.sum, "wins"))
+        return by_driver.add(edges, weight=overall(F.sum, weight)).selectExpr(
+            "rival AS driver_number",
+            "driver_number AS rival",
+            "losses AS wins",
+            "wins AS losses",
+            "(won + 1) / (2 / (own + 1) + weight) AS rating",
         )
 
-    start = records.select("driver_number", F.lit(1.0).alias("rating"))
-    return records.join(_iterate(update, start, iterations), "driver_number")
+    rated = _iterate(update, edges, iterations).groupBy(*driver)
+    return rated.agg(*sums("wins", "losses"), F.max(own_rating).alias("rating"))
 
 
 def fit_pace_effects(cells: DataFrame, iterations: int) -> DataFrame:
@@ -136,7 +134,7 @@ def driver_ratings(spark: SparkSession, source: Source) -> DataFrame:
 
 @job
 def driver_pace_effects(spark: SparkSession, source: Source) -> DataFrame:
-    """Index each driver's race pace per season, free of circuit and conditions; below 100 is quick."""
+    """Index each driver's race pace per season, free of circuit and weather; below 100 is quick."""
     timing = Timing.of(spark, source)
     pace_laps = laps_with_pace(timing).where("is_pace_lap")
     cars = pace_laps.groupBy(*CAR).agg(F.log(median_pace()).alias("log_pace"))

@@ -18,7 +18,7 @@ _DIMENSIONS = ["year", "session_type", "compound"]
 def valid_lap_season_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Give each driver's race pace per season from positive lap times only.
 
-    The published summary takes a time of zero or less as it comes; here such laps are counted apart.
+    The published summary takes times of zero or less as they come; here they are counted apart.
     """
     timing = Timing.of(spark, source)
     duration = F.col("lap_duration")

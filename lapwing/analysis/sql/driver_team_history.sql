@@ -1,6 +1,7 @@
 WITH entries AS (
     SELECT *, row_number() OVER (PARTITION BY driver_number ORDER BY session_key)
-            - row_number() OVER (PARTITION BY driver_number, team_name ORDER BY session_key) AS island
+            - row_number() OVER (PARTITION BY driver_number, team_name ORDER BY session_key)
+              AS island
     FROM {car_teams} JOIN {gold_sessions} USING (session_key)
 ), spells AS (
     SELECT driver_number, team_name, min(session_key) AS first_session_key,

@@ -6,5 +6,6 @@ WITH spans AS (
 )
 SELECT s.*, count(DISTINCT row_id) AS event_count, min(date) AS first_event_at
 FROM spans s
-LEFT JOIN race_control e ON e.session_key = s.session_key AND window_start <= date AND date < window_end
+LEFT JOIN race_control e
+    ON e.session_key = s.session_key AND window_start <= date AND date < window_end
 GROUP BY ALL

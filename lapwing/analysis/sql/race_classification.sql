@@ -5,8 +5,8 @@ WITH finishes AS (
     WHERE session_type = 'Race' AND l.date_start IS NOT NULL AND lap_duration > 0
     QUALIFY lap_number = max(lap_number) OVER (PARTITION BY session_key, driver_number)
 )
-SELECT session_key, driver_number, (row_number() OVER merit)::INT AS position, last_lap, finished_at,
-       first(last_lap) OVER merit - last_lap AS laps_behind,
+SELECT session_key, driver_number, (row_number() OVER merit)::INT AS position, last_lap,
+       finished_at, first(last_lap) OVER merit - last_lap AS laps_behind,
        if(laps_behind = 0,
           (epoch_us(finished_at) - epoch_us(first(finished_at) OVER merit)) // 1000, NULL) AS gap_ms
 FROM finishes

@@ -84,8 +84,9 @@ def team_lineage(spark: SparkSession, source: Source) -> DataFrame:
     teams = materialize(teams.withColumn("team", F.monotonically_increasing_id()))
 
     moves = _steps_between_seasons(join_lookup(drivers, teams, TEAM_SEASON), "driver_number")
-    takeovers = moves.groupBy("source", "target").count().where(F.col("count") >= MIN_SHARED_DRIVERS)
-    links = union_all([_steps_between_seasons(teams, "team_name"), takeovers.drop("count")])
+    shared = moves.groupBy("source", "target").count()
+    takeovers = shared.where(F.col("count") >= MIN_SHARED_DRIVERS).drop("count")
+    links = union_all([_steps_between_seasons(teams, "team_name"), takeovers])
 
     lineages = with_group_totals(
         with_component(teams, "team", links),
@@ -99,7 +100,7 @@ def team_lineage(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _steps_between_seasons(rows: DataFrame, follower: str) -> DataFrame:
-    """Edges from the `team` that a name or driver, with one row a year, had last year to this one's."""
+    """Edges from last year's `team` to this year's, of a name or driver with one row a year."""
     seasons = Window.partitionBy(follower).orderBy("year")
     return (
         rows.withColumn("earlier", F.lag(F.struct("year", "team")).over(seasons))

@@ -69,7 +69,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.partition("\n")[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("--source", required=True, help="folder of <table>.parquet inputs")
         command.add_argument("--output", help="new folder for the result (default: show 50 rows)")

@@ -7,10 +7,21 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARKER = "lapwing: end of body"
-_EMPTY_ARRAY = r"\A[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*\z"
-# Spark's own cast also takes a bare year or time of day, which name no instant.
-_DATE_AND_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
-_UTC_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)$"
+
+# How a field of a `loose_record` is read as each declared type. Spark's own casts would also take
+# "NaN" for a number, and a bare year or time of day for an instant, in the session's time zone.
+_WHOLE_NUMBER = "coalesce(try_cast({0} AS {1}), try_cast(regexp_replace({0}, '[.]0+$', '') AS {1}))"
+_READERS = {
+    "int": _WHOLE_NUMBER,
+    "bigint": _WHOLE_NUMBER,
+    "double": "IF(abs(try_cast({0} AS double)) < double('inf'), try_cast({0} AS double), NULL)",
+    "boolean": "try_cast({0} AS boolean)",
+    "string": "IF(schema_of_variant({0}) LIKE '%<%', NULL, try_cast({0} AS string))",
+    "timestamp": r"""try_cast(
+        CASE WHEN {0} RLIKE r'^\d+-\d\d-\d\d[T ][\d:.]+(Z|[+-][\d:]+)$' THEN {0}
+             WHEN {0} RLIKE r'^\d+-\d\d-\d\d[T ][\d:.]+$' THEN {0} || 'Z' END
+        AS timestamp)""",
+}
 
 
 def array_elements(body: Column) -> Column:
@@ -26,10 +37,6 @@ def array_elements(body: Column) -> Column:
     return F.get(F.get(whole, 0), 0)
 
 
-def is_empty_array(body: Column) -> Column:
-    return F.coalesce(body.rlike(_EMPTY_ARRAY), F.lit(False))
-
-
 def loose_record(element: Column, fields: Mapping[str, str]) -> Column:
     """A struct of the declared fields in a form that accepts any JSON value; see `typed_field`."""
     loose = ", ".join(
@@ -39,21 +46,9 @@ def loose_record(element: Column, fields: Mapping[str, str]) -> Column:
     return F.from_json(element, loose)
 
 
-def typed_field(value: Column, data_type: str) -> Column:
-    """A field of a `loose_record` as its declared type; null if it cannot be read as one."""
-    if data_type == "string":
-        is_scalar = ~json_type(F.schema_of_variant(value)).isin("object", "array")
-        return F.when(is_scalar, value.try_cast("string"))
-    if data_type == "timestamp":
-        in_utc = F.when(value.rlike(_UTC_OFFSET), value).otherwise(F.concat(value, F.lit("Z")))
-        return F.when(value.rlike(_DATE_AND_TIME), in_utc.try_cast("timestamp"))
-    if data_type == "double":
-        number = value.try_cast("double")
-        return F.when(F.abs(number) < float("inf"), number)
-    if data_type in ("int", "bigint"):
-        without_zero_fraction = F.regexp_replace(value, r"\.0+$", "")
-        return F.coalesce(value.try_cast(data_type), without_zero_fraction.try_cast(data_type))
-    return value.try_cast(data_type)
+def typed_field(name: str, data_type: str) -> Column:
+    """The named field of a `loose_record` as its declared type, or null if it is not one."""
+    return F.expr(_READERS[data_type].format(name, data_type))
 
 
 def json_type(variant_schema: Column) -> Column:

@@ -51,13 +51,9 @@ def class_scores(
     seen = [name for name in classes if name in found]
     scores = {name: F.lit(0.0 if name in seen else _UNSEEN_SCORE) for name in classes}
     if len(seen) > 1:
-        vectors = examples.select(
-            "count",
-            *named(
-                label=F.array_position(F.lit(seen), F.col(label)) - 1,
-                features=array_to_vector(F.array(*(F.col(name).cast("double") for name in features))),
-            ),
-        )
+        index = F.array_position(F.lit(seen), F.col(label)) - 1
+        values = F.array(*(F.col(name).cast("double") for name in features))
+        vectors = examples.select("count", *named(label=index, features=array_to_vector(values)))
         model = LogisticRegression(
             family="multinomial", weightCol="count", regParam=_RIDGE, maxIter=_MAX_ITERATIONS
         ).fit(vectors)

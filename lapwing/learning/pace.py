@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwing.domain import CAR, CIRCUIT, LAP, PUBLISHED_COMPOUNDS
+from lapwing.domain import CAR, CIRCUIT, COMPOUNDS, LAP, PUBLISHED_COMPOUNDS
 from lapwing.functions.columns import looked_up, named
 from lapwing.functions.durations import unrounded_mean
 from lapwing.learning.fitting import least_squares, weighted_sum
@@ -37,7 +37,7 @@ _MAX_CHANGE = 0.07
 class PaceModel:
     """Effects on the logarithm of a lap time, and the laps that each compound usually lasts.
 
-    `circuits` has the `severity` of each circuit that was seen.
+    Offsets count from that of UNKNOWN. `circuits` has the `severity` of each circuit seen.
     """
 
     fuel: float
@@ -62,8 +62,9 @@ def fit_pace_model(pace_laps: DataFrame) -> PaceModel:
     life = dict.fromkeys(PUBLISHED_COMPOUNDS, 0.0) | dict(lives.collect())
 
     features = {"fuel": _share_done()}
-    for name in PUBLISHED_COMPOUNDS:
+    for name in COMPOUNDS:
         features[f"offset_{name}"] = F.expr(f"IF(compound = '{name}', 1, 0)")
+    for name in PUBLISHED_COMPOUNDS:
         features[f"wear_{name}"] = F.expr(f"IF(compound = '{name}', age, 0)")
     names = [*features, "log_time"]
     laps = pace_laps.withColumn("age", _credible_age(life)).select(
@@ -80,7 +81,7 @@ def fit_pace_model(pace_laps: DataFrame) -> PaceModel:
     severity = 1 + F.sum(wear * residual) / (F.sum(wear * wear) + _SEVERITY_PRIOR)
     return PaceModel(
         fuel=weights["fuel"],
-        offset={name: weights[f"offset_{name}"] for name in PUBLISHED_COMPOUNDS},
+        offset={name: weights.get(f"offset_{name}", 0.0) for name in PUBLISHED_COMPOUNDS},
         wear={name: weights[f"wear_{name}"] for name in PUBLISHED_COMPOUNDS},
         life=life,
         circuits=centred.groupBy(CIRCUIT).agg(F.round(severity, 4).alias("severity")),

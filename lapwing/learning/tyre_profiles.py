@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +17,11 @@ PROFILES = 4
 SHARES = {f"{name.lower()}_share": f"{name.lower()}_lap_count" for name in DRY_COMPOUNDS}
 
 _POINTS_PER_TASK = 1_000_000
+_CONVERGENCE = {"initSteps": 3, "maxIter": 100, "tol": 1e-3}
 
 
 def with_cluster(rows: DataFrame, coordinates: list[str], clusters: int) -> DataFrame:
-    """`rows`, which are read twice, with the k-means `cluster` of the point at their `coordinates`."""
+    """`rows`, which are read twice, with the k-means `cluster` of their `coordinates`."""
     point = array_to_vector(F.array(*coordinates)).alias("features")
     points = materialize(rows.groupBy(*coordinates).count())
     size = points.count()
@@ -30,8 +31,9 @@ def with_cluster(rows: DataFrame, coordinates: list[str], clusters: int) -> Data
     # points alone makes it draw the same ones however the input was stored.
     laid_out = points.repartition(math.ceil(size / _POINTS_PER_TASK), *coordinates)
     laid_out = laid_out.sortWithinPartitions(*coordinates).select(point, "count")
-    k_means = KMeans(k=clusters, weightCol="count", predictionCol="cluster", initSteps=5, seed=0)
-    model: KMeansModel = k_means.setMaxIter(50).fit(laid_out)
+    model = KMeans(
+        k=clusters, weightCol="count", predictionCol="cluster", seed=0, **_CONVERGENCE
+    ).fit(laid_out)
     return model.transform(rows.select("*", point)).drop("features")
 
 

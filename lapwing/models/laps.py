@@ -49,25 +49,23 @@ def lap_facts(
         entries["stints"] = _stints(raw["stints"])
         running = compound_reaches()
     by_car = Ordered(CAR, _ENTRY_ORDER, raw.crowded(CAR, *entries))
-    rows = union_all(entries.values())
-
-    if not any(flag in columns for flag in FLAGS):
-        rows = by_car.add(by_car.gather(rows), **running)
-    elif is_small(raw["race_control"]):
-        # Few events are sent to the laps, which stay in place.
-        rows = by_car.add(by_car.gather(rows), **running, **next_version())
-        rows = with_flag_events(rows, raw["race_control"], sessions)
-    else:
-        hits = _flag_hits(entries["laps"], raw["race_control"], sessions, by_car)
-        rows = by_car.add(by_car.gather(union_all([rows, hits])), **running)
-
-    return (
-        rows.where(~or_false("unnumbered"))
-        .groupBy(*LAP)
-        .agg(F.max("is_lap").alias("driven"), *(_fold(name, columns) for name in columns))
-        .where("driven")
-        .drop("driven")
-    )
+
+    # While events are few, Spark sends them to the laps, which then need not move again.
+    needs_flags = any(flag in columns for flag in FLAGS)
+    events_join_laps = needs_flags and is_small(raw["race_control"])
+    if events_join_laps:
+        running |= next_version()
+    elif needs_flags:
+        entries["race_control"] = _flag_hits(entries["laps"], raw["race_control"], sessions, by_car)
+
+    def fold_laps(rows: DataFrame, in_order: Ordered) -> DataFrame:
+        rows = in_order.add(rows, **running).where("unnumbered IS NOT true")
+        if events_join_laps:
+            rows = with_flag_events(rows, raw["race_control"], sessions)
+        per_lap = named(driven=F.max("is_lap"), **{name: _fold(name, columns) for name in columns})
+        return rows.groupBy(*LAP).agg(*per_lap).where("driven").drop("driven")
+
+    return by_car.apply(union_all(entries.values()), fold_laps)
 
 
 def _versions(laps: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -107,27 +105,26 @@ def _flag_hits(
     Only the bare windows of sessions with events travel to them, and only the hits come back.
     """
     starts = versions.select(*CAR, *_ENTRY_ORDER, "is_lap", "date_start")
-    starts = by_car.gather(of_flagged_sessions(starts, race_control))
-    windows = with_flag_events(by_car.add(starts, **next_version()), race_control, sessions)
+    starts = by_car.apply(
+        of_flagged_sessions(starts, race_control),
+        lambda rows, in_order: in_order.add(rows, **next_version()),
+    )
+    windows = with_flag_events(starts, race_control, sessions)
     return windows.where("category IS NOT NULL AND NOT unnumbered").select(*LAP, "category")
 
 
 def _fold(name: str, columns: Sequence[str]) -> Column:
     """The aggregate that gives the named one of `columns` from the entries of a lap."""
     if name in ("lap_duration", "pit_duration"):
-        value = seconds(F.min(name))
-    elif name in FLAGS:
-        value = or_false(F.max(F.col("category") == FLAG_CATEGORIES[name]))
-    elif name in ("compound", "has_stint"):
+        return seconds(F.min(name))
+    if name in FLAGS:
+        return or_false(F.max(F.col("category") == FLAG_CATEGORIES[name]))
+    if name in ("compound", "has_stint"):
         # Where stints overlap, the alphabetically first compound is published.
         first = F.min(F.coalesce(*covering_compounds()))
-        value = first.isNotNull() if name == "has_stint" else F.nvl(first, F.lit(UNKNOWN_COMPOUND))
-    else:
-        details = [detail for detail in _KEPT_DETAILS if detail in columns]
-        version = F.when(F.col("is_lap"), F.struct(-F.col("lap_duration"), "row_id", *details))
-        value = F.max(version)[name]
-        if name in SECTORS:
-            value = seconds(value)
-        elif name == "is_pit_out_lap":
-            value = or_false(value)
-    return value.alias(name)
+        return first.isNotNull() if name == "has_stint" else F.nvl(first, F.lit(UNKNOWN_COMPOUND))
+    details = ", ".join(detail for detail in _KEPT_DETAILS if detail in columns)
+    kept = F.expr(f"max(IF(is_lap, struct(-lap_duration, row_id, {details}), NULL)).{name}")
+    if name in SECTORS:
+        return seconds(kept)
+    return or_false(kept) if name == "is_pit_out_lap" else kept

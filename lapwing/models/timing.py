@@ -3,6 +3,7 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapwing.domain import CAR, FLAGS, LAP
 from lapwing.functions.laps import is_race
@@ -11,6 +12,7 @@ from lapwing.models.laps import MEASURES, lap_facts
 from lapwing.models.seasons import SUMMARISED_COLUMNS, season_stats
 from lapwing.models.sessions import clean_sessions, with_session
 from lapwing.operators.ordered import Ordered
+from lapwing.settings import CROWDED_GROUP_ROWS
 from lapwing.sources.raw import RawTables
 from lapwing.sources.warehouse import Warehouse, gold_table
 
@@ -50,7 +52,10 @@ class Timing:
     @cached_property
     def lap_order(self) -> Ordered:
         """Each car's laps by number."""
-        return Ordered(CAR, ["lap_number"], self.raw.crowded(CAR, "laps"))
+        # Only high lap numbers make a car crowded once its laps are distinct. Parquet's statistics
+        # mostly rule those out, so this check reads next to nothing.
+        high = F.col("lap_number") > CROWDED_GROUP_ROWS.get(self.raw["laps"].sparkSession)
+        return Ordered(CAR, ["lap_number"], self.raw.where(high).crowded(CAR, "laps"))
 
     def laps(self, *columns: str) -> DataFrame:
         """One row per lap with its key and `columns`; see `lap_facts`."""

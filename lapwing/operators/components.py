@@ -5,7 +5,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapwing.functions.columns import named
@@ -27,8 +27,9 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     for step in count():
         if edges.isEmpty():
             break
-        merges.append(materialize(_leaders(edges, step)))
-        edges = _without_repeats(_follow(_follow(edges, "source", merges[-1]), "target", merges[-1]))
+        leaders = materialize(_leaders(edges, step))
+        edges = _without_repeats(_follow(_follow(edges, "source", leaders), "target", leaders))
+        merges.append(leaders)
 
     labelled = nodes.withColumn("component", F.col(node))
     for leaders in merges:
@@ -65,7 +66,7 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
                     leader = leader[leader]
             yield pa.record_batch({"node": ranked[:, 1], "leader": ranked[leader, 1]})
 
-    def rank(name: str):
+    def rank(name: str) -> Column:
         return F.xxhash64(F.lit(step), name)
 
     return (

@@ -5,12 +5,13 @@ A join on the group alone costs intervals x points, which is quadratic in a crow
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapwing.functions.columns import named, or_zero
 from lapwing.operators.frames import union_all
 from lapwing.operators.ordered import Ordered, following, so_far
+from lapwing.operators.skew import Crowding
 
 
 def join_events(windows: DataFrame, events: DataFrame, key: str, kind: str) -> DataFrame:
@@ -48,7 +49,7 @@ def join_events(windows: DataFrame, events: DataFrame, key: str, kind: str) -> D
 
 
 def count_points(
-    intervals: DataFrame, points: DataFrame, group: Sequence[str], crowded: Column | None
+    intervals: DataFrame, points: DataFrame, group: Sequence[str], crowded: Crowding
 ) -> DataFrame:
     """The distinct `intervals` with `point_count` and `first_point` of the points they hold.
 

@@ -7,7 +7,7 @@ slice alone, gives the result for the whole group.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lapwing.functions.columns import ColumnOrName, column
 from lapwing.operators.frames import union_all
+from lapwing.operators.skew import Crowding
 from lapwing.sources.scratch import materialize
 
 # One of `F.sum`, `F.min` and `F.max`: aggregates that can be applied to their own results.
@@ -75,43 +76,60 @@ def following(value: ColumnOrName) -> Running:
 class Ordered:
     """Groups of rows, each ascending by `order` (nulls first), which should leave few ties.
 
-    `crowded` is a condition on the group columns that marks the groups to be sliced, as given by
-    `crowded_groups`. It decides how the work is laid out, never the result.
+    `crowded` marks the groups to be sliced, as given by `crowded_groups`; by default, all are.
+    It decides how the work is laid out, never the result.
     """
 
     group: Sequence[str]
     order: Sequence[ColumnOrName]
-    crowded: Column | None
-
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Bring each group's rows together, so that all later work within groups shares a shuffle.
-
-        With a crowded group the rows are spread evenly instead, and lose their exact copies,
-        which no order could tell apart. So use this only where copies don't matter.
-        """
-        return rows.repartition(*self.group) if self.crowded is None else rows.distinct()
+    crowded: Crowding = True
 
     def add(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """`rows` with the new `columns`."""
         if not columns:
             return rows
+        rows = rows.withColumns({name: column(running.value) for name, running in columns.items()})
         window = Window.partitionBy(*self.group).orderBy(*self.order)
-        if self.crowded is None:
-            return _evaluate(_with_values(rows, columns), window, columns)
-        ordinary = _evaluate(_with_values(rows.where(~self.crowded), columns), window, columns)
-        sliced = in_slices(rows.where(self.crowded), self.group, self.order, **columns)
-        return ordinary.unionByName(sliced)
+        return union_all(
+            _in_slices(part, self.group, self.order, columns)
+            if is_crowded
+            else _evaluate(part, window, columns)
+            for is_crowded, part in self._parts(rows).items()
+        )
+
+    def apply(
+        self, rows: DataFrame, work: Callable[[DataFrame, "Ordered"], DataFrame]
+    ) -> DataFrame:
+        """Do `work` of several steps that all stay within groups, and to which copies don't matter.
+
+        Ordinary groups are shuffled once for all the steps. Crowded ones are worked on apart, and
+        first lose their exact copies, which no order could spread over slices.
+        """
+        return union_all(
+            work(
+                part.distinct() if is_crowded else part.repartition(*self.group),
+                replace(self, crowded=is_crowded),
+            )
+            for is_crowded, part in self._parts(rows).items()
+        )
+
+    def _parts(self, rows: DataFrame) -> dict[bool, DataFrame]:
+        if isinstance(self.crowded, bool):
+            return {self.crowded: rows}
+        return {False: rows.where(~self.crowded), True: rows.where(self.crowded)}
 
 
-def in_slices(
-    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], **columns: Running
+def _in_slices(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[ColumnOrName],
+    columns: Mapping[str, Running],
 ) -> DataFrame:
-    """`Ordered.add` for groups that are all large, or for one order over the whole table."""
     # Materialized because a second evaluation could sample other range boundaries.
     sliced = materialize(
-        _with_values(rows, columns)
-        .repartitionByRange(*group, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_side": F.lit(_INSIDE)})
+        rows.repartitionByRange(*group, *order).withColumns(
+            {"_slice": F.spark_partition_id(), "_side": F.lit(_INSIDE)}
+        )
     )
     place = F.struct(*order)
     summaries = sliced.groupBy(*group, "_slice").agg(
@@ -144,9 +162,5 @@ def _framed(aggregate: Aggregate, value: ColumnOrName, last_row: int) -> Running
     )
 
 
-def _with_values(rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
-    return rows.withColumns({name: column(running.value) for name, running in columns.items()})
-
-
 def _evaluate(rows: DataFrame, window: WindowSpec, columns: Mapping[str, Running]) -> DataFrame:
     return rows.withColumns({name: running.over(name, window) for name, running in columns.items()})

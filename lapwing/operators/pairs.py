@@ -31,11 +31,11 @@ def tiled_pairs(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame
     left = members.select(*group, *named(a="row", block_a="block", block_b=any_block))
     right = members.select(*group, *named(b="row", block_a=any_block, block_b="block"))
     tile = [*group, "block_a", "block_b"]
-    # An explicit count, because adaptive execution would size the tasks by their small input.
+    # Left to itself, Spark would size the tasks by their input, which is far below their output.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         left.repartition(tasks, *tile)
-        .join(right, tile)
+        .join(right.hint("merge"), tile)
         .where(F.col("a")[member] < F.col("b")[member])
         .select(*group, "a", "b")
     )

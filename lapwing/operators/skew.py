@@ -5,10 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapwing.functions.columns import named
+from lapwing.functions.columns import all_present, named
+from lapwing.operators.frames import union_all
 from lapwing.settings import CROWDED_GROUP_ROWS, SMALL_INPUT_BYTES
 from lapwing.sources.scratch import materialize
 
+# The crowded groups: a condition on the group columns, or True for all and False for none.
+Crowding = Column | bool
+
 _SAMPLED_ROWS_OF_CROWDED_GROUP = 100
 _MAX_LISTED_GROUPS = 1_000
 
@@ -19,26 +23,33 @@ def is_small(table: DataFrame) -> bool:
     return int(str(size)) < SMALL_INPUT_BYTES.get(table.sparkSession)
 
 
-def crowded_groups(rows: DataFrame, group: Sequence[str]) -> Column | None:
-    """A condition that holds for the groups too large for one task; None if there are none.
+def crowded_groups(group: Sequence[str], *tables: DataFrame) -> Crowding:
+    """Which groups have too many rows in `tables` for one task, judged by a sample of their keys.
 
-    This counts a sample of the group columns. Where crowded groups are too many to list, all
-    groups count as crowded.
+    Groups with a null in their key are not looked at. Where crowded groups are too many to list,
+    all groups count as crowded.
     """
-    limit = CROWDED_GROUP_ROWS.get(rows.sparkSession)
+    large = [table.select(*group) for table in tables if not is_small(table)]
+    if not large:
+        return False
+    limit = CROWDED_GROUP_ROWS.get(large[0].sparkSession)
     sampled_rows = min(limit, _SAMPLED_ROWS_OF_CROWDED_GROUP)
     fingerprint = F.xxhash64(*group)
     found = (
-        rows.select(fingerprint.alias("fingerprint"))
+        union_all(large)
+        .where(all_present(group))
         .sample(sampled_rows / limit, seed=0)
-        .groupBy("fingerprint")
+        .groupBy(group[0], fingerprint)
         .count()
         .where(F.col("count") >= sampled_rows)
         .take(_MAX_LISTED_GROUPS + 1)
     )
-    if len(found) > _MAX_LISTED_GROUPS:
-        return F.lit(True)
-    return fingerprint.isin([row.fingerprint for row in found]) if found else None
+    if not 0 < len(found) <= _MAX_LISTED_GROUPS:
+        return bool(found)
+    first_values, fingerprints, _ = zip(*found)
+    # This adds nothing to the fingerprints, but Parquet can skip files by it.
+    nearby = F.col(group[0]).isin(*first_values)
+    return all_present(group) & nearby & fingerprint.isin(*fingerprints)
 
 
 def join_lookup(

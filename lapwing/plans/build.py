@@ -76,7 +76,7 @@ def gold_warehouse(spark: SparkSession, source: Source, target: str | None) -> W
 
 def read_gold(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The gold tables by their published names, with the schemas that their files have."""
-    return {name: warehouse.read(gold_table(name)) for name in PUBLISHED_COLUMNS}
+    return {name: warehouse.table(gold_table(name)).read() for name in PUBLISHED_COLUMNS}
 
 
 @job

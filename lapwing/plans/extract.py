@@ -7,7 +7,7 @@ from lapwing.domain import SESSION
 from lapwing.functions.columns import named
 from lapwing.models.timing import Source, Timing
 from lapwing.operators.frames import union_all
-from lapwing.operators.ordered import in_slices, row_number, so_far
+from lapwing.operators.ordered import Ordered, row_number, so_far
 from lapwing.operators.skew import join_lookup
 from lapwing.registry import job
 from lapwing.sources.schemas import RANGED_TABLES
@@ -24,7 +24,8 @@ def key_batches(sessions: DataFrame, batch_size: int) -> DataFrame:
         raise ValueError(f"a batch holds at least one session, not {batch_size}")
     keys = sessions.select(*SESSION).dropna().distinct()
     return (
-        in_slices(keys, [], SESSION, place=row_number())
+        Ordered([], SESSION)
+        .add(keys, place=row_number())
         .groupBy(F.expr(f"(place - 1) div {batch_size} + 1").alias("batch_number"))
         .agg(
             *named(
@@ -44,9 +45,9 @@ def assign_batches(keys: DataFrame, batches: DataFrame) -> DataFrame:
     """
     beginnings = batches.select(*named(session_key="min_key", begun=F.struct(*BATCH)))
     is_key = F.isnull("begun")
-    entries = union_all([keys, beginnings])
     return (
-        in_slices(entries, [], ["session_key", is_key], batch=so_far(F.max, "begun"))
+        Ordered([], ["session_key", is_key])
+        .add(union_all([keys, beginnings]), batch=so_far(F.max, "begun"))
         .where(is_key & (F.col("session_key") <= F.col("batch.max_key")))
         .select(*SESSION, "batch.*")
     )

@@ -79,7 +79,7 @@ def touched_sessions(raw: RawTables, since: datetime) -> DataFrame:
 
 
 def lap_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The laps of `new` that `old` lacks or has with other values, naming the columns that differ."""
+    """The laps of `new` that `old` lacks or has with other values, and which those are."""
     is_new = F.isnull("old")
 
     def if_changed(name: str) -> Column:

@@ -41,10 +41,9 @@ class Load(NamedTuple):
 
 def load_endpoint(warehouse: Warehouse, landing: DataFrame, endpoint: str) -> Load:
     """Replace the endpoint's bronze table, and set the bodies that cannot be read aside."""
-    bronze, quarantine = _tables(endpoint)
     responses = counted_responses(landing, [endpoint])
-    records = warehouse.replace(bronze, parse_records(responses, endpoint))
-    return Load(records, warehouse.replace(quarantine, unreadable_responses(responses, records)))
+    contents = (parse_records(responses, endpoint), unreadable_responses(responses))
+    return Load(*warehouse.replace_each(dict(zip(_tables(endpoint), contents))))
 
 
 def load_endpoints(
@@ -112,7 +111,9 @@ def request_outcomes(landing: DataFrame, unreadable: DataFrame) -> DataFrame:
 def report_requests(warehouse: Warehouse, landing: DataFrame, loads: dict[str, Load]) -> DataFrame:
     """List the failed requests in ``monitoring.failed_requests``, and return all outcomes."""
     outcomes = request_outcomes(landing, union_all(load.unreadable for load in loads.values()))
-    warehouse.replace("monitoring.failed_requests", outcomes.where("outcome = 'failed'"))
+    failed = warehouse.replace("monitoring.failed_requests", outcomes.where("outcome = 'failed'"))
+    if count := failed.count():
+        logger.warning("%d requests failed; see monitoring.failed_requests", count)
     return outcomes
 
 
@@ -172,6 +173,31 @@ def ingest_all_restartable(
     )
 
 
+@job
+def refetch_plan(spark: SparkSession, source: str) -> DataFrame:
+    """List the key ranges that must be fetched again, because every request for them has failed.
+
+    A range is settled by one request that was loaded or not found. Requests for whole lists have
+    no range and are left out.
+    """
+    landing = read_landing(spark, source)
+    unreadable = unreadable_responses(counted_responses(landing, RAW_TABLES))
+    return (
+        request_outcomes(landing, unreadable)
+        .dropna(subset=["min_key", "max_key"])
+        .groupBy("endpoint", "min_key", "max_key")
+        .agg(
+            *named(
+                failed_requests=F.count("*"),
+                last_request_id=F.max("request_id"),
+                all_failed=F.every(F.col("outcome") == "failed"),
+            )
+        )
+        .where("all_failed")
+        .drop("all_failed")
+    )
+
+
 def _tables(endpoint: str) -> tuple[str, str]:
     return f"bronze.{endpoint}", f"quarantine.unreadable_{endpoint}"
 

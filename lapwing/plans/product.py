@@ -46,6 +46,6 @@ def run_product(warehouse: Warehouse, landing: DataFrame) -> ProductRun:
 
 @job
 def landing_to_exports(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Run the whole product from the landed responses, and return the exported season statistics."""
+    """Run the whole product from the landing, and return the exported season statistics."""
     run = run_product(Warehouse(spark, target), read_landing(spark, source))
     return run.exports["driver_season_stats"]

@@ -7,7 +7,7 @@ from lapwing.domain import SESSION
 from lapwing.models.sessions import with_session
 from lapwing.models.timing import Source, Timing
 from lapwing.operators.frames import union_all
-from lapwing.operators.ordered import in_slices, overall, row_number
+from lapwing.operators.ordered import Ordered, overall, row_number
 from lapwing.registry import job
 from lapwing.sources.schemas import RAW_TABLES
 from lapwing.sources.scratch import materialize
@@ -30,12 +30,8 @@ def choose_sessions(sessions: DataFrame, one_in: int, seed: int) -> DataFrame:
     Sessions are drawn in the order of a hash of their key, so the choice is repeatable and has
     nothing to do with a session's date or size.
     """
-    drawn = in_slices(
-        sessions.select(*SESSION, *STRATUM),
-        STRATUM,
-        [F.xxhash64(F.lit(seed), "session_key"), "session_key"],
-        place=row_number(),
-        size=overall(F.sum, F.lit(1)),
+    drawn = Ordered(STRATUM, [F.xxhash64(F.lit(seed), "session_key"), "session_key"]).add(
+        sessions.select(*SESSION, *STRATUM), place=row_number(), size=overall(F.sum, F.lit(1))
     )
     quota = F.greatest(F.round(F.col("size") / one_in), F.lit(1))
     return drawn.where(F.col("place") <= quota).select(*SESSION, *STRATUM)

@@ -29,7 +29,7 @@ def latest_laps(laps: DataFrame) -> DataFrame:
 
 
 def merge_laps(table: GrowingTable, incoming: DataFrame) -> None:
-    """Insert or replace the laps of `incoming`, which has one row per key. No others are written."""
+    """Insert or replace the laps of `incoming`, one row per key. No others are written."""
     stored = table.read().where(key_filter(incoming, "session_key"))
     stored = stored.select(*LAP, F.struct(*_VALUES).alias("stored"))
     action = (

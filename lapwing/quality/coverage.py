@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwing.domain import CAR, LAP, SESSION, UNKNOWN_COMPOUND
-from lapwing.functions.columns import named, or_zero, ratio, sums
+from lapwing.functions.columns import all_present, named, or_zero, ratio, sums
 from lapwing.functions.laps import has_known_compound, is_valid_lap, mapped_compound
+from lapwing.models.runs import laps_in_runs
 from lapwing.models.stints import compound_reaches, covering_compounds, stint_starts
 from lapwing.models.timing import Source, Timing
 from lapwing.operators.frames import union_all
@@ -32,7 +33,7 @@ def unmapped_compounds(spark: SparkSession, source: Source, target: str | None =
     ranges = Ordered([*CAR, "compound"], ["lap_number"], crowded).add(
         ranges, covered=before(F.max, "end")
     )
-    ranges = ranges.select(*CAR, "compound", F.greatest("lap_number", "covered").alias("start"), "end")
+    ranges = ranges.selectExpr(*CAR, "compound", "greatest(lap_number, covered) AS start", "end")
     laps = raw["laps"].where(is_valid_lap()).selectExpr(*CAR, "bigint(lap_number) AS at").distinct()
     laps = join_lookup(laps, unmapped.select(*CAR).distinct(), CAR, "left_semi")
 
@@ -53,21 +54,20 @@ def stint_coverage_audit(spark: SparkSession, source: Source) -> DataFrame:
     open ones gives every lap's cover without joining laps to ranges.
     """
     raw = Timing.of(spark, source).raw
-    by_car = Ordered(CAR, ["lap_number"], raw.crowded(CAR, "laps", "stints"))
     edges = stint_starts(raw["stints"]).selectExpr(
         *CAR,
         "struct(lap_start, lap_end, compound) AS stint",
         "stack(2, bigint(lap_number), 1, bigint(lap_end) + 1, -1) AS (lap_number, change)",
     )
     laps = raw["laps"].where(is_valid_lap()).selectExpr(*CAR, "bigint(lap_number) AS lap_number")
-    entries = by_car.gather(union_all([laps, edges])).distinct().select("*", "stint.*")
-    # Within a lap number, the lap comes after all edges.
-    in_order = Ordered(CAR, ["lap_number", F.isnull("stint"), "stint"], by_car.crowded)
-    covered = in_order.add(
-        entries.withColumn("compound", mapped_compound()),
-        cover=so_far(F.sum, or_zero("change")),
-        **compound_reaches(),
-    ).where("stint IS NULL")
+
+    def sweep(entries: DataFrame, in_order: Ordered) -> DataFrame:
+        once = entries.distinct().select("*", "stint.*").withColumn("compound", mapped_compound())
+        return in_order.add(once, cover=so_far(F.sum, or_zero("change")), **compound_reaches())
+
+    edges_then_lap = ["lap_number", F.isnull("stint"), "stint"]
+    by_car = Ordered(CAR, edges_then_lap, raw.crowded(CAR, "laps", "stints"))
+    covered = by_car.apply(union_all([laps, edges]), sweep).where("stint IS NULL")
 
     cover = F.col("cover")
     compounds = covering_compounds()
@@ -88,7 +88,7 @@ def stint_coverage_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 @job
 def unknown_compound_ratio(spark: SparkSession, source: Source) -> DataFrame:
-    """Monitor each season's share of race laps on an UNKNOWN compound, and those without a stint."""
+    """Monitor each season's share of race laps on UNKNOWN tyres, and those without a stint."""
     timing = Timing.of(spark, source)
     counts = {
         "race_laps": F.count("*"),
@@ -116,3 +116,24 @@ def pit_data_coverage(spark: SparkSession, source: Source) -> DataFrame:
     races = named(race_count=F.count("*"), races_with_pit_data=F.count_if("has_stops"))
     seasons = timing.in_races(sessions, "year").groupBy("year").agg(*races, *sums(*counts))
     return seasons.withColumn("coverage", ratio("matched_laps", "pit_out_laps"))
+
+
+@job
+def pit_lap_alignment(spark: SparkSession, source: Source) -> DataFrame:
+    """Count per season on which lap the service books its pit stops.
+
+    The lap table expects the out-lap. A stop booked on the in-lap is published a lap early, and
+    one booked on a lap that was never driven is not published at all.
+    """
+    timing = Timing.of(spark, source)
+    stops = timing.raw["pit"].where(all_present(LAP)).select(*LAP).distinct()
+    out_lap, in_lap = F.col("is_pit_out_lap"), F.col("is_in_lap")
+    counts = {
+        "stop_count": F.count("*"),
+        "on_out_lap": F.count_if(out_lap),
+        "on_in_lap": F.count_if(in_lap & ~out_lap),
+        "on_other_lap": F.count_if(~in_lap & ~out_lap),
+        "on_missing_lap": F.count_if(out_lap.isNull()),
+    }
+    sessions = stops.join(laps_in_runs(timing), LAP, "left").groupBy(*SESSION).agg(*named(**counts))
+    return timing.with_session(sessions, "year").groupBy("year").agg(*sums(*counts))

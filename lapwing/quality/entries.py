@@ -44,12 +44,13 @@ def missing_driver_meta(
 
 @job
 def zero_laps_warning(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Warn about drivers entered for a season without a single lap, a sign of a gap in the loads."""
+    """Warn about drivers entered for a season without a single lap, a sign of missing loads."""
     timing, warehouse = Timing.of(spark, source), Warehouse(spark, target)
+    driven = _seasons(timing, timing.raw["laps"].where(is_valid_lap()))
     idle = (
         driver_seasons(timing.raw["drivers"], timing.sessions)
         .where("team_name IS NOT NULL")
-        .join(_seasons(timing, timing.raw["laps"].where(is_valid_lap())), DRIVER_SEASON, "left_anti")
+        .join(driven, DRIVER_SEASON, "left_anti")
         .select(
             *DRIVER_SEASON,
             "driver_name",

@@ -1,11 +1,11 @@
-"""Auditing the landing before it is loaded: how the requests went, and what the records look like."""
+"""Auditing the landing: how the requests went, and what the records look like."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapwing.functions.columns import named, or_zero, sum_if
 from lapwing.functions.json import json_type
-from lapwing.operators.frames import best_per_key, constant_rows, union_all
+from lapwing.operators.frames import constant_rows, union_all
 from lapwing.operators.skew import with_group_totals
 from lapwing.registry import job
 from lapwing.sources.landing import (
@@ -45,8 +45,9 @@ def fetch_outcome_audit(spark: SparkSession, source: str) -> DataFrame:
     responses = read_landing(spark, source).withColumn(
         "attempt", F.when(attempt.between(1, MAX_ATTEMPTS), attempt)
     )
-    first_landed = [F.bitwise_not("response_id")]
-    attempts = best_per_key(responses, [*REQUEST, "attempt"], first_landed, ["status", "retry_after"])
+    attempts = responses.groupBy(*REQUEST, "attempt").agg(
+        *(F.min_by(name, "response_id").alias(name) for name in ("status", "retry_after"))
+    )
     deciding = F.min(F.when(status != TOO_MANY_REQUESTS, attempt))
     attempts = attempts.withColumn("deciding", deciding.over(Window.partitionBy(*REQUEST)))
 

@@ -35,8 +35,8 @@ def incident_log(warehouse: Warehouse) -> GrowingTable:
 def record(warehouse: Warehouse, severity: str, problem: str, findings: DataFrame) -> None:
     """Store all `findings`, each a `subject` with its `row_count`, and log the first few."""
     shown = findings.take(_LOGGED_FINDINGS)
-    for finding in shown:
-        logger.log(_LOG_LEVELS[severity], "%s: %r (%d)", problem, finding.subject, finding.row_count)
+    for row in shown:
+        logger.log(_LOG_LEVELS[severity], "%s: %r (%d)", problem, row.subject, row.row_count)
     if shown:
         context = named(
             recorded_at=F.current_timestamp(), severity=F.lit(severity), problem=F.lit(problem)

@@ -32,9 +32,9 @@ FOREIGN_KEYS = [
 
 def count_orphans(child: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that counts the child's rows, those with a null in the key, and the orphans."""
-    sides = [child.selectExpr(*key, "true AS is_child"), parent.selectExpr(*key, "false AS is_child")]
     per_key = (
-        union_all(sides)
+        child.selectExpr(*key, "true AS is_child")
+        .union(parent.selectExpr(*key, "false AS is_child"))
         .groupBy(*key)
         .agg(*named(child_rows=F.count_if("is_child"), no_parent=F.min("is_child")))
     )

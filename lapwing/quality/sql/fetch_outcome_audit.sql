@@ -8,7 +8,8 @@ WITH attempts AS (
     GROUP BY ALL
 ), waits AS (
     SELECT endpoint, request_id, count(*) AS retries,
-           sum(if(status = 429 AND retry_after IS NOT NULL, retry_after, 2 ** (attempt - 1))) AS waited
+           sum(if(status = 429 AND retry_after IS NOT NULL, retry_after, 2 ** (attempt - 1)))
+               AS waited
     FROM attempts NATURAL LEFT JOIN decisions
     WHERE deciding IS NULL OR attempt < deciding
     GROUP BY ALL

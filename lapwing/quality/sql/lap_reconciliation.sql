@@ -1,7 +1,8 @@
 WITH counts AS (
     SELECT session_key, count(*) AS raw_rows, count(*) FILTER (NOT whole) AS null_key_rows,
            count(*) FILTER (whole AND lap_number < 1) AS bad_number_rows,
-           count(DISTINCT (driver_number, lap_number)) FILTER (whole AND lap_number > 0) AS published
+           count(DISTINCT (driver_number, lap_number)) FILTER (whole AND lap_number > 0)
+               AS published
     FROM (SELECT *, list_count([session_key, driver_number, lap_number]) = 3 AS whole FROM laps)
     GROUP BY ALL
 )

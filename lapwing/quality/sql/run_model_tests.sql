@@ -2,7 +2,8 @@ WITH s AS {gold_sessions}, l AS {gold_lap_times}, d AS {gold_driver_season_stats
     SELECT model, 'not_null' AS test, column_name, null_violations AS failures
     FROM {check_schema_conformance}
     WHERE required AND column_name NOT IN (
-        'session_name', 'session_type', 'circuit_short_name', 'country_name', 'location', 'compound')
+        'session_name', 'session_type', 'circuit_short_name', 'country_name', 'location', 'compound'
+    )
     UNION ALL
     SELECT 'gold_sessions', 'unique', 'session_key', count(session_key)
     FROM (SELECT session_key FROM s GROUP BY ALL HAVING count(*) > 1)

@@ -1,7 +1,8 @@
 WITH records AS (SELECT endpoint, record FROM {landed_records}), declared AS (
     SELECT table_name AS endpoint, column_name AS field_name,
            CASE WHEN data_type = 'BOOLEAN' THEN ['BOOLEAN']
-                WHEN data_type IN ('INTEGER', 'BIGINT', 'DOUBLE') THEN ['BIGINT', 'UBIGINT', 'DOUBLE']
+                WHEN data_type IN ('INTEGER', 'BIGINT', 'DOUBLE')
+                    THEN ['BIGINT', 'UBIGINT', 'DOUBLE']
                 ELSE ['VARCHAR'] END AS expected
     FROM information_schema.columns
     WHERE table_name IN ('sessions', 'laps', 'pit', 'stints', 'race_control', 'drivers')

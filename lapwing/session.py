@@ -18,6 +18,9 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A full build generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # These two let equal steps of different queries and iterations share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwing.functions.json import array_elements, is_empty_array, loose_record, typed_field
+from lapwing.functions.json import array_elements, loose_record, typed_field
 from lapwing.operators.skew import is_small
 from lapwing.sources.raw import read_table
 from lapwing.sources.schemas import RECORD_FIELDS
@@ -45,7 +45,6 @@ def elements(responses: DataFrame, *carried: str) -> DataFrame:
 def parse_records(responses: DataFrame, endpoint: str) -> DataFrame:
     """One row per record, with the endpoint's declared fields and where the record came from."""
     fields = RECORD_FIELDS[endpoint]
-    record = F.col("record")
     return (
         elements(responses, "request_id", "response_id", "received_at")
         .withColumn("record", loose_record(F.col("element"), fields))
@@ -53,19 +52,15 @@ def parse_records(responses: DataFrame, endpoint: str) -> DataFrame:
             "request_id",
             "response_id",
             "position",
-            *(typed_field(record[name], kind).alias(name) for name, kind in fields.items()),
+            *(typed_field(f"record.{name}", kind).alias(name) for name, kind in fields.items()),
             F.col("received_at").alias("loaded_at"),
         )
     )
 
 
-def unreadable_responses(responses: DataFrame, records: DataFrame) -> DataFrame:
-    """The responses that gave no `records` although their body is not an empty array.
-
-    Going by the records that were stored saves parsing every body a second time.
-    """
-    read = records.select("response_id").distinct()
-    return responses.where(~is_empty_array(F.col("body"))).join(read, "response_id", "left_anti")
+def unreadable_responses(responses: DataFrame) -> DataFrame:
+    """The responses whose body is missing, cut off, or something other than a JSON array."""
+    return responses.where(array_elements(F.col("body")).isNull())
 
 
 def with_arrival_order(records: DataFrame) -> DataFrame:

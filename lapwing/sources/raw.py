@@ -6,9 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from lapwing.domain import SESSION
-from lapwing.functions.columns import all_present
-from lapwing.operators.frames import union_all
-from lapwing.operators.skew import crowded_groups, is_small, join_lookup
+from lapwing.operators.skew import Crowding, crowded_groups, join_lookup
 from lapwing.settings import STREAM_BATCH_BYTES
 from lapwing.sources.schemas import SOURCE_COLUMNS, ddl
 from lapwing.sources.tables import key_filter, table_path
@@ -40,7 +38,6 @@ class RawTables:
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open = cache(open_table)
-        self._crowded = cache(self._find_crowded)
 
     @classmethod
     def read(cls, spark: SparkSession, source: str) -> "RawTables":
@@ -62,10 +59,6 @@ class RawTables:
             )
         )
 
-    def crowded(self, group: Sequence[str], *names: str) -> Column | None:
-        """The `crowded_groups` among the non-null keys of the named tables."""
-        return self._crowded(tuple(group), names)
-
-    def _find_crowded(self, group: Sequence[str], names: Sequence[str]) -> Column | None:
-        large = [self[name].select(*group) for name in names if not is_small(self[name])]
-        return crowded_groups(union_all(large).where(all_present(group)), group) if large else None
+    def crowded(self, group: Sequence[str], *names: str) -> Crowding:
+        """The `crowded_groups` of the named tables together."""
+        return crowded_groups(group, *(self[name] for name in names))

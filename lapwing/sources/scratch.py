@@ -23,16 +23,36 @@ def shared_folder(spark: SparkSession) -> str:
         return (configured or context.getCheckpointDir()).rstrip("/")
 
 
-def new_folder(spark: SparkSession) -> str:
+def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/lapwing-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/lapwing-{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, now, for use in several places or to cut a long lineage."""
+    """Compute `rows` once, now, for use in several places or to cut a long lineage.
+
+    They are written as Parquet, so later steps read only the columns they need, and Spark plans
+    their joins by the true size. The folder, made here, goes when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "scratch")
+    rows.write.parquet(folder)
+    file_system, path = hadoop_path(spark, folder)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """`materialize` for the steps of a stream, whose files Spark can clear while it runs on."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple:
+    """The Hadoop file system and path of a location on any storage that Spark can reach."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def _is_single_machine(master: str) -> bool:
     return master == "local" or master.startswith("local[")

@@ -20,6 +20,7 @@ from lapwing.operators.frames import constant_rows, union_all
 from lapwing.operators.skew import join_lookup
 from lapwing.session import concurrently
 from lapwing.sources.schemas import ddl
+from lapwing.sources.scratch import hadoop_path
 
 _FOLDER_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
 _MARKER = "_SUCCESS"
@@ -69,7 +70,7 @@ class _Folders:
         return current[::-1]
 
     def _complete(self) -> list[_Part]:
-        file_system, markers = self._hadoop_path(f"{self.path}/*/{_MARKER}")
+        file_system, markers = hadoop_path(self.spark, f"{self.path}/*/{_MARKER}")
         parts = []
         for marker in file_system.globStatus(markers) or []:
             name = marker.getPath().getParent().getName()
@@ -77,10 +78,6 @@ class _Folders:
                 parts.append(_Part(int(numbers[1]), int(numbers[2]), f"{self.path}/{name}"))
         return sorted(parts, key=lambda part: (-part.last, part.first, part.path))
 
-    def _hadoop_path(self, text: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(text)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
 
 class _Replaceable(_Folders):
     def location(self) -> str:
@@ -116,7 +113,7 @@ class Release(_Replaceable):
         folder = self._next_version()
         writes = (partial(_write, rows, table_path(folder, name)) for name, rows in tables.items())
         stored = concurrently(self.spark, *writes)
-        file_system, marker = self._hadoop_path(f"{folder}/{_MARKER}")
+        file_system, marker = hadoop_path(self.spark, f"{folder}/{_MARKER}")
         file_system.create(marker).close()
         return dict(zip(tables, stored))
 
@@ -139,6 +136,15 @@ class GrowingTable(_Folders):
         self.columns = dict(columns)
         self.key = list(key)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "GrowingTable | None":
+        """The stored table with the columns and key it was written with, if it is a growing one."""
+        *fields, last = Table(spark, path).read().schema
+        if last.name != "_commit":
+            return None
+        columns = {field.name: field.dataType.simpleString() for field in fields[:-1]}
+        return cls(spark, path, columns, last.metadata["key"].split())
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that the commits numbered below `before` left."""
         return self._merged(self._current(before)).where("_present").select(*self.columns)
@@ -179,12 +185,16 @@ class GrowingTable(_Folders):
             self._fold(parts)
 
     def _fold(self, parts: Sequence[_Part]) -> None:
-        self._store(self._merged(parts), parts[0].first, parts[-1].last)
+        # Sorted by the column that lookups go by, so that they can go on skipping files.
+        order = self.key or list(self.columns)
+        rows = self._merged(parts).orderBy(*order)
+        self._store(rows, parts[0].first, parts[-1].last)
 
     def _store(self, rows: DataFrame, first: int, last: int) -> None:
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
         stamped = rows.selectExpr(*typed, "_present", f"bigint({last}) AS _commit")
-        _write(stamped, self._new_folder(first, last))
+        described = stamped.withMetadata("_commit", {"key": " ".join(self.key)})
+        _write(described, self._new_folder(first, last))
 
     def _merged(self, parts: Sequence[_Part]) -> DataFrame:
         rows = self._scan(parts)
@@ -208,9 +218,9 @@ def key_filter(wanted: DataFrame, name: str) -> Column:
     It lists the values while they are few, and gives their range otherwise.
     """
     values = wanted.select(name).dropna()
-    few = [row[0] for row in values.distinct().take(_MAX_LISTED_KEYS + 1)]
+    few = [str(row[0]) for row in values.distinct().take(_MAX_LISTED_KEYS + 1)]
     if len(few) <= _MAX_LISTED_KEYS:
-        return F.col(name).isin(few)
+        return F.expr(f"{name} IN ({', '.join(few) or 'NULL'})")
     return F.col(name).between(*values.agg(F.min(name), F.max(name)).first())
 
 

@@ -23,7 +23,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else new_folder(spark)
+        self.root = str(root).rstrip("/") if root else new_folder(spark, "warehouse")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
@@ -40,7 +40,8 @@ class Warehouse:
         return GrowingTable(self.spark, self.path(name), columns, key)
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        """The current rows of a table of either kind."""
+        return (GrowingTable.open(self.spark, self.path(name)) or self.table(name)).read()
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table, and return its rows as stored."""

@@ -11,7 +11,7 @@ from lapwing.functions.laps import is_valid_lap
 from lapwing.models.timing import Timing
 from lapwing.operators.frames import union_all
 from lapwing.operators.ordered import Ordered, before, so_far
-from lapwing.operators.skew import crowded_groups, is_small
+from lapwing.operators.skew import crowded_groups
 from lapwing.registry import job
 from lapwing.sources.raw import stream_table
 from lapwing.sources.warehouse import Warehouse
@@ -30,6 +30,7 @@ _ACTIVITY_COLUMNS = {
     "pit_out_count": "bigint",
     "fastest_lap_seconds": SECONDS,
 }
+_COUNTED_COLUMNS = {"row_id": "bigint", **_ACTIVITY_COLUMNS}
 _OUTING_COLUMNS = {
     "session_key": "bigint",
     "driver_number": "bigint",
@@ -60,11 +61,11 @@ def stream_track_activity(
     The rows that have been counted are kept, so that a copy adds nothing however late it comes.
     """
     warehouse = Warehouse(spark, target)
-    counted = warehouse.growing_table("state.counted_laps", {"row_id": "bigint", **_ACTIVITY_COLUMNS})
+    counted = warehouse.growing_table("state.counted_laps", _COUNTED_COLUMNS)
     activity = warehouse.growing_table("live.track_activity", _ACTIVITY_COLUMNS, _WINDOW)
 
     def apply(batch: DataFrame, number: int) -> None:
-        seen = counted.lookup(batch, [*SESSION, "row_id"], before=number)
+        seen = counted.lookup(batch, ["row_id"], before=number)
         counted.commit(batch.distinct().join(seen, "row_id", "left_anti"), number)
         windows = union_all(
             [counted.added_by(number), activity.lookup(batch, _WINDOW, before=number)]
@@ -90,19 +91,21 @@ def stream_track_activity(
 
 def merge_outings(pieces: DataFrame) -> DataFrame:
     """Join each car's pieces of outings where they overlap or follow closely. Copies do no harm."""
-    crowded = None if is_small(pieces) else crowded_groups(pieces, CAR)
-    in_time = Ordered(CAR, [name for name in _OUTING_COLUMNS if name not in CAR], crowded)
-    pieces = in_time.add(in_time.gather(pieces), last_seen=before(F.max, "last_start"))
     sets_out = or_false(micros_between("last_seen", "first_start") > MAX_STEP_IN_OUTING)
-    return (
-        in_time.add(pieces, outing=so_far(F.sum, sets_out.cast("int")))
-        .groupBy(*CAR, "outing")
-        .agg(
-            *(F.min(name).alias(name) for name in ("first_start", "first_lap", "fastest_lap_seconds")),
-            *(F.max(name).alias(name) for name in ("last_start", "last_lap")),
-        )
-        .select(*_OUTING_COLUMNS)
-    )
+    extent = {
+        "first_start": F.min("first_start"),
+        "last_start": F.max("last_start"),
+        "first_lap": F.min("first_lap"),
+        "last_lap": F.max("last_lap"),
+        "fastest_lap_seconds": F.min("fastest_lap_seconds"),
+    }
+
+    def merge(rows: DataFrame, in_time: Ordered) -> DataFrame:
+        rows = in_time.add(rows, last_seen=before(F.max, "last_start"))
+        rows = in_time.add(rows, outing=so_far(F.sum, sets_out.cast("int")))
+        return rows.groupBy(*CAR, "outing").agg(*named(**extent)).drop("outing")
+
+    return Ordered(CAR, list(extent), crowded_groups(CAR, pieces)).apply(pieces, merge)
 
 
 @job

@@ -19,7 +19,7 @@ from lapwing.sources.landing import (
 )
 from lapwing.sources.raw import read_table, stream_table
 from lapwing.sources.schemas import RECORD_FIELDS, SOURCE_COLUMNS
-from lapwing.sources.scratch import materialize
+from lapwing.sources.scratch import checkpoint
 from lapwing.sources.warehouse import Warehouse
 from lapwing.streaming.runner import run_stream
 
@@ -48,15 +48,15 @@ def stream_ingest_laps(
 
     def apply(batch: DataFrame, number: int) -> None:
         known = counted.lookup(batch, _REQUEST, before=number).toDF(*_REQUEST, "known_id")
-        newer = materialize(
+        newer = (
             counted_responses(batch, ["laps"])
             .join(known, _REQUEST, "left")
             .where("known_id IS NULL OR known_id < response_id")
         )
-        laps.commit(parse_records(newer, "laps"), number, cleared=newer)
         concurrently(
             spark,
-            lambda: set_aside.commit(unreadable_responses(newer, laps.added_by(number)), number),
+            lambda: laps.commit(parse_records(newer, "laps"), number, cleared=newer),
+            lambda: set_aside.commit(unreadable_responses(newer), number),
             lambda: counted.commit(newer, number),
         )
 
@@ -84,7 +84,7 @@ def judge_lap_rows(laps: DataFrame, sessions: DataFrame) -> DataFrame:
 def stream_lap_validation(
     spark: SparkSession, source: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Route each arriving lap row, once, to the accepted or the quarantine table, and count daily."""
+    """Accept or quarantine each arriving lap row, once, and count the outcomes per day."""
     warehouse = Warehouse(spark, target)
     columns = SOURCE_COLUMNS["laps"]
     accepted = warehouse.growing_table("live.accepted_laps", columns)
@@ -95,7 +95,7 @@ def stream_lap_validation(
         rows = batch.distinct()
         for table in (accepted, held):
             rows = rows.join(table.lookup(batch, ["row_id"], before=number), "row_id", "left_anti")
-        judged = materialize(judge_lap_rows(rows, read_table(spark, source, "sessions")))
+        judged = checkpoint(judge_lap_rows(rows, read_table(spark, source, "sessions")))
         is_accepted = F.col("outcome") == ACCEPTED
         concurrently(
             spark,

@@ -14,7 +14,7 @@ from lapwing.registry import job
 from lapwing.session import concurrently
 from lapwing.sources.raw import read_table, stream_table
 from lapwing.sources.schemas import PUBLISHED_COLUMNS, SOURCE_COLUMNS, subset
-from lapwing.sources.scratch import materialize
+from lapwing.sources.scratch import checkpoint
 from lapwing.sources.tables import key_filter
 from lapwing.sources.warehouse import Warehouse
 from lapwing.streaming.runner import run_stream
@@ -82,7 +82,7 @@ def stream_lap_flags(
             "sessions": read_table(spark, source, "sessions"),
         }
         if number > 0:
-            touched = materialize(batch.select(*CAR).distinct())
+            touched = checkpoint(batch.select(*CAR).distinct())
             nearby = key_filter(touched, "session_key")
             inputs = {name: rows.where(nearby) for name, rows in inputs.items()}
             inputs["laps"] = _of_touched_cars(inputs["laps"], touched)
