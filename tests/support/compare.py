@@ -1,6 +1,7 @@
-"""Comparing a job's result with its definition in plain SQL."""
+"""Comparing a job's result with expected rows, or with its definition in plain SQL."""
 
 import math
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,16 @@ from lapwing.definitions import definition
 from lapwing.sources.schemas import SOURCE_COLUMNS
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The named columns, or all, as tuples in ascending order, with decimals as text."""
+    frame = frame.select(*columns or frame.columns)
+    rows = frame.orderBy(*frame.columns).toArrow().to_pylist()
+    return [
+        tuple(str(value) if isinstance(value, Decimal) else value for value in row.values())
+        for row in rows
+    ]
+
+
 def run_sql(source: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a source folder."""
     with duckdb.connect() as database:
@@ -41,7 +52,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         if ours.equals(theirs):
             continue
         for index, values in enumerate(zip(ours.to_pylist(), theirs.to_pylist())):
-            assert _equal(*values), [table.slice(index, 1).to_pylist() for table in (actual, expected)]
+            assert _equal(*values), (field.name, actual.slice(index, 1).to_pylist())
 
 
 def _types(table: pa.Table) -> list[tuple[str, str]]:

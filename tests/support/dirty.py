@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta, timezone
 
+from lapwing.domain import DRY_COMPOUNDS
 from lapwing.sources.schemas import RECORD_FIELDS
 from tests.support.sources import response
 
@@ -13,7 +14,7 @@ LARGEST_INT = 2**31 - 1
 _TYPES = ["Race"] * 6 + ["Qualifying"] * 4 + ["Practice", "Sprint", "race", "Race "]
 _CIRCUITS = ["Ring", "Ring", "Ring", "Pårk", "RING", ""]
 _TEAMS = ["Alpha", "Alpha", "Alpha", "Bêta", "Bêta", "alpha ", "", "\U0001f3c1", "Ａ"]
-_COMPOUNDS = ["SOFT", "MEDIUM", "HARD"] * 3 + ["soft", "Wet", "INTERMEDIATE", "HARD ", "", "UNKNOWN"]
+_COMPOUNDS = [*DRY_COMPOUNDS * 3, "soft", "Wet", "INTERMEDIATE", "HARD ", "", "UNKNOWN"]
 _CATEGORIES = ["SafetyCar", "VSC", "Flag", "Flag", "vsc", "SafetyCar "]
 _ODD_DURATIONS = [0.0, -1.5, -90.125, 4000.0, 90.0005, 90.0014, 9_999.999]
 
@@ -76,7 +77,7 @@ def _add_car(
         records["drivers"].append({**car, "full_name": name, "team_name": team})
 
     clock = start + timedelta(microseconds=rng.choice([0, 0, 999, 250_400, 2_000_000]))
-    laps, stint_start = rng.choice([0, 3, 14, 16, 16, 16]), 1
+    laps, stint_start = rng.choices([0, 3, 14, 16, 70], [8, 8, 8, 24, 1])[0], 1
     for number in range(1, laps + 1):
         duration = rng.choice([90.0, 90.5, 91.001, 92.25, 96.3, 96.301]) + 30 * (number == slow_lap)
         leaves_pit = rng.random() < 0.13
@@ -97,8 +98,8 @@ def _add_car(
             records["pit"].append({**car, "lap_number": number, "lane_duration": lane})
         if leaves_pit or number == laps:
             extent = {"lap_start": stint_start, "lap_end": number - (number < laps)}
-            compound = rng.choice(_COMPOUNDS)
-            records["stints"].append({**car, "stint_number": number, **extent, "compound": compound})
+            tyres = {"stint_number": number, **extent, "compound": rng.choice(_COMPOUNDS)}
+            records["stints"].append({**car, **tyres})
             stint_start = number
 
 
@@ -111,8 +112,9 @@ def _load(rng: random.Random, records: list[dict]) -> list[dict]:
     rng.shuffle(sent)
     new_years = [datetime(year, 1, 1, tzinfo=UTC) for year in (2024, 2025, 2026)]
     load_times = [*new_years, *(instant - timedelta(microseconds=1) for instant in new_years)]
+    shares = [200, 1, 1, 50, 50, 1]
     rows = [
-        {"row_id": row_id, **record, "loaded_at": rng.choices(load_times, [200, 1, 1, 50, 50, 1])[0]}
+        {"row_id": row_id, **record, "loaded_at": rng.choices(load_times, shares)[0]}
         for row_id, record in enumerate(sent)
     ]
     rows += rng.choices(rows, k=len(rows) // 15) + [rows[0]] * 30
@@ -144,8 +146,9 @@ def _land(rng: random.Random, tables: dict[str, list[dict]]) -> list[dict]:
                 status = rng.choice([200] * 9 + [None, 429, 429, 404, 404, 500])
                 records = [_as_sent(rng, row, fields) for row in tables[endpoint][part::14]]
                 text = json.dumps(records, indent=rng.choice([None, 1]), ensure_ascii=part % 2 == 0)
-                body = rng.choice([text] * 20 + [text[:-9], text + "]", "<html>", " [ ]\n", "{}", None])
-                outcome = {"attempt": attempt, "status": status, "retry_after": rng.choice([None, 7.5])}
+                others = [text[:-9], text + "]", "<html>", " [ ]\n", "{}", None]
+                body, wait = rng.choice([text] * 20 + others), rng.choice([None, 7.5])
+                outcome = {"attempt": attempt, "status": status, "retry_after": wait}
                 responses.append(response(len(responses), endpoint, body, **request, **outcome))
     responses.append(response(len(responses), "Laps", [{"session_key": 1}]))
     return responses
@@ -156,6 +159,7 @@ def _as_sent(rng: random.Random, row: dict, fields: dict[str, str]) -> dict:
     for name in rng.sample(list(fields), len(fields) - (rng.random() < 0.05)):
         value = row[name]
         if isinstance(value, datetime):
-            value = value.astimezone(timezone(timedelta(hours=rng.choice([0, -5, 5.5])))).isoformat()
+            offset = timedelta(hours=rng.choice([0, -5, 5.5]))
+            value = value.astimezone(timezone(offset)).isoformat()
         record[name] = "n/a" if rng.random() < 0.005 else value
     return record

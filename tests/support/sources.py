@@ -77,7 +77,7 @@ def add_file(folder: Path | str, name: str, rows: Sequence[Mapping]) -> None:
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     files = len(list(table.iterdir()))
-    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in SOURCE_COLUMNS[name].items()})
+    schema = pa.schema({field: _ARROW_TYPES[kind] for field, kind in SOURCE_COLUMNS[name].items()})
     numbered = [
         {"row_id": files * 1_000_000 + index, "loaded_at": START, **row}
         for index, row in enumerate(rows)
@@ -85,9 +85,5 @@ def add_file(folder: Path | str, name: str, rows: Sequence[Mapping]) -> None:
     pq.write_table(pa.Table.from_pylist(numbered, schema), table / f"part-{files}.parquet")
 
 
-def read_rows(folder: Path, name: str) -> list[dict]:
-    return pq.read_table(folder / f"{name}.parquet").to_pylist()
-
-
 def _of_car(**values) -> dict:
     return {"session_key": 1, "driver_number": 1, **values}

@@ -4,14 +4,15 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from lapwing.definitions import defined_names
 from lapwing.registry import all_jobs
 from tests.support.compare import assert_same_table, defined_rows
 from tests.support.sessions import as_on_a_cluster
 from tests.support.sources import write_source
 
 JOBS = all_jobs()
-EXACT_JOBS = [name for name in JOBS if name in defined_names()]
+# These have no single right answer, and are tested by their accuracy or their properties.
+OPEN_MODULES = ("lapwing.learning", "lapwing.analysis.sketches", "lapwing.plans.sample")
+EXACT_JOBS = [name for name, job in JOBS.items() if not job.__module__.startswith(OPEN_MODULES)]
 
 
 @pytest.fixture(scope="module", params=["generated", "dirty", "dirty_on_a_cluster", "empty"])
