@@ -55,7 +55,7 @@ def circuit_mileage(spark: SparkSession, source: Source) -> DataFrame:
 @job
 def circuit_record_progression(spark: SparkSession, source: Source) -> DataFrame:
     """Trace how each circuit's race lap record fell: who set it, by how much, and until when."""
-    timing = Timing.of(spark, source)
+    timing = Timing.of(spark, source).races()
     best_laps = (
         timing.laps("lap_duration")
         .where("lap_duration > 0")
@@ -63,7 +63,7 @@ def circuit_record_progression(spark: SparkSession, source: Source) -> DataFrame
         .agg(F.min(F.struct("lap_duration", "lap_number", "driver_number")).alias("best"))
         .select(*SESSION, "best.*")
     )
-    races = timing.in_races(best_laps, CIRCUIT, "date_start").where("date_start IS NOT NULL")
+    races = timing.with_session(best_laps, CIRCUIT, "date_start").where("date_start IS NOT NULL")
     by_date = ["date_start", "session_key"]
     races = Ordered([CIRCUIT], by_date).add(races, old_record=before(F.min, "lap_duration"))
     records = races.where("old_record IS NULL OR lap_duration < old_record")

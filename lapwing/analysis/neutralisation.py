@@ -52,7 +52,7 @@ def neutralised_periods(spark: SparkSession, source: Source) -> DataFrame:
 @job
 def safety_car_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """Show per circuit how many races are neutralised, and how many laps and stops that affects."""
-    timing = Timing.of(spark, source)
+    timing = Timing.of(spark, source).races()
     sessions = (
         timing.laps("pit_duration", *FLAGS)
         .groupBy(*SESSION)
@@ -67,7 +67,7 @@ def safety_car_exposure(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     return (
-        timing.in_races(sessions, CIRCUIT)
+        timing.with_session(sessions, CIRCUIT)
         .groupBy(CIRCUIT)
         .agg(
             *named(
@@ -85,8 +85,7 @@ def safety_car_exposure(spark: SparkSession, source: Source) -> DataFrame:
 @job
 def unflagged_slow_laps(spark: SparkSession, source: Source) -> DataFrame:
     """Spot race laps on which the field was slow but most cars have no flag: a missed event."""
-    timing = Timing.of(spark, source)
-    laps = timing.in_races(timing.laps("lap_duration", *FLAGS).where("lap_duration > 0"))
+    laps = Timing.of(spark, source).races().laps("lap_duration", *FLAGS).where("lap_duration > 0")
     # Each lap counts under its number and, under a null number, for its race as a whole.
     laps = laps.withColumn("lap_number", F.explode(F.array("lap_number", F.lit(None))))
     field = [*SESSION, "lap_number"]

@@ -23,7 +23,7 @@ def pit_time_loss(spark: SparkSession, source: Source) -> DataFrame:
 
     A stop's loss is its in-lap and out-lap together, less two of the car's median pace laps.
     """
-    timing = Timing.of(spark, source)
+    timing = Timing.of(spark, source).races()
     time, flagged = positive("lap_duration"), is_neutralised()
     laps = timing.lap_order.add(
         laps_with_pace(timing), next_lap=following(F.struct(*named(time=time, flagged=flagged)))
@@ -37,7 +37,7 @@ def pit_time_loss(spark: SparkSession, source: Source) -> DataFrame:
         ),
     )
     is_stop = F.isnotnull("stop_seconds")
-    laps = materialize(timing.in_races(laps.where(F.col("is_pace_lap") | is_stop), CIRCUIT))
+    laps = materialize(timing.with_session(laps.where(F.col("is_pace_lap") | is_stop), CIRCUIT))
     paces = laps.where("is_pace_lap").groupBy(*CAR).agg(median_pace().alias("pace"))
     stops = join_lookup(laps.where(is_stop), paces, CAR)
 
@@ -56,8 +56,8 @@ def pit_stop_team_ranking(spark: SparkSession, source: Source) -> DataFrame:
 
     Pit lanes differ in length, so the times themselves don't compare between races.
     """
-    timing = Timing.of(spark, source)
-    stops = timing.in_races(timing.laps("pit_duration").where("pit_duration > 0"), "year")
+    timing = Timing.of(spark, source).races()
+    stops = timing.with_session(timing.laps("pit_duration").where("pit_duration > 0"), "year")
     stops = with_group_totals(stops, SESSION, quickest=F.min("pit_duration"))
     stops = join_lookup(stops, car_teams(timing.raw["drivers"]), CAR)
     stops = stops.withColumn("excess", F.col("pit_duration") - F.col("quickest"))

@@ -40,8 +40,8 @@ def running_order(timing: Timing, race_laps: DataFrame) -> DataFrame:
 @job
 def race_positions(spark: SparkSession, source: Source) -> DataFrame:
     """Reconstruct the running order, the gaps and the places gained at the start of every lap."""
-    timing = Timing.of(spark, source)
-    order = running_order(timing, timing.in_races(timing.laps("date_start")))
+    timing = Timing.of(spark, source).races()
+    order = running_order(timing, timing.laps("date_start"))
     gained = F.expr("IF(earlier.lap_number = lap_number - 1, earlier.position - position, NULL)")
     return (
         timing.lap_order.add(order, earlier=previous(F.struct("lap_number", "position")))
@@ -53,7 +53,7 @@ def race_positions(spark: SparkSession, source: Source) -> DataFrame:
 @job
 def race_classification(spark: SparkSession, source: Source) -> DataFrame:
     """Derive each race's finishing order: by laps completed, then by who finished first."""
-    timing = Timing.of(spark, source)
+    timing = Timing.of(spark, source).races()
     finishes = (
         timing.laps("lap_duration", "date_start")
         .where("lap_duration > 0 AND date_start IS NOT NULL")
@@ -69,7 +69,7 @@ def race_classification(spark: SparkSession, source: Source) -> DataFrame:
     )
     merit = [-F.col("last_lap"), "finished_at", "driver_number"]
     placed = Ordered(SESSION, merit, timing.raw.crowded(SESSION, "laps")).add(
-        timing.in_races(finishes),
+        finishes,
         position=row_number(),
         winner=so_far(F.min, F.struct(*merit, "last_lap")),
     )
@@ -91,8 +91,8 @@ def undercut_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     The two are compared as they begin the lap after the rival's out-lap. Every join here is by
     car and lap, and meets a handful of rows per key.
     """
-    timing = Timing.of(spark, source)
-    laps = materialize(timing.in_races(timing.laps("is_pit_out_lap", "date_start")))
+    timing = Timing.of(spark, source).races()
+    laps = materialize(timing.laps("is_pit_out_lap", "date_start"))
     order = materialize(running_order(timing, laps))
     out_laps = laps.where("is_pit_out_lap").select(*LAP)
 

@@ -27,15 +27,16 @@ _PAIR = ["driver_a", "driver_b"]
 
 def qualifying_duels(timing: Timing) -> DataFrame:
     """One row per qualifying and two teammates with a time; `gap` is b's best lap minus a's."""
+    qualifying = timing.only("Qualifying")
     cars = (
-        timing.laps("lap_duration")
+        qualifying.laps("lap_duration")
         .groupBy(*CAR)
         .agg(least_positive("lap_duration").alias("best"))
         .where("best IS NOT NULL")
         .join(car_teams(timing.raw["drivers"]), CAR)
     )
-    cars = timing.with_session(cars, "year", "session_type").where("session_type = 'Qualifying'")
-    pairs = tiled_pairs(cars.drop("session_type"), [*SESSION, "team_name"], "driver_number")
+    cars = qualifying.with_session(cars, "year")
+    pairs = tiled_pairs(cars, [*SESSION, "team_name"], "driver_number")
     return pairs.selectExpr(
         "a.year",
         "team_name",
@@ -135,10 +136,10 @@ def driver_ratings(spark: SparkSession, source: Source) -> DataFrame:
 @job
 def driver_pace_effects(spark: SparkSession, source: Source) -> DataFrame:
     """Index each driver's race pace per season, free of circuit and weather; below 100 is quick."""
-    timing = Timing.of(spark, source)
+    timing = Timing.of(spark, source).races()
     pace_laps = laps_with_pace(timing).where("is_pace_lap")
     cars = pace_laps.groupBy(*CAR).agg(F.log(median_pace()).alias("log_pace"))
-    cells = timing.in_races(cars, "year").where("year IS NOT NULL")
+    cells = timing.with_session(cars, "year").where("year IS NOT NULL")
     return fit_pace_effects(cells, EFFECT_ITERATIONS).select(
         *DRIVER_SEASON, "race_count", (F.exp("effect") * 100).alias("pace_index")
     )

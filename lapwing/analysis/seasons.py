@@ -21,6 +21,7 @@ def valid_lap_season_stats(spark: SparkSession, source: Source) -> DataFrame:
     The published summary takes times of zero or less as they come; here they are counted apart.
     """
     timing = Timing.of(spark, source)
+    races = timing.races()
     duration = F.col("lap_duration")
     counts = {
         "valid_laps": F.count_if(duration > 0),
@@ -28,9 +29,9 @@ def valid_lap_season_stats(spark: SparkSession, source: Source) -> DataFrame:
         "untimed_laps": F.count_if(duration.isNull()),
     }
     times = named(total=F.sum(positive(duration)), fastest=least_positive(duration))
-    cars = timing.laps("lap_duration").groupBy(*CAR).agg(*named(**counts), *times)
+    cars = races.laps("lap_duration").groupBy(*CAR).agg(*named(**counts), *times)
     seasons = (
-        timing.in_races(cars, "year")
+        races.with_session(cars, "year")
         .groupBy(*DRIVER_SEASON)
         .agg(*sums(*counts, "total"), F.min("fastest").alias("fastest_lap_seconds"))
     )

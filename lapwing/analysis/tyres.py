@@ -42,7 +42,7 @@ def tyre_degradation(spark: SparkSession, source: Source) -> DataFrame:
 
     The slope is fitted within sets of tyres, so that quick and slow cars can be pooled.
     """
-    timing = Timing.of(spark, source)
+    timing = Timing.of(spark, source).races()
     sets = (
         laps_with_pace(timing)
         .where(F.col("is_pace_lap") & has_known_compound())
@@ -58,7 +58,7 @@ def tyre_degradation(spark: SparkSession, source: Source) -> DataFrame:
     )
     slope = F.sum("covariation") / F.sum("variation")
     return (
-        timing.in_races(sets, "year", CIRCUIT)
+        timing.with_session(sets, "year", CIRCUIT)
         .groupBy("year", CIRCUIT, "compound")
         .agg(*named(set_count=F.count("*"), lap_count=F.sum("laps"), seconds_per_lap=slope))
     )
@@ -100,7 +100,7 @@ def compound_pace_gap(spark: SparkSession, source: Source) -> DataFrame:
 @job
 def race_strategies(spark: SparkSession, source: Source) -> DataFrame:
     """Spell out each car's race as a sequence of tyres and stop laps, and count who shared it."""
-    timing = Timing.of(spark, source)
+    timing = Timing.of(spark, source).races()
 
     def in_run_order(value: str, separator: str) -> Column:
         return F.expr(f"listagg({value}, '{separator}') WITHIN GROUP (ORDER BY run_number)")
@@ -117,5 +117,4 @@ def race_strategies(spark: SparkSession, source: Source) -> DataFrame:
             )
         )
     )
-    shared_by = [*SESSION, "strategy"]
-    return with_group_totals(timing.in_races(cars), shared_by, drivers_on_strategy=F.count("*"))
+    return with_group_totals(cars, [*SESSION, "strategy"], drivers_on_strategy=F.count("*"))

@@ -19,13 +19,17 @@ from lapwing.sources.warehouse import Warehouse
 DATA_QUALITY_FAILURE = 3
 
 _HELP = {
-    "target": "warehouse folder to write to (default: a new one in spark.checkpoint.dir)",
+    "built": "warehouse whose gold tables are reused, and without --source its loaded tables too",
+    "target": "warehouse to write to (default: the built one, or a new one in the shared folder)",
     "every": "keep running and look for new files at this interval, such as '1 minute'",
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    options = vars(_parser().parse_args(arguments))
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
+    if not (options["source"] or options.get("built")):
+        parser.error("--source is required")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     return run(get_session(), **options)
@@ -34,18 +38,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def run(
     spark: SparkSession,
     job: Job,
-    source: str,
+    source: str | None,
     built: str | None = None,
     output: str | None = None,
     **options,
 ) -> int:
     """Run a job, store or show its result, and return the exit status."""
     started = datetime.now(UTC)
-    warehouse = Warehouse(spark, options["target"]) if "target" in options else None
+    warehouse = Warehouse(spark, options["target"] or built) if "target" in options else None
     if warehouse:
         options["target"] = warehouse.root
         print(f"warehouse: {warehouse.root}")
-    result = job(spark, Timing.of(spark, source, built) if built else source, **options)
+    result = job(spark, _open(spark, source, built), **options)
     if output:
         result.write.parquet(output)
         result = spark.read.parquet(output)
@@ -55,6 +59,12 @@ def run(
     return DATA_QUALITY_FAILURE if failed else 0
 
 
+def _open(spark: SparkSession, source: str | None, built: str | None) -> Source:
+    if not source:
+        return Timing.from_loads(Warehouse(spark, built))
+    return Timing.of(spark, source, built) if built else source
+
+
 def _has_failed_check(result: DataFrame) -> bool:
     return "passed" in result.columns and not result.where("NOT passed").isEmpty()
 
@@ -72,11 +82,11 @@ def _parser() -> argparse.ArgumentParser:
         summary = description.partition("\n")[0]
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
-        command.add_argument("--source", required=True, help="folder of <table>.parquet inputs")
+        command.add_argument("--source", help="folder of <table>.parquet inputs")
         command.add_argument("--output", help="new folder for the result (default: show 50 rows)")
         _, source, *others = inspect.signature(job).parameters.values()
         if source.annotation == Source:
-            command.add_argument("--built", help="warehouse whose gold tables may be reused")
+            command.add_argument("--built", help=_HELP["built"])
         for parameter in others:
             _add_option(command, parameter)
     return parser

@@ -62,7 +62,7 @@ def infer_unknown_compounds(
     The later seasons' runs are all listed, so that the suggestions can be checked against the
     compounds that were recorded.
     """
-    runs = run_behaviour(Timing.of(spark, source))
+    runs = run_behaviour(Timing.of(spark, source).races())
     runs = runs.withColumns({name: F.expr(text) for name, text in FEATURES.items()})
     is_training = (F.col("year") <= last_training_season) & has_known_compound()
     scores = class_scores(runs.where(is_training), list(FEATURES), "compound", COMPOUNDS)

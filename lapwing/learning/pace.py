@@ -97,7 +97,7 @@ def predict_lap_times(
     `baseline_seconds` is the mean of those opening laps, the forecast to beat. The model starts
     from their median, so that one lap in traffic doesn't spoil the whole race.
     """
-    timing = Timing.of(spark, source)
+    timing = Timing.of(spark, source).races()
     laps = timing.lap_order.add(
         laps_with_pace(timing), pace_place=so_far(F.sum, F.col("is_pace_lap").cast("int"))
     ).select(*LAP, "lap_duration", "compound", "tyre_age", "is_pace_lap", "pace_place")

@@ -37,7 +37,7 @@ def predict_pit_stops(
 
     Only what is known on that lap goes in, and the length of the race.
     """
-    timing = Timing.of(spark, source)
+    timing = Timing.of(spark, source).races()
     laps = laps_in_runs(timing, "compound", *FLAGS).select(
         *LAP, "compound", "tyre_age", *FLAGS, F.col("is_in_lap").alias("stopped")
     )

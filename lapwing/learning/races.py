@@ -11,10 +11,10 @@ from lapwing.operators.skew import with_group_totals
 LAST_TRAINING_SEASON = 2024
 
 
-def season_races(timing: Timing, rows: DataFrame, lap_number: str = "lap_number") -> DataFrame:
-    """The `rows` of races that have a year, with it, their circuit and their `race_length` in laps.
+def season_races(races: Timing, rows: DataFrame, lap_number: str = "lap_number") -> DataFrame:
+    """The `rows` of the `races` that have a year, with it, their circuit and `race_length` in laps.
 
     The rows are materialized, since fitting a model reads them more than once.
     """
-    races = timing.in_races(rows, "year", CIRCUIT).where("year IS NOT NULL")
-    return with_group_totals(races, SESSION, race_length=F.max(lap_number))
+    dated = races.with_session(rows, "year", CIRCUIT).where("year IS NOT NULL")
+    return with_group_totals(dated, SESSION, race_length=F.max(lap_number))

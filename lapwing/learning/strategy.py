@@ -127,8 +127,8 @@ def recommend_race_strategy(spark: SparkSession, source: Source) -> DataFrame:
     Tyre wear, the gaps between compounds, the cost of a stop and the chance of a safety car are
     all learned from the races so far. As in `race_strategies`, `stop_laps` are the out-laps.
     """
-    timing = Timing.of(spark, source)
-    laps = season_races(timing, laps_with_pace(timing))
+    timing = Timing.of(spark, source).races()
+    laps = season_races(timing, laps_with_pace(timing).drop("pit_duration", "run_number"))
     circuits = circuit_conditions(laps)
     plans = plan_races(circuits, fit_pace_model(laps.where("is_pace_lap")))
 

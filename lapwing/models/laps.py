@@ -16,6 +16,7 @@ from lapwing.functions.columns import all_present, named, or_false
 from lapwing.functions.durations import raw_millis, seconds
 from lapwing.functions.laps import is_valid_lap, mapped_compound
 from lapwing.models.flags import next_version, of_flagged_sessions, with_flag_events
+from lapwing.models.sessions import with_session
 from lapwing.models.stints import compound_reaches, covering_compounds, stint_starts
 from lapwing.operators.frames import union_all
 from lapwing.operators.ordered import Ordered
@@ -34,12 +35,15 @@ _ENTRY_ORDER = ["lap_number", "unnumbered", "row_id"]
 
 
 def lap_facts(
-    raw: RawTables, sessions: DataFrame | None, columns: Sequence[str] = MEASURES
+    raw: RawTables,
+    sessions: DataFrame | None,
+    columns: Sequence[str] = MEASURES,
+    keep_orphans: bool = True,
 ) -> DataFrame:
     """One row per valid lap, with its key and `columns`. Only the tables these need are read.
 
     Besides the published measures, `date_start` and `has_stint` may be asked for. The session
-    dimension `sessions` is needed for the flags only.
+    dimension `sessions` is needed only for the flags, and to leave out the laps it doesn't know.
     """
     entries = {"laps": _versions(raw["laps"], columns)}
     running = {}
@@ -65,7 +69,10 @@ def lap_facts(
         per_lap = named(driven=F.max("is_lap"), **{name: _fold(name, columns) for name in columns})
         return rows.groupBy(*LAP).agg(*per_lap).where("driven").drop("driven")
 
-    return by_car.apply(union_all(entries.values()), fold_laps)
+    rows = union_all(entries.values())
+    if not keep_orphans:
+        rows = with_session(rows, sessions, how="left_semi")
+    return by_car.apply(rows, fold_laps)
 
 
 def _versions(laps: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapwing.domain import FLAGS, RUN
+from lapwing.domain import FLAGS, PUBLISHED_COMPOUNDS, RUN
 from lapwing.functions.columns import named
 from lapwing.functions.durations import MEDIAN_SECONDS, millis, positive, unrounded_mean
 from lapwing.functions.laps import is_neutralised
@@ -56,7 +56,7 @@ def summarise_runs(laps: DataFrame, **extras: Column) -> DataFrame:
             first_lap=F.min("lap_number"),
             last_lap=F.max("lap_number"),
             lap_count=F.count("*").cast("int"),
-            compound=F.mode("compound", deterministic=True),
+            compound=_commonest_compound(),
             **extras,
         )
     )
@@ -73,6 +73,13 @@ def run_times() -> dict[str, Column]:
     }
 
 
+def _commonest_compound() -> Column:
+    """Aggregate; ties go to the alphabetically first. Six counters are much quicker than `mode`."""
+    names = sorted(PUBLISHED_COMPOUNDS)
+    counts = F.array(*(F.expr(f"count_if(compound = '{name}')") for name in names))
+    return F.element_at(F.lit(names), F.array_position(counts, F.array_max(counts)).cast("int"))
+
+
 def _placed_laps(timing: Timing, *columns: str) -> DataFrame:
     placed = timing.lap_order.add(
         timing.laps("is_pit_out_lap", *columns),

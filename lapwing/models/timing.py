@@ -1,31 +1,34 @@
 """The models of one data set, as the reports ask for them."""
 
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwing.domain import CAR, FLAGS, LAP
-from lapwing.functions.laps import is_race
 from lapwing.models.drivers import season_drivers
 from lapwing.models.laps import MEASURES, lap_facts
 from lapwing.models.seasons import SUMMARISED_COLUMNS, season_stats
 from lapwing.models.sessions import clean_sessions, with_session
 from lapwing.operators.ordered import Ordered
 from lapwing.settings import CROWDED_GROUP_ROWS
+from lapwing.sources.landing import with_arrival_order
 from lapwing.sources.raw import RawTables
-from lapwing.sources.warehouse import Warehouse, gold_table
+from lapwing.sources.warehouse import Warehouse, bronze_table, gold_table
 
 
+@dataclass(frozen=True, eq=False)
 class Timing:
     """Sessions, drivers, laps and seasons, derived from `raw` as far as they are needed.
 
-    Given a warehouse in which `raw` has been `built`, its gold tables are read instead.
+    Given a warehouse in which `raw` has been `built`, its gold tables are read instead. With a
+    `scope`, only the sessions that meet this condition exist, and only their laps.
     """
 
-    def __init__(self, raw: RawTables, built: Warehouse | None = None):
-        self.raw = raw
-        self.built = built
+    raw: RawTables
+    built: Warehouse | None = None
+    scope: Column | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, source: "Source", built: str | None = None) -> "Timing":
@@ -39,11 +42,27 @@ class Timing:
         """Raw tables that live elsewhere, such as in a catalog, by name."""
         return cls(RawTables(tables.__getitem__))
 
+    @classmethod
+    def from_loads(cls, warehouse: Warehouse) -> "Timing":
+        """The bronze tables that the loads have put into `warehouse`, and its gold ones if any."""
+        raw = RawTables(lambda name: with_arrival_order(warehouse.read(bronze_table(name))))
+        is_built = warehouse.table(gold_table("driver_season_stats")).exists()
+        return cls(raw, warehouse if is_built else None)
+
+    def only(self, session_type: str) -> "Timing":
+        """The sessions of one type. Other laps are dropped before any work is done on them."""
+        return replace(self, scope=F.col("session_type") == session_type)
+
+    def races(self) -> "Timing":
+        return self.only("Race")
+
     @cached_property
     def sessions(self) -> DataFrame:
         if self.built:
-            return self.built.read(gold_table("sessions"))
-        return clean_sessions(self.raw["sessions"])
+            sessions = self.built.read(gold_table("sessions"))
+        else:
+            sessions = clean_sessions(self.raw["sessions"])
+        return sessions if self.scope is None else sessions.where(self.scope)
 
     @cached_property
     def drivers(self) -> DataFrame:
@@ -59,14 +78,17 @@ class Timing:
 
     def laps(self, *columns: str) -> DataFrame:
         """One row per lap with its key and `columns`; see `lap_facts`."""
+        everything = self.scope is None
         if self.built and set(columns) <= set(MEASURES):
-            return self.built.read(gold_table("lap_times")).select(*LAP, *columns)
-        needs_sessions = any(flag in columns for flag in FLAGS)
-        return lap_facts(self.raw, self.sessions if needs_sessions else None, columns)
+            laps = self.built.read(gold_table("lap_times")).select(*LAP, *columns)
+            return laps if everything else self.with_session(laps, how="left_semi")
+        needs_sessions = not everything or any(flag in columns for flag in FLAGS)
+        sessions = self.sessions if needs_sessions else None
+        return lap_facts(self.raw, sessions, columns, keep_orphans=everything)
 
     def season_stats(self, *lap_columns: str) -> DataFrame:
         """The season summary, or at least the figures that the named lap columns give."""
-        if self.built:
+        if self.built and self.scope is None:
             return self.built.read(gold_table("driver_season_stats"))
         laps = self.laps(*(lap_columns or SUMMARISED_COLUMNS))
         return season_stats(self.drivers, laps, self.sessions)
@@ -75,9 +97,5 @@ class Timing:
         """Add `details` of each row's session. Do per-car work first: this may reshuffle."""
         return with_session(rows, self.sessions, *details, how=how)
 
-    def in_races(self, rows: DataFrame, *details: str) -> DataFrame:
-        """`with_session` for the rows of races only."""
-        return with_session(rows, self.sessions.where(is_race()), *details)
-
 
 Source = str | Timing

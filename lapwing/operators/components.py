@@ -31,10 +31,12 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
         edges = _without_repeats(_follow(_follow(edges, "source", leaders), "target", leaders))
         merges.append(leaders)
 
+    # The steps are chained from the last, which is the smallest, back to the first.
+    while len(merges) > 1:
+        later = merges.pop()
+        merges[-1] = _follow(merges[-1], "leader", later)
     labelled = nodes.withColumn("component", F.col(node))
-    for leaders in merges:
-        labelled = _follow(labelled, "component", leaders)
-    return labelled
+    return _follow(labelled, "component", merges[0]) if merges else labelled
 
 
 def _without_repeats(edges: DataFrame) -> DataFrame:
@@ -44,8 +46,9 @@ def _without_repeats(edges: DataFrame) -> DataFrame:
 
 def _follow(rows: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in the named column by their leaders, where they have one."""
-    joined = join_lookup(rows, leaders.withColumnRenamed("node", name), [name], "left")
-    return joined.withColumn(name, F.coalesce("leader", name)).drop("leader")
+    lookup = leaders.selectExpr(f"node AS {name}", "leader AS _leader")
+    joined = join_lookup(rows, lookup, [name], "left")
+    return joined.withColumn(name, F.coalesce("_leader", name)).drop("_leader")
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:

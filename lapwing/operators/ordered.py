@@ -16,22 +16,23 @@ from pyspark.sql import functions as F
 from lapwing.functions.columns import ColumnOrName, column
 from lapwing.operators.frames import union_all
 from lapwing.operators.skew import Crowding
+from lapwing.settings import SHUFFLE_PARTITIONS
 from lapwing.sources.scratch import materialize
 
 # One of `F.sum`, `F.min` and `F.max`: aggregates that can be applied to their own results.
-Aggregate = Callable[[str], Column]
+Aggregate = Callable[[ColumnOrName], Column]
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 _BEFORE, _INSIDE, _AFTER = -1, 0, 1
 
 
 class Running(NamedTuple):
-    """A window function of `value`. Both callables take the name of the column that holds it."""
+    """A window function of `value`."""
 
     value: ColumnOrName
-    over: Callable[[str, WindowSpec], Column]
-    # The aggregate that can stand in for a stretch of rows, given what they are ordered by.
-    summary: Callable[[str, Column], Column]
+    over: Callable[[ColumnOrName, WindowSpec], Column]
+    # The aggregate that can stand in for a stretch of values, given what they are ordered by.
+    summary: Callable[[ColumnOrName, Column], Column]
 
 
 def so_far(aggregate: Aggregate, value: ColumnOrName) -> Running:
@@ -56,20 +57,12 @@ def row_number() -> Running:
 
 def previous(value: ColumnOrName) -> Running:
     """The nearest earlier value that is not null. Wrap it in a struct to see nulls too."""
-    return Running(
-        value,
-        lambda name, window: F.last(name, ignorenulls=True).over(window.rowsBetween(_START, -1)),
-        lambda name, place: F.max_by(name, F.when(F.isnotnull(name), place)),
-    )
+    return _nearest("lag", F.max_by, value)
 
 
 def following(value: ColumnOrName) -> Running:
     """The nearest later value that is not null. Wrap it in a struct to see nulls too."""
-    return Running(
-        value,
-        lambda name, window: F.expr(f"lead(`{name}`) IGNORE NULLS").over(window),
-        lambda name, place: F.min_by(name, F.when(F.isnotnull(name), place)),
-    )
+    return _nearest("lead", F.min_by, value)
 
 
 @dataclass(frozen=True, eq=False)
@@ -88,12 +81,8 @@ class Ordered:
         """`rows` with the new `columns`."""
         if not columns:
             return rows
-        rows = rows.withColumns({name: column(running.value) for name, running in columns.items()})
-        window = Window.partitionBy(*self.group).orderBy(*self.order)
         return union_all(
-            _in_slices(part, self.group, self.order, columns)
-            if is_crowded
-            else _evaluate(part, window, columns)
+            self._by_slice(part, columns) if is_crowded else self._by_group(part, columns)
             for is_crowded, part in self._parts(rows).items()
         )
 
@@ -118,49 +107,59 @@ class Ordered:
             return {self.crowded: rows}
         return {False: rows.where(~self.crowded), True: rows.where(self.crowded)}
 
+    def _by_group(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
+        window = Window.partitionBy(*self.group).orderBy(*self.order)
+        return rows.withColumns(
+            {name: running.over(running.value, window) for name, running in columns.items()}
+        )
 
-def _in_slices(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[ColumnOrName],
-    columns: Mapping[str, Running],
-) -> DataFrame:
-    # Materialized because a second evaluation could sample other range boundaries.
-    sliced = materialize(
-        rows.repartitionByRange(*group, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_side": F.lit(_INSIDE)}
+    def _by_slice(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
+        values = {name: column(running.value) for name, running in columns.items()}
+        # Materialized because a second evaluation could sample other range boundaries.
+        sliced = materialize(
+            rows.repartitionByRange(*self.group, *self.order).withColumns(
+                {**values, "_slice": F.spark_partition_id(), "_side": F.lit(_INSIDE)}
+            )
+        )
+        place = F.struct(*self.order)
+        summaries = sliced.groupBy(*self.group, "_slice").agg(
+            *(running.summary(name, place).alias(name) for name, running in columns.items())
         )
-    )
-    place = F.struct(*order)
-    summaries = sliced.groupBy(*group, "_slice").agg(
-        *(running.summary(name, place).alias(name) for name, running in columns.items())
-    )
 
-    def stand_ins(side: int, towards_slice: Column) -> DataFrame:
-        # This window sees one row per partition of `sliced` at most.
-        others = Window.partitionBy(*group).orderBy(towards_slice).rowsBetween(_START, -1)
-        return summaries.withColumn("_side", F.lit(side)).withColumns(
-            {
+        def stand_ins(side: int, towards_slice: Column) -> DataFrame:
+            # This window sees one row per partition of `sliced` at most.
+            others = Window.partitionBy(*self.group).orderBy(towards_slice).rowsBetween(_START, -1)
+            summed_up = {
                 name: running.summary(name, F.col("_slice")).over(others)
                 for name, running in columns.items()
             }
-        )
+            return summaries.withColumns({**summed_up, "_side": F.lit(side)})
 
-    padded = union_all(
-        [sliced, stand_ins(_BEFORE, F.asc("_slice")), stand_ins(_AFTER, F.desc("_slice"))]
-    )
-    window = Window.partitionBy(*group, "_slice").orderBy("_side", *order)
-    results = _evaluate(padded, window, columns)
-    return results.where(F.col("_side") == _INSIDE).drop("_slice", "_side")
+        # Each slice goes back to a partition of its own; hashing would put several into some.
+        padded = union_all(
+            [sliced, stand_ins(_BEFORE, F.asc("_slice")), stand_ins(_AFTER, F.desc("_slice"))]
+        ).repartitionById(SHUFFLE_PARTITIONS.get(rows.sparkSession), "_slice")
+        window = Window.partitionBy(*self.group, "_slice").orderBy("_side", *self.order)
+        results = {name: running.over(name, window) for name, running in columns.items()}
+        return padded.withColumns(results).where(F.col("_side") == _INSIDE).drop("_slice", "_side")
 
 
 def _framed(aggregate: Aggregate, value: ColumnOrName, last_row: int) -> Running:
     return Running(
         value,
-        lambda name, window: aggregate(name).over(window.rowsBetween(_START, last_row)),
-        lambda name, place: aggregate(name),
+        lambda values, window: aggregate(values).over(window.rowsBetween(_START, last_row)),
+        lambda values, place: aggregate(values),
     )
 
 
-def _evaluate(rows: DataFrame, window: WindowSpec, columns: Mapping[str, Running]) -> DataFrame:
-    return rows.withColumns({name: running.over(name, window) for name, running in columns.items()})
+def _nearest(function: str, pick: Callable[..., Column], value: ColumnOrName) -> Running:
+    # Called by name because `F.lag` and `F.lead` lack the argument for skipping nulls.
+    distance, default, skip_nulls = F.lit(1), F.lit(None), F.lit(True)
+
+    def over(values: ColumnOrName, window: WindowSpec) -> Column:
+        return F.call_function(function, values, distance, default, skip_nulls).over(window)
+
+    def summary(values: ColumnOrName, place: Column) -> Column:
+        return pick(values, F.when(F.isnotnull(values), place))
+
+    return Running(value, over, summary)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lapwing.functions.columns import named
 from lapwing.operators.frames import union_all
 from lapwing.operators.skew import join_lookup, with_group_totals
+from lapwing.settings import SHUFFLE_PARTITIONS
 from lapwing.sources.scratch import materialize
 
 # Members of a group up to this size are paired one by one.
@@ -32,7 +33,7 @@ def tiled_pairs(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame
     right = members.select(*group, *named(b="row", block_a=any_block, block_b="block"))
     tile = [*group, "block_a", "block_b"]
     # Left to itself, Spark would size the tasks by their input, which is far below their output.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = SHUFFLE_PARTITIONS.get(rows.sparkSession)
     return (
         left.repartition(tasks, *tile)
         .join(right.hint("merge"), tile)

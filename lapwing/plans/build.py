@@ -65,18 +65,14 @@ class Build:
         return self.warehouse.replace(gold_table(name), rows.select(*PUBLISHED_COLUMNS[name]))
 
 
-def gold_warehouse(spark: SparkSession, source: Source, target: str | None) -> Warehouse:
-    """The warehouse in which `source` has been built; if there is none, it is built in `target`."""
-    if built := Timing.of(spark, source).built:
-        return built
-    build = Build.of(spark, source, target, keep_silver=False)
-    build.everything()
-    return build.warehouse
-
-
-def read_gold(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The gold tables by their published names, with the schemas that their files have."""
-    return {name: warehouse.table(gold_table(name)).read() for name in PUBLISHED_COLUMNS}
+def stored_gold(timing: Timing, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The gold tables by their published names, with the schemas that their files have.
+
+    Unless `timing` has been built already, that is done first, in `warehouse`.
+    """
+    if not timing.built:
+        Build(warehouse, timing.raw, keep_silver=False).everything()
+    return {name: (timing.built or warehouse).read(gold_table(name)) for name in PUBLISHED_COLUMNS}
 
 
 @job

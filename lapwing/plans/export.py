@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapwing.models.laps import MEASURES
 from lapwing.models.timing import Source, Timing
-from lapwing.plans.build import gold_warehouse, read_gold
+from lapwing.plans.build import stored_gold
 from lapwing.quality.checks import Report, evaluate, store_report
 from lapwing.quality.declared import CONTRACT_CHECKS
 from lapwing.quality.profile import profile_columns
@@ -40,9 +40,10 @@ def export_gold_parquet(
     The three are switched together, so consumers never see laps and seasons of different builds.
     They go to `export`, or else to the warehouse's ``exports`` folder.
     """
-    warehouse = gold_warehouse(spark, source, target)
+    warehouse = Warehouse(spark, target)
+    gold = stored_gold(Timing.of(spark, source), warehouse)
     release = Release(spark, export or warehouse.path(EXPORTS))
-    profile = profile_columns(spark, export_tables(release, read_gold(warehouse)))
+    profile = profile_columns(spark, export_tables(release, gold))
     return profile.withColumnRenamed("table_name", "export_name")
 
 

@@ -22,7 +22,7 @@ from lapwing.sources.landing import (
     unreadable_responses,
 )
 from lapwing.sources.schemas import RANGED_TABLES, RAW_TABLES, RECORD_FIELDS, ddl
-from lapwing.sources.warehouse import Warehouse
+from lapwing.sources.warehouse import Warehouse, bronze_table
 
 logger = logging.getLogger(__name__)
 
@@ -199,7 +199,7 @@ def refetch_plan(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _tables(endpoint: str) -> tuple[str, str]:
-    return f"bronze.{endpoint}", f"quarantine.unreadable_{endpoint}"
+    return bronze_table(endpoint), f"quarantine.unreadable_{endpoint}"
 
 
 def _fingerprints(landing: DataFrame) -> dict[str, int]:

@@ -89,21 +89,21 @@ def stint_coverage_audit(spark: SparkSession, source: Source) -> DataFrame:
 @job
 def unknown_compound_ratio(spark: SparkSession, source: Source) -> DataFrame:
     """Monitor each season's share of race laps on UNKNOWN tyres, and those without a stint."""
-    timing = Timing.of(spark, source)
+    timing = Timing.of(spark, source).races()
     counts = {
         "race_laps": F.count("*"),
         "unknown_laps": F.count_if(~has_known_compound()),
         "no_stint_laps": F.count_if(~F.col("has_stint")),
     }
     sessions = timing.laps("compound", "has_stint").groupBy(*SESSION).agg(*named(**counts))
-    seasons = timing.in_races(sessions, "year").groupBy("year").agg(*sums(*counts))
+    seasons = timing.with_session(sessions, "year").groupBy("year").agg(*sums(*counts))
     return seasons.withColumn("unknown_ratio", ratio("unknown_laps", "race_laps"))
 
 
 @job
 def pit_data_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Measure per season how many race pit exits have a timed stop; the rest go uncounted."""
-    timing = Timing.of(spark, source)
+    timing = Timing.of(spark, source).races()
     leaves_pit, has_stop = F.col("is_pit_out_lap"), F.isnotnull("pit_duration")
     rejoins = leaves_pit & (F.col("lap_number") > 1)
     counts = {
@@ -114,7 +114,7 @@ def pit_data_coverage(spark: SparkSession, source: Source) -> DataFrame:
     laps = timing.laps("is_pit_out_lap", "pit_duration")
     sessions = laps.groupBy(*SESSION).agg(*named(has_stops=F.max(has_stop), **counts))
     races = named(race_count=F.count("*"), races_with_pit_data=F.count_if("has_stops"))
-    seasons = timing.in_races(sessions, "year").groupBy("year").agg(*races, *sums(*counts))
+    seasons = timing.with_session(sessions, "year").groupBy("year").agg(*races, *sums(*counts))
     return seasons.withColumn("coverage", ratio("matched_laps", "pit_out_laps"))
 
 

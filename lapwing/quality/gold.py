@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwing.functions.columns import named
-from lapwing.models.timing import Source
+from lapwing.models.timing import Source, Timing
 from lapwing.operators.frames import union_all
-from lapwing.plans.build import gold_warehouse, read_gold
+from lapwing.plans.build import stored_gold
 from lapwing.quality.checks import Report, evaluate, outside, store_report
 from lapwing.quality.declared import ACCEPTED_VALUES, MODEL_TESTS, required_columns
 from lapwing.registry import job
@@ -57,9 +57,12 @@ def conformance(name: str, table: DataFrame) -> DataFrame:
 
 @job
 def run_model_tests(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Test the gold tables for nulls, repeated keys and unaccepted values: one row per test."""
-    warehouse = gold_warehouse(spark, source, target)
-    return verify_models(warehouse, read_gold(warehouse)).results
+    """Test the gold tables for nulls, repeated keys and unaccepted values: one row per test.
+
+    `verify_models` gives callers the overall verdict too, as the command line's exit status does.
+    """
+    warehouse = Warehouse(spark, target)
+    return verify_models(warehouse, stored_gold(Timing.of(spark, source), warehouse)).results
 
 
 @job
@@ -67,5 +70,5 @@ def check_schema_conformance(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """Compare the stored gold tables with their declared types, required and allowed values."""
-    stored = read_gold(gold_warehouse(spark, source, target))
+    stored = stored_gold(Timing.of(spark, source), Warehouse(spark, target))
     return union_all(conformance(name, table) for name, table in stored.items())

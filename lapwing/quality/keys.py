@@ -1,4 +1,4 @@
-"""Whether the declared keys hold: uniqueness, references, and where every raw lap went.
+"""Whether the declared keys hold: primary keys, foreign keys, and where every raw lap went.
 
 Rows are counted per key where they are read, so a key with very many rows costs nothing extra.
 """

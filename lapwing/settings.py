@@ -1,4 +1,4 @@
-"""Session settings of this library. They decide how work is laid out, never its result."""
+"""The session settings that jobs read. They decide how work is laid out, never its result."""
 
 from typing import NamedTuple
 
@@ -13,6 +13,8 @@ class Setting(NamedTuple):
         return int(spark.conf.get(self.name, str(self.default)))
 
 
+SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+
 # From about this many rows, an ordered group is cut into slices and spread over many tasks.
 CROWDED_GROUP_ROWS = Setting("spark.lapwing.crowdedGroupRows", 500_000)
 

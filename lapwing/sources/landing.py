@@ -9,6 +9,7 @@ from lapwing.functions.json import array_elements, loose_record, typed_field
 from lapwing.operators.skew import is_small
 from lapwing.sources.raw import read_table
 from lapwing.sources.schemas import RECORD_FIELDS
+from lapwing.sources.scratch import materialize
 
 LANDING = "api_responses"
 
@@ -30,8 +31,10 @@ def counted_responses(responses: DataFrame, endpoints: Sequence[str]) -> DataFra
     if is_small(responses):
         # JSON compresses so well that a file too small to be split still takes long to parse.
         cores = responses.sparkSession.sparkContext.defaultParallelism
-        successful = successful.repartition(cores, "response_id")
-    return successful.join(last.select("response_id"), "response_id", "left_semi")
+        return successful.repartition(cores, "response_id").join(last, "response_id", "left_semi")
+    # Few responses are superseded. Once Spark knows how few, it has no need to shuffle the bodies.
+    superseded = successful.select("response_id").join(last, "response_id", "left_anti")
+    return successful.join(materialize(superseded), "response_id", "left_anti")
 
 
 def elements(responses: DataFrame, *carried: str) -> DataFrame:

@@ -137,13 +137,11 @@ class GrowingTable(_Folders):
         self.key = list(key)
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "GrowingTable | None":
-        """The stored table with the columns and key it was written with, if it is a growing one."""
-        *fields, last = Table(spark, path).read().schema
-        if last.name != "_commit":
-            return None
-        columns = {field.name: field.dataType.simpleString() for field in fields[:-1]}
-        return cls(spark, path, columns, last.metadata["key"].split())
+    def open(cls, spark: SparkSession, path: str) -> "GrowingTable":
+        """The stored table, with the columns and the key that it was written with."""
+        *fields, _, commit = Table(spark, path).read().schema
+        columns = {field.name: field.dataType.simpleString() for field in fields}
+        return cls(spark, path, columns, commit.metadata["key"].split())
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that the commits numbered below `before` left."""
@@ -185,9 +183,8 @@ class GrowingTable(_Folders):
             self._fold(parts)
 
     def _fold(self, parts: Sequence[_Part]) -> None:
-        # Sorted by the column that lookups go by, so that they can go on skipping files.
-        order = self.key or list(self.columns)
-        rows = self._merged(parts).orderBy(*order)
+        # Sorted by the leading columns, which lookups go by, so that they can go on skipping files.
+        rows = self._merged(parts).orderBy(*dict.fromkeys([*self.key, *self.columns]))
         self._store(rows, parts[0].first, parts[-1].last)
 
     def _store(self, rows: DataFrame, first: int, last: int) -> None:

@@ -10,6 +10,10 @@ from lapwing.sources.scratch import new_folder
 from lapwing.sources.tables import GrowingTable, Release, Table
 
 
+def bronze_table(endpoint: str) -> str:
+    return f"bronze.{endpoint}"
+
+
 def gold_table(published_name: str) -> str:
     """The warehouse's name for the table that consumers know by `published_name`."""
     return f"gold.gold_{published_name}"
@@ -41,7 +45,9 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table of either kind."""
-        return (GrowingTable.open(self.spark, self.path(name)) or self.table(name)).read()
+        newest = self.table(name).read()
+        is_growing = "_commit" in newest.columns
+        return GrowingTable.open(self.spark, self.path(name)).read() if is_growing else newest
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table, and return its rows as stored."""

@@ -161,7 +161,7 @@ def stream_fastest_lap_board(
     board = warehouse.growing_table("live.fastest_laps", _BOARD_COLUMNS, [CIRCUIT])
 
     def apply(batch: DataFrame, number: int) -> None:
-        laps = Timing.of(spark, source).in_races(batch, *_BOARD)
+        laps = Timing.of(spark, source).races().with_session(batch, *_BOARD)
         board.commit(fastest_drivers(union_all([laps, board.read(before=number)])), number)
 
     timed = _valid_laps(spark, source).select(*LAP, "lap_duration").dropna()

@@ -6,6 +6,7 @@ from lapwing.cli import DATA_QUALITY_FAILURE, main
 from lapwing.registry import all_jobs
 from tests.support.compare import rows_of
 from tests.support.sources import entry, lap, session, write_source
+from tests.support.weekend import weekend_responses
 
 
 @pytest.fixture
@@ -20,6 +21,14 @@ def test_options_reach_the_job_and_its_result_is_stored(spark, source, tmp_path)
     assert rows_of(spark.read.parquet(output)) == [(1, 1, 2, 2), (2, 3, 3, 1)]
 
 
+def test_reports_run_on_what_the_loads_have_stored(spark, tmp_path, warehouse):
+    source, output = write_source(tmp_path, api_responses=weekend_responses()), f"{tmp_path}/result"
+    assert main(["ingest_all_restartable", "--source", source, "--target", warehouse.root]) == 0
+    assert main(["race_strategies", "--built", warehouse.root, "--output", output]) == 0
+    strategies = rows_of(spark.read.parquet(output), "driver_number", "strategy", "stop_laps")
+    assert strategies == [(1, "SOFT-MEDIUM", "7"), (44, "MEDIUM-HARD", "7")]
+
+
 def test_an_instant_is_read_as_utc(source, capsys):
     main(["lap_times_change_feed", "--source", source, "--since", "2024-05-26T13:00"])
     assert "inserted" in capsys.readouterr().out

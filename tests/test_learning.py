@@ -21,7 +21,7 @@ from lapwing.learning.strategy import (
 from lapwing.learning.tyre_profiles import SHARES, cluster_tyre_profiles, with_cluster
 from lapwing.session import concurrently
 from lapwing.sources.schemas import RAW_TABLES
-from tests.support.compare import assert_same_table, run_sql
+from tests.support.compare import assert_same_table, defined_rows, run_sql
 from tests.support.sources import write_source
 
 LATER_SESSIONS = f"SELECT session_key FROM ({definition('gold_sessions')}) WHERE year > 2024"
@@ -58,18 +58,17 @@ def run_twice(spark, source, tmp_path):
     return run
 
 
+def assert_rows_are(result: pa.Table, source: str, name: str) -> None:
+    """All but the last column, which is the learned one, equal the named definition."""
+    assert_same_table(result.select(result.column_names[:-1]), defined_rows(source, name))
+
+
 def test_forecasts_beat_the_opening_laps_without_seeing_later_ones(source, run_twice):
-    targets = f"""
-        SELECT session_key, driver_number, lap_number, lap_duration AS actual_seconds,
-               list_avg((list(lap_duration::DOUBLE) OVER car)[:3]) AS baseline_seconds
-        FROM ({definition("pace_laps")}) WHERE session_type = 'Race' AND year > 2024
-        WINDOW car AS (PARTITION BY session_key, driver_number ORDER BY lap_number)
-        QUALIFY row_number() OVER car > 3"""
     slower_targets = f"""
         SELECT laps.* REPLACE (lap_duration + if(actual_seconds > 0, 0.01, 0) AS lap_duration)
-        FROM laps NATURAL LEFT JOIN ({targets})"""
+        FROM laps NATURAL LEFT JOIN ({definition("forecast_targets")})"""
     result, altered = run_twice(predict_lap_times, LAP, laps=slower_targets)
-    assert_same_table(result.drop_columns("predicted_seconds"), run_sql(source, targets))
+    assert_rows_are(result, source, "forecast_targets")
 
     laps = result.to_pandas()
     actual = laps.actual_seconds.astype(float)
@@ -85,13 +84,7 @@ def test_stop_probabilities_rank_stops_high_without_seeing_later_laps(source, ru
         SELECT * REPLACE (if(lap_number > 20 AND session_key IN ({LATER_SESSIONS}),
                              false, is_pit_out_lap) AS is_pit_out_lap) FROM laps"""
     result, altered = run_twice(predict_pit_stops, LAP, laps=no_late_stops)
-    expected = f"""
-        SELECT session_key, driver_number, lap_number,
-               (lead((lap_number - 1, is_pit_out_lap)) OVER car = (lap_number, true)) IS TRUE
-                   AS stopped
-        FROM ({definition("race_laps")}) WHERE year > 2024
-        WINDOW car AS (PARTITION BY session_key, driver_number ORDER BY lap_number)"""
-    assert_same_table(result.drop_columns("stop_probability"), run_sql(source, expected))
+    assert_rows_are(result, source, "stop_labels")
 
     laps, altered = result.to_pandas(), altered.to_pandas()
     assert laps.stop_probability.between(0, 1).all()
@@ -107,14 +100,7 @@ def test_compounds_are_mostly_right_without_seeing_the_recorded_ones(source, run
         SELECT * REPLACE (if(session_key IN ({LATER_SESSIONS}), 'WET', compound) AS compound)
         FROM stints"""
     result, altered = run_twice(infer_unknown_compounds, RUN, stints=all_wet)
-    expected = f"""
-        SELECT session_key, driver_number, run_number, runs.compound AS recorded_compound
-        FROM ({definition("stint_summary")}) runs
-        JOIN ({definition("pace_laps")}) USING (session_key, driver_number, run_number)
-        WHERE session_type = 'Race' AND year IS NOT NULL
-          AND (year > 2024 OR runs.compound = 'UNKNOWN')
-        GROUP BY ALL HAVING count(*) >= 5"""
-    assert_same_table(result.drop_columns("predicted_compound"), run_sql(source, expected))
+    assert_rows_are(result, source, "runs_to_infer")
 
     runs = result.to_pandas()
     assert runs.predicted_compound.isin(COMPOUNDS).all()
@@ -125,10 +111,7 @@ def test_compounds_are_mostly_right_without_seeing_the_recorded_ones(source, run
 
 def test_tyre_profiles_are_tight_and_the_same_in_any_row_order(source, run_twice):
     result, reordered = run_twice(cluster_tyre_profiles, DRIVER_SEASON)
-    shares = ", ".join(f"{laps} / total_race_laps AS {share}" for share, laps in SHARES.items())
-    expected = f"""SELECT driver_number, year, {shares}
-                   FROM ({definition("gold_driver_season_stats")}) WHERE total_race_laps > 0"""
-    assert_same_table(result.drop_columns("cluster"), run_sql(source, expected))
+    assert_rows_are(result, source, "tyre_shares")
     assert result == reordered
 
     profiles = result.to_pandas()

@@ -65,7 +65,7 @@ def test_a_sliced_group_is_spread_over_tasks(spread):
     numbered = Ordered(["g"], ["id"]).add(rows, number=row_number()).where("number = id + 1")
     sizes = [row["count"] for row in numbered.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 8000
-    assert max(sizes) < 4000
+    assert max(sizes) < 1500
 
 
 def test_a_sample_finds_the_crowded_group_only(spark):

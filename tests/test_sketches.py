@@ -8,8 +8,7 @@ from lapwing.analysis.sketches import (
     approx_lap_quantiles,
     coverage_by_period,
 )
-from lapwing.definitions import definition
-from tests.support.compare import rows_of, run_sql
+from tests.support.compare import defined_rows, rows_of
 
 
 @pytest.fixture(params=["generated", "dirty"])
@@ -18,14 +17,8 @@ def source(request, data_dir, dirty_source) -> str:
 
 
 def test_quantiles_are_driven_times_of_nearly_the_right_rank(spark, source):
-    groups = run_sql(
-        source,
-        f"""SELECT year, session_type, list(lap_duration) AS times
-            FROM ({definition("kept_laps")})
-            JOIN ({definition("gold_sessions")}) USING (session_key)
-            WHERE lap_duration > 0 GROUP BY ALL""",
-    )
-    groups = {(row["year"], row["session_type"]): row["times"] for row in groups.to_pylist()}
+    exact = defined_rows(source, "season_lap_times").to_pylist()
+    groups = {(row["year"], row["session_type"]): row["times"] for row in exact}
     estimates = approx_lap_quantiles(spark, source).collect()
     assert len(estimates) == len(groups)
     for year, session_type, count, *quantiles in estimates:
@@ -39,17 +32,7 @@ def test_quantiles_are_driven_times_of_nearly_the_right_rank(spark, source):
 
 
 def test_distinct_counts_are_close_and_come_from_the_stored_months(spark, source, warehouse):
-    exact = run_sql(
-        source,
-        """SELECT period, count(*) AS n, count(DISTINCT driver_number) AS drivers,
-                  count(DISTINCT (session_key, driver_number)) AS entries,
-                  count(DISTINCT (session_key, driver_number, lap_number)) AS laps
-           FROM laps, unnest([strftime(date_start, '%Y-%m'), strftime(date_start, '%Y'), 'all'])
-                AS periods(period)
-           WHERE session_key IS NOT NULL AND driver_number IS NOT NULL AND lap_number > 0
-             AND date_start IS NOT NULL
-           GROUP BY period ORDER BY period""",
-    )
+    exact = defined_rows(source, "exact_distinct_coverage")
     estimates = rows_of(approx_distinct_coverage(spark, source, warehouse.root))
     for estimate, truth in zip(estimates, exact.to_pylist(), strict=True):
         truth = tuple(truth.values())
