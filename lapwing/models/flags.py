@@ -18,9 +18,9 @@ def next_version() -> dict[str, Running]:
     return {"next_version": following(F.when(F.col("is_lap"), F.struct("date_start")))}
 
 
-def with_flag_events(entries: DataFrame, race_control: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Left-join entries that have their `next_version` to the `category` of their flag events."""
-    windows = with_session(entries, sessions, "date_end", how="left").withColumns(
+def with_flag_events(entries: DataFrame, race_control: DataFrame) -> DataFrame:
+    """Left-join entries with a `next_version` and `date_end` to the `category` of their events."""
+    windows = entries.withColumns(
         {
             "window_start": F.col("date_start"),
             "window_end": F.coalesce("next_version.date_start", "date_end"),
@@ -29,7 +29,7 @@ def with_flag_events(entries: DataFrame, race_control: DataFrame, sessions: Data
     return join_events(windows, race_control.where(is_flag_event()), "session_key", "category")
 
 
-def of_flagged_sessions(rows: DataFrame, race_control: DataFrame) -> DataFrame:
-    """The rows of sessions that have a flag event at all. Most have none."""
-    flagged = race_control.where(is_flag_event()).select("session_key").distinct()
-    return with_session(rows, flagged, how="left_semi")
+def flagged_sessions(race_control: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The sessions, known or not, that have a flag event, with their `date_end`. Most have none."""
+    keys = race_control.where(is_flag_event()).select("session_key").distinct()
+    return with_session(keys, sessions, "date_end", how="left")

@@ -15,7 +15,7 @@ from lapwing.domain import CAR, FLAG_CATEGORIES, FLAGS, LAP, SECTORS, UNKNOWN_CO
 from lapwing.functions.columns import all_present, named, or_false
 from lapwing.functions.durations import raw_millis, seconds
 from lapwing.functions.laps import is_valid_lap, mapped_compound
-from lapwing.models.flags import next_version, of_flagged_sessions, with_flag_events
+from lapwing.models.flags import flagged_sessions, next_version, with_flag_events
 from lapwing.models.sessions import with_session
 from lapwing.models.stints import compound_reaches, covering_compounds, stint_starts
 from lapwing.operators.frames import union_all
@@ -54,9 +54,9 @@ def lap_facts(
         running = compound_reaches()
     by_car = Ordered(CAR, _ENTRY_ORDER, raw.crowded(CAR, *entries))
 
-    # While events are few, Spark sends them to the laps, which then need not move again.
+    # While events and sessions are few, Spark sends them to the laps, which need not move again.
     needs_flags = any(flag in columns for flag in FLAGS)
-    events_join_laps = needs_flags and is_small(raw["race_control"])
+    events_join_laps = needs_flags and is_small(raw["race_control"]) and is_small(raw["sessions"])
     if events_join_laps:
         running |= next_version()
     elif needs_flags:
@@ -65,7 +65,8 @@ def lap_facts(
     def fold_laps(rows: DataFrame, in_order: Ordered) -> DataFrame:
         rows = in_order.add(rows, **running).where("unnumbered IS NOT true")
         if events_join_laps:
-            rows = with_flag_events(rows, raw["race_control"], sessions)
+            rows = with_session(rows, sessions, "date_end", how="left")
+            rows = with_flag_events(rows, raw["race_control"])
         per_lap = named(driven=F.max("is_lap"), **{name: _fold(name, columns) for name in columns})
         return rows.groupBy(*LAP).agg(*per_lap).where("driven").drop("driven")
 
@@ -113,10 +114,10 @@ def _flag_hits(
     """
     starts = versions.select(*CAR, *_ENTRY_ORDER, "is_lap", "date_start")
     starts = by_car.apply(
-        of_flagged_sessions(starts, race_control),
+        with_session(starts, flagged_sessions(race_control, sessions), "date_end"),
         lambda rows, in_order: in_order.add(rows, **next_version()),
     )
-    windows = with_flag_events(starts, race_control, sessions)
+    windows = with_flag_events(starts, race_control)
     return windows.where("category IS NOT NULL AND NOT unnumbered").select(*LAP, "category")
 
 

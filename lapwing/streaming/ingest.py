@@ -48,7 +48,7 @@ def stream_ingest_laps(
 
     def apply(batch: DataFrame, number: int) -> None:
         known = counted.lookup(batch, _REQUEST, before=number).toDF(*_REQUEST, "known_id")
-        newer = (
+        newer = checkpoint(
             counted_responses(batch, ["laps"])
             .join(known, _REQUEST, "left")
             .where("known_id IS NULL OR known_id < response_id")

@@ -24,9 +24,17 @@ def run_stream(
     Without `every` this returns once all files that are there have been worked in. With an
     interval such as ``"1 minute"`` it looks for new ones until the query is stopped.
     """
+
+    def apply_cached(batch: DataFrame, number: int) -> None:
+        # Every batch but the first is also read to look up its keys in the stored tables.
+        try:
+            apply(batch.persist() if number > 0 else batch, number)
+        finally:
+            batch.unpersist()
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
-        rows.writeStream.foreachBatch(apply)
+        rows.writeStream.foreachBatch(apply_cached)
         # Batch numbers mean something only to the tables that this checkpoint has fed.
         .option("checkpointLocation", warehouse.path(f"checkpoints.{name}"))
         .trigger(**trigger)
