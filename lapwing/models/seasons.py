@@ -1,4 +1,8 @@
-"""The season summary of each driver."""
+"""The season summary of each driver.
+
+Laps are summed per car before they meet their session, so the join on the session key moves
+cars, not laps. Figures that need a lap column which is not there are left out.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,56 +14,60 @@ from lapwing.functions.laps import is_race
 from lapwing.models.sessions import with_session
 from lapwing.sources.schemas import PUBLISHED_COLUMNS
 
-SUMMARISED_COLUMNS = ("lap_duration", "pit_duration", *FLAGS, "compound")
+# The totals that each lap column gives, as aggregates over a car's laps.
+_TOTALS = {
+    "lap_duration": {
+        "timed_laps": "count(lap_duration)",
+        "lap_seconds": "sum(lap_duration)",
+        "fastest_lap_seconds": "min(lap_duration)",
+    },
+    "pit_duration": {"total_pit_stops": "count(pit_duration)", "pit_seconds": "sum(pit_duration)"},
+    **{flag: {f"laps_{flag}": f"count_if({flag})"} for flag in FLAGS},
+    "compound": {
+        f"{name.lower()}_lap_count": f"count_if(compound = '{name}')" for name in DRY_COMPOUNDS
+    },
+}
+# Each published mean, with the totals that it is the quotient of.
+_MEANS = {
+    "avg_lap_duration_seconds": ("lap_seconds", "timed_laps"),
+    "avg_pit_duration_seconds": ("pit_seconds", "total_pit_stops"),
+}
+
+SUMMARISED_COLUMNS = tuple(_TOTALS)
+
+
+def car_totals(laps: DataFrame) -> DataFrame:
+    """One row per car, with the sums of its laps that the season summary is made of."""
+    totals = {
+        name: F.expr(aggregate)
+        for column in laps.columns
+        for name, aggregate in _TOTALS.get(column, {}).items()
+    }
+    return laps.groupBy(*CAR).agg(*named(laps=F.count("*"), **totals))
 
 
-def season_stats(drivers: DataFrame, laps: DataFrame, sessions: DataFrame) -> DataFrame:
+def season_stats(drivers: DataFrame, cars: DataFrame, sessions: DataFrame) -> DataFrame:
     """Lap counts, pace, stops, safety-car exposure and tyre use for each row of `drivers`.
 
-    `total_laps` covers all sessions; everything else covers races only. Figures that need a
-    column which `laps` lacks are left out. Laps are summed per car before they meet their
-    session, so the join on the session key moves cars, not laps.
+    `cars` are `car_totals`. `total_laps` covers all sessions; everything else covers races only.
     """
-    in_race = is_race()
 
-    def race_total(name: str) -> Column:
-        return F.sum(F.when(in_race, F.col(name)))
+    def over_races(name: str) -> Column:
+        combine = F.min if name == "fastest_lap_seconds" else F.sum
+        return combine(F.when(is_race(), F.col(name)))
 
-    per_car = {"laps": F.count("*")}
-    figures = {"total_laps": F.sum("laps"), "total_race_laps": race_total("laps")}
-    if "lap_duration" in laps.columns:
-        per_car["timed"] = F.count("lap_duration")
-        per_car["lap_seconds"] = F.sum("lap_duration")
-        per_car["fastest"] = F.min("lap_duration")
-        mean = rounded_mean(race_total("lap_seconds"), race_total("timed"))
-        figures["avg_lap_duration_seconds"] = mean
-        figures["fastest_lap_seconds"] = F.min(F.when(in_race, F.col("fastest")))
-    if "pit_duration" in laps.columns:
-        per_car["stops"] = F.count("pit_duration")
-        per_car["pit_seconds"] = F.sum("pit_duration")
-        figures["total_pit_stops"] = race_total("stops")
-        mean = rounded_mean(race_total("pit_seconds"), race_total("stops"))
-        figures["avg_pit_duration_seconds"] = mean
-    for name, condition in _counted_laps(laps).items():
-        per_car[name] = F.count_if(condition)
-        figures[name] = race_total(name)
-
-    cars = laps.groupBy(*CAR).agg(*named(**per_car))
+    totals = {name: over_races(name) for name in cars.columns if name not in CAR}
+    totals |= {"total_race_laps": totals.pop("laps"), "total_laps": F.sum("laps")}
     seasons = (
         with_session(cars, sessions, "year", "session_type")
         .groupBy(*DRIVER_SEASON)
-        .agg(*named(**figures))
-    )
-    counts = [name for name in figures if PUBLISHED_COLUMNS["driver_season_stats"][name] == "int"]
-    return drivers.join(seasons, DRIVER_SEASON, "left").withColumns(
-        {name: or_zero(name).cast("int") for name in counts}
+        .agg(*named(**totals))
     )
 
-
-def _counted_laps(laps: DataFrame) -> dict[str, Column]:
-    """The published lap counts that `laps` allows, with the condition that each counts."""
-    conditions = {f"laps_{flag}": F.col(flag) for flag in FLAGS if flag in laps.columns}
-    if "compound" in laps.columns:
-        for name in DRY_COMPOUNDS:
-            conditions[f"{name.lower()}_lap_count"] = F.col("compound") == name
-    return conditions
+    figures = {}
+    for name, data_type in PUBLISHED_COLUMNS["driver_season_stats"].items():
+        if name in totals:
+            figures[name] = or_zero(name).cast("int") if data_type == "int" else name
+        elif name in _MEANS and _MEANS[name][0] in totals:
+            figures[name] = rounded_mean(*_MEANS[name])
+    return drivers.join(seasons, DRIVER_SEASON, "left").select(*drivers.columns, *named(**figures))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lapwing.domain import CAR, FLAGS, LAP
 from lapwing.models.drivers import season_drivers
 from lapwing.models.laps import MEASURES, lap_facts
-from lapwing.models.seasons import SUMMARISED_COLUMNS, season_stats
+from lapwing.models.seasons import SUMMARISED_COLUMNS, car_totals, season_stats
 from lapwing.models.sessions import clean_sessions, with_session
 from lapwing.operators.ordered import Ordered
 from lapwing.settings import CROWDED_GROUP_ROWS
@@ -91,7 +91,7 @@ class Timing:
         if self.built and self.scope is None:
             return self.built.read(gold_table("driver_season_stats"))
         laps = self.laps(*(lap_columns or SUMMARISED_COLUMNS))
-        return season_stats(self.drivers, laps, self.sessions)
+        return season_stats(self.drivers, car_totals(laps), self.sessions)
 
     def with_session(self, rows: DataFrame, *details: str, how: str = "inner") -> DataFrame:
         """Add `details` of each row's session. Do per-car work first: this may reshuffle."""

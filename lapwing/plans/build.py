@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lapwing.functions.columns import named
 from lapwing.models.drivers import season_drivers
 from lapwing.models.laps import lap_facts
-from lapwing.models.seasons import season_stats
+from lapwing.models.seasons import car_totals, season_stats
 from lapwing.models.sessions import clean_sessions
 from lapwing.models.timing import Source, Timing
 from lapwing.operators.frames import union_all
@@ -55,7 +55,7 @@ class Build:
         drivers, laps = concurrently(
             self.warehouse.spark, lambda: self.drivers(sessions), lambda: self.lap_times(sessions)
         )
-        stats = self._gold("driver_season_stats", season_stats(drivers, laps, sessions))
+        stats = self._gold("driver_season_stats", season_stats(drivers, car_totals(laps), sessions))
         return {"sessions": sessions, "lap_times": laps, "driver_season_stats": stats}
 
     def _silver(self, name: str, rows: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Keeping the lap table current load by load.
+"""Keeping the lap table and the season summary current load by load.
 
 Everything that decides a lap's values, its neighbours and events included, has the lap's session
 key. So a load can change only the sessions it has rows for, and those are rebuilt whole.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,11 +14,12 @@ from lapwing.domain import LAP, SESSION
 from lapwing.functions.clock import from_micros
 from lapwing.functions.columns import named
 from lapwing.models.laps import MEASURES
+from lapwing.models.seasons import SUMMARISED_COLUMNS, car_totals, season_stats
 from lapwing.models.timing import Source, Timing
-from lapwing.operators.frames import union_all
+from lapwing.operators.frames import constant_rows, union_all
 from lapwing.registry import job
 from lapwing.sources.raw import RawTables
-from lapwing.sources.schemas import PUBLISHED_COLUMNS, RANGED_TABLES
+from lapwing.sources.schemas import PUBLISHED_COLUMNS, RANGED_TABLES, ddl
 from lapwing.sources.scratch import materialize
 from lapwing.sources.warehouse import Warehouse
 
@@ -30,14 +31,19 @@ START_OF_2026 = datetime(2026, 1, 1, tzinfo=UTC)
 _LEDGER_COLUMNS = dict.fromkeys(["loaded_from", "loaded_before", "applied_at"], "timestamp")
 
 
-class IncrementalLaps:
-    """The lap table, with a ledger of the spans of load time that have been applied to it."""
+class IncrementalTable:
+    """A table that `derive` builds session by session, and a ledger of the loads applied to it."""
 
-    def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.growing_table(
-            "incremental.lap_times", PUBLISHED_COLUMNS["lap_times"], key=SESSION
-        )
-        self.ledger = warehouse.growing_table("incremental.applied_loads", _LEDGER_COLUMNS)
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        columns: Mapping[str, str],
+        derive: Callable[[Timing], DataFrame],
+    ):
+        self.table = warehouse.growing_table(f"incremental.{name}", columns, key=SESSION)
+        self.ledger = warehouse.growing_table(f"incremental.{name}_loads", _LEDGER_COLUMNS)
+        self.derive = derive
 
     def applied_before(self) -> datetime | None:
         """The table equals a full build from the rows loaded before this instant."""
@@ -57,18 +63,39 @@ class IncrementalLaps:
         loaded = raw.where(F.col("loaded_at") < before)
         if start is not None:
             loaded = loaded.of_sessions(touched_sessions(loaded, start))
-        self.table.commit(Timing(loaded).laps(*MEASURES))
+        self.table.commit(self.derive(Timing(loaded)))
         span = named(
             loaded_from=F.lit(start), loaded_before=F.lit(before), applied_at=F.current_timestamp()
         )
         self.ledger.commit(self.ledger.spark.range(1, numPartitions=1).select(*span))
 
-    def catch_up(self, raw: RawTables) -> None:
-        """Work in everything that has been loaded so far."""
+    def catch_up(self, raw: RawTables, cutoffs: Sequence[datetime] = ()) -> DataFrame:
+        """Work in all that has been loaded, in steps that end at `cutoffs`, and return the table.
+
+        No step goes beyond the newest row, so the ledger never claims loads that are yet to come.
+        """
         load_times = union_all(raw[name].select("loaded_at") for name in LAP_INPUTS)
         latest = load_times.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
         if latest is not None:
-            self.apply(raw, from_micros(latest + 1))
+            end = from_micros(latest + 1)
+            for before in [*sorted(cutoff for cutoff in cutoffs if cutoff < end), end]:
+                self.apply(raw, before)
+        return self.table.read()
+
+
+def incremental_laps(warehouse: Warehouse) -> IncrementalTable:
+    columns = PUBLISHED_COLUMNS["lap_times"]
+    return IncrementalTable(warehouse, "lap_times", columns, lambda timing: timing.laps(*MEASURES))
+
+
+def incremental_car_totals(warehouse: Warehouse) -> IncrementalTable:
+    no_laps = constant_rows(warehouse.spark, [], ddl(PUBLISHED_COLUMNS["lap_times"]))
+    return IncrementalTable(
+        warehouse,
+        "car_totals",
+        dict(car_totals(no_laps).dtypes),
+        lambda timing: car_totals(timing.laps(*SUMMARISED_COLUMNS)),
+    )
 
 
 def touched_sessions(raw: RawTables, since: datetime) -> DataFrame:
@@ -113,12 +140,26 @@ def incremental_lap_times(
     The loads are applied in steps that end at the `cutoffs`, then all later ones. Steps that an
     earlier run has finished are skipped.
     """
-    raw = Timing.of(spark, source).raw
-    laps = IncrementalLaps(Warehouse(spark, target))
-    for cutoff in sorted(cutoffs):
-        laps.apply(raw, cutoff)
-    laps.catch_up(raw)
-    return laps.table.read()
+    laps = incremental_laps(Warehouse(spark, target))
+    return laps.catch_up(Timing.of(spark, source).raw, cutoffs)
+
+
+@job
+def incremental_season_stats(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    cutoffs: Sequence[datetime] = (START_OF_2026,),
+) -> DataFrame:
+    """Bring the season statistics up to date without reading the laps of untouched sessions.
+
+    Each car's totals are kept current like the laps in `incremental_lap_times`. The seasons are
+    summed from those anew, so a session's corrected year or type moves its laps as it should.
+    """
+    timing, warehouse = Timing(Timing.of(spark, source).raw), Warehouse(spark, target)
+    cars = incremental_car_totals(warehouse).catch_up(timing.raw, cutoffs)
+    stats = season_stats(timing.drivers, cars, timing.sessions)
+    return warehouse.replace("incremental.driver_season_stats", stats)
 
 
 @job

@@ -18,7 +18,7 @@ from lapwing.functions.durations import least_positive
 from lapwing.functions.laps import is_neutralised
 from lapwing.models.drivers import driver_seasons, season_drivers
 from lapwing.models.laps import MEASURES, lap_facts
-from lapwing.models.seasons import season_stats
+from lapwing.models.seasons import car_totals, season_stats
 from lapwing.models.sessions import with_session
 from lapwing.models.timing import Source, Timing
 from lapwing.operators.frames import union_all
@@ -84,11 +84,9 @@ def validated_publish(spark: SparkSession, source: Source, target: str | None =
     laps = publish_or_hold(warehouse, "lap_times", laps)
 
     drivers = season_drivers(timing.raw["drivers"], sessions.published)
-    stats = season_stats(drivers, laps.published, sessions.published).select(
-        *PUBLISHED_COLUMNS["driver_season_stats"],
-        F.when(F.isnull("driver_name"), "null_driver_name").alias("outcome"),
-    )
-    stats = publish_or_hold(warehouse, "driver_season_stats", stats)
+    stats = season_stats(drivers, car_totals(laps.published), sessions.published)
+    nameless = F.when(F.isnull("driver_name"), "null_driver_name")
+    stats = publish_or_hold(warehouse, "driver_season_stats", stats.withColumn("outcome", nameless))
 
     outcomes = (
         rows.select(*named(model=F.lit(model), outcome=outcome))

@@ -11,7 +11,11 @@ from lapwing.models.laps import MEASURES
 from lapwing.plans.build import build_all_layers, gold_driver_season_stats
 from lapwing.plans.export import export_gold_parquet
 from lapwing.plans.extract import extract_key_ranges
-from lapwing.plans.incremental import IncrementalLaps, incremental_lap_times
+from lapwing.plans.incremental import (
+    incremental_lap_times,
+    incremental_laps,
+    incremental_season_stats,
+)
 from lapwing.plans.ingest import ingest_all_restartable, ingest_drivers
 from lapwing.plans.product import run_product
 from lapwing.plans.publish import quarantine_drivers, season_partitioned_publish, validated_publish
@@ -31,7 +35,7 @@ from tests.support.compare import (
 )
 from tests.support.sources import add_file, at, entry, event, lap, response, session, write_source
 from tests.support.stops import stopped_while_writing
-from tests.support.weekend import weekend_responses, weekend_tables
+from tests.support.weekend import RACE, weekend_responses, weekend_tables
 
 
 def test_a_load_replaces_the_last_and_sets_unreadable_bodies_aside(spark, tmp_path, warehouse):
@@ -176,7 +180,7 @@ def test_an_increment_rewrites_only_the_sessions_it_touches(spark, tmp_path, war
         ],
         race_control=[event("VSC", 100, session_key=key) for key in (1, 2, 3)],
     )
-    raw, laps = RawTables.read(spark, source), IncrementalLaps(warehouse)
+    raw, laps = RawTables.read(spark, source), incremental_laps(warehouse)
     shown = ("session_key", "lap_number", "under_vsc")
     laps.apply(raw, late["loaded_at"])
     assert rows_of(laps.table.read(), *shown) == [(1, 1, True), (2, 1, True), (3, 1, False)]
@@ -188,12 +192,24 @@ def test_an_increment_rewrites_only_the_sessions_it_touches(spark, tmp_path, war
 
 
 def test_increments_resume_after_a_stop_before_the_ledger(spark, dirty_source, warehouse):
-    with stopped_while_writing("incremental.applied_loads", after_writes=1):
+    with stopped_while_writing("incremental.lap_times_loads", after_writes=1):
         incremental_lap_times(spark, dirty_source, warehouse.root)
     laps = incremental_lap_times(spark, dirty_source, warehouse.root)
     assert_matches_definition(laps, dirty_source, "gold_lap_times")
 
 
+def test_a_late_correction_moves_a_race_to_another_season(spark, tmp_path, warehouse):
+    source = write_source(tmp_path, **weekend_tables())
+
+    def race_laps() -> list[tuple]:
+        stats = incremental_season_stats(spark, source, warehouse.root)
+        return rows_of(stats.where("driver_number = 1"), "year", "total_race_laps")
+
+    assert race_laps() == [(2023, 0), (2024, 12)]
+    add_file(source, "sessions", [session(RACE, year=2023, loaded_at=at(60))])
+    assert race_laps() == [(2023, 12), (2024, 0)]
+
+
 def test_the_sample_is_a_tenth_of_each_stratum_with_all_its_rows(spark, dirty_source, warehouse):
     chosen = sample_fixture_sessions(spark, dirty_source, warehouse.root).toPandas()
     stratum = ["year", "session_type"]
