@@ -24,7 +24,8 @@ from lapwing.sources.scratch import hadoop_path
 
 _FOLDER_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
 _MARKER = "_SUCCESS"
-_MAX_LISTED_KEYS = 1_000
+_MAX_LISTED_KEYS = 200
+_KEY_RANGES = 32
 
 
 def table_path(folder: str, name: str) -> str:
@@ -122,7 +123,7 @@ class GrowingTable(_Folders):
     """A table that is changed by numbered commits, each costing only its own rows.
 
     With a `key`, a commit's rows take the place of all earlier rows that share their key;
-    without one, they are appended. Numbers must rise, and one that has been passed is ignored,
+    without one, they are appended. Numbers must rise, but the last may come again and is ignored,
     so that a replayed micro-batch changes nothing.
     """
 
@@ -167,8 +168,10 @@ class GrowingTable(_Folders):
         parts = self._current()
         unused = parts[-1].last + 1 if parts else 0
         number = unused if number is None else number
-        if number < unused:
+        if number == unused - 1:
             return
+        if number < unused:
+            raise ValueError(f"{self.path} is past commit {number}; was a checkpoint reset?")
         if len(parts) > self.MAX_PARTS:
             self._fold(parts[1:])
         changes = [rows.selectExpr(*self.columns, "true AS _present")]
@@ -212,13 +215,17 @@ class GrowingTable(_Folders):
 def key_filter(wanted: DataFrame, name: str) -> Column:
     """A condition that Parquet can skip files by, true for all of `wanted`'s integer column.
 
-    It lists the values while they are few, and gives their range otherwise.
+    It lists the values while they are few. Otherwise it gives a few ranges around them, since the
+    newest keys of different series lie far apart.
     """
     values = wanted.select(name).dropna()
     few = [str(row[0]) for row in values.distinct().take(_MAX_LISTED_KEYS + 1)]
     if len(few) <= _MAX_LISTED_KEYS:
         return F.expr(f"{name} IN ({', '.join(few) or 'NULL'})")
-    return F.col(name).between(*values.agg(F.min(name), F.max(name)).first())
+    bounds = (F.min(name), F.max(name))
+    stretch = F.width_bucket(name, *map(F.lit, values.agg(*bounds).first()), _KEY_RANGES)
+    ranges = values.groupBy(stretch).agg(*bounds).collect()
+    return F.expr(" OR ".join(f"{name} >= {low} AND {name} <= {high}" for _, low, high in ranges))
 
 
 def _write(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

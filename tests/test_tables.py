@@ -2,7 +2,6 @@ from pathlib import Path
 
 import pytest
 
-from lapwing.sources import tables
 from lapwing.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from lapwing.sources.tables import GrowingTable, key_filter
 from tests.support.compare import rows_of
@@ -59,10 +58,12 @@ def test_a_commit_replaces_all_rows_of_its_keys(warehouse, frame):
     assert rows_of(table.lookup(frame((1, "")), ["key"], before=1)) == [(1, "a"), (1, "b")]
 
 
-def test_a_repeated_commit_changes_nothing(warehouse, frame):
+def test_a_replayed_commit_is_skipped_and_an_older_one_refused(warehouse, frame):
     table = warehouse.growing_table("live.t", COLUMNS)
-    for number in (0, 5, 5, 0):
+    for number in (0, 5, 5):
         table.commit(frame((number, "a")), number)
+    with pytest.raises(ValueError, match="checkpoint reset"):
+        table.commit(frame((0, "a")), 0)
     assert rows_of(table.read()) == [(0, "a"), (5, "a")]
 
 
@@ -81,12 +82,15 @@ def test_folding_commits_keeps_the_rows_and_the_clearances(warehouse, frame, mon
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
 
-def test_many_keys_are_filtered_by_their_range(spark, monkeypatch):
-    wanted = spark.sql("SELECT explode(array(2L, 4L, 6L, NULL)) AS id")
-    assert spark.range(9).where(key_filter(wanted, "id")).count() == 3
-    assert spark.range(9).where(key_filter(wanted.limit(0), "id")).count() == 0
-    monkeypatch.setattr(tables, "_MAX_LISTED_KEYS", 2)
-    assert spark.range(9).where(key_filter(wanted, "id")).count() == 5
+def test_few_keys_are_listed_and_many_are_covered_by_ranges(spark):
+    keys = spark.range(100_000)
+    few = spark.sql("SELECT explode(array(2L, 4L, 6L, NULL)) AS id")
+    assert keys.where(key_filter(few, "id")).count() == 3
+    assert keys.where(key_filter(few.limit(0), "id")).count() == 0
+    many = keys.where("id % 2 = 0 AND id % 50000 < 1000")
+    covered = keys.where(key_filter(many, "id"))
+    assert many.subtract(covered).isEmpty()
+    assert covered.count() < 2 * many.count()
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
