@@ -14,18 +14,16 @@ from lapwing.operators.skew import join_lookup
 from lapwing.registry import job
 
 # Lap times are in percent. `tanh` keeps a freak run from outweighing all the others.
-FEATURES = {
-    "life": "ln(lap_count)",
-    "ends_in_pit": "ends_in_pit",
+_DERIVED = {
     # A run that the finish cut short says less about how long its tyres last.
-    "life_if_used_up": "IF(ends_in_pit, ln(lap_count), 0)",
-    "race_life": "race_life",
+    "life_if_used_up": "IF(ends_in_pit, life, 0)",
     "wear": "tanh(slope * 4)",
     "race_wear": "tanh(race_slope * 4)",
     "fresh_pace": "tanh((level - race_level) / 3)",
     "share_done": "first_lap / race_length",
     "wetness": "tanh((race_level - dry_level) / 20)",
 }
+FEATURES = ["life", "race_life", "ends_in_pit", *_DERIVED]
 
 
 def run_behaviour(timing: Timing) -> DataFrame:
@@ -34,19 +32,21 @@ def run_behaviour(timing: Timing) -> DataFrame:
     The means over its race and its circuit's best go with it. None of this looks at a compound.
     """
     log_time = F.when(F.col("is_pace_lap"), F.log("lap_duration") * 100)
+    slope = F.regr_slope(log_time, "lap_number")
     runs = summarise_runs(
         laps_with_pace(timing),
         pace_laps=F.count_if("is_pace_lap"),
         ends_in_pit=F.max("is_in_lap"),
-        slope=F.regr_slope(log_time, "tyre_age"),
-        level=F.regr_intercept(log_time, "tyre_age"),
+        life=F.log(F.max("lap_number") - F.min("lap_number") + 1),
+        slope=slope,
+        level=F.regr_intercept(log_time, "lap_number") + slope * F.min("lap_number"),
     )
     runs = season_races(timing, runs, "last_lap").where(F.col("pace_laps") >= MIN_PACE_LAPS_IN_RUN)
     races = runs.groupBy(*SESSION, CIRCUIT).agg(
         *named(
             race_slope=F.avg("slope"),
             race_level=F.avg("level"),
-            race_life=F.avg(F.log("lap_count")),
+            race_life=F.avg("life"),
         )
     )
     circuits = races.groupBy(CIRCUIT).agg(F.min("race_level").alias("dry_level"))
@@ -63,9 +63,9 @@ def infer_unknown_compounds(
     compounds that were recorded.
     """
     runs = run_behaviour(Timing.of(spark, source).races())
-    runs = runs.withColumns({name: F.expr(text) for name, text in FEATURES.items()})
+    runs = runs.withColumns({name: F.expr(text) for name, text in _DERIVED.items()})
     is_training = (F.col("year") <= last_training_season) & has_known_compound()
-    scores = class_scores(runs.where(is_training), list(FEATURES), "compound", COMPOUNDS)
+    scores = class_scores(runs.where(is_training), FEATURES, "compound", COMPOUNDS)
     candidates = (
         F.struct(*named(score=score, name=F.lit(name))) for score, name in zip(scores, COMPOUNDS)
     )

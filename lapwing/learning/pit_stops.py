@@ -8,8 +8,8 @@ from lapwing.functions.columns import named
 from lapwing.functions.laps import has_known_compound, is_neutralised
 from lapwing.learning.fitting import class_scores
 from lapwing.learning.races import LAST_TRAINING_SEASON, season_races
-from lapwing.models.runs import laps_in_runs
 from lapwing.models.timing import Source, Timing
+from lapwing.operators.ordered import following, previous, so_far
 from lapwing.operators.skew import join_lookup, with_group_totals
 from lapwing.registry import job
 
@@ -19,10 +19,31 @@ _END_OF_RACE_LAPS = 6
 _PRIOR_STOPS = 10
 
 
+def laps_with_wear(timing: Timing) -> DataFrame:
+    """Laps with their compound, flags, whether the car `stopped` after them, and `laps_on_tyres`.
+
+    That is the tyre age made proof against lost rows: it goes by lap numbers, and also starts
+    anew where the compound changes without a pit-out lap.
+    """
+    laps = timing.lap_order.add(
+        timing.laps("compound", "is_pit_out_lap", *FLAGS),
+        compound_before=previous("compound"),
+        next_pit_out=following(F.expr("IF(is_pit_out_lap, lap_number, NULL)")),
+    )
+    fitted = F.expr("IF(is_pit_out_lap OR compound != compound_before, lap_number, 1)")
+    return timing.lap_order.add(laps, fitted_on=so_far(F.max, fitted)).selectExpr(
+        *LAP,
+        "compound",
+        *FLAGS,
+        "next_pit_out - 1 <=> lap_number AS stopped",
+        "lap_number - fitted_on + 1 AS laps_on_tyres",
+    )
+
+
 def tyre_life_by_circuit(stops: DataFrame) -> DataFrame:
     """The logarithm of how much longer than elsewhere the same compounds last at each circuit."""
     cells = stops.groupBy(CIRCUIT, "compound").agg(
-        *named(stops=F.count("*"), log_ages=F.sum(F.log("tyre_age")))
+        *named(stops=F.count("*"), log_ages=F.sum(F.log("laps_on_tyres")))
     )
     cells = with_group_totals(cells, ["compound"], usual=F.sum("log_ages") / F.sum("stops"))
     extra_life = F.expr(f"round(sum(log_ages - stops * usual) / (sum(stops) + {_PRIOR_STOPS}), 2)")
@@ -38,10 +59,7 @@ def predict_pit_stops(
     Only what is known on that lap goes in, and the length of the race.
     """
     timing = Timing.of(spark, source).races()
-    laps = laps_in_runs(timing, "compound", *FLAGS).select(
-        *LAP, "compound", "tyre_age", *FLAGS, F.col("is_in_lap").alias("stopped")
-    )
-    laps = season_races(timing, laps)
+    laps = season_races(timing, laps_with_wear(timing))
     is_training = F.col("year") <= last_training_season
     circuits = tyre_life_by_circuit(laps.where(is_training & F.col("stopped")))
     laps = join_lookup(laps, circuits, [CIRCUIT], "left").fillna(0.0, "extra_life")
@@ -55,7 +73,7 @@ def predict_pit_stops(
 
 def _features() -> dict[str, Column]:
     """All are coarse, so that the distinct training rows stay few however many laps there are."""
-    age = F.round(F.log("tyre_age") - F.col("extra_life"), 1)
+    age = F.round(F.log("laps_on_tyres") - F.col("extra_life"), 1)
     laps_to_go = F.col("race_length") - F.col("lap_number")
     return {
         **{name.lower(): F.col("compound") == name for name in COMPOUNDS},

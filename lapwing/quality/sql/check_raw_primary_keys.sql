@@ -1,15 +1,16 @@
+-- Records with equal values share a rank, which stands for their contents.
 WITH records(table_name, key, contents) AS (
-    SELECT 'sessions', [session_key], to_json(t)
+    SELECT 'sessions', [session_key], rank() OVER (ORDER BY t)
     FROM (SELECT * EXCLUDE (row_id, loaded_at) FROM sessions) t
-    UNION ALL SELECT 'drivers', [session_key, driver_number], to_json(t)
+    UNION ALL SELECT 'drivers', [session_key, driver_number], rank() OVER (ORDER BY t)
     FROM (SELECT * EXCLUDE (row_id, loaded_at) FROM drivers) t
-    UNION ALL SELECT 'laps', [session_key, driver_number, lap_number], to_json(t)
+    UNION ALL SELECT 'laps', [session_key, driver_number, lap_number], rank() OVER (ORDER BY t)
     FROM (SELECT * EXCLUDE (row_id, loaded_at) FROM laps) t
-    UNION ALL SELECT 'pit', [session_key, driver_number, lap_number], to_json(t)
+    UNION ALL SELECT 'pit', [session_key, driver_number, lap_number], rank() OVER (ORDER BY t)
     FROM (SELECT * EXCLUDE (row_id, loaded_at) FROM pit) t
-    UNION ALL SELECT 'stints', [session_key, driver_number, stint_number], to_json(t)
+    UNION ALL SELECT 'stints', [session_key, driver_number, stint_number], rank() OVER (ORDER BY t)
     FROM (SELECT * EXCLUDE (row_id, loaded_at) FROM stints) t
-    UNION ALL SELECT 'race_control', [session_key, epoch_us(date)], to_json(t)
+    UNION ALL SELECT 'race_control', [session_key, epoch_us(date)], rank() OVER (ORDER BY t)
     FROM (SELECT * EXCLUDE (row_id, loaded_at) FROM race_control) t
 ), keys AS (
     SELECT table_name, list_count(key) = len(key) AS whole, count(*) AS n,
