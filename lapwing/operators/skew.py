@@ -58,12 +58,15 @@ def join_lookup(
     """Join `rows`, in which one key may be very common, to a table with few rows per key.
 
     Spark broadcasts the lookup while it is small. Beyond that, adaptive execution splits a
-    common key over many tasks, but only if both sides come straight from a shuffle. A lookup
-    that was just aggregated by the key would be joined where it lies; passing its key through an
-    identity expression gives it the shuffle that the split needs.
+    common key over many tasks, but only if both sides come straight from a shuffle and no later
+    step builds on that shuffle. Joining on a copy of the key, made by an identity expression that
+    the planner cannot see through, ensures both.
     """
-    first = key[0]
-    return rows.join(lookup.withColumn(first, F.greatest(first, first)), list(key), how)
+    first, *others = key
+    copy = F.greatest(first, first)
+    lookup = lookup.withColumn("_lookup_key", copy).drop(first)
+    joined = rows.withColumn("_lookup_key", copy).join(lookup, ["_lookup_key", *others], how)
+    return joined.drop("_lookup_key")
 
 
 def with_group_totals(rows: DataFrame, group: Sequence[str], **totals: Column) -> DataFrame:

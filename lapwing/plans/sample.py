@@ -47,13 +47,9 @@ def sample_fixture_sessions(
     """
     timing = Timing.of(spark, source)
     chosen = materialize(choose_sessions(timing.sessions, one_in, seed))
-
-    def rows_of(name: str) -> DataFrame:
-        table = timing.raw[name]
-        return with_session(table, chosen, how="left_semi").select(*table.columns)
-
-    fixtures = Warehouse(spark, target).release("fixtures")
-    copied = fixtures.replace({name: rows_of(name) for name in RAW_TABLES})
+    copied = Warehouse(spark, target).release("fixtures").replace(
+        {name: with_session(timing.raw[name], chosen, how="left_semi") for name in RAW_TABLES}
+    )
     counts = (
         union_all(copied[name].select(*SESSION, F.lit(name).alias("table")) for name in _ROW_COUNTS)
         .groupBy(*SESSION)

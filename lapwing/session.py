@@ -12,9 +12,6 @@ T = TypeVar("T")
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Joins on the session key are followed by aggregations; split a crowded session even where
-    # that costs the aggregation a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A full build generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",

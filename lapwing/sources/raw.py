@@ -53,11 +53,7 @@ class RawTables:
     def of_sessions(self, keys: DataFrame) -> "RawTables":
         """The rows of the sessions in `keys`, which is read often and should be materialized."""
         nearby = self.where(key_filter(keys, "session_key"))
-        return RawTables(
-            lambda name: join_lookup(nearby[name], keys, SESSION, "left_semi").select(
-                *self[name].columns
-            )
-        )
+        return RawTables(lambda name: join_lookup(nearby[name], keys, SESSION, "left_semi"))
 
     def crowded(self, group: Sequence[str], *names: str) -> Crowding:
         """The `crowded_groups` of the named tables together."""

@@ -8,6 +8,8 @@ from tests.support.compare import rows_of
 from tests.support.sources import entry, lap, session, write_source
 from tests.support.weekend import weekend_responses
 
+CATALOGUE = Path(__file__).parents[1] / "docs" / "jobs.md"
+
 
 @pytest.fixture
 def source(spark, tmp_path) -> str:
@@ -47,10 +49,12 @@ def test_failed_checks_and_errors_fail_the_run_but_warnings_do_not(source, wareh
     assert main([name, "--source", source, "--target", warehouse.root]) == status
 
 
-def test_help_and_documentation_name_every_job(capsys):
+def test_the_help_names_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
-    listing = capsys.readouterr().out
-    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
-    for name in all_jobs():
-        assert name in listing and f"`{name}`" in catalogue
+    assert set(all_jobs()) <= set(capsys.readouterr().out.split())
+
+
+@pytest.mark.skipif(not CATALOGUE.exists(), reason="the documentation is not in this checkout")
+def test_the_documentation_names_every_job():
+    assert set(all_jobs()) <= set(CATALOGUE.read_text(encoding="utf-8").split("`"))

@@ -61,7 +61,7 @@ def test_the_leaders_are_picked_before_a_session_is_brought_together(spark, sour
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(session_best_laps(spark, source)))
 
 
-def test_a_crowded_session_is_split_in_a_lookup_join(spark):
+def test_a_crowded_session_is_split_in_a_lookup_join_even_before_an_aggregation(spark):
     small_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
@@ -70,6 +70,7 @@ def test_a_crowded_session_is_split_in_a_lookup_join(spark):
     session = session_with(spark, NO_BROADCAST | small_partitions)
     laps = session.range(0, 90_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS session_key", "id")
     sessions = laps.groupBy("session_key").count()
-    joined = with_session(laps.selectExpr("session_key", "md5(string(id))"), sessions, "count")
-    assert len(joined.collect()) == 90_000
-    assert "skew=true" in plan_of(joined)
+    joined = with_session(laps.selectExpr("session_key", "md5(string(id)) car"), sessions, "count")
+    cars = joined.groupBy("session_key", "car").sum("count")
+    assert len(cars.collect()) == 90_000
+    assert "skew=true" in plan_of(cars)
