@@ -118,7 +118,8 @@ def _flag_hits(
         lambda rows, in_order: in_order.add(rows, **next_version()),
     )
     windows = with_flag_events(starts, race_control)
-    return windows.where("category IS NOT NULL AND NOT unnumbered").select(*LAP, "category")
+    hits = windows.where("category IS NOT NULL AND NOT unnumbered")
+    return hits.select(*LAP, "category").distinct()
 
 
 def _fold(name: str, columns: Sequence[str]) -> Column:
