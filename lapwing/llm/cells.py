@@ -6,6 +6,7 @@ records that a task sends to one cell travel as a single row: a compressed Arrow
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -15,12 +16,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from lapwing.llm.arrays import run_bounds
-from lapwing.settings import Setting
+from lapwing.settings import SHUFFLE_PARTITIONS, Setting
 
 # Equally long columns by name.
 Records = Mapping[str, np.ndarray]
 
-PARCELS = "address bigint, parcel binary"
+PARCELS = "address int, parcel binary"
 
 # How many records a cell should hold. A task has one cell in memory at a time.
 CELL_RECORDS = Setting("spark.lapwing.llm.cellRecords", 1_000_000)
@@ -37,6 +38,7 @@ class Cells(NamedTuple):
     """Groups numbered from 0 to ``count - 1``, which records name in their column `cell`."""
 
     count: int
+    tasks: int
     # How many neighbouring cells still share their addresses after each hop; 1 after the last.
     strides: tuple[int, ...]
 
@@ -47,7 +49,7 @@ class Cells(NamedTuple):
         order = np.argsort(regions, kind="stable")
         batch = pa.record_batch({name: values[order] for name, values in records.items()})
         bounds = run_bounds(regions[order])
-        first_cells = regions[order[bounds[:-1]]].astype(np.int64) * stride
+        first_cells = regions[order[bounds[:-1]]].astype(np.int32) * stride
         parcels = [_serialized(batch.slice(start, end - start)) for start, end in pairwise(bounds)]
         return pa.record_batch(
             {
@@ -69,8 +71,19 @@ class Cells(NamedTuple):
     ) -> DataFrame:
         """The rows that `work` makes of each cell's records, which come in no fixed order."""
         for hop in range(1, len(self.strides)):
-            parcels = _per_address(parcels, lambda records, hop=hop: self.pack(records, hop))
-        return _per_address(parcels, work, schema)
+            parcels = self._per_address(parcels, partial(self.pack, hop=hop), PARCELS)
+        return self._per_address(parcels, work, schema)
+
+    def _per_address(
+        self, parcels: DataFrame, work: Callable[[Records], pa.RecordBatch], schema: str
+    ) -> DataFrame:
+        def unpack_and_work(group: pa.Table) -> pa.Table:
+            records = _records(pa.concat_tables(map(_deserialized, group["parcel"])))
+            return pa.Table.from_batches([work(records)])
+
+        # Addresses are dealt out in turn; hashing would give some tasks several times their share.
+        dealt = parcels.repartitionById(self.tasks, "address")
+        return dealt.groupBy("address").applyInArrow(unpack_and_work, schema)
 
 
 def cells_for(spark: SparkSession, expected_records: int) -> Cells:
@@ -79,17 +92,8 @@ def cells_for(spark: SparkSession, expected_records: int) -> Cells:
     count = max(_CELLS_PER_CORE * cores, math.ceil(expected_records / CELL_RECORDS.get(spark)))
     hops = math.ceil(math.log(count, FAN_OUT.get(spark)))
     fan_out = math.ceil(count ** (1 / hops))
-    return Cells(count, tuple(fan_out**hop for hop in reversed(range(hops))))
-
-
-def _per_address(
-    parcels: DataFrame, work: Callable[[Records], pa.RecordBatch], schema: str = PARCELS
-) -> DataFrame:
-    def unpack_and_work(group: pa.Table) -> pa.Table:
-        records = _records(pa.concat_tables(map(_deserialized, group["parcel"])))
-        return pa.Table.from_batches([work(records)])
-
-    return parcels.groupBy("address").applyInArrow(unpack_and_work, schema)
+    tasks = min(count, SHUFFLE_PARTITIONS.get(spark))
+    return Cells(count, tasks, tuple(fan_out**hop for hop in reversed(range(hops))))
 
 
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
