@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lapwing.functions.columns import named, or_zero
 from lapwing.llm.documents import bind, or_empty, staged
+from lapwing.llm.sieve import joined_to_few, without_few
 from lapwing.operators.skew import join_lookup
 from lapwing.settings import Setting
 
@@ -75,8 +76,7 @@ def find_contamination(
 def decontaminate(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows of `docs` that `find_contamination` finds clean, unchanged."""
     rows = docs.select(_key(), F.struct("*").alias("row"))
-    leaks = _leaks(docs, benchmark, overlap).select("key")
-    return join_lookup(rows, leaks, ["key"], "left_anti").select("row.*")
+    return without_few(rows, _leaks(docs, benchmark, overlap), ["key"]).select("row.*")
 
 
 def _key() -> Column:
@@ -106,7 +106,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
     longest = items.agg(or_zero(F.max(F.size("item_tokens")))).first()[0]
     stretch = F.slice("tokens", F.greatest("shift", F.lit(0)) + 1, longest)
     aligned = (
-        join_lookup(docs.select(_key(), "text"), hits, ["key"])
+        joined_to_few(docs.select(_key(), "text"), hits, ["key"])
         .select("key", "alignments", _tokens().alias("tokens"))
         .select("key", "tokens", F.inline_outer("alignments"))
         .select("key", "item", *named(stretch=stretch, overhang=F.least("shift", F.lit(0))))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwing.functions.columns import ColumnOrName, column, named, or_zero
@@ -43,6 +43,12 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return keyed(docs).where("doc_id IS NOT NULL").select(*DOCUMENT, "row.text")
 
 
+def once_each(rows: DataFrame) -> DataFrame:
+    """One of the rows that repeat a `DOCUMENT`. Spark drops most of them before the shuffle."""
+    repeat = F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy("variant"))
+    return rows.withColumn("_repeat", repeat).where("_repeat = 1").drop("_repeat")
+
+
 def text_bytes(texts: DataFrame) -> int:
     return texts.agg(or_zero(F.sum(F.octet_length("text")))).first()[0]
 

@@ -15,15 +15,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapwing.functions.columns import named
 from lapwing.llm.arrays import GOLDEN, bounds_of, mix
-from lapwing.llm.documents import DOCUMENT, identified_texts, keyed, staged
+from lapwing.llm.documents import DOCUMENT, identified_texts, keyed, once_each, staged
 from lapwing.llm.probminhash import Bag, signatures, similarity, upper_bounds
+from lapwing.llm.sieve import sift
 from lapwing.llm.text import Bags, Words, text_blocks
 from lapwing.operators.components import with_component
+from lapwing.operators.frames import union_all
 from lapwing.operators.skew import join_lookup
 from lapwing.settings import SHUFFLE_PARTITIONS, Setting
 
@@ -69,15 +71,12 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
     Of rows that repeat both an id and a text, one stays.
     """
-    copies = staged(_classes(docs, likeness).where("NOT is_representative").select(*DOCUMENT))
-    repeat = F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy("variant"))
-    return (
-        keyed(docs)
-        .join(copies, DOCUMENT, "left_anti")
-        .withColumn("repeat", repeat)
-        .where("repeat = 1 OR doc_id IS NULL")
-        .select("row.*")
-    )
+    grouped = staged(_classes(docs, likeness).where("cluster_size > 1").distinct())
+    rows = keyed(docs)
+    suspects, alone = sift(rows.where("doc_id IS NOT NULL"), grouped, DOCUMENT)
+    copies = grouped.where("NOT is_representative")
+    kept = once_each(suspects).join(copies, DOCUMENT, "left_anti")
+    return union_all([alone, kept, rows.where("doc_id IS NULL")]).select("row.*")
 
 
 def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -128,15 +127,9 @@ def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
         .where("size > 1")
     )
     members = staged(join_lookup(entries, pivots, ["bucket"]))
-    candidates = staged(
-        nodes.select(*DOCUMENT, "node", "load").join(members, "node", "left_semi")
-    )
-    texts = staged(
-        texts.join(candidates, DOCUMENT)
-        .withColumn("repeat", F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy("node")))
-        .where("repeat = 1")
-        .select("node", "text")
-    )
+    candidates = staged(nodes.select(*DOCUMENT, "node", "load").join(members, "node", "left_semi"))
+    texts, _ = sift(texts, candidates, DOCUMENT)
+    texts = staged(once_each(texts).join(candidates, DOCUMENT).select("node", "text"))
 
     others = members.where("node != pivot")
     pairs = others.select("node", "pivot").distinct().join(texts, "node")

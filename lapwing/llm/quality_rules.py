@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lapwing.functions.columns import named
 from lapwing.llm.documents import bind, has_word, or_empty, staged, words
+from lapwing.llm.sieve import without_few
 from lapwing.operators.skew import join_lookup
 
 MIN_WORDS = 10
@@ -80,7 +81,7 @@ def filter_by_quality(docs: DataFrame, **options) -> DataFrame:
     rejected = _verdicts(docs, **options).where("NOT kept").select("doc_id", "content").distinct()
     rows = docs.select(*named(key=F.struct("doc_id", _content()), row=F.struct("*")))
     keys = rejected.select(F.struct("*").alias("key"))
-    return join_lookup(rows, staged(keys), ["key"], "left_anti").select("row.*")
+    return without_few(rows, staged(keys), ["key"]).select("row.*")
 
 
 def _content() -> Column:

@@ -20,6 +20,7 @@ from lapwing.functions.columns import or_zero
 from lapwing.llm.arrays import mix, per_run, ranges, run_bounds
 from lapwing.llm.cells import PARCELS, Cells, Records, cells_for
 from lapwing.llm.documents import DOCUMENT, identified_texts, keyed, staged, text_bytes
+from lapwing.llm.sieve import joined_to_few
 from lapwing.llm.text import Words, text_blocks
 from lapwing.operators.frames import union_all
 
@@ -103,7 +104,7 @@ def _surviving_spans(
             expected = spans.select(F.inline("spans")).selectExpr("sum(end - start)").first()[0]
             if not expected:
                 return
-            candidates = texts.join(spans, DOCUMENT)
+            candidates = joined_to_few(texts, spans, DOCUMENT)
         cells = cells_for(texts.sparkSession, expected)
         # Sorted so that a task that is run again forms the same blocks.
         windows = candidates.sortWithinPartitions(*DOCUMENT).mapInArrow(
@@ -179,8 +180,11 @@ def _send_survivors_home(level: _Level, cells: Cells, windows: Records) -> pa.Re
 
 def _merge_into_spans(level: _Level, windows: Records) -> pa.RecordBatch:
     """Per document, the words covered by each run of windows that start one word apart."""
-    order = np.lexsort([windows["start"], windows["variant"], windows["doc_id"]])
-    doc_ids, variants, starts = (windows[name][order] for name in (*DOCUMENT, "start"))
+    places = [windows[name] for name in (*DOCUMENT, "start")]
+    order = np.lexsort(places[::-1])
+    # A row that is repeated has sent each of its windows more than once.
+    distinct = order[run_bounds(*(values[order] for values in places))[:-1]]
+    doc_ids, variants, starts = (values[distinct] for values in places)
     runs = run_bounds(doc_ids, variants, starts - np.arange(len(starts)))
     firsts, lasts = runs[:-1], runs[1:] - 1
     spans = pa.StructArray.from_arrays(
