@@ -1,59 +1,67 @@
-"""A clean race weekend of two made-up drivers, small enough to work out by hand."""
+"""A made-up club race of three drivers and a later sprint, small enough to work out by hand."""
 
 from tests.support.sources import at, entry, event, lap, response, session, stint, stop
 
-SPRINT, RACE, LAST_YEAR = 3, 4, 5
+PRACTICE, QUALIFYING, RACE, NEXT_SPRINT = 302, 305, 310, 412
 
-_DRIVERS = {1: ("Ada LOVE", "Alpha"), 44: ("Bo BERG", "Beta")}
-# Seconds per lap, the same for both cars.
-_LAP_TIMES = {
-    SPRINT: [88.012, 89.234, 90.056, 91.345, 88.678, 90.234],
-    RACE: [
-        None, 89.456, 90.123, 91.234, 88.789, 92.045,
-        115.234, 89.901, 91.033, 93.267, 90.045, 89.012,
-    ],
+# Per session and car: when each lap began and how long it took, in seconds.
+_LAPS = {
+    (QUALIFYING, 7): [(0, 66.3)],
+    (QUALIFYING, 58): [(20, 69.0), (89, 67.45)],
+    (RACE, 7): [(0, 71.2), (71.2, 70.4), (141.6, 95.1), (236.7, 69.9), (306.6, 70.15)],
+    (RACE, 23): [(1, 72.0), (73, 96.5), (169.5, None), (245, 97.25), (342.25, 68.8)],
+    (RACE, 58): [(2, 74.6), (76.6, 75.0)],
+    (NEXT_SPRINT, 7): [(0, 81.0), (81, 80.5)],
 }
+# Per car in the race: the lap on which each set of tyres went on, and the stop for it.
 _TYRES = {
-    (SPRINT, 1): ("SOFT", "TEST_UNKNOWN"),
-    (SPRINT, 44): ("MEDIUM", "HARD"),
-    (RACE, 1): ("SOFT", "MEDIUM"),
-    (RACE, 44): ("MEDIUM", "HARD"),
+    7: [(1, "MEDIUM", None), (3, "HARD", 21.3)],
+    23: [(1, "soft", None), (2, "INTERMEDIATE", 20.004), (4, "PROTOTYPE", 22.001)],
+    58: [(1, "SOFT", None)],
 }
-_STOPS = {(RACE, 1): {1: 23.456, 7: 24.789}, (RACE, 44): {1: 22.901, 7: 26.345}}
 
 
 def weekend_tables() -> dict[str, list[dict]]:
-    kinds = ["Practice", "Qualifying", "Sprint", "Race"]
-    sessions = [session(key, session_type=kind) for key, kind in enumerate(kinds, start=1)]
     tables = {
-        "sessions": [*sessions, session(LAST_YEAR, year=2023)],
+        "sessions": [
+            session(PRACTICE, session_type="Practice", year=2025),
+            session(QUALIFYING, session_type="Qualifying", year=2025),
+            session(RACE, year=2025),
+            session(NEXT_SPRINT, session_type="Sprint", year=2026),
+        ],
         "drivers": [
-            entry(name, prefix + team, session_key=key, driver_number=number)
-            for key, prefix in ((1, ""), (SPRINT, ""), (LAST_YEAR, "Sponsor "))
-            for number, (name, team) in _DRIVERS.items()
+            entry("Ines QUILL", "Heron", session_key=RACE, driver_number=7),
+            entry("Tam OAKES", "Heron", session_key=PRACTICE, driver_number=23),
+            entry("Ravi STORM", "Plover", session_key=QUALIFYING, driver_number=58),
+            entry("Ines QUILL", "Heron Works", session_key=NEXT_SPRINT, driver_number=7),
+            entry("Ravi STORM", "Plover", session_key=NEXT_SPRINT, driver_number=58),
         ],
         "race_control": [
-            event("SafetyCar", 390, session_key=RACE),
-            event("SafetyCar", 780, session_key=RACE),
-            event("VSC", 840, session_key=RACE),
-            event("SafetyCar", 200, session_key=SPRINT),
+            event("VSC", 72, session_key=RACE),
+            event("Flag", 150, session_key=RACE),
+            event("SafetyCar", 240, session_key=RACE),
         ],
         "laps": [],
         "stints": [],
         "pit": [],
     }
-    for (key, driver), (first, second) in _TYRES.items():
-        car = {"session_key": key, "driver_number": driver}
-        stops, half, clock = _STOPS.get((key, driver), {}), len(_LAP_TIMES[key]) // 2, 0
-        tables["stints"] += [stint(1, half, first, **car), stint(half + 1, 2 * half, second, **car)]
-        tables["pit"] += [stop(number, time, **car) for number, time in stops.items()]
-        for number, time in enumerate(_LAP_TIMES[key], start=1):
-            details = {"date_start": at(clock), "is_pit_out_lap": number in stops}
-            tables["laps"].append(lap(number, time, **details, **car))
-            clock += time or 90
+    for driver, sets in _TYRES.items():
+        car = {"session_key": RACE, "driver_number": driver}
+        last_laps = [first - 1 for first, _, _ in sets[1:]] + [len(_LAPS[RACE, driver])]
+        for (first, compound, seconds), last in zip(sets, last_laps):
+            tables["stints"].append(stint(first, last, compound, **car))
+            if seconds:
+                tables["pit"].append(stop(first, seconds, **car))
+    out_laps = {(RACE, row["driver_number"], row["lap_number"]) for row in tables["pit"]}
+    for (key, driver), laps in _LAPS.items():
+        for number, (start, seconds) in enumerate(laps, start=1):
+            details = {"date_start": at(start), "is_pit_out_lap": (key, driver, number) in out_laps}
+            tables["laps"].append(
+                lap(number, seconds, session_key=key, driver_number=driver, **details)
+            )
     return tables
 
 
 def weekend_responses() -> list[dict]:
-    """The same weekend as the timing service would send it."""
+    """The same rows as the timing service would send them."""
     return [response(number, *table) for number, table in enumerate(weekend_tables().items())]

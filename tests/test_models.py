@@ -10,7 +10,7 @@ from lapwing.settings import SMALL_INPUT_BYTES
 from tests.support.compare import rows_of
 from tests.support.sessions import session_with
 from tests.support.sources import at, entry, event, lap, session, stint, stop, write_source
-from tests.support.weekend import weekend_tables
+from tests.support.weekend import RACE, weekend_tables
 
 
 @pytest.fixture
@@ -20,19 +20,21 @@ def timing(spark, tmp_path):
 
 def test_a_race_weekend_end_to_end(spark, tmp_path, warehouse):
     source = write_source(tmp_path, **weekend_tables())
-    idle = (0, 0, None, None, 0, None, 0, 0, 0, 0, 0)
-    pace = (18, 12, "92.740", "88.789")
+    no_race = (0, None, None, 0, None, 0, 0, 0, 0, 0)
+    # The race means are 376.75 / 5, 334.55 / 4 and 149.6 / 2; car 23's stops take 42.005 in all.
     assert rows_of(gold_driver_season_stats(spark, source, warehouse.root)) == [
-        (1, 2023, "Ada LOVE", "Sponsor Alpha", *idle),
-        (1, 2024, "Ada LOVE", "Alpha", *pace, 2, "24.123", 2, 1, 6, 6, 0),
-        (44, 2023, "Bo BERG", "Sponsor Beta", *idle),
-        (44, 2024, "Bo BERG", "Beta", *pace, 2, "24.623", 2, 1, 0, 6, 6),
+        (7, 2025, "Ines QUILL", "Heron", 6, 5, "75.350", "69.900", 1, "21.300", 1, 1, 0, 2, 3),
+        (7, 2026, "Ines QUILL", "Heron Works", 2, *no_race),
+        (23, 2025, "Tam OAKES", "Heron", 5, 5, "83.638", "68.800", 2, "21.003", 1, 1, 1, 0, 0),
+        (58, 2025, "Ravi STORM", "Plover", 4, 2, "74.800", "74.600", 0, None, 1, 1, 2, 0, 0),
+        (58, 2026, "Ravi STORM", "Plover", 0, *no_race),
     ]
-    laps = warehouse.read("gold.gold_lap_times").where("driver_number = 1")
-    key = ("session_key", "lap_number")
-    assert rows_of(laps.where("under_safety_car"), *key) == [(3, 3), (4, 5), (4, 9)]
-    assert rows_of(laps.where("under_vsc"), *key) == [(4, 10)]
-    assert rows_of(laps.where("compound = 'UNKNOWN'"), *key) == [(3, 4), (3, 5), (3, 6)]
+    laps = warehouse.read("gold.gold_lap_times").where(f"session_key = {RACE}")
+    key = ("driver_number", "lap_number")
+    # Car 58 has retired, and its last lap stays open until the session ends.
+    assert rows_of(laps.where("under_safety_car"), *key) == [(7, 4), (23, 3), (58, 2)]
+    assert rows_of(laps.where("under_vsc"), *key) == [(7, 2), (23, 1), (58, 1)]
+    assert rows_of(laps.where("compound = 'UNKNOWN'"), *key) == [(23, 4), (23, 5)]
 
 
 def test_the_latest_start_then_the_latest_row_gives_the_session(timing):
