@@ -18,7 +18,7 @@ _MAX_LISTED_GROUPS = 1_000
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether the files behind `table` are so small that no part of it can overload a task."""
+    """Whether the files behind `table` are small. That says nothing of how many rows they hold."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(size)) < SMALL_INPUT_BYTES.get(table.sparkSession)
 
@@ -27,16 +27,13 @@ def crowded_groups(group: Sequence[str], *tables: DataFrame) -> Crowding:
     """Which groups have too many rows in `tables` for one task, judged by a sample of their keys.
 
     Groups with a null in their key are not looked at. Where crowded groups are too many to list,
-    all groups count as crowded.
+    all groups count as crowded. Small files are sampled too: copies compress to next to nothing.
     """
-    large = [table.select(*group) for table in tables if not is_small(table)]
-    if not large:
-        return False
-    limit = CROWDED_GROUP_ROWS.get(large[0].sparkSession)
+    limit = CROWDED_GROUP_ROWS.get(tables[0].sparkSession)
     sampled_rows = min(limit, _SAMPLED_ROWS_OF_CROWDED_GROUP)
     fingerprint = F.xxhash64(*group)
     found = (
-        union_all(large)
+        union_all(table.select(*group) for table in tables)
         .where(all_present(group))
         .sample(sampled_rows / limit, seed=0)
         .groupBy(group[0], fingerprint)

@@ -18,7 +18,7 @@ SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 # From about this many rows, an ordered group is cut into slices and spread over many tasks.
 CROWDED_GROUP_ROWS = Setting("spark.lapwing.crowdedGroupRows", 500_000)
 
-# Tables whose files are smaller than this are not searched for crowded groups.
+# Sessions, events and responses in smaller files get plans that count on Spark broadcasting them.
 SMALL_INPUT_BYTES = Setting("spark.lapwing.smallInputBytes", 16 * 1024 * 1024)
 
 # A micro-batch takes new files up to this size, and always at least one.
