@@ -1,6 +1,6 @@
 """Telling a run's compound from how long it lasted and how its lap times developed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapwing.domain import CIRCUIT, COMPOUNDS, RUN, SESSION
@@ -25,11 +25,14 @@ _DERIVED = {
 }
 FEATURES = ["life", "race_life", "ends_in_pit", *_DERIVED]
 
+_CIRCUIT_SEASON = [CIRCUIT, "year"]
+
 
 def run_behaviour(timing: Timing) -> DataFrame:
     """The race runs with enough pace laps, each with the straight line through its log lap times.
 
-    The means over its race and its circuit's best go with it. None of this looks at a compound.
+    The means over its race go with it, and its circuit's best up to that season. None of this
+    looks at a compound or at a later season.
     """
     log_time = F.when(F.col("is_pace_lap"), F.log("lap_duration") * 100)
     slope = F.regr_slope(log_time, "lap_number")
@@ -42,15 +45,17 @@ def run_behaviour(timing: Timing) -> DataFrame:
         level=F.regr_intercept(log_time, "lap_number") + slope * F.min("lap_number"),
     )
     runs = season_races(timing, runs, "last_lap").where(F.col("pace_laps") >= MIN_PACE_LAPS_IN_RUN)
-    races = runs.groupBy(*SESSION, CIRCUIT).agg(
+    races = runs.groupBy(*SESSION, *_CIRCUIT_SEASON).agg(
         *named(
             race_slope=F.avg("slope"),
             race_level=F.avg("level"),
             race_life=F.avg("life"),
         )
     )
-    circuits = races.groupBy(CIRCUIT).agg(F.min("race_level").alias("dry_level"))
-    return join_lookup(runs, join_lookup(races, circuits, [CIRCUIT]).drop(CIRCUIT), SESSION)
+    so_far = F.min(F.min("race_level")).over(Window.partitionBy(CIRCUIT).orderBy("year"))
+    circuits = races.groupBy(*_CIRCUIT_SEASON).agg(so_far.alias("dry_level"))
+    races = join_lookup(races, circuits, _CIRCUIT_SEASON).drop(*_CIRCUIT_SEASON)
+    return join_lookup(runs, races, SESSION)
 
 
 @job

@@ -1,7 +1,8 @@
 """Fitting linear models on Spark, so that the same rows give the same model in any order."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -24,17 +25,29 @@ def weighted_sum(weights: Mapping[str, float]) -> Column:
     return F.expr(" + ".join(f"double({name}) * {weight!r}D" for name, weight in weights.items()))
 
 
-def least_squares(rows: DataFrame, features: Sequence[str], label: str) -> dict[str, float]:
-    """The weights of `features` that explain `label` best, from one aggregation of their products.
+def moment_sums(names: Sequence[str]) -> list[Column]:
+    """Aggregates: the sum of the products of every two of the named columns."""
+    pairs = combinations_with_replacement(names, 2)
+    return [F.expr(f"sum({one} * {other}) AS {_moment(one, other)}") for one, other in pairs]
+
+
+def summed_product(left: Mapping[str, float], right: Mapping[str, float]) -> Column:
+    """From a row of `moment_sums`: the sum of the products of two `weighted_sum` columns."""
+    weights = Counter()
+    for one, other in product(left, right):
+        weights[_moment(one, other)] += left[one] * right[other]
+    return weighted_sum(weights)
+
+
+def least_squares(sums: DataFrame, features: Sequence[str], label: str) -> dict[str, float]:
+    """The weights of `features` that explain `label` best, from rows of their `moment_sums`.
 
     A feature that never varies, or repeats others, gets no more weight than it must.
     """
     names = [*features, label]
-    pairs = list(combinations_with_replacement(range(len(names)), 2))
-    totals = rows.selectExpr(*(f"sum({names[i]} * {names[j]})" for i, j in pairs)).first()
-    moments = np.zeros((len(names), len(names)))
-    for (i, j), total in zip(pairs, totals):
-        moments[i, j] = moments[j, i] = total or 0.0
+    pairs = combinations_with_replacement(names, 2)
+    totals = sums.selectExpr(*("sum({0}) AS {0}".format(_moment(*pair)) for pair in pairs)).first()
+    moments = np.array([[totals[_moment(one, other)] or 0.0 for other in names] for one in names])
     weights = np.linalg.pinv(moments[:-1, :-1], rtol=1e-9, hermitian=True) @ moments[:-1, -1]
     return dict(zip(features, weights.round(_DECIMALS).tolist()))
 
@@ -62,3 +75,7 @@ def class_scores(
         for name, row, intercept in zip(seen, weights, intercepts):
             scores[name] = weighted_sum(dict(zip(features, row))) + intercept
     return list(scores.values())
+
+
+def _moment(*names: str) -> str:
+    return "_by_".join(sorted(names))

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from lapwing.domain import CAR, CIRCUIT, COMPOUNDS, LAP, PUBLISHED_COMPOUNDS
 from lapwing.functions.columns import looked_up, named
 from lapwing.functions.durations import unrounded_mean
-from lapwing.learning.fitting import least_squares, weighted_sum
+from lapwing.learning.fitting import least_squares, moment_sums, summed_product
 from lapwing.learning.races import LAST_TRAINING_SEASON, season_races
 from lapwing.models.runs import laps_with_pace
 from lapwing.models.timing import Source, Timing
 from lapwing.operators.ordered import so_far
 from lapwing.operators.skew import join_lookup
 from lapwing.registry import job
+from lapwing.sources.scratch import materialize
 
 OPENING_LAPS = 3
 
@@ -74,17 +75,18 @@ def fit_pace_model(pace_laps: DataFrame) -> PaceModel:
     centred = join_lookup(laps, means, CAR).selectExpr(
         CIRCUIT, *(f"{name} - mean_{name} AS {name}" for name in names)
     )
-    weights = least_squares(centred, list(features), "log_time")
+    circuits = materialize(centred.groupBy(CIRCUIT).agg(*moment_sums(names)))
+    weights = least_squares(circuits, list(features), "log_time")
 
-    wear = weighted_sum({name: weights[name] for name in weights if name.startswith("wear")})
-    residual = F.col("log_time") - weighted_sum(weights)
-    severity = 1 + F.sum(wear * residual) / (F.sum(wear * wear) + _SEVERITY_PRIOR)
+    wear = {name: weight for name, weight in weights.items() if name.startswith("wear")}
+    residual = {"log_time": 1.0} | {name: -weight for name, weight in weights.items()}
+    severity = 1 + summed_product(wear, residual) / (summed_product(wear, wear) + _SEVERITY_PRIOR)
     return PaceModel(
         fuel=weights["fuel"],
         offset={name: weights.get(f"offset_{name}", 0.0) for name in PUBLISHED_COMPOUNDS},
         wear={name: weights[f"wear_{name}"] for name in PUBLISHED_COMPOUNDS},
         life=life,
-        circuits=centred.groupBy(CIRCUIT).agg(F.round(severity, 4).alias("severity")),
+        circuits=circuits.select(CIRCUIT, F.round(severity, 4).alias("severity")),
     )
 
 

@@ -1,21 +1,23 @@
 """Recommending when to stop, and for which tyres, in a dry race at each circuit."""
 
-from itertools import combinations_with_replacement
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapwing.domain import CIRCUIT, DRY_COMPOUNDS, SESSION
-from lapwing.functions.columns import looked_up, named
+from lapwing.functions.columns import looked_up, named, or_zero
 from lapwing.functions.durations import unrounded_mean
 from lapwing.functions.laps import is_neutralised
 from lapwing.learning.pace import PaceModel, fit_pace_model
-from lapwing.learning.races import season_races
 from lapwing.models.runs import laps_with_pace
 from lapwing.models.timing import Source, Timing
+from lapwing.operators.skew import with_group_totals
 from lapwing.registry import job
+from lapwing.sources.scratch import materialize
 
-MAX_STOPS = 4
+# At least this many numbers of stops are compared, where the race is long enough for them.
+STOP_COUNTS = 4
 MIN_STINT_LAPS = 3
 # Wear is not extrapolated further than this multiple of a compound's usual life.
 MAX_STRETCH = 1.25
@@ -23,13 +25,15 @@ MAX_STRETCH = 1.25
 PIT_WINDOW_LAPS = 5
 
 
-def circuit_conditions(laps: DataFrame) -> DataFrame:
+def circuit_conditions(races: DataFrame, laps: DataFrame) -> DataFrame:
     """Per circuit: its usual `race_laps` and dry `lap_seconds`, and what a stop should cost.
 
     A stop costs what its in-lap and out-lap lose to the cars that stay out on those laps. That
     is measured apart for racing and for neutralised laps, and the two are weighed by
     `safety_car_chance`, the chance that a neutralised lap falls into the stop's window.
-    Circuits without a dry race or a timed stop give no row.
+
+    Every circuit of `races` gets a row. One that has seen only rain goes by its wet pace. What its
+    own laps don't tell is the mean over the other circuits, and is named in `pooled_estimates`.
     """
     # Twice the car's best lap is beyond any stop or safety car: a repair or a timing fault.
     is_credible = F.expr("lap_number > 1 AND lap_duration / best_clean_time BETWEEN 0.5 AND 2")
@@ -38,10 +42,11 @@ def circuit_conditions(laps: DataFrame) -> DataFrame:
         return unrounded_mean(F.when(is_credible & F.expr(condition), F.col("lap_duration")))
 
     stayed_out = mean_time("NOT (is_in_lap OR is_pit_out_lap)")
-    field_laps = laps.groupBy(CIRCUIT, *SESSION, "race_length", "lap_number").agg(
+    field_laps = laps.groupBy(CIRCUIT, *SESSION, "lap_number").agg(
         *named(
             neutralised=F.avg(is_neutralised().cast("int")) >= 0.5,
             dry_pace=mean_time(f"is_pace_lap AND compound IN {tuple(DRY_COMPOUNDS)}"),
+            any_pace=mean_time("is_pace_lap"),
             in_loss=mean_time("is_in_lap AND NOT is_pit_out_lap") - stayed_out,
             out_loss=mean_time("is_pit_out_lap AND NOT is_in_lap") - stayed_out,
         )
@@ -54,20 +59,24 @@ def circuit_conditions(laps: DataFrame) -> DataFrame:
     racing = stop_loss("NOT neutralised")
     # Nobody has to stop behind a safety car, so it never makes a stop dearer.
     saving = F.greatest(racing - stop_loss("neutralised"), F.lit(0))
-    finish = F.expr("IF(lap_number = race_length, race_length, NULL)")
-    return (
-        field_laps.groupBy(CIRCUIT)
-        .agg(
-            *named(
-                races_seen=F.count(finish),
-                race_laps=F.mode(finish, deterministic=True),
-                lap_seconds=F.round(F.avg("dry_pace"), 3),
-                stop_loss_seconds=F.round(racing - chance * saving, 3),
-                safety_car_chance=F.round(chance, 4),
-            )
-        )
-        .dropna()
+    # A race is as long as it has lap numbers, so that a garbled one cannot stretch it.
+    field_laps = with_group_totals(
+        field_laps, SESSION, race_laps=F.count("*"), last_lap=F.max("lap_number")
     )
+    finish = F.expr("IF(lap_number = last_lap, race_laps, NULL)")
+    estimates = {
+        "race_laps": F.mode(finish, deterministic=True).cast("int"),
+        "lap_seconds": F.round(F.coalesce(F.avg("dry_pace"), F.avg("any_pace")), 3),
+        "stop_loss_seconds": F.round(racing - chance * saving, 3),
+        "safety_car_chance": F.round(chance, 4),
+    }
+    own = field_laps.groupBy(CIRCUIT).agg(*named(races_seen=F.count(finish), **estimates))
+    circuits = materialize(races.select(CIRCUIT).distinct().join(own, CIRCUIT, "left"))
+    pooled = circuits.agg(*(or_zero(F.round(F.avg(name), 3)).alias(name) for name in estimates))
+    missing = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in estimates))
+    return circuits.select(
+        CIRCUIT, missing.alias("pooled_estimates"), "races_seen", *estimates
+    ).fillna({"races_seen": 0, **pooled.first().asDict()})
 
 
 def plan_races(circuits: DataFrame, model: PaceModel) -> DataFrame:
@@ -78,45 +87,50 @@ def plan_races(circuits: DataFrame, model: PaceModel) -> DataFrame:
     makes no difference, so the softest comes first. `lost_seconds` is what tyres and stops cost
     against a race on the quickest tyres, always new.
     """
-    strategies = [
-        "-".join(tyres)
-        for stops in range(1, MAX_STOPS + 1)
-        for tyres in combinations_with_replacement(DRY_COMPOUNDS, stops + 1)
-    ]
-    longest = F.floor(looked_up(model.life, "compound") * MAX_STRETCH)
-    offset = looked_up(model.offset, "compound") - min(map(model.offset.get, DRY_COMPOUNDS))
+    longest = _longest_stints(model)
+    offset = looked_up(model.offset, "compound") - min(map(model.offset.get, longest))
     wear = F.greatest(looked_up(model.wear, "compound") * F.col("severity"), F.lit(0))
     possible_laps = (
-        model.with_severity(circuits)
-        .withColumn("strategy", F.explode(F.lit(strategies)))
-        .select("*", F.posexplode(F.split("strategy", "-")).alias("stint", "compound"))
-        .withColumn("age", F.explode(F.when(longest > 0, F.sequence(F.lit(1), longest))))
+        _tyre_sets(model.with_severity(circuits), longest)
+        .select("*", F.posexplode("sets").alias("hardness", "stints"))
+        .where("stints > 0")
+        .withColumn("compound", F.lit(DRY_COMPOUNDS)[F.col("hardness")])
+        .withColumn("age", F.explode(F.sequence(F.lit(1), looked_up(longest, "compound"))))
         .withColumn("cost", (offset + wear * F.col("age")) * F.col("lap_seconds"))
     )
-    # A plan has a few stints of a few dozen laps, so these windows stay small.
-    plan = Window.partitionBy(CIRCUIT, "strategy")
-    cheapest_first = plan.orderBy(F.col("age") > MIN_STINT_LAPS, "cost", "age", "stint")
-    stints = (
-        possible_laps.withColumn("place", F.row_number().over(cheapest_first))
-        .where("place <= race_laps")
-        .groupBy(*circuits.columns, "strategy", "stint")
-        .agg(*named(laps=F.count("*"), cost=F.sum("cost")))
-        .withColumn("first_lap", F.sum("laps").over(plan.orderBy("stint")) - F.col("laps") + 1)
+    # A plan has a row per compound and age, so this window stays small.
+    cheapest_first = Window.partitionBy(CIRCUIT, "sets").orderBy(
+        F.col("age") > MIN_STINT_LAPS, "cost", "age", "hardness"
+    )
+    to_go = F.col("race_laps") - F.sum("stints").over(cheapest_first) + F.col("stints")
+    compounds = (
+        possible_laps.withColumn("laps", F.least("stints", to_go))
+        .where("laps > 0")
+        .groupBy(*circuits.columns, "sets", "stop_count", "hardness", "compound", "stints")
+        .agg(*named(laps=F.sum("laps"), cost=F.sum(F.col("cost") * F.col("laps"))))
+        .withColumn("laps_done", F.sum("laps").over(cheapest_first.orderBy("hardness")))
     )
-    stop_count = F.size(F.split("strategy", "-")) - 1
-    out_lap = "IF(stint > 0, string(first_lap), NULL)"
+    # A compound's laps are shared evenly among its stints.
+    starts = "transform(sequence(0, stints - 1), n -> laps_done - laps + 1 + n * laps div stints)"
+    run = F.expr(f"struct(hardness, array_repeat(compound, stints) AS tyres, {starts} AS starts)")
+    lost = F.sum("cost") + F.col("stop_count") * F.col("stop_loss_seconds")
     return (
-        stints.groupBy(*circuits.columns, "strategy")
+        compounds.groupBy(*circuits.columns, "sets", "stop_count")
         .agg(
             *named(
-                stop_count=stop_count,
-                stop_laps=F.expr(f"listagg({out_lap}, ',') WITHIN GROUP (ORDER BY stint)"),
-                lost_seconds=F.round(F.sum("cost") + stop_count * F.col("stop_loss_seconds"), 3),
-                is_whole=(F.sum("laps") == F.col("race_laps")) & (F.count("*") > stop_count),
+                runs=F.sort_array(F.collect_list(run)),
+                lost_seconds=F.round(lost, 3),
+                lasts=F.expr("sum(laps) = race_laps AND sum(stints) > stop_count"),
             )
         )
-        .where("is_whole")
-        .drop("is_whole")
+        .where("lasts")
+        .selectExpr(
+            *circuits.columns,
+            "array_join(flatten(runs.tyres), '-') AS strategy",
+            "stop_count",
+            "nullif(array_join(slice(flatten(runs.starts), 2, stop_count), ','), '') AS stop_laps",
+            "lost_seconds",
+        )
     )
 
 
@@ -128,8 +142,9 @@ def recommend_race_strategy(spark: SparkSession, source: Source) -> DataFrame:
     all learned from the races so far. As in `race_strategies`, `stop_laps` are the out-laps.
     """
     timing = Timing.of(spark, source).races()
-    laps = season_races(timing, laps_with_pace(timing).drop("pit_duration", "run_number"))
-    circuits = circuit_conditions(laps)
+    laps = timing.with_session(laps_with_pace(timing).drop("pit_duration", "run_number"), CIRCUIT)
+    laps = with_group_totals(laps, SESSION, race_length=F.max("lap_number"))
+    circuits = circuit_conditions(timing.sessions, laps)
     plans = plan_races(circuits, fit_pace_model(laps.where("is_pace_lap")))
 
     def quickest_first(*among: str) -> WindowSpec:
@@ -150,3 +165,33 @@ def recommend_race_strategy(spark: SparkSession, source: Source) -> DataFrame:
             *(name for name in circuits.columns if name != CIRCUIT),
         )
     )
+
+
+def _longest_stints(model: PaceModel) -> dict[str, int]:
+    """The laps that each dry compound seen may run. If none was seen, all last as the others do."""
+    lives = {name: model.life[name] for name in DRY_COMPOUNDS if model.life[name]}
+    lives = lives or dict.fromkeys(DRY_COMPOUNDS, max(model.life.values()))
+    # Stints that may be this long can make up a race of any length.
+    least = 2 * MIN_STINT_LAPS - 1
+    return {name: max(math.floor(life * MAX_STRETCH), least) for name, life in lives.items()}
+
+
+def _tyre_sets(circuits: DataFrame, longest: dict[str, int]) -> DataFrame:
+    """Each circuit with its plans: a `stop_count`, and the `sets` of each dry compound.
+
+    Stints number from as few as the most durable tyres allow to as many as the least durable would
+    take. Any two compounds are mixed freely, and the third may fill in for one stint.
+    """
+    fewest = f"greatest(ceil(race_laps / {max(longest.values())}), 2)"
+    most = f"greatest(ceil(race_laps / {min(longest.values())}), {fewest} + {STOP_COUNTS - 1})"
+    room = f"greatest(race_laps div {MIN_STINT_LAPS}, 1)"
+    stops = f"sequence(int(least({fewest}, {room}) - 1), int(least({most}, {room}) - 1))"
+    mixes = """transform(sequence(0, stop_count + 1), n -> array(
+        array(0, n, stop_count + 1 - n), array(1, n, stop_count - n),
+        array(n, 0, stop_count + 1 - n), array(n, 1, stop_count - n),
+        array(n, stop_count + 1 - n, 0), array(n, stop_count - n, 1)))"""
+    return (
+        circuits.withColumn("stop_count", F.explode(F.expr(stops)))
+        .withColumn("sets", F.explode(F.array_distinct(F.flatten(F.expr(mixes)))))
+        .where("array_min(sets) >= 0")
+    )

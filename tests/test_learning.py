@@ -22,7 +22,7 @@ from lapwing.learning.tyre_profiles import SHARES, cluster_tyre_profiles, with_c
 from lapwing.session import concurrently
 from lapwing.sources.schemas import RAW_TABLES
 from tests.support.compare import assert_same_table, defined_rows, run_sql
-from tests.support.sources import write_source
+from tests.support.sources import lap, session, stint, write_source
 
 LATER_SESSIONS = f"SELECT session_key FROM ({definition('gold_sessions')}) WHERE year > 2024"
 JOBS = [
@@ -109,6 +109,18 @@ def test_compounds_are_mostly_right_without_seeing_the_recorded_ones(source, run
     assert altered["predicted_compound"] == result["predicted_compound"]
 
 
+def test_later_lap_times_cannot_change_the_compound_model(source, run_twice):
+    quicker = f"""
+        SELECT * REPLACE (lap_duration - if(session_key IN ({LATER_SESSIONS}), 20, 0)
+                          AS lap_duration) FROM laps"""
+    later = run_sql(source, LATER_SESSIONS)["session_key"].to_pylist()
+    result, altered = (
+        [run for run in runs.to_pylist() if run["session_key"] not in later]
+        for runs in run_twice(infer_unknown_compounds, RUN, laps=quicker)
+    )
+    assert result and result == altered
+
+
 def test_tyre_profiles_are_tight_and_the_same_in_any_row_order(source, run_twice):
     result, reordered = run_twice(cluster_tyre_profiles, DRIVER_SEASON)
     assert_rows_are(result, source, "tyre_shares")
@@ -186,14 +198,44 @@ def test_recommendations_are_ranked_and_like_the_races_that_were_driven(spark, s
     plans = recommend_race_strategy(spark, source).toPandas().sort_values("rank")
     measured = run_sql(source, f"FROM ({definition('pit_time_loss')}) WHERE NOT neutralised")
     measured = measured.to_pandas().set_index("circuit_short_name").median_loss_seconds
-    assert plans.circuit_short_name.nunique() > 0.7 * len(measured)
+    races = run_sql(source, f"FROM ({definition('gold_sessions')}) WHERE session_type = 'Race'")
+    assert set(plans.circuit_short_name) == set(races["circuit_short_name"].to_pylist())
     for circuit, options in plans.groupby("circuit_short_name"):
         best = options.iloc[0]
         assert list(options["rank"]) == list(range(1, len(options) + 1))
         assert options.lost_seconds.is_monotonic_increasing and options.stop_count.is_unique
         assert set(best.strategy.split("-")) <= set(DRY_COMPOUNDS)
         assert 10 < best.race_laps / (best.stop_count + 1) < 35
-        assert best.stop_loss_seconds == pytest.approx(float(measured[circuit]), rel=0.35)
+        is_pooled = "stop_loss_seconds" in best.pooled_estimates
+        expected = measured.astype(float).median() if is_pooled else float(measured[circuit])
+        assert best.stop_loss_seconds == pytest.approx(expected, rel=0.35)
+
+
+def test_long_wet_short_and_cancelled_races_all_get_a_plan(spark, tmp_path):
+    # Per circuit: the laps of its race, the laps of a stint, and the compound.
+    races = {
+        "Long": (300, 20, "HARD"),
+        "Rain": (30, 30, "WET"),
+        "Dash": (1, 1, "SOFT"),
+        "Fog": (0, 1, "SOFT"),
+    }
+    tables = {"sessions": [], "laps": [], "stints": []}
+    for key, (circuit, (length, life, compound)) in enumerate(races.items()):
+        tables["sessions"].append(session(key, circuit_short_name=circuit, year=None))
+        for driver in range(3):
+            car = {"session_key": key, "driver_number": driver}
+            tables["stints"].append(stint(1, length, compound, **car))
+            for number in range(1, length + 1):
+                age = (number - 1) % (life + 2 * driver)
+                stopped = age == 0 and number > 1
+                seconds = 90 + age / 10 + 20 * stopped
+                tables["laps"].append(lap(number, seconds, is_pit_out_lap=stopped, **car))
+    plans = recommend_race_strategy(spark, write_source(tmp_path, **tables)).where("rank = 1")
+    best = {plan.circuit_short_name: plan for plan in plans.collect()}
+    assert best.keys() == races.keys()
+    assert best["Long"].stop_count == len(best["Long"].stop_laps.split(",")) >= 9
+    assert [best[name].pooled_estimates for name in ("Long", "Rain")] == ["", "stop_loss_seconds"]
+    assert (best["Dash"].stop_count, best["Fog"].races_seen) == (0, 0)
 
 
 def test_dirty_or_empty_tables_give_no_null_and_no_error(spark, dirty_source, tmp_path):
