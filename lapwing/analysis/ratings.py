@@ -11,10 +11,9 @@ from lapwing.functions.durations import MEDIAN_SECONDS, least_positive
 from lapwing.models.drivers import car_teams
 from lapwing.models.runs import laps_with_pace, median_pace
 from lapwing.models.timing import Source, Timing
-from lapwing.operators.ordered import Ordered, overall
 from lapwing.operators.pairs import tiled_pairs
 from lapwing.operators.quantiles import median, value_counts
-from lapwing.operators.skew import crowded_groups, join_lookup
+from lapwing.operators.skew import join_lookup
 from lapwing.registry import job
 from lapwing.sources.scratch import materialize
 
@@ -52,37 +51,30 @@ def fit_ratings(duels: DataFrame, iterations: int) -> DataFrame:
     Every driver is also given one win and one loss against a strength of 1, which keeps the
     unbeaten finite and fixes the scale.
 
-    The state is one edge from each driver to each rival, and a loop, each with the rating of its
-    far end. A driver's edges give its new rating; turned around, they carry that to the rivals and
-    back to the driver. So an iteration takes one shuffle and no join.
+    The pairs are stored once, with a row for either end. An iteration joins the ratings to them and
+    sums up, so a driver with very many rivals is reduced where the pairs lie.
     """
     gap = F.col("gap")
     pairs = duels.groupBy(*_PAIR).agg(*named(a=F.count_if(gap > 0), b=F.count_if(gap < 0)))
-    edges = materialize(
-        pairs.selectExpr(
-            """stack(4, driver_a, driver_b, a, b, driver_a, driver_a, 0L, 0L,
-                        driver_b, driver_a, b, a, driver_b, driver_b, 0L, 0L)
-               AS (driver_number, rival, wins, losses)""",
-            "1D AS rating",
-        ).distinct()
-    )
-    driver = ["driver_number"]
-    by_driver = Ordered(driver, ["rival"], crowded_groups(driver, edges))
-    own_rating = F.expr("IF(rival = driver_number, rating, NULL)")
-    weight = F.expr("(wins + losses) / (own + rating)")
-
-    def update(edges: DataFrame) -> DataFrame:
-        edges = by_driver.add(edges, own=overall(F.max, own_rating), won=overall(F.sum, "wins"))
-        return by_driver.add(edges, weight=overall(F.sum, weight)).selectExpr(
-            "rival AS driver_number",
-            "driver_number AS rival",
-            "losses AS wins",
-            "wins AS losses",
-            "(won + 1) / (2 / (own + 1) + weight) AS rating",
+    ends = materialize(pairs.withColumn("driver_number", F.explode(F.array(*_PAIR))))
+
+    def update(ratings: DataFrame) -> DataFrame:
+        rated = join_lookup(ends, ratings, ["driver_number"], "left").fillna(1.0, "rating")
+        both = (f"max(IF(driver_number = driver_{end}, rating, NULL)) AS of_{end}" for end in "ab")
+        rating = F.expr("(sum(wins) + 1) / (2 / (max(own) + 1) + sum(weight)) AS rating")
+        return (
+            rated.groupBy(*_PAIR, "a", "b")
+            .agg(*map(F.expr, both))
+            .selectExpr(
+                "stack(2, driver_a, a, b, of_a, driver_b, b, a, of_b)"
+                " AS (driver_number, wins, losses, own)",
+                "(a + b) / (of_a + of_b) AS weight",
+            )
+            .groupBy("driver_number")
+            .agg(*sums("wins", "losses"), rating)
         )
 
-    rated = _iterate(update, edges, iterations).groupBy(*driver)
-    return rated.agg(*sums("wins", "losses"), F.max(own_rating).alias("rating"))
+    return _iterate(update, ends.selectExpr("driver_number", "1D AS rating").limit(0), iterations)
 
 
 def fit_pace_effects(cells: DataFrame, iterations: int) -> DataFrame:

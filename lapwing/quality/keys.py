@@ -5,49 +5,34 @@ Rows are counted per key where they are read, so a key with very many rows costs
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwing.domain import CAR, LAP, SESSION
-from lapwing.functions.columns import all_present, named, or_false, or_zero, sum_if
+from lapwing.functions.columns import all_present, named, or_false, or_zero, sum_if, sums
 from lapwing.functions.laps import is_valid_lap
 from lapwing.models.timing import Source, Timing
 from lapwing.operators.frames import union_all
 from lapwing.operators.ordered import previous
 from lapwing.registry import job
 from lapwing.sources.schemas import PRIMARY_KEYS, RECORD_FIELDS
+from lapwing.sources.scratch import materialize
 
-# Child table, parent table and the columns by which the one refers to the other.
-FOREIGN_KEYS = [
-    ("gold_lap_times", "gold_sessions", SESSION),
-    ("laps", "sessions", SESSION),
-    ("drivers", "sessions", SESSION),
-    ("stints", "sessions", SESSION),
-    ("pit", "sessions", SESSION),
-    ("race_control", "sessions", SESSION),
-    ("laps", "drivers", CAR),
-    ("pit", "laps", LAP),
-]
-
-
-def count_orphans(child: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row that counts the child's rows, those with a null in the key, and the orphans."""
+_ORPHAN_COUNTS = ["checked_rows", "null_key_rows", "orphan_rows", "orphan_keys"]
+
+
+def count_orphans(child: DataFrame, parent: DataFrame, key: Sequence[str], rows: str) -> DataFrame:
+    """One row that counts the child's rows, those with a null in the key, and the orphans.
+
+    Each row of `child` stands for as many as the SQL expression `rows` says.
+    """
     per_key = (
-        child.selectExpr(*key, "true AS is_child")
-        .union(parent.selectExpr(*key, "false AS is_child"))
+        child.selectExpr(*key, f"{rows} AS child_rows", "0 AS parent_rows")
+        .union(parent.selectExpr(*key, "0", "1"))
         .groupBy(*key)
-        .agg(*named(child_rows=F.count_if("is_child"), no_parent=F.min("is_child")))
-    )
-    is_whole = all_present(key)
-    is_orphan = is_whole & F.col("no_parent")
-    return per_key.agg(
-        *named(
-            checked_rows=or_zero(F.sum("child_rows")),
-            null_key_rows=sum_if(~is_whole, "child_rows"),
-            orphan_rows=sum_if(is_orphan, "child_rows"),
-            orphan_keys=F.count_if(is_orphan),
-        )
+        .agg(*sums("child_rows", "parent_rows"))
     )
+    return per_key.agg(*_orphan_counts(key))
 
 
 def count_repeats(table: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -73,16 +58,36 @@ def count_repeats(table: DataFrame, key: Sequence[str], values: Sequence[str]) -
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Count the rows whose session, driver or lap does not exist, in the lap table and raw."""
     timing = Timing.of(spark, source)
-    models = {"gold_lap_times": timing.laps(), "gold_sessions": timing.sessions}
-
-    def table(name: str) -> DataFrame:
-        return models[name] if name in models else timing.raw[name]
-
-    return union_all(
-        count_orphans(table(child), table(parent), key).select(
-            *named(child=F.lit(child), parent=F.lit(parent)), "*"
+    raw = timing.raw
+    # The laps are read once. Their check against the stops leaves a row per car for the others.
+    cars = materialize(
+        raw["pit"]
+        .selectExpr(*LAP, "1 AS child_rows", "0 AS parent_rows")
+        .union(raw["laps"].selectExpr(*LAP, "0", "1"))
+        .groupBy(*LAP)
+        .agg(*sums("child_rows", "parent_rows"))
+        .groupBy(*CAR)
+        .agg(
+            *_orphan_counts(LAP),
+            *named(
+                lap_rows=F.sum("parent_rows"),
+                published=F.count_if(is_valid_lap() & (F.col("parent_rows") > 0)),
+            ),
         )
-        for child, parent, key in FOREIGN_KEYS
+    )
+    gold = timing.laps().withColumn("published", F.lit(1)) if timing.built else cars
+    gold_orphans = count_orphans(gold, timing.sessions, SESSION, "published")
+    checks = {
+        ("gold_lap_times", "gold_sessions"): gold_orphans,
+        ("laps", "sessions"): count_orphans(cars, raw["sessions"], SESSION, "lap_rows"),
+        ("laps", "drivers"): count_orphans(cars, raw["drivers"], CAR, "lap_rows"),
+        ("pit", "laps"): cars.agg(*sums(*_ORPHAN_COUNTS)).fillna(0),
+    }
+    for child in ("drivers", "stints", "pit", "race_control"):
+        checks[child, "sessions"] = count_orphans(raw[child], raw["sessions"], SESSION, "1")
+    return union_all(
+        counts.select(*named(child=F.lit(child), parent=F.lit(parent)), "*")
+        for (child, parent), counts in checks.items()
     ).withColumn("passed", F.col("orphan_rows") == 0)
 
 
@@ -131,3 +136,16 @@ def lap_sequence_gaps(spark: SparkSession, source: Source) -> DataFrame:
         *CAR,
         *named(first_missing=first, last_missing=lap_number - 1, missing_laps=lap_number - first),
     )
+
+
+def _orphan_counts(key: Sequence[str]) -> list[Column]:
+    """Aggregates over distinct keys with their `child_rows` and `parent_rows`."""
+    is_whole = all_present(key)
+    is_orphan = is_whole & F.expr("child_rows > 0 AND parent_rows = 0")
+    counts = (
+        or_zero(F.sum("child_rows")),
+        sum_if(~is_whole, "child_rows"),
+        sum_if(is_orphan, "child_rows"),
+        F.count_if(is_orphan),
+    )
+    return [count.alias(name) for count, name in zip(counts, _ORPHAN_COUNTS)]

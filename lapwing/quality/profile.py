@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lapwing.functions.columns import named, sum_if
 from lapwing.operators.frames import constant_rows, union_all
@@ -12,27 +13,30 @@ from lapwing.operators.frames import constant_rows, union_all
 def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and column: its `position` and its rows, values and distinct values.
 
-    All cells are stacked into two narrow columns and counted together. One `count_distinct` per
-    column would copy every row at its full width once per column.
+    All cells are stacked, as whole numbers or as text, and counted together. One `count_distinct`
+    per column would copy every row at its full width once per column.
     """
     columns, cells = [], []
     for table_name, table in tables.items():
-        stacked = table.select(F.posexplode(F.array(*(_as_text(*c) for c in table.dtypes))))
-        cells.append(stacked.select(*named(number=F.col("pos") + len(columns), value="col")))
+        numbered = enumerate(table.schema, start=len(columns))
+        values = ", ".join(f"{number}, {_whole_and_text(field)}" for number, field in numbered)
+        stacked = f"stack({len(table.columns)}, {values}) AS (number, whole, text)"
+        cells.append(table.selectExpr(stacked))
         columns += [
             {"table_name": table_name, "column_name": name, "position": position}
             for position, name in enumerate(table.columns, start=1)
         ]
+    has_value = F.expr("whole IS NOT NULL OR text IS NOT NULL")
     counts = (
         union_all(cells)
-        .groupBy("number", "value")
+        .groupBy("number", "whole", "text")
         .count()
         .groupBy("number")
         .agg(
             *named(
                 row_count=F.sum("count"),
-                non_null_count=sum_if(F.isnotnull("value"), "count"),
-                distinct_count=F.count("value"),
+                non_null_count=sum_if(has_value, "count"),
+                distinct_count=F.count_if(has_value),
             )
         )
     )
@@ -45,7 +49,15 @@ def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
     return listed.join(F.broadcast(counts), "number", "left").drop("number").fillna(0)
 
 
-def _as_text(name: str, data_type: str) -> Column:
-    # Two instants an hour apart read alike in local time when the clocks go back.
-    value = F.unix_micros(name) if data_type == "timestamp" else F.col(name)
-    return value.cast("string")
+def _whole_and_text(field: T.StructField) -> str:
+    """SQL for two values, one of them null, that tell the column's values apart."""
+    match field.dataType:
+        case T.IntegralType() | T.BooleanType():
+            whole = f"bigint({field.name})"
+        case T.DecimalType(precision=precision, scale=scale) if precision <= 18:
+            whole = f"bigint({field.name} * {10**scale})"
+        case T.TimestampType():
+            whole = f"unix_micros({field.name})"
+        case _:
+            return f"bigint(NULL), string({field.name})"
+    return f"{whole}, string(NULL)"
