@@ -1,9 +1,9 @@
 """Who ran where in a race, told from the times at which the cars began their laps."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwing.domain import CAR, LAP, SESSION
+from lapwing.domain import CAR, FIELD, LAP, SESSION
 from lapwing.functions.clock import millis_between, plus_seconds
 from lapwing.functions.columns import named
 from lapwing.models.timing import Source, Timing
@@ -14,12 +14,10 @@ from lapwing.sources.scratch import materialize
 # A rival who stops within this many laps is taken to be answering the undercut.
 MAX_LAPS_TO_ANSWER = 3
 
-_FIELD = [*SESSION, "lap_number"]
-
 
 def running_order(timing: Timing, race_laps: DataFrame) -> DataFrame:
     """The laps that have a `date_start`, with the car's position and gaps as it began them."""
-    field = Ordered(_FIELD, ["date_start", "driver_number"], timing.raw.crowded(_FIELD, "laps"))
+    field = Ordered(FIELD, ["date_start", "driver_number"], timing.raw.crowded(FIELD, "laps"))
     placed = field.add(
         race_laps.where("date_start IS NOT NULL").select(*LAP, "date_start"),
         position=row_number(),
@@ -37,6 +35,28 @@ def running_order(timing: Timing, race_laps: DataFrame) -> DataFrame:
     )
 
 
+def finish() -> dict[str, Column]:
+    """Aggregates over a car's laps: the last that has a start and a time, and when that ended."""
+    timed = F.expr("IF(lap_duration > 0 AND date_start IS NOT NULL, lap_number, NULL)")
+    ended = plus_seconds(F.max_by("date_start", timed), F.max_by("lap_duration", timed))
+    return {"last_lap": F.max(timed), "finished_at": ended}
+
+
+def classify(timing: Timing, cars: DataFrame) -> DataFrame:
+    """The `cars` that have a `finish`, with their position and how far the winner is ahead."""
+    merit = [-F.col("last_lap"), "finished_at", "driver_number"]
+    placed = Ordered(SESSION, merit, timing.raw.crowded(SESSION, "laps")).add(
+        cars.where("last_lap IS NOT NULL"),
+        position=row_number(),
+        winner=so_far(F.min, F.struct(*merit, "last_lap")),
+    )
+    laps_behind = F.col("winner.last_lap") - F.col("last_lap")
+    gap = F.when(laps_behind == 0, millis_between("winner.finished_at", "finished_at"))
+    return placed.withColumns(
+        {"position": F.col("position").cast("int"), "laps_behind": laps_behind, "gap_ms": gap}
+    ).drop("winner")
+
+
 @job
 def race_positions(spark: SparkSession, source: Source) -> DataFrame:
     """Reconstruct the running order, the gaps and the places gained at the start of every lap."""
@@ -54,34 +74,9 @@ def race_positions(spark: SparkSession, source: Source) -> DataFrame:
 def race_classification(spark: SparkSession, source: Source) -> DataFrame:
     """Derive each race's finishing order: by laps completed, then by who finished first."""
     timing = Timing.of(spark, source).races()
-    finishes = (
-        timing.laps("lap_duration", "date_start")
-        .where("lap_duration > 0 AND date_start IS NOT NULL")
-        .groupBy(*CAR)
-        .agg(
-            *named(
-                last_lap=F.max("lap_number"),
-                finished_at=plus_seconds(
-                    F.max_by("date_start", "lap_number"), F.max_by("lap_duration", "lap_number")
-                ),
-            )
-        )
-    )
-    merit = [-F.col("last_lap"), "finished_at", "driver_number"]
-    placed = Ordered(SESSION, merit, timing.raw.crowded(SESSION, "laps")).add(
-        finishes,
-        position=row_number(),
-        winner=so_far(F.min, F.struct(*merit, "last_lap")),
-    )
-    laps_behind = F.col("winner.last_lap") - F.col("last_lap")
-    gap = F.when(laps_behind == 0, millis_between("winner.finished_at", "finished_at"))
-    return placed.select(
-        *CAR,
-        F.col("position").cast("int"),
-        "last_lap",
-        "finished_at",
-        *named(laps_behind=laps_behind, gap_ms=gap),
-    )
+    cars = timing.laps("lap_duration", "date_start").groupBy(*CAR).agg(*named(**finish()))
+    shown = ["position", "last_lap", "finished_at", "laps_behind", "gap_ms"]
+    return classify(timing, cars).select(*CAR, *shown)
 
 
 @job

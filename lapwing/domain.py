@@ -4,6 +4,8 @@ SESSION = ["session_key"]
 # A car is one driver number in one session.
 CAR = [*SESSION, "driver_number"]
 LAP = [*CAR, "lap_number"]
+# A field is the cars of a session on the same lap.
+FIELD = [*SESSION, "lap_number"]
 # A run is a car's laps from one exit of the pit lane to the next.
 RUN = [*CAR, "run_number"]
 DRIVER_SEASON = ["driver_number", "year"]

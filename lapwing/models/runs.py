@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapwing.domain import FLAGS, PUBLISHED_COMPOUNDS, RUN
-from lapwing.functions.columns import named
+from lapwing.functions.columns import ColumnOrName, named
 from lapwing.functions.durations import MEDIAN_SECONDS, millis, positive, unrounded_mean
 from lapwing.functions.laps import is_neutralised
 from lapwing.models.timing import Timing
@@ -25,13 +25,13 @@ def laps_in_runs(timing: Timing, *columns: str) -> DataFrame:
     return _number_runs(timing, _placed_laps(timing, *columns))
 
 
-def laps_with_pace(timing: Timing) -> DataFrame:
-    """`laps_in_runs` with time, tyre, stop and flags, and `is_pace_lap`.
+def laps_with_pace(timing: Timing, *columns: str) -> DataFrame:
+    """`laps_in_runs` with time, tyre, stop, flags and further `columns`, and `is_pace_lap`.
 
     A clean lap is timed, is not the first, and has neither a pit visit nor a safety car in it.
     It shows true pace if it is also close to the car's `best_clean_time`.
     """
-    laps = _placed_laps(timing, "lap_duration", "compound", "pit_duration", *FLAGS)
+    laps = _placed_laps(timing, "lap_duration", "compound", "pit_duration", *FLAGS, *columns)
     visits_pit = F.col("is_pit_out_lap") | F.col("is_in_lap") | F.isnotnull("pit_duration")
     is_clean = F.expr("lap_number > 1 AND lap_duration > 0") & ~visits_pit & ~is_neutralised()
     laps = laps.withColumn("clean_time", F.when(is_clean, F.col("lap_duration")))
@@ -40,13 +40,13 @@ def laps_with_pace(timing: Timing) -> DataFrame:
     return laps.withColumn("is_pace_lap", close).drop("clean_time")
 
 
-def median_pace() -> Column:
+def median_pace(duration: ColumnOrName = "lap_duration") -> Column:
     """Aggregate over one car's pace laps: their exact median time.
 
     Spark's median keeps one count per distinct value, and a car's pace laps have few: they lie
     within 7 % of each other, in whole milliseconds.
     """
-    return (F.median(millis("lap_duration")) / 1000).cast(MEDIAN_SECONDS)
+    return (F.median(millis(duration)) / 1000).cast(MEDIAN_SECONDS)
 
 
 def summarise_runs(laps: DataFrame, **extras: Column) -> DataFrame:

@@ -4,7 +4,7 @@ Laps are summed per car before they meet their session, so the join on the sessi
 cars, not laps. Figures that need a lap column which is not there are left out.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwing.domain import CAR, DRIVER_SEASON, DRY_COMPOUNDS, FLAGS
@@ -12,7 +12,8 @@ from lapwing.functions.columns import named, or_zero
 from lapwing.functions.durations import rounded_mean
 from lapwing.functions.laps import is_race
 from lapwing.models.sessions import with_session
-from lapwing.sources.schemas import PUBLISHED_COLUMNS
+from lapwing.operators.frames import constant_rows
+from lapwing.sources.schemas import PUBLISHED_COLUMNS, ddl
 
 # The totals that each lap column gives, as aggregates over a car's laps.
 _TOTALS = {
@@ -46,11 +47,13 @@ def car_totals(laps: DataFrame) -> DataFrame:
     return laps.groupBy(*CAR).agg(*named(laps=F.count("*"), **totals))
 
 
-def season_stats(drivers: DataFrame, cars: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Lap counts, pace, stops, safety-car exposure and tyre use for each row of `drivers`.
+def car_total_columns(spark: SparkSession) -> dict[str, str]:
+    """The columns of the `car_totals` of whole laps."""
+    return dict(car_totals(constant_rows(spark, [], ddl(PUBLISHED_COLUMNS["lap_times"]))).dtypes)
+
 
-    `cars` are `car_totals`. `total_laps` covers all sessions; everything else covers races only.
-    """
+def season_totals(cars: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The `car_totals` of each driver and year. All but `total_laps` cover races only."""
 
     def over_races(name: str) -> Column:
         combine = F.min if name == "fastest_lap_seconds" else F.sum
@@ -58,13 +61,17 @@ def season_stats(drivers: DataFrame, cars: DataFrame, sessions: DataFrame) -> Da
 
     totals = {name: over_races(name) for name in cars.columns if name not in CAR}
     totals |= {"total_race_laps": totals.pop("laps"), "total_laps": F.sum("laps")}
-    seasons = (
+    return (
         with_session(cars, sessions, "year", "session_type")
         .groupBy(*DRIVER_SEASON)
         .agg(*named(**totals))
     )
 
-    figures = {}
+
+def season_stats(drivers: DataFrame, cars: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Lap counts, pace, stops, safety-car exposure and tyre use for each row of `drivers`."""
+    seasons = season_totals(cars, sessions)
+    totals, figures = set(seasons.columns) - set(DRIVER_SEASON), {}
     for name, data_type in PUBLISHED_COLUMNS["driver_season_stats"].items():
         if name in totals:
             figures[name] = or_zero(name).cast("int") if data_type == "int" else name

@@ -2,13 +2,16 @@
 
 import pytest
 
+from lapwing.analysis.careers import driver_careers
 from lapwing.analysis.circuits import circuit_record_progression
+from lapwing.analysis.overtakes import race_overtakes
 from lapwing.analysis.pace import rolling_pace
 from lapwing.analysis.pit_stops import pit_time_loss
 from lapwing.analysis.race_order import race_classification, race_positions, undercut_outcomes
 from lapwing.analysis.ratings import driver_pace_effects, fit_ratings
 from lapwing.analysis.teams import driver_team_history, team_lineage
 from lapwing.analysis.tyres import tyre_degradation
+from lapwing.analysis.weekends import qualifying_to_race
 from tests.support.compare import rows_of
 from tests.support.sources import at, entry, lap, session, stint, write_source
 
@@ -147,3 +150,55 @@ def test_the_pace_index_ignores_how_long_the_circuit_is(spark, tmp_path):
         (1, 2024, 3, pytest.approx(100 * 1.1**-0.75)),
         (2, 2024, 3, pytest.approx(100 * 1.1**0.75)),
     ]
+
+
+def test_a_pass_in_the_pits_is_not_one_on_track(spark, duel):
+    assert rows_of(race_overtakes(spark, duel).drop("session_key")) == [
+        (1, 0, 0, 0, 1, 0, 0),
+        (2, 0, 0, 1, 0, 0, 0),
+        (3, 0, 0, 0, 0, 0, 0),
+    ]
+
+
+def test_in_a_reversed_field_every_car_passes_all_that_were_ahead(spark, tmp_path):
+    cars = range(3000)
+    laps = [lap(1, driver_number=car, date_start=at(car)) for car in cars]
+    laps += [lap(2, driver_number=car, date_start=at(7000 - car)) for car in cars]
+    passes = race_overtakes(spark, write_source(tmp_path, sessions=[session()], laps=laps))
+    shown = ("driver_number", "track_passes", "track_losses")
+    assert rows_of(passes, *shown) == [(car, car, 2999 - car) for car in cars]
+
+
+def test_only_another_name_ends_a_career(spark, tmp_path):
+    names = {2020: None, 2021: "Léa ROUX", 2022: None, 2024: "léaroux ", 2025: "Lea ROUX"}
+    source = write_source(
+        tmp_path,
+        sessions=[session(year, year=year) for year in names],
+        drivers=[entry(name, f"Team {year}", session_key=year) for year, name in names.items()],
+        laps=[
+            lap(number, time, session_key=year)
+            for year, times in {2020: [90.0], 2024: [80.0, 80.001, -1.0]}.items()
+            for number, time in enumerate(times, start=1)
+        ],
+    )
+    assert rows_of(driver_careers(spark, source)) == [
+        (1, 2020, 2024, 4, "léaroux ", "Team 2024", 4, 4, 0, "83.334", "80.000"),
+        (1, 2025, 2025, 1, "Lea ROUX", "Team 2025", 0, 0, 0, None, None),
+    ]
+
+
+def test_a_race_takes_the_last_qualifying_of_the_three_days_before_it(spark, tmp_path):
+    hours = {"Qualifying": {1: 0, 2: 10, 3: 10}, "Race": {4: 10, 5: 82, 6: 82.001}}
+    sessions = [
+        session(key, session_type=kind, date_start=at(3600 * hour))
+        for kind, starts in hours.items()
+        for key, hour in starts.items()
+    ]
+    laps = [lap(2, 80.0 + key, session_key=key, date_start=at(0)) for key in range(1, 7)]
+    laps.append(lap(1, 70.0, session_key=3, driver_number=2))
+    linked = qualifying_to_race(spark, write_source(tmp_path, sessions=sessions, laps=laps))
+    assert rows_of(linked) == [
+        (4, 1, 1, 1, "81.000", 1, 0, "84.0000", 84 / 81),
+        (5, 1, 1, 3, "83.000", 2, 1, "85.0000", 85 / 83),
+        (6, 1, 1, None, None, None, None, "86.0000", None),
+    ]
