@@ -21,6 +21,8 @@ DATA_QUALITY_FAILURE = 3
 _HELP = {
     "built": "warehouse whose gold tables are reused, and without --source its loaded tables too",
     "target": "warehouse to write to (default: the built one, or a new one in the shared folder)",
+    "export": "folder of the exports (default: exports in the warehouse)",
+    "landing": "folder that holds api_responses.parquet (default: the source)",
     "every": "keep running and look for new files at this interval, such as '1 minute'",
 }
 

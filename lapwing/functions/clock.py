@@ -1,7 +1,5 @@
 """Timestamp arithmetic that does not depend on the session's time zone."""
 
-from datetime import UTC, datetime, timedelta
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,8 +10,6 @@ MILLISECOND = 1_000
 SECOND = 1_000 * MILLISECOND
 DAY = 24 * 60 * 60 * SECOND
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-
 
 def whole(micros: Column, unit: int) -> Column:
     """Microseconds rounded down (not towards zero) to a number of whole units."""
@@ -45,8 +41,3 @@ def utc_month(instant: ColumnOrName) -> Column:
 def month_name(day: ColumnOrName) -> Column:
     """A date's month written as YYYY-MM."""
     return F.format_string("%04d-%02d", F.year(day), F.month(day))
-
-
-def from_micros(micros: int) -> datetime:
-    """A value of `unix_micros` as a Python instant. Collected timestamps would lose their zone."""
-    return _EPOCH + timedelta(microseconds=micros)

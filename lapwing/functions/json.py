@@ -9,13 +9,14 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARKER = "lapwing: end of body"
 
 # How a field of a `loose_record` is read as each declared type. Spark's own casts would also take
-# "NaN" for a number, and a bare year or time of day for an instant, in the session's time zone.
+# "NaN" or "12f" for a number, "y" for true, and a bare year or time of day for an instant.
 _WHOLE_NUMBER = "coalesce(try_cast({0} AS {1}), try_cast(regexp_replace({0}, '[.]0+$', '') AS {1}))"
 _READERS = {
     "int": _WHOLE_NUMBER,
     "bigint": _WHOLE_NUMBER,
-    "double": "IF(abs(try_cast({0} AS double)) < double('inf'), try_cast({0} AS double), NULL)",
-    "boolean": "try_cast({0} AS boolean)",
+    "double": """IF({0} NOT RLIKE '[dDfFxX]' AND abs(try_cast({0} AS double)) < double('inf'),
+        try_cast({0} AS double), NULL)""",
+    "boolean": "CASE {0} WHEN 'true' THEN true WHEN 'false' THEN false END",
     "string": "IF(schema_of_variant({0}) LIKE '%<%', NULL, try_cast({0} AS string))",
     "timestamp": r"""try_cast(
         CASE WHEN {0} RLIKE r'^\d+-\d\d-\d\d[T ][\d:.]+(Z|[+-][\d:]+)$' THEN {0}
@@ -24,26 +25,36 @@ _READERS = {
 }
 
 
+def is_array(body: Column) -> Column:
+    """Whether the body is one complete, well-formed array."""
+    return _whole_array(body, "string").isNotNull()
+
+
 def array_elements(body: Column) -> Column:
-    """The JSON text of each element; null unless the body is one complete, well-formed array.
+    """The JSON text of each element that is not a string; null unless the body `is_array`.
 
-    The parser stops after the first value it finds. A marker placed behind the body makes it
-    read on, so that trailing text is noticed too.
+    Read as text, a string loses its quotes, and one that holds JSON would pass for a record.
     """
-    framed = F.concat(F.lit("["), body, F.lit(f',["{_END_MARKER}"]]'))
-    parsed = F.from_json(framed, "array<array<string>>", _STRICT)
-    # Filtering a one-element array looks at the parsed value twice without parsing it twice.
-    whole = F.filter(F.array(parsed), lambda frame: F.get(F.get(frame, 1), 0) == _END_MARKER)
-    return F.get(F.get(whole, 0), 0)
+
+    def unless_string(text: Column, value: Column) -> Column:
+        return F.when(~F.schema_of_variant(value).eqNullSafe("STRING"), text)
+
+    values = F.coalesce(_whole_array(body, "variant"), F.array())
+    return F.zip_with(_whole_array(body, "string"), values, unless_string)
 
 
 def loose_record(element: Column, fields: Mapping[str, str]) -> Column:
     """A struct of the declared fields in a form that accepts any JSON value; see `typed_field`."""
-    loose = ", ".join(
-        f"`{name}` {'variant' if data_type == 'string' else 'string'}"
-        for name, data_type in fields.items()
-    )
-    return F.from_json(element, loose)
+    return F.from_json(element, _loose_type(fields))
+
+
+def loose_records(body: Column, fields: Mapping[str, str]) -> Column:
+    """The `loose_record` of each element; null unless the body `is_array`.
+
+    An array of objects is read in one pass. Only another body is taken apart element by element.
+    """
+    one_by_one = F.transform(array_elements(body), lambda element: loose_record(element, fields))
+    return F.coalesce(_whole_array(body, _loose_type(fields)), one_by_one)
 
 
 def typed_field(name: str, data_type: str) -> Column:
@@ -62,3 +73,25 @@ def json_type(variant_schema: Column) -> Column:
         .when(outermost == "ARRAY", "array")
         .otherwise("number")
     )
+
+
+def _loose_type(fields: Mapping[str, str]) -> str:
+    loose = ", ".join(
+        f"`{name}` {'variant' if data_type == 'string' else 'string'}"
+        for name, data_type in fields.items()
+    )
+    return f"struct<{loose}>"
+
+
+def _whole_array(body: Column, element_type: str) -> Column:
+    """The body as an array of this type, or null.
+
+    The parser stops after the first value it finds. A marker placed behind the body makes it
+    read on, so that trailing text is noticed too.
+    """
+    framed = F.concat(F.lit('{"body":'), body, F.lit(f',"{_END_MARKER}":[]}}'))
+    parsed = F.from_json(framed, f"map<string, array<{element_type}>>", _STRICT)
+    # Filtering a one-element array looks at the parsed value twice without parsing it twice.
+    keys = F.lit(["body", _END_MARKER])
+    whole = F.filter(F.array(parsed), lambda frame: F.map_keys(frame) == keys)
+    return F.get(whole, 0)["body"]

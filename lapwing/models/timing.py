@@ -12,10 +12,13 @@ from lapwing.models.laps import MEASURES, lap_facts
 from lapwing.models.seasons import SUMMARISED_COLUMNS, car_totals, season_stats
 from lapwing.models.sessions import clean_sessions, with_session
 from lapwing.operators.ordered import Ordered
+from lapwing.operators.skew import is_small
 from lapwing.settings import CROWDED_GROUP_ROWS
-from lapwing.sources.landing import with_arrival_order
+from lapwing.sources.bronze import Bronze, loaded_tables
 from lapwing.sources.raw import RawTables
-from lapwing.sources.warehouse import Warehouse, bronze_table, gold_table
+from lapwing.sources.schemas import RAW_TABLES
+from lapwing.sources.scratch import materialize
+from lapwing.sources.warehouse import Warehouse, gold_table
 
 
 @dataclass(frozen=True, eq=False)
@@ -45,9 +48,10 @@ class Timing:
     @classmethod
     def from_loads(cls, warehouse: Warehouse) -> "Timing":
         """The bronze tables that the loads have put into `warehouse`, and its gold ones if any."""
-        raw = RawTables(lambda name: with_arrival_order(warehouse.read(bronze_table(name))))
+        if not any(Bronze(warehouse, name).table.exists() for name in RAW_TABLES):
+            raise FileNotFoundError(f"nothing has been loaded into {warehouse.root}")
         is_built = warehouse.table(gold_table("driver_season_stats")).exists()
-        return cls(raw, warehouse if is_built else None)
+        return cls(loaded_tables(warehouse), warehouse if is_built else None)
 
     def only(self, session_type: str) -> "Timing":
         """The sessions of one type. Other laps are dropped before any work is done on them."""
@@ -58,11 +62,12 @@ class Timing:
 
     @cached_property
     def sessions(self) -> DataFrame:
+        scope = F.lit(True) if self.scope is None else self.scope
         if self.built:
-            sessions = self.built.read(gold_table("sessions"))
-        else:
-            sessions = clean_sessions(self.raw["sessions"])
-        return sessions if self.scope is None else sessions.where(self.scope)
+            return self.built.read(gold_table("sessions")).where(scope)
+        sessions = clean_sessions(self.raw["sessions"]).where(scope)
+        # A report joins them several times, each time for other columns.
+        return sessions if is_small(self.raw["sessions"]) else materialize(sessions)
 
     @cached_property
     def drivers(self) -> DataFrame:

@@ -15,7 +15,10 @@ from lapwing.sources.schemas import PUBLISHED_COLUMNS
 from lapwing.sources.tables import Release
 from lapwing.sources.warehouse import Warehouse
 
-EXPORTS = "exports"
+
+def export_folder(warehouse: Warehouse, path: str | None = None) -> Release:
+    """Where consumers read: `path`, or else the warehouse's ``exports`` folder."""
+    return Release(warehouse.spark, path) if path else warehouse.release("exports")
 
 
 def export_tables(release: Release, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -37,13 +40,12 @@ def export_gold_parquet(
 ) -> DataFrame:
     """Export the three gold tables under their published names, and profile the files' columns.
 
-    The three are switched together, so consumers never see laps and seasons of different builds.
-    They go to `export`, or else to the warehouse's ``exports`` folder.
+    They replace ``sessions.parquet``, ``lap_times.parquet`` and ``driver_season_stats.parquet``
+    in `export`, or else in the warehouse's ``exports`` folder, once all three have been written.
     """
     warehouse = Warehouse(spark, target)
     gold = stored_gold(Timing.of(spark, source), warehouse)
-    release = Release(spark, export or warehouse.path(EXPORTS))
-    profile = profile_columns(spark, export_tables(release, gold))
+    profile = profile_columns(spark, export_tables(export_folder(warehouse, export), gold))
     return profile.withColumnRenamed("table_name", "export_name")
 
 

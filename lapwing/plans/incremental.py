@@ -11,15 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwing.domain import LAP, SESSION
-from lapwing.functions.clock import from_micros
 from lapwing.functions.columns import named
 from lapwing.models.laps import MEASURES
-from lapwing.models.seasons import SUMMARISED_COLUMNS, car_totals, season_stats
+from lapwing.models.seasons import SUMMARISED_COLUMNS, car_total_columns, car_totals, season_stats
 from lapwing.models.timing import Source, Timing
-from lapwing.operators.frames import constant_rows, union_all
+from lapwing.operators.frames import union_all
 from lapwing.registry import job
 from lapwing.sources.raw import RawTables
-from lapwing.sources.schemas import PUBLISHED_COLUMNS, RANGED_TABLES, ddl
+from lapwing.sources.schemas import PUBLISHED_COLUMNS, RANGED_TABLES
 from lapwing.sources.scratch import materialize
 from lapwing.sources.warehouse import Warehouse
 
@@ -28,11 +27,20 @@ LAP_INPUTS = ["sessions", *RANGED_TABLES]
 START_OF_2025 = datetime(2025, 1, 1, tzinfo=UTC)
 START_OF_2026 = datetime(2026, 1, 1, tzinfo=UTC)
 
-_LEDGER_COLUMNS = dict.fromkeys(["loaded_from", "loaded_before", "applied_at"], "timestamp")
+_LEDGER_COLUMNS = {
+    "session_key": "bigint",
+    "table_name": "string",
+    "row_count": "bigint",
+    "last_loaded_at": "timestamp",
+}
 
 
 class IncrementalTable:
-    """A table that `derive` builds session by session, and a ledger of the loads applied to it."""
+    """A table that `derive` builds session by session, and a ledger of the loads applied to it.
+
+    The inputs load independently, so no instant divides the applied rows from the new ones.
+    The ledger instead holds, per session and input, how many rows went in and the last load's time.
+    """
 
     def __init__(
         self,
@@ -42,44 +50,34 @@ class IncrementalTable:
         derive: Callable[[Timing], DataFrame],
     ):
         self.table = warehouse.growing_table(f"incremental.{name}", columns, key=SESSION)
-        self.ledger = warehouse.growing_table(f"incremental.{name}_loads", _LEDGER_COLUMNS)
+        self.ledger = warehouse.growing_table(f"incremental.{name}_loads", _LEDGER_COLUMNS, SESSION)
         self.derive = derive
 
-    def applied_before(self) -> datetime | None:
-        """The table equals a full build from the rows loaded before this instant."""
-        if not self.ledger.exists():
-            return None
-        return from_micros(self.ledger.read().agg(F.unix_micros(F.max("loaded_before"))).first()[0])
-
-    def apply(self, raw: RawTables, before: datetime) -> None:
-        """Work in the rows loaded before the given instant, unless that has been done.
+    def apply(self, raw: RawTables, before: datetime | None = None) -> DataFrame | None:
+        """Work in all rows, or those loaded `before` an instant. Returns the rows rebuilt, if any.
 
         The ledger is written last. After a stop just short of it, the same sessions are rebuilt
         once more and take their own place.
         """
-        start = self.applied_before()
-        if start is not None and before <= start:
-            return
-        loaded = raw.where(F.col("loaded_at") < before)
-        if start is not None:
-            loaded = loaded.of_sessions(touched_sessions(loaded, start))
-        self.table.commit(self.derive(Timing(loaded)))
-        span = named(
-            loaded_from=F.lit(start), loaded_before=F.lit(before), applied_at=F.current_timestamp()
-        )
-        self.ledger.commit(self.ledger.spark.range(1, numPartitions=1).select(*span))
+        applied = self.ledger.read()
+        if before is not None:
+            if not applied.where(F.col("last_loaded_at") >= before).isEmpty():
+                return None
+            raw = raw.where(F.col("loaded_at") < before)
+        loads = materialize(_loads_per_session(raw))
+        unmatched = loads.unionByName(applied).groupBy(*_LEDGER_COLUMNS).count().where("count = 1")
+        touched = materialize(unmatched.select(*SESSION).distinct())
+        if touched.isEmpty():
+            return None
+        inputs = raw.of_sessions(touched) if self.ledger.exists() else raw
+        rebuilt = self.table.commit(self.derive(Timing(inputs)), cleared=touched)
+        self.ledger.commit(loads.join(touched, SESSION, "left_semi"), cleared=touched)
+        return rebuilt
 
     def catch_up(self, raw: RawTables, cutoffs: Sequence[datetime] = ()) -> DataFrame:
-        """Work in all that has been loaded, in steps that end at `cutoffs`, and return the table.
-
-        No step goes beyond the newest row, so the ledger never claims loads that are yet to come.
-        """
-        load_times = union_all(raw[name].select("loaded_at") for name in LAP_INPUTS)
-        latest = load_times.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
-        if latest is not None:
-            end = from_micros(latest + 1)
-            for before in [*sorted(cutoff for cutoff in cutoffs if cutoff < end), end]:
-                self.apply(raw, before)
+        """Work in all that is loaded, in steps that end at `cutoffs`, and return the table."""
+        for before in [*sorted(cutoffs), None]:
+            self.apply(raw, before)
         return self.table.read()
 
 
@@ -89,11 +87,10 @@ def incremental_laps(warehouse: Warehouse) -> IncrementalTable:
 
 
 def incremental_car_totals(warehouse: Warehouse) -> IncrementalTable:
-    no_laps = constant_rows(warehouse.spark, [], ddl(PUBLISHED_COLUMNS["lap_times"]))
     return IncrementalTable(
         warehouse,
         "car_totals",
-        dict(car_totals(no_laps).dtypes),
+        car_total_columns(warehouse.spark),
         lambda timing: car_totals(timing.laps(*SUMMARISED_COLUMNS)),
     )
 
@@ -171,3 +168,12 @@ def lap_times_change_feed(
     touched = raw.of_sessions(touched_sessions(raw, since))
     old = Timing(touched.where(F.col("loaded_at") < since))
     return lap_changes(old.laps(*MEASURES), Timing(touched).laps(*MEASURES))
+
+
+def _loads_per_session(raw: RawTables) -> DataFrame:
+    rows = union_all(
+        raw[name].select(*SESSION, "loaded_at", F.lit(name).alias("table_name"))
+        for name in LAP_INPUTS
+    )
+    loads = rows.dropna(subset=SESSION).groupBy(*SESSION, "table_name")
+    return loads.agg(*named(row_count=F.count("*"), last_loaded_at=F.max("loaded_at")))

@@ -1,9 +1,8 @@
 """Loading the landed responses into the bronze tables. Each load replaces the one before."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,69 +11,53 @@ from lapwing.functions.columns import named, or_zero
 from lapwing.operators.frames import constant_rows, union_all
 from lapwing.registry import job
 from lapwing.session import concurrently
+from lapwing.sources.bronze import Bronze, loaded_tables
 from lapwing.sources.landing import (
     NOT_FOUND,
     OK,
     REQUEST,
     counted_responses,
-    parse_records,
     read_landing,
     unreadable_responses,
 )
+from lapwing.sources.raw import RawTables
 from lapwing.sources.schemas import RANGED_TABLES, RAW_TABLES, RECORD_FIELDS, ddl
-from lapwing.sources.warehouse import Warehouse, bronze_table
+from lapwing.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 LOAD_ORDER = [["sessions"], RANGED_TABLES, ["drivers"]]
 
-# Which state of the landing each stored version of a bronze table was completely loaded from.
-_LEDGER_COLUMNS = {"endpoint": "string", "fingerprint": "bigint", "location": "string"}
+# From which state of the landing each bronze table was completely loaded, and with which commit.
+_LEDGER_COLUMNS = {"endpoint": "string", "fingerprint": "bigint", "commits": "bigint"}
 
 
-class Load(NamedTuple):
-    """What was stored for one endpoint."""
+def load_endpoints(warehouse: Warehouse, landing: DataFrame, endpoints: Sequence[str]) -> RawTables:
+    """Replace the endpoints' bronze tables, and set the bodies that cannot be read aside."""
 
-    records: DataFrame
-    unreadable: DataFrame
+    def load(endpoint: str) -> None:
+        Bronze(warehouse, endpoint).replace(counted_responses(landing, [endpoint]))
 
+    concurrently(warehouse.spark, *(partial(load, endpoint) for endpoint in endpoints))
+    return loaded_tables(warehouse)
 
-def load_endpoint(warehouse: Warehouse, landing: DataFrame, endpoint: str) -> Load:
-    """Replace the endpoint's bronze table, and set the bodies that cannot be read aside."""
-    responses = counted_responses(landing, [endpoint])
-    contents = (parse_records(responses, endpoint), unreadable_responses(responses))
-    return Load(*warehouse.replace_each(dict(zip(_tables(endpoint), contents))))
 
-
-def load_endpoints(
-    warehouse: Warehouse, landing: DataFrame, endpoints: Sequence[str]
-) -> dict[str, Load]:
-    loads = (partial(load_endpoint, warehouse, landing, endpoint) for endpoint in endpoints)
-    return dict(zip(endpoints, concurrently(warehouse.spark, *loads)))
-
-
-def load_everything(warehouse: Warehouse, landing: DataFrame) -> dict[str, Load]:
+def load_everything(warehouse: Warehouse, landing: DataFrame) -> RawTables:
     """Load sessions, lap data and drivers in turn, skipping what an earlier start has finished."""
     ledger = warehouse.growing_table("monitoring.bronze_loads", _LEDGER_COLUMNS, ["endpoint"])
     finished = [row.asDict() for row in ledger.read().collect()] if ledger.exists() else []
     fingerprints = _fingerprints(landing)
 
     def entry(endpoint: str) -> dict:
-        table = warehouse.table(_tables(endpoint)[0])
-        location = table.location() if table.exists() else None
-        return dict(zip(_LEDGER_COLUMNS, (endpoint, fingerprints.get(endpoint), location)))
-
-    loads = {
-        endpoint: Load(*map(warehouse.read, _tables(endpoint)))
-        for endpoint in RAW_TABLES
-        if entry(endpoint) in finished
-    }
+        commits = Bronze(warehouse, endpoint).table.next_number()
+        return dict(zip(_LEDGER_COLUMNS, (endpoint, fingerprints.get(endpoint), commits)))
+
     for endpoints in LOAD_ORDER:
-        if due := [endpoint for endpoint in endpoints if endpoint not in loads]:
-            loads |= load_endpoints(warehouse, landing, due)
+        if due := [endpoint for endpoint in endpoints if entry(endpoint) not in finished]:
+            load_endpoints(warehouse, landing, due)
             ledger.commit(constant_rows(warehouse.spark, map(entry, due), ddl(_LEDGER_COLUMNS)))
             logger.info("loaded %s", ", ".join(due))
-    return loads
+    return loaded_tables(warehouse)
 
 
 def request_outcomes(landing: DataFrame, unreadable: DataFrame) -> DataFrame:
@@ -108,9 +91,15 @@ def request_outcomes(landing: DataFrame, unreadable: DataFrame) -> DataFrame:
     )
 
 
-def report_requests(warehouse: Warehouse, landing: DataFrame, loads: dict[str, Load]) -> DataFrame:
-    """List the failed requests in ``monitoring.failed_requests``, and return all outcomes."""
-    outcomes = request_outcomes(landing, union_all(load.unreadable for load in loads.values()))
+def report_requests(
+    warehouse: Warehouse, landing: DataFrame, unreadable: Iterable[DataFrame] | None = None
+) -> DataFrame:
+    """List the failed requests in ``monitoring.failed_requests``, and return all outcomes.
+
+    The `unreadable` responses are by default those that the loads have set aside.
+    """
+    unreadable = unreadable or (Bronze(warehouse, name).quarantine.read() for name in RAW_TABLES)
+    outcomes = request_outcomes(landing, union_all(unreadable))
     failed = warehouse.replace("monitoring.failed_requests", outcomes.where("outcome = 'failed'"))
     if count := failed.count():
         logger.warning("%d requests failed; see monitoring.failed_requests", count)
@@ -120,15 +109,15 @@ def report_requests(warehouse: Warehouse, landing: DataFrame, loads: dict[str, L
 @job
 def ingest_sessions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the landed session lists into ``bronze.sessions``."""
-    load = load_endpoint(Warehouse(spark, target), read_landing(spark, source), "sessions")
-    return load.records.select(*RECORD_FIELDS["sessions"])
+    loaded = load_endpoints(Warehouse(spark, target), read_landing(spark, source), ["sessions"])
+    return loaded["sessions"].select(*RECORD_FIELDS["sessions"])
 
 
 @job
 def ingest_drivers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the landed driver lists into ``bronze.drivers``."""
-    load = load_endpoint(Warehouse(spark, target), read_landing(spark, source), "drivers")
-    return load.records.select(*RECORD_FIELDS["drivers"])
+    loaded = load_endpoints(Warehouse(spark, target), read_landing(spark, source), ["drivers"])
+    return loaded["drivers"].select(*RECORD_FIELDS["drivers"])
 
 
 @job
@@ -137,10 +126,10 @@ def ingest_lap_data(spark: SparkSession, source: str, target: str | None = None)
 
     The result shows the four tables one below the other.
     """
-    loads = load_endpoints(Warehouse(spark, target), read_landing(spark, source), RANGED_TABLES)
+    loaded = load_endpoints(Warehouse(spark, target), read_landing(spark, source), RANGED_TABLES)
     return union_all(
-        load.records.select(F.lit(name).alias("table_name"), *RECORD_FIELDS[name])
-        for name, load in loads.items()
+        loaded[name].select(F.lit(name).alias("table_name"), *RECORD_FIELDS[name])
+        for name in RANGED_TABLES
     )
 
 
@@ -154,11 +143,11 @@ def ingest_all_restartable(
     loads that are still due.
     """
     warehouse, landing = Warehouse(spark, target), read_landing(spark, source)
-    loads = load_everything(warehouse, landing)
-    requests = report_requests(warehouse, landing, loads).select("endpoint", "outcome")
+    loaded = load_everything(warehouse, landing)
+    requests = report_requests(warehouse, landing).select("endpoint", "outcome")
     sizes = (
-        load.records.agg(*named(endpoint=F.lit(name), row_count=F.count("*")))
-        for name, load in loads.items()
+        loaded[name].agg(*named(endpoint=F.lit(name), row_count=F.count("*")))
+        for name in RAW_TABLES
     )
     by_outcome = {
         f"{outcome}_requests": F.count_if(F.col("outcome") == outcome)
@@ -198,10 +187,6 @@ def refetch_plan(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _tables(endpoint: str) -> tuple[str, str]:
-    return bronze_table(endpoint), f"quarantine.unreadable_{endpoint}"
-
-
 def _fingerprints(landing: DataFrame) -> dict[str, int]:
     """Per endpoint, a number that changes when a response lands or the declared fields change."""
     response = F.xxhash64(F.lit(str(RECORD_FIELDS)), "response_id", "request_id", "received_at")

@@ -6,14 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from lapwing.plans.build import Build
-from lapwing.plans.export import EXPORTS, export_tables, verify_export
+from lapwing.plans.export import export_folder, export_tables, verify_export
 from lapwing.plans.ingest import load_everything, report_requests
 from lapwing.quality.checks import Report
 from lapwing.quality.gold import verify_models
+from lapwing.quality.incidents import ERROR, record_if_any
 from lapwing.registry import job
 from lapwing.session import concurrently
-from lapwing.sources.landing import read_landing, with_arrival_order
-from lapwing.sources.raw import RawTables
+from lapwing.sources.landing import read_landing
 from lapwing.sources.warehouse import Warehouse
 
 
@@ -26,26 +26,29 @@ class ProductRun(NamedTuple):
         return all(report.passed for report in self.reports)
 
 
-def run_product(warehouse: Warehouse, landing: DataFrame) -> ProductRun:
+def run_product(warehouse: Warehouse, landing: DataFrame, export: str | None = None) -> ProductRun:
     """Go from landed responses to verified exports, reading and writing nothing else.
 
     Failed requests, tests and checks are listed in the warehouse's ``monitoring`` layer. They
-    remove no rows and don't stop the run: the caller decides what to do with a failed result.
+    remove no rows and don't stop the run, but a failed test or check is recorded as an error.
     """
     spark = warehouse.spark
-    loads = load_everything(warehouse, landing)
-    build = Build(warehouse, RawTables(lambda name: with_arrival_order(loads[name].records)))
-    gold, _ = concurrently(
-        spark, build.everything, partial(report_requests, warehouse, landing, loads)
-    )
+    build = Build(warehouse, load_everything(warehouse, landing))
+    gold, _ = concurrently(spark, build.everything, partial(report_requests, warehouse, landing))
     model_tests = verify_models(warehouse, gold)
-    exports = export_tables(warehouse.release(EXPORTS), gold)
+    exports = export_tables(export_folder(warehouse, export), gold)
     checks = (partial(verify_export, warehouse, name, rows) for name, rows in exports.items())
-    return ProductRun(exports, [model_tests, *concurrently(spark, *checks)])
+    reports = [model_tests, *concurrently(spark, *checks)]
+    for name, results, passed in reports:
+        if not passed:
+            record_if_any(warehouse, ERROR, f"failures in {name}", results.where("NOT passed"))
+    return ProductRun(exports, reports)
 
 
 @job
-def landing_to_exports(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def landing_to_exports(
+    spark: SparkSession, source: str, target: str | None = None, export: str | None = None
+) -> DataFrame:
     """Run the whole product from the landing, and return the exported season statistics."""
-    run = run_product(Warehouse(spark, target), read_landing(spark, source))
+    run = run_product(Warehouse(spark, target), read_landing(spark, source), export)
     return run.exports["driver_season_stats"]

@@ -70,13 +70,8 @@ def judge_laps(laps: DataFrame, sessions: DataFrame, otherwise: Column | None =
     )
 
 
-@job
-def validated_publish(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Publish sessions, laps and seasons in turn, each built on the accepted rows before it.
-
-    Returns how many rows of each model were accepted or held, by outcome.
-    """
-    timing, warehouse = Timing.of(spark, source), Warehouse(spark, target)
+def publish_validated(warehouse: Warehouse, timing: Timing) -> dict[str, Verdict]:
+    """Judge the three published tables in turn, each built on the accepted rows before it."""
     sessions = publish_or_hold(warehouse, "sessions", judge_sessions(timing.sessions))
 
     bad_duration = F.when(F.col("lap_duration") <= 0, "bad_lap_duration")
@@ -87,10 +82,19 @@ def validated_publish(spark: SparkSession, source: Source, target: str | None =
     stats = season_stats(drivers, car_totals(laps.published), sessions.published)
     nameless = F.when(F.isnull("driver_name"), "null_driver_name")
     stats = publish_or_hold(warehouse, "driver_season_stats", stats.withColumn("outcome", nameless))
+    return dict(zip(PUBLISHED_COLUMNS, (sessions, laps, stats)))
+
 
+@job
+def validated_publish(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Publish sessions, laps and seasons in turn, each built on the accepted rows before it.
+
+    Returns how many rows of each model were accepted or held, by outcome.
+    """
+    verdicts = publish_validated(Warehouse(spark, target), Timing.of(spark, source))
     outcomes = (
         rows.select(*named(model=F.lit(model), outcome=outcome))
-        for model, verdict in zip(PUBLISHED_COLUMNS, (sessions, laps, stats))
+        for model, verdict in verdicts.items()
         for rows, outcome in zip(verdict, (F.lit(ACCEPTED), "outcome"))
     )
     return union_all(outcomes).groupBy("model", "outcome").agg(F.count("*").alias("row_count"))
@@ -100,11 +104,15 @@ def validated_publish(spark: SparkSession, source: Source, target: str | None =
 def quarantine_orphan_laps(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
-    """Publish only the laps of known sessions, and return the others from their quarantine."""
+    """Publish only the laps of known sessions, and return the others from their quarantine.
+
+    This gate is wider than that of `validated_publish`, so it has tables of its own:
+    ``published.session_laps`` and ``quarantine.session_laps``.
+    """
     build = Build.of(spark, source, target, keep_silver=False)
     sessions = build.sessions()
     laps = judge_laps(lap_facts(build.raw, sessions), sessions)
-    return publish_or_hold(build.warehouse, "lap_times", laps).quarantined.drop("outcome")
+    return publish_or_hold(build.warehouse, "session_laps", laps).quarantined.drop("outcome")
 
 
 @job

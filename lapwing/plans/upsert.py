@@ -3,21 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwing.domain import LAP
+from lapwing.domain import LAP, SESSION
 from lapwing.functions.columns import all_present
 from lapwing.operators.frames import best_per_key
 from lapwing.registry import job
 from lapwing.session import concurrently
-from lapwing.sources.landing import (
-    counted_responses,
-    parse_records,
-    read_landing,
-    with_arrival_order,
-)
+from lapwing.sources.landing import counted_responses, parse_responses, read_landing
 from lapwing.sources.raw import read_table
 from lapwing.sources.schemas import RECORD_FIELDS
 from lapwing.sources.scratch import materialize
-from lapwing.sources.tables import GrowingTable, key_filter
+from lapwing.sources.tables import GrowingTable
 from lapwing.sources.warehouse import Warehouse
 
 _VALUES = [name for name in RECORD_FIELDS["laps"] if name not in LAP]
@@ -30,8 +25,7 @@ def latest_laps(laps: DataFrame) -> DataFrame:
 
 def merge_laps(table: GrowingTable, incoming: DataFrame) -> None:
     """Insert or replace the laps of `incoming`, one row per key. No others are written."""
-    stored = table.read().where(key_filter(incoming, "session_key"))
-    stored = stored.select(*LAP, F.struct(*_VALUES).alias("stored"))
+    stored = table.lookup(incoming, SESSION).select(*LAP, F.struct(*_VALUES).alias("stored"))
     action = (
         F.when(F.isnull("stored"), "inserted")
         .when(F.col("stored") == F.struct(*_VALUES), "unchanged")
@@ -56,8 +50,9 @@ def upsert_landed_laps(spark: SparkSession, source: str, target: str | None = No
             table.commit(latest_laps(raw).withColumn("action", F.lit("kept")))
 
     def read_incoming() -> DataFrame:
-        records = parse_records(counted_responses(read_landing(spark, source), ["laps"]), "laps")
-        return materialize(latest_laps(with_arrival_order(records)))
+        records = parse_responses(counted_responses(read_landing(spark, source), ["laps"]), "laps")
+        in_order = records.withColumn("row_id", F.struct("response_id", "position"))
+        return materialize(latest_laps(in_order))
 
     _, incoming = concurrently(spark, start_table, read_incoming)
     merge_laps(table, incoming)

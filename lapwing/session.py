@@ -36,6 +36,6 @@ def get_session(
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent actions together, so that one's last tasks don't idle the cluster."""
     in_callers_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
         futures = [pool.submit(in_callers_job_group(action)) for action in actions]
         return [future.result() for future in futures]

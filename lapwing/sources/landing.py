@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwing.functions.json import array_elements, loose_record, typed_field
+from lapwing.functions.json import array_elements, is_array, loose_records, typed_field
 from lapwing.operators.skew import is_small
 from lapwing.sources.raw import read_table
-from lapwing.sources.schemas import RECORD_FIELDS
+from lapwing.sources.schemas import RECORD_FIELDS, SOURCE_COLUMNS
 from lapwing.sources.scratch import materialize
 
 LANDING = "api_responses"
@@ -45,27 +45,29 @@ def elements(responses: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def parse_records(responses: DataFrame, endpoint: str) -> DataFrame:
-    """One row per record, with the endpoint's declared fields and where the record came from."""
+def parse_responses(responses: DataFrame, endpoint: str) -> DataFrame:
+    """One row per record, with the endpoint's declared fields and where the record came from.
+
+    A response without records gives one row without a `position`. If that is because of its body,
+    the row has the whole response as `unreadable`.
+    """
     fields = RECORD_FIELDS[endpoint]
+    unreadable = F.when(F.isnull("records"), F.struct(*SOURCE_COLUMNS[LANDING]))
     return (
-        elements(responses, "request_id", "response_id", "received_at")
-        .withColumn("record", loose_record(F.col("element"), fields))
+        responses.withColumn("records", loose_records(F.col("body"), fields))
+        .withColumn("unreadable", unreadable)
+        .select("*", F.posexplode_outer("records").alias("index", "record"))
         .select(
             "request_id",
             "response_id",
-            "position",
+            (F.col("index") + 1).alias("position"),
             *(typed_field(f"record.{name}", kind).alias(name) for name, kind in fields.items()),
             F.col("received_at").alias("loaded_at"),
+            "unreadable",
         )
     )
 
 
 def unreadable_responses(responses: DataFrame) -> DataFrame:
     """The responses whose body is missing, cut off, or something other than a JSON array."""
-    return responses.where(array_elements(F.col("body")).isNull())
-
-
-def with_arrival_order(records: DataFrame) -> DataFrame:
-    """Give parsed records the `row_id` by which the models tell later rows from earlier ones."""
-    return records.withColumn("row_id", F.struct("response_id", "position"))
+    return responses.where(~is_array(F.col("body")))

@@ -3,11 +3,16 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A property of the calling thread, which the threads of `concurrently` inherit.
+_SCOPE = "lapwing.scratchScope"
+
 _setup = threading.Lock()
 
 
@@ -32,20 +37,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, for use in several places or to cut a long lineage.
 
     They are written as Parquet, so later steps read only the columns they need, and Spark plans
-    their joins by the true size. The folder, made here, goes when the application ends.
+    their joins by the true size. The folder, made here, goes when the `scratch_scope` ends, or
+    outside of one when the application does.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
     rows.write.parquet(folder)
-    file_system, path = hadoop_path(spark, folder)
-    file_system.deleteOnExit(path)
+    if not scope:
+        file_system, path = hadoop_path(spark, folder)
+        file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """`materialize` for the steps of a stream, whose files Spark can clear while it runs on."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Clear what the block has materialized as soon as it ends. It must have stored its results."""
+    context, folder = spark.sparkContext, new_folder(spark, "scratch")
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        file_system, path = hadoop_path(spark, folder)
+        file_system.delete(path, True)
 
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple:

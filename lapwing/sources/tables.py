@@ -9,20 +9,23 @@ writer at a time.
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwing.functions.columns import or_zero
 from lapwing.operators.frames import constant_rows, union_all
 from lapwing.operators.skew import join_lookup
 from lapwing.session import concurrently
 from lapwing.sources.schemas import ddl
 from lapwing.sources.scratch import hadoop_path
 
-_FOLDER_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
+# False in the stored rows that only clear their key.
+PRESENT = "_present"
+
+_FOLDER_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+(?:-batch-(\d+)-of-(.+))?")
 _MARKER = "_SUCCESS"
 _MAX_LISTED_KEYS = 200
 _KEY_RANGES = 32
@@ -32,12 +35,20 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+class Batch(NamedTuple):
+    """A micro-batch: the id of its streaming query, and its number within that query."""
+
+    query: str
+    number: int
+
+
 class _Part(NamedTuple):
     """A completely written folder, standing for the writes numbered `first` to `last`."""
 
     first: int
     last: int
     path: str
+    batch: Batch | None = None
 
 
 class _Folders:
@@ -58,8 +69,9 @@ class _Folders:
         current = self._current()
         return [part.path for part in self._complete() if part not in current]
 
-    def _new_folder(self, first: int, last: int) -> str:
-        return f"{self.path}/{first:06d}-{last:06d}-{uuid.uuid4().hex[:12]}"
+    def _new_folder(self, first: int, last: int, batch: Batch | None = None) -> str:
+        origin = f"-batch-{batch.number}-of-{batch.query}" if batch else ""
+        return f"{self.path}/{first:06d}-{last:06d}-{uuid.uuid4().hex[:12]}{origin}"
 
     def _current(self, before: int | None = None) -> list[_Part]:
         """The complete folders that no later one stands in for, oldest first."""
@@ -75,12 +87,15 @@ class _Folders:
         parts = []
         for marker in file_system.globStatus(markers) or []:
             name = marker.getPath().getParent().getName()
-            if numbers := _FOLDER_NAME.fullmatch(name):
-                parts.append(_Part(int(numbers[1]), int(numbers[2]), f"{self.path}/{name}"))
+            if found := _FOLDER_NAME.fullmatch(name):
+                batch = found[3] and Batch(found[4], int(found[3]))
+                parts.append(_Part(int(found[1]), int(found[2]), f"{self.path}/{name}", batch))
         return sorted(parts, key=lambda part: (-part.last, part.first, part.path))
 
 
-class _Replaceable(_Folders):
+class Table(_Folders):
+    """A table that is replaced as a whole."""
+
     def location(self) -> str:
         """The plain folder that holds the current contents."""
         parts = self._current()
@@ -88,47 +103,64 @@ class _Replaceable(_Folders):
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return parts[-1].path
 
-    def _next_version(self) -> str:
-        return self._new_folder(0, self.next_number())
-
-
-class Table(_Replaceable):
-    """A table that is replaced as a whole."""
-
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.location())
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the table's contents, and return them as stored."""
-        return _write(rows, self._next_version(), partition_by)
+        return _write(rows, self._new_folder(0, self.next_number()), partition_by)
+
+
+class Release:
+    """Tables at the fixed paths ``<path>/<name>.parquet``, for readers without this library.
 
+    New contents are written in full below ``_incoming`` and only then renamed into place. What
+    they replace is kept below ``_earlier``, so that a release can be taken back.
+    """
 
-class Release(_Replaceable):
-    """Tables that are replaced together, laid out as ``<name>.parquet`` like a source folder."""
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.location(), name))
+        return self.spark.read.parquet(table_path(self.path, name))
 
     def replace(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Make `tables` the release's contents, and return them as stored."""
-        folder = self._next_version()
-        writes = (partial(_write, rows, table_path(folder, name)) for name, rows in tables.items())
-        stored = concurrently(self.spark, *writes)
-        file_system, marker = hadoop_path(self.spark, f"{folder}/{_MARKER}")
-        file_system.create(marker).close()
-        return dict(zip(tables, stored))
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        incoming, earlier = (f"{self.path}/{area}/{stamp}" for area in ("_incoming", "_earlier"))
+        concurrently(
+            self.spark,
+            *(partial(_write, rows, table_path(incoming, name)) for name, rows in tables.items()),
+        )
+        for name in tables:
+            self._move(name, self.path, earlier)
+            self._move(name, incoming, self.path)
+        return {
+            name: self.spark.read.schema(rows.schema).parquet(table_path(self.path, name))
+            for name, rows in tables.items()
+        }
+
+    def _move(self, name: str, old_folder: str, new_folder: str) -> None:
+        file_system, old = hadoop_path(self.spark, table_path(old_folder, name))
+        _, new = hadoop_path(self.spark, table_path(new_folder, name))
+        if file_system.exists(old):
+            file_system.mkdirs(new.getParent())
+            if not file_system.rename(old, new):
+                raise OSError(f"could not rename {old} to {new}")
 
 
 class GrowingTable(_Folders):
-    """A table that is changed by numbered commits, each costing only its own rows.
+    """A table that is changed by commits, each costing only its own rows.
 
-    With a `key`, a commit's rows take the place of all earlier rows that share their key;
-    without one, they are appended. Numbers must rise, but the last may come again and is ignored,
-    so that a replayed micro-batch changes nothing.
+    With a `key`, a commit's rows take the place of all earlier rows that share their key, in which
+    null is a value like any other. Without one, they are appended. A commit may name the `Batch`
+    that makes it; if that batch is replayed, nothing changes.
     """
 
-    # Beyond this many folders, those after the first are folded into one.
-    MAX_PARTS = 32
+    # So many neighbouring folders that stand for equally many commits are folded into one. A row
+    # is thus rewritten once each time the table's history grows by this factor.
+    FOLDED_PARTS = 8
 
     def __init__(
         self, spark: SparkSession, path: str, columns: Mapping[str, str], key: Sequence[str] = ()
@@ -144,40 +176,62 @@ class GrowingTable(_Folders):
         columns = {field.name: field.dataType.simpleString() for field in fields}
         return cls(spark, path, columns, commit.metadata["key"].split())
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that the commits numbered below `before` left."""
-        return self._merged(self._current(before)).where("_present").select(*self.columns)
-
-    def added_by(self, number: int) -> DataFrame:
-        """The rows that the commit of this number brought."""
-        parts = [part for part in self._complete() if part.first == part.last == number]
-        return self._scan(parts[:1]).where("_present").select(*self.columns)
-
-    def lookup(self, wanted: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame:
+    def read(self, before: Batch | None = None, with_cleared: bool = False) -> DataFrame:
+        """The current rows, or those that the table had `before` a batch made its commit."""
+        return self._shown(self._merged(self._parts_before(before)), with_cleared)
+
+    def lookup(
+        self,
+        wanted: DataFrame,
+        on: Sequence[str],
+        before: Batch | None = None,
+        with_cleared: bool = False,
+    ) -> DataFrame:
         """The rows that match `wanted`. Files without its values of ``on[0]`` are skipped."""
-        rows = self.read(before)
-        if not self._current(before):
-            return rows
-        nearby = rows.where(key_filter(wanted, on[0]))
-        return join_lookup(nearby, wanted.select(*on).distinct(), on, "left_semi")
+        parts = self._parts_before(before)
+        if not parts:
+            return self._shown(self._scan([]))
+        nearby = key_filter(wanted, on[0])
+        if self.key and on[0] not in self.key and len(parts) > 1:
+            # A row that displaces a wanted one need share nothing with it but the key.
+            matching = self._scan(parts).where(nearby)
+            nearby = key_filter(matching, self.key[0]) | F.isnull(self.key[0])
+        rows = self._shown(self._merged(parts, nearby), with_cleared)
+        return join_lookup(rows, wanted.select(*on).distinct(), on, "left_semi")
+
+    def changes_from(self, number: int) -> DataFrame | None:
+        """The keys of the commits from this `next_number` on, and perhaps of some before them.
+
+        If the table has been replaced since, any key may have changed, and the result is None.
+        """
+        parts = [part for part in self._current() if part.last >= number]
+        if parts and parts[0].first == 0 < number:
+            return None
+        return self._scan(parts).select(*self.key)
 
     def commit(
-        self, rows: DataFrame, number: int | None = None, cleared: DataFrame | None = None
-    ) -> None:
-        """Add `rows`. The keys in `cleared` lose their earlier rows even if they get no new one."""
-        parts = self._current()
-        unused = parts[-1].last + 1 if parts else 0
-        number = unused if number is None else number
-        if number == unused - 1:
-            return
-        if number < unused:
-            raise ValueError(f"{self.path} is past commit {number}; was a checkpoint reset?")
-        if len(parts) > self.MAX_PARTS:
-            self._fold(parts[1:])
-        changes = [rows.selectExpr(*self.columns, "true AS _present")]
-        if cleared is not None and parts:
-            changes.append(cleared.selectExpr(*self.key, "false AS _present"))
-        self._store(union_all(changes), number, number)
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        cleared: DataFrame | None = None,
+        with_cleared: bool = False,
+    ) -> DataFrame:
+        """Add `rows`, and return them as stored. Columns that they lack are null.
+
+        The keys in `cleared` lose their earlier rows even if they get no new one.
+        """
+        part = self._made_by(batch)
+        if not part:
+            self._fold_equals()
+            changes = [_marked(rows)]
+            if cleared is not None and self.exists():
+                changes.append(cleared.selectExpr(*self.key, f"false AS {PRESENT}"))
+            number = self.next_number()
+            part = self._store(union_all(changes), number, number, batch)
+        return self._shown(self._scan([part]), with_cleared)
+
+    def replace(self, rows: DataFrame) -> None:
+        self._store(_marked(rows), 0, self.next_number())
 
     def compact(self) -> None:
         """Fold all commits into one folder, after which reading needs no join."""
@@ -185,28 +239,62 @@ class GrowingTable(_Folders):
         if len(parts) > 1:
             self._fold(parts)
 
+    def _made_by(self, batch: Batch | None) -> _Part | None:
+        for part in self._complete() if batch else []:
+            if part.batch and part.batch.query == batch.query:
+                if part.batch.number > batch.number:
+                    raise ValueError(f"{self.path} is past {batch}; was a checkpoint reset?")
+                return part if part.batch == batch else None
+        return None
+
+    def _parts_before(self, batch: Batch | None) -> list[_Part]:
+        own = self._made_by(batch)
+        return self._current(own.first if own else None)
+
+    def _fold_equals(self) -> None:
+        # The first folder, mostly a full load, is left to `compact`.
+        while len(last := self._current()[1:][-self.FOLDED_PARTS :]) == self.FOLDED_PARTS:
+            if len({part.last - part.first for part in last}) > 1:
+                return
+            self._fold(last)
+
     def _fold(self, parts: Sequence[_Part]) -> None:
-        # Sorted by the leading columns, which lookups go by, so that they can go on skipping files.
-        rows = self._merged(parts).orderBy(*dict.fromkeys([*self.key, *self.columns]))
+        # Sorted by the columns that lookups go by, so that they can go on skipping files.
+        rows = self._merged(parts).orderBy(*self.key or list(self.columns)[:1])
         self._store(rows, parts[0].first, parts[-1].last)
 
-    def _store(self, rows: DataFrame, first: int, last: int) -> None:
-        typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
-        stamped = rows.selectExpr(*typed, "_present", f"bigint({last}) AS _commit")
-        described = stamped.withMetadata("_commit", {"key": " ".join(self.key)})
-        _write(described, self._new_folder(first, last))
-
-    def _merged(self, parts: Sequence[_Part]) -> DataFrame:
-        rows = self._scan(parts)
+    def _store(self, rows: DataFrame, first: int, last: int, batch: Batch | None = None) -> _Part:
+        given = set(rows.columns)
+        typed = (
+            f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}"
+            for name, kind in self.columns.items()
+        )
+        stamped = rows.selectExpr(*typed, PRESENT, f"bigint({last}) AS _commit")
+        part = _Part(first, last, self._new_folder(first, last, batch), batch)
+        _write(stamped.withMetadata("_commit", {"key": " ".join(self.key)}), part.path)
+        return part
+
+    def _merged(self, parts: Sequence[_Part], keys: Column | str = "true") -> DataFrame:
+        """The rows that no later one displaces, among those whose key meets the condition."""
         if not self.key or len(parts) < 2:
-            return rows
-        # The first folder is the large one, and nothing in it can displace a later row.
-        newest = self._scan(parts[1:]).groupBy(*self.key).agg(F.max("_commit").alias("_newest"))
-        is_current = F.col("_commit") >= or_zero("_newest")
-        return join_lookup(rows, newest, self.key, "left").where(is_current)
+            return self._scan(parts).where(keys)
+        # The first folder is the large one. It is only checked against the keys of the others.
+        first, later = (self._scan(some).where(keys) for some in (parts[:1], parts[1:]))
+        newest = later.groupBy(*(F.col(name).alias(f"_{name}") for name in self.key)).agg(
+            F.max("_commit").alias("_newest")
+        )
+        same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.key]
+        if len(parts) > 2:
+            later = later.join(newest, [*same_key, F.expr("_commit = _newest")], "left_semi")
+        return first.join(newest, same_key, "left_anti").union(later)
+
+    def _shown(self, rows: DataFrame, with_cleared: bool = False) -> DataFrame:
+        # A plain table, which lacks the mark, may serve as the first folder.
+        shown = rows if with_cleared else rows.where(f"{PRESENT} IS NOT false")
+        return shown.select(*self.columns)
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        schema = ddl({**self.columns, "_present": "boolean", "_commit": "bigint"})
+        schema = ddl({**self.columns, PRESENT: "boolean", "_commit": "bigint"})
         if not parts:
             return constant_rows(self.spark, [], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*(part.path for part in parts))
@@ -228,6 +316,10 @@ def key_filter(wanted: DataFrame, name: str) -> Column:
     return F.expr(" OR ".join(f"{name} >= {low} AND {name} <= {high}" for _, low, high in ranges))
 
 
+def _marked(rows: DataFrame) -> DataFrame:
+    return rows if PRESENT in rows.columns else rows.withColumn(PRESENT, F.lit(True))
+
+
 def _write(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.parquet(folder, partitionBy=list(partition_by) or None)

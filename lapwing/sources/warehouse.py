@@ -10,10 +10,6 @@ from lapwing.sources.scratch import new_folder
 from lapwing.sources.tables import GrowingTable, Release, Table
 
 
-def bronze_table(endpoint: str) -> str:
-    return f"bronze.{endpoint}"
-
-
 def gold_table(published_name: str) -> str:
     """The warehouse's name for the table that consumers know by `published_name`."""
     return f"gold.gold_{published_name}"

@@ -14,6 +14,7 @@ from lapwing.operators.ordered import Ordered, before, so_far
 from lapwing.operators.skew import crowded_groups
 from lapwing.registry import job
 from lapwing.sources.raw import stream_table
+from lapwing.sources.tables import Batch
 from lapwing.sources.warehouse import Warehouse
 from lapwing.streaming.runner import run_stream
 
@@ -64,15 +65,13 @@ def stream_track_activity(
     counted = warehouse.growing_table("state.counted_laps", _COUNTED_COLUMNS)
     activity = warehouse.growing_table("live.track_activity", _ACTIVITY_COLUMNS, _WINDOW)
 
-    def apply(batch: DataFrame, number: int) -> None:
-        seen = counted.lookup(batch, ["row_id"], before=number)
-        counted.commit(batch.distinct().join(seen, "row_id", "left_anti"), number)
-        windows = union_all(
-            [counted.added_by(number), activity.lookup(batch, _WINDOW, before=number)]
-        )
+    def apply(arrived: DataFrame, batch: Batch) -> None:
+        seen = counted.lookup(arrived, ["row_id"], before=batch)
+        new = counted.commit(arrived.distinct().join(seen, "row_id", "left_anti"), batch)
+        windows = union_all([new, activity.lookup(arrived, _WINDOW, before=batch)])
         fastest = F.min("fastest_lap_seconds").alias("fastest_lap_seconds")
         totals = windows.groupBy(*_WINDOW).agg(*sums("record_count", "pit_out_count"), fastest)
-        activity.commit(totals, number)
+        activity.commit(totals, batch)
 
     records = _valid_laps(spark, source).where("date_start IS NOT NULL")
     records = records.select(
@@ -119,9 +118,9 @@ def stream_driver_outings(
     warehouse = Warehouse(spark, target)
     outings = warehouse.growing_table("live.outings", _OUTING_COLUMNS, CAR)
 
-    def apply(batch: DataFrame, number: int) -> None:
-        pieces = union_all([batch, outings.lookup(batch, CAR, before=number)])
-        outings.commit(merge_outings(pieces), number)
+    def apply(arrived: DataFrame, batch: Batch) -> None:
+        pieces = union_all([arrived, outings.lookup(arrived, CAR, before=batch)])
+        outings.commit(merge_outings(pieces), batch)
 
     single_laps = (
         _valid_laps(spark, source)
@@ -157,12 +156,11 @@ def stream_fastest_lap_board(
     a quicker lap, and that lap arrives by itself.
     """
     warehouse = Warehouse(spark, target)
-    # A key column must not be null, as the year may be.
     board = warehouse.growing_table("live.fastest_laps", _BOARD_COLUMNS, [CIRCUIT])
 
-    def apply(batch: DataFrame, number: int) -> None:
-        laps = Timing.of(spark, source).races().with_session(batch, *_BOARD)
-        board.commit(fastest_drivers(union_all([laps, board.read(before=number)])), number)
+    def apply(arrived: DataFrame, batch: Batch) -> None:
+        laps = Timing.of(spark, source).races().with_session(arrived, *_BOARD)
+        board.commit(fastest_drivers(union_all([laps, board.read(before=batch)])), batch)
 
     timed = _valid_laps(spark, source).select(*LAP, "lap_duration").dropna()
     run_stream(warehouse, "fastest_laps", timed, apply, every)

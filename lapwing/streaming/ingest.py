@@ -10,24 +10,17 @@ from lapwing.models.sessions import with_session
 from lapwing.operators.frames import union_all
 from lapwing.registry import job
 from lapwing.session import concurrently
-from lapwing.sources.landing import (
-    LANDING,
-    OK,
-    counted_responses,
-    parse_records,
-    unreadable_responses,
-)
+from lapwing.sources.bronze import Bronze
+from lapwing.sources.landing import LANDING, OK, counted_responses
 from lapwing.sources.raw import read_table, stream_table
 from lapwing.sources.schemas import RECORD_FIELDS, SOURCE_COLUMNS
-from lapwing.sources.scratch import checkpoint
+from lapwing.sources.scratch import materialize
+from lapwing.sources.tables import Batch
 from lapwing.sources.warehouse import Warehouse
 from lapwing.streaming.runner import run_stream
 
 ACCEPTED = "accepted"
 
-_REQUEST = ["request_id"]
-_RESPONSE_COLUMNS = {"request_id": "bigint", "response_id": "bigint"}
-_RECORD_COLUMNS = {**_RESPONSE_COLUMNS, "position": "int", **RECORD_FIELDS["laps"]}
 _COUNT_KEY = ["load_date", "outcome"]
 _COUNT_COLUMNS = {"load_date": "date", "outcome": "string", "row_count": "bigint"}
 
@@ -36,33 +29,21 @@ _COUNT_COLUMNS = {"load_date": "date", "outcome": "string", "row_count": "bigint
 def stream_ingest_laps(
     spark: SparkSession, source: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Load lap responses into ``bronze.streamed_laps`` as they land, without a full reload.
+    """Load lap responses into ``bronze.laps`` as they land, without a full reload.
 
     A request's newest successful response takes the place of all its earlier records, whichever
     arrives first. If its body is unreadable, it is set aside and the request has no records.
     """
     warehouse = Warehouse(spark, target)
-    laps = warehouse.growing_table("bronze.streamed_laps", _RECORD_COLUMNS, _REQUEST)
-    counted = warehouse.growing_table("state.lap_responses", _RESPONSE_COLUMNS, _REQUEST)
-    set_aside = warehouse.growing_table("quarantine.streamed_responses", SOURCE_COLUMNS[LANDING])
+    laps = Bronze(warehouse, "laps")
 
-    def apply(batch: DataFrame, number: int) -> None:
-        known = counted.lookup(batch, _REQUEST, before=number).toDF(*_REQUEST, "known_id")
-        newer = checkpoint(
-            counted_responses(batch, ["laps"])
-            .join(known, _REQUEST, "left")
-            .where("known_id IS NULL OR known_id < response_id")
-        )
-        concurrently(
-            spark,
-            lambda: laps.commit(parse_records(newer, "laps"), number, cleared=newer),
-            lambda: set_aside.commit(unreadable_responses(newer), number),
-            lambda: counted.commit(newer, number),
-        )
+    def apply(arrived: DataFrame, batch: Batch) -> None:
+        laps.add(counted_responses(arrived, ["laps"]), batch)
 
     responses = stream_table(spark, source, LANDING).where(f"endpoint = 'laps' AND status = {OK}")
     run_stream(warehouse, "ingest_laps", responses, apply, every)
-    return laps.read().drop(*_REQUEST)
+    landed = laps.records().where("response_id IS NOT NULL")
+    return landed.select("response_id", "position", *RECORD_FIELDS["laps"])
 
 
 def judge_lap_rows(laps: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -91,22 +72,22 @@ def stream_lap_validation(
     held = warehouse.growing_table("quarantine.streamed_laps", {**columns, "outcome": "string"})
     counts = warehouse.growing_table("live.validation_counts", _COUNT_COLUMNS, _COUNT_KEY)
 
-    def apply(batch: DataFrame, number: int) -> None:
-        rows = batch.distinct()
+    def apply(arrived: DataFrame, batch: Batch) -> None:
+        rows = arrived.distinct()
         for table in (accepted, held):
-            rows = rows.join(table.lookup(batch, ["row_id"], before=number), "row_id", "left_anti")
-        judged = checkpoint(judge_lap_rows(rows, read_table(spark, source, "sessions")))
+            rows = rows.join(table.lookup(arrived, ["row_id"], before=batch), "row_id", "left_anti")
+        judged = materialize(judge_lap_rows(rows, read_table(spark, source, "sessions")))
         is_accepted = F.col("outcome") == ACCEPTED
         concurrently(
             spark,
-            lambda: accepted.commit(judged.where(is_accepted), number),
-            lambda: held.commit(judged.where(~is_accepted), number),
+            lambda: accepted.commit(judged.where(is_accepted), batch),
+            lambda: held.commit(judged.where(~is_accepted), batch),
         )
         new = judged.select(
             utc_date("loaded_at").alias("load_date"), "outcome", F.lit(1).alias("row_count")
         )
-        totals = union_all([counts.read(before=number), new]).groupBy(*_COUNT_KEY)
-        counts.commit(totals.agg(*sums("row_count")), number)
+        totals = union_all([counts.read(before=batch), new]).groupBy(*_COUNT_KEY)
+        counts.commit(totals.agg(*sums("row_count")), batch)
 
     run_stream(warehouse, "lap_validation", stream_table(spark, source, "laps"), apply, every)
     return counts.read()

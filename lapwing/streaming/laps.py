@@ -14,8 +14,8 @@ from lapwing.registry import job
 from lapwing.session import concurrently
 from lapwing.sources.raw import read_table, stream_table
 from lapwing.sources.schemas import PUBLISHED_COLUMNS, SOURCE_COLUMNS, subset
-from lapwing.sources.scratch import checkpoint
-from lapwing.sources.tables import key_filter
+from lapwing.sources.scratch import materialize
+from lapwing.sources.tables import Batch, key_filter
 from lapwing.sources.warehouse import Warehouse
 from lapwing.streaming.runner import run_stream
 
@@ -39,10 +39,10 @@ def stream_best_lap_upsert(
     table = warehouse.growing_table("live.best_laps", _BEST_LAP_COLUMNS, LAP)
     details = [name for name in _BEST_LAP_COLUMNS if name not in LAP]
 
-    def apply(batch: DataFrame, number: int) -> None:
-        contenders = union_all([batch, table.lookup(batch, LAP, before=number)])
+    def apply(arrived: DataFrame, batch: Batch) -> None:
+        contenders = union_all([arrived, table.lookup(arrived, LAP, before=batch)])
         preference = [-F.col("lap_duration"), "row_id"]
-        table.commit(best_per_key(contenders, LAP, preference, details), number)
+        table.commit(best_per_key(contenders, LAP, preference, details), batch)
 
     published = {name: seconds(raw_millis(name)) for name in _DURATIONS}
     laps = (
@@ -70,23 +70,23 @@ def stream_lap_flags(
     events = warehouse.growing_table("state.flag_events", _EVENT_COLUMNS)
     flags = warehouse.growing_table("live.lap_flags", _FLAG_COLUMNS, CAR)
 
-    def apply(batch: DataFrame, number: int) -> None:
+    def apply(arrived: DataFrame, batch: Batch) -> None:
         concurrently(
             spark,
-            lambda: starts.commit(batch.where("category IS NULL"), number),
-            lambda: events.commit(batch.where("category IS NOT NULL"), number),
+            lambda: starts.commit(arrived.where("category IS NULL"), batch),
+            lambda: events.commit(arrived.where("category IS NOT NULL"), batch),
         )
         inputs = {
             "laps": starts.read(),
             "race_control": events.read(),
             "sessions": read_table(spark, source, "sessions"),
         }
-        if number > 0:
-            touched = checkpoint(batch.select(*CAR).distinct())
+        if batch.number > 0:
+            touched = materialize(arrived.select(*CAR).distinct())
             nearby = key_filter(touched, "session_key")
             inputs = {name: rows.where(nearby) for name, rows in inputs.items()}
             inputs["laps"] = _of_touched_cars(inputs["laps"], touched)
-        flags.commit(Timing.from_frames(**inputs).laps(*FLAGS), number)
+        flags.commit(Timing.from_frames(**inputs).laps(*FLAGS), batch)
 
     laps = stream_table(spark, source, "laps").where(all_present(CAR))
     race_control = stream_table(spark, source, "race_control").where(is_flag_event())

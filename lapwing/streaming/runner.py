@@ -1,7 +1,7 @@
 """Running a stream so that a stop loses nothing and counts nothing twice.
 
 After a stop, Spark hands over the unfinished micro-batch again, with the same rows and number.
-Every step reads its tables as they were *before* that number and commits *under* it. A commit that
+Every step reads its tables as they were *before* that batch and commits *under* it. A commit that
 was finished is then skipped, and one that was not is made from the same inputs as the first time.
 """
 
@@ -9,14 +9,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from lapwing.sources.scratch import hadoop_path, scratch_scope
+from lapwing.sources.tables import Batch
 from lapwing.sources.warehouse import Warehouse
 
+# Spark draws this id when it creates a checkpoint, and sets it on the thread of every micro-batch.
+_QUERY_ID = "sql.streaming.queryId"
+
 
 def run_stream(
     warehouse: Warehouse,
     name: str,
     rows: DataFrame,
-    apply: Callable[[DataFrame, int], None],
+    apply: Callable[[DataFrame, Batch], None],
     every: str | None,
 ) -> None:
     """Pass each micro-batch of `rows` to `apply`, going on from where the last run stopped.
@@ -24,18 +29,21 @@ def run_stream(
     Without `every` this returns once all files that are there have been worked in. With an
     interval such as ``"1 minute"`` it looks for new ones until the query is stopped.
     """
+    spark = warehouse.spark
 
-    def apply_cached(batch: DataFrame, number: int) -> None:
-        # Every batch but the first is also read to look up its keys in the stored tables.
+    def apply_batch(new_rows: DataFrame, number: int) -> None:
+        batch = Batch(spark.sparkContext.getLocalProperty(_QUERY_ID), number)
+        _claim(warehouse, name, batch.query)
         try:
-            apply(batch.persist() if number > 0 else batch, number)
+            with scratch_scope(spark):
+                # Every batch but the first is also read to look up its keys in the stored tables.
+                apply(new_rows.persist() if number > 0 else new_rows, batch)
         finally:
-            batch.unpersist()
+            new_rows.unpersist()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
-        rows.writeStream.foreachBatch(apply_cached)
-        # Batch numbers mean something only to the tables that this checkpoint has fed.
+        rows.writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", warehouse.path(f"checkpoints.{name}"))
         .trigger(**trigger)
         .start()
@@ -44,3 +52,13 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _claim(warehouse: Warehouse, name: str, query: str) -> None:
+    """Tie the stream's tables to one checkpoint: only that can finish a batch left half done."""
+    folder = warehouse.path(f"state.fed_by.{name}.{query}")
+    file_system, claim = hadoop_path(warehouse.spark, folder)
+    if not file_system.exists(claim):
+        if file_system.exists(claim.getParent()):
+            raise ValueError(f"the tables of stream {name} were fed before a checkpoint reset")
+        file_system.mkdirs(claim)

@@ -5,7 +5,7 @@ import pytest
 from lapwing.cli import DATA_QUALITY_FAILURE, main
 from lapwing.registry import all_jobs
 from tests.support.compare import rows_of
-from tests.support.sources import entry, lap, session, write_source
+from tests.support.sources import entry, lap, response, session, write_source
 from tests.support.weekend import weekend_responses
 
 CATALOGUE = Path(__file__).parents[1] / "docs" / "jobs.md"
@@ -28,7 +28,18 @@ def test_reports_run_on_what_the_loads_have_stored(spark, tmp_path, warehouse):
     assert main(["ingest_all_restartable", "--source", source, "--target", warehouse.root]) == 0
     assert main(["race_strategies", "--built", warehouse.root, "--output", output]) == 0
     strategies = rows_of(spark.read.parquet(output), "driver_number", "strategy", "stop_laps")
-    assert strategies == [(1, "SOFT-MEDIUM", "7"), (44, "MEDIUM-HARD", "7")]
+    assert strategies == [
+        (7, "MEDIUM-HARD", "3"),
+        (23, "SOFT-INTERMEDIATE-UNKNOWN", "2,4"),
+        (58, "SOFT", None),
+    ]
+
+
+def test_a_failed_check_fails_the_whole_product(spark, tmp_path, warehouse):
+    source = write_source(tmp_path, api_responses=[response(1, "laps", [lap(1, -1.0)])])
+    arguments = ["landing_to_exports", "--source", source, "--target", warehouse.root]
+    assert main(arguments) == DATA_QUALITY_FAILURE
+    assert spark.read.parquet(f"{warehouse.root}/exports/lap_times.parquet").count() == 1
 
 
 def test_an_instant_is_read_as_utc(source, capsys):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapwing.functions.clock import millis_between, month_name, utc_date, utc_month
 from lapwing.functions.durations import raw_millis, rounded_mean, seconds
-from lapwing.functions.json import array_elements, loose_record, typed_field
+from lapwing.functions.json import array_elements, is_array, loose_records, typed_field
 from tests.support.sessions import session_with
 
 
@@ -55,6 +55,16 @@ def test_only_one_complete_array_is_readable(spark):
     sizes |= dict.fromkeys(broken)
     size = F.array_size(array_elements(F.col("body")))
     assert evaluate(spark, size, "body string", *zip(sizes)) == list(sizes.values())
+    size = F.array_size(loose_records(F.col("body"), {"a": "int"}))
+    assert evaluate(spark, size, "body string", *zip(sizes)) == list(sizes.values())
+    readable = evaluate(spark, is_array(F.col("body")), "body string", *zip(sizes))
+    assert readable == [size is not None for size in sizes.values()]
+
+
+def test_an_element_that_is_no_object_is_a_record_without_fields(spark):
+    body = r'[{"a": 1}, "{\"a\": 2}", [{"a": 3}], 4, "", null, {"a": 5}]'
+    values = loose_records(F.col("body"), {"a": "int"})["a"]
+    assert evaluate(spark, values, "body string", (body,)) == [["1", *[None] * 5, "5"]]
 
 
 @pytest.mark.parametrize(
@@ -63,7 +73,8 @@ def test_only_one_complete_array_is_readable(spark):
         ("int", {"7": 7, "7.0": 7, '"7"': 7, "7.5": None, "3000000000": None, "true": None}),
         ("bigint", {"5000000000": 5_000_000_000, '"n/a"': None, "[1]": None}),
         ("double", {"90.1234": 90.1234, "9e1": 90.0, '"NaN"': None, "1e999": None, "{}": None}),
-        ("boolean", {"true": True, "false": False, '"n/a"': None}),
+        ("double", {'"12f"': None, '"90d"': None, '"0x1p3"': None, '"12.5"': 12.5}),
+        ("boolean", {"true": True, "false": False, '"n/a"': None, '"y"': None, "1": None}),
         ("string", {r'" Åsa\n"': " Åsa\n", '"a<b"': "a<b", '""': "", '{"a": 1}': None}),
         (
             "timestamp",
@@ -81,7 +92,8 @@ def test_only_one_complete_array_is_readable(spark):
 def test_a_field_that_cannot_be_read_is_null(spark, data_type, readings):
     session = session_with(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"})
     readings = {**readings, "null": None}
-    records = session.createDataFrame([(f'{{"a": {text}}}',) for text in readings], "text string")
-    records = records.select(loose_record(F.col("text"), {"a": data_type}).alias("record"))
+    bodies = session.createDataFrame([(f'[{{"a": {text}}}]',) for text in readings], "body string")
+    parsed = loose_records(F.col("body"), {"a": data_type})
+    records = bodies.select(F.explode(parsed).alias("record"))
     values = records.select(typed_field("record.a", data_type)).toArrow()[0].to_pylist()
     assert values == list(readings.values())

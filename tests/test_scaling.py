@@ -10,11 +10,17 @@ from pyspark.sql import DataFrame
 
 from lapwing import Timing
 from lapwing.analysis.pace import session_best_laps
-from lapwing.analysis.tyres import stint_summary, tyre_age
+from lapwing.analysis.ratings import fit_ratings
+from lapwing.analysis.tyres import stint_summary, tyre_age, tyre_degradation
+from lapwing.domain import CAR
 from lapwing.models.laps import MEASURES
 from lapwing.models.sessions import with_session
-from lapwing.settings import SMALL_INPUT_BYTES
+from lapwing.quality.keys import check_foreign_keys
+from lapwing.settings import CROWDED_GROUP_ROWS, SMALL_INPUT_BYTES
+from lapwing.sources import scratch
+from lapwing.sources.landing import parse_responses, read_landing
 from tests.support.sessions import session_with
+from tests.support.sources import lap, write_source
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1, SMALL_INPUT_BYTES.name: 0}
 
@@ -74,3 +80,53 @@ def test_a_crowded_session_is_split_in_a_lookup_join_even_before_an_aggregation(
     cars = joined.groupBy("session_key", "car").sum("count")
     assert len(cars.collect()) == 90_000
     assert "skew=true" in plan_of(cars)
+
+
+def test_millions_of_copies_in_a_small_file_are_reduced_before_they_meet(spark, tmp_path):
+    source = write_source(tmp_path, laps=[lap(1)])
+    folder = tmp_path / "laps.parquet"
+    copies = spark.range(3_000_000).join(spark.read.parquet(str(folder))).drop("id")
+    copies.write.parquet(str(folder), mode="append")
+    assert sum(file.stat().st_size for file in folder.iterdir()) < 1_000_000
+
+    timing = Timing.of(spark, source)
+    assert timing.raw["laps"].where(~timing.raw.crowded(CAR, "laps")).isEmpty()
+    assert timing.laps("lap_duration").count() == 1
+
+
+def test_a_lookup_filters_every_scan_of_a_growing_table(spark, warehouse):
+    table = warehouse.growing_table("live.t", dict.fromkeys(CAR, "bigint"), CAR)
+    for first in range(4):
+        table.commit(spark.range(first, first + 9).select("id", "id").toDF(*CAR))
+    found = table.lookup(spark.range(5, 8).select("id", "id").toDF(*CAR), CAR)
+    plan = plan_of(found, "formatted")
+    assert len(re.findall(r"PushedFilters.*In\(session_key", plan)) == plan.count("ReadSchema") > 1
+    assert found.count() == 3
+
+
+def test_a_body_is_read_once_for_both_records_and_quarantine(spark, source):
+    plan = plan_of(parse_responses(read_landing(spark, source), "pit"), "formatted")
+    assert plan.count("ReadSchema") == 1
+    assert len(re.findall(r"from_json\(MapType\(StringType,ArrayType\(StructType", plan)) == 1
+
+
+def test_inputs_that_several_steps_need_are_reduced_once(spark, source):
+    def tables(rows: DataFrame) -> set[str]:
+        return {Path(file).stem for file in rows.inputFiles()}
+
+    assert "laps" not in tables(check_foreign_keys(spark, source))
+    assert "sessions" not in tables(tyre_degradation(session_with(spark, NO_BROADCAST), source))
+
+
+def test_a_driver_with_very_many_rivals_adds_no_writes_to_the_ratings(spark, monkeypatch):
+    folders, new_folder = [], scratch.new_folder
+
+    def counted(*arguments) -> str:
+        folders.append(new_folder(*arguments))
+        return folders[-1]
+
+    monkeypatch.setattr(scratch, "new_folder", counted)
+    crowding = session_with(spark, {CROWDED_GROUP_ROWS.name: 100})
+    duels = crowding.sql("SELECT 0L driver_a, id driver_b, id % 3 - 1 gap FROM range(1, 2000)")
+    assert fit_ratings(duels, 5).count() == 2000
+    assert len(folders) == 2

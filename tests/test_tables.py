@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 
 from lapwing.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
-from lapwing.sources.tables import GrowingTable, key_filter
+from lapwing.sources.tables import Batch, GrowingTable, key_filter
 from tests.support.compare import rows_of
 from tests.support.stops import stopped_while_writing
 
@@ -51,37 +51,49 @@ def test_a_commit_replaces_all_rows_of_its_keys(warehouse, frame):
     table = warehouse.growing_table("live.t", COLUMNS, ["key"])
     assert rows_of(table.read()) == []
     table.commit(frame((1, "a"), (1, "b"), (2, "c"), (3, "d")))
-    table.commit(frame((1, "e"), (4, "f")), cleared=frame((3, "")))
+    added = table.commit(frame((1, "e"), (4, "f")), Batch("q", 0), cleared=frame((3, "")))
     assert rows_of(table.read()) == [(1, "e"), (2, "c"), (4, "f")]
     assert rows_of(warehouse.read("live.t")) == rows_of(table.read())
-    assert rows_of(table.added_by(1)) == [(1, "e"), (4, "f")]
-    assert rows_of(table.lookup(frame((1, "")), ["key"], before=1)) == [(1, "a"), (1, "b")]
+    assert rows_of(added) == [(1, "e"), (4, "f")]
+    earlier = table.lookup(frame((1, "")), ["key"], before=Batch("q", 0))
+    assert rows_of(earlier) == [(1, "a"), (1, "b")]
 
 
 def test_a_replayed_commit_is_skipped_and_an_older_one_refused(warehouse, frame):
     table = warehouse.growing_table("live.t", COLUMNS)
     for number in (0, 5, 5):
-        table.commit(frame((number, "a")), number)
+        table.commit(frame((number, "a")), Batch("q", number))
     with pytest.raises(ValueError, match="checkpoint reset"):
-        table.commit(frame((0, "a")), 0)
-    assert rows_of(table.read()) == [(0, "a"), (5, "a")]
+        table.commit(frame((0, "a")), Batch("q", 0))
+    table.commit(frame((5, "b")), Batch("another", 5))
+    assert rows_of(table.read()) == [(0, "a"), (5, "a"), (5, "b")]
 
 
 def test_folding_commits_keeps_the_rows_and_the_clearances(warehouse, frame, monkeypatch):
-    monkeypatch.setattr(GrowingTable, "MAX_PARTS", 2)
+    monkeypatch.setattr(GrowingTable, "FOLDED_PARTS", 2)
     table = warehouse.growing_table("live.t", COLUMNS, ["key"])
     table.commit(frame((1, "first"), (2, "first"), (3, "first")))
     table.commit(frame((1, "second")), cleared=frame((2, "")))
-    for value in ("third", "fourth", "fifth"):
-        table.commit(frame((4, value)))
+    for number, value in enumerate(["third", "fourth", "fifth"], start=2):
+        table.commit(frame((4, value)), Batch("q", number))
     expected = [(1, "second"), (3, "first"), (4, "fifth")]
     assert rows_of(table.read()) == expected
-    assert rows_of(table.read(before=4))[-1] == (4, "fourth")
+    assert rows_of(table.read(before=Batch("q", 4)))[-1] == (4, "fourth")
     table.compact()
     assert rows_of(table.read()) == expected
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
 
+def test_a_hundred_commits_rewrite_no_row_more_than_twice(spark, warehouse, frame):
+    table = warehouse.growing_table("live.t", COLUMNS, ["key"])
+    for number in range(100):
+        table.commit(frame((number, "a")))
+    assert table.read().count() == 100
+    assert len({Path(file).parent for file in table.read().inputFiles()}) < 12
+    ever_written = spark.read.parquet(f"{table.path}/*").groupBy("key").count()
+    assert max(rows_of(ever_written, "count")) == (3,)
+
+
 def test_few_keys_are_listed_and_many_are_covered_by_ranges(spark):
     keys = spark.range(100_000)
     few = spark.sql("SELECT explode(array(2L, 4L, 6L, NULL)) AS id")
