@@ -5,13 +5,13 @@ A join on the group alone costs intervals x points, which is quadratic in a crow
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapwing.functions.columns import named, or_zero
 from lapwing.operators.frames import union_all
 from lapwing.operators.ordered import Ordered, following, so_far
-from lapwing.operators.skew import Crowding
+from lapwing.operators.skew import Crowding, join_lookup
 
 
 def join_events(windows: DataFrame, events: DataFrame, key: str, kind: str) -> DataFrame:
@@ -74,3 +74,31 @@ def count_points(
         .groupBy(*intervals.columns)
         .agg(*named(point_count=held, first_point=F.when(held > 0, F.min("_next"))))
     )
+
+
+def greatest_covering(points: DataFrame, ranges: DataFrame) -> DataFrame:
+    """For each of the integer `points` that lies in a range, the greatest value of such a range.
+
+    `ranges` has three columns: both bounds, inclusive, and the value. A range is filed under the
+    leading bits that its bounds share, as in a relational interval tree, and a point looks under
+    each of its own prefixes. So this is an equi-join, however wide the ranges are.
+    """
+    (point,), (low, high, value) = points.columns, ranges.columns
+
+    def prefix(name: str) -> Column:
+        return F.expr(f"IF(_free_bits < 64, shiftright({name}, _free_bits), 0)")
+
+    filed = (
+        ranges.where(F.col(low) <= F.col(high))
+        .groupBy(low, high)
+        .agg(F.max(value).alias(value))
+        .withColumn("_free_bits", F.expr(f"length(bin({low} ^ {high}))"))
+        .withColumn("_prefix", prefix(low))
+    )
+    asking = points.withColumn("_free_bits", F.expr("explode(sequence(1, 64))"))
+    return (
+        join_lookup(asking.withColumn("_prefix", prefix(point)), filed, ["_prefix", "_free_bits"])
+        .where(F.col(point).between(F.col(low), F.col(high)))
+        .groupBy(point)
+        .agg(F.max(value).alias(value))
+    )

@@ -3,11 +3,13 @@
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from lapwing import Timing
 from lapwing.analysis.tyres import stint_summary
 from lapwing.models.laps import MEASURES
+from lapwing.plans.backfill import backfill_to_exports
 from lapwing.plans.build import build_all_layers, gold_driver_season_stats
 from lapwing.plans.export import export_gold_parquet
 from lapwing.plans.extract import extract_key_ranges
@@ -25,7 +27,6 @@ from lapwing.quality.incidents import incident_log
 from lapwing.sources.landing import read_landing
 from lapwing.sources.raw import RawTables
 from lapwing.sources.schemas import PUBLISHED_COLUMNS, RAW_TABLES
-from lapwing.sources.tables import Release
 from tests.support.compare import (
     assert_matches_definition,
     assert_same_table,
@@ -33,7 +34,17 @@ from tests.support.compare import (
     rows_of,
     run_sql,
 )
-from tests.support.sources import add_file, at, entry, event, lap, response, session, write_source
+from tests.support.sources import (
+    add_file,
+    at,
+    entry,
+    event,
+    lap,
+    response,
+    session,
+    stop,
+    write_source,
+)
 from tests.support.stops import stopped_while_writing
 from tests.support.weekend import RACE, weekend_responses, weekend_tables
 
@@ -72,7 +83,7 @@ def test_a_restart_takes_up_only_the_loads_that_are_due(spark, tmp_path, warehou
     laps = warehouse.table("bronze.laps").location()
     add_file(source, "api_responses", [response(51, "sessions", [session(6)])])
     ingest_all_restartable(spark, source, warehouse.root)
-    assert warehouse.read("bronze.sessions").count() == 6
+    assert warehouse.read("bronze.sessions").count() == 5
     assert warehouse.table("bronze.laps").location() == laps
 
 
@@ -86,7 +97,7 @@ def test_the_product_reports_failures_without_losing_rows(spark, tmp_path, wareh
     spoiled = run_product(warehouse, read_landing(spark, source))
     assert not spoiled.passed
     assert [report.passed for report in spoiled.reports] == [True, True, False, True]
-    assert spoiled.exports["lap_times"].count() == 37
+    assert spoiled.exports["lap_times"].count() == 18
 
 
 def test_the_built_layers_can_be_queried_by_name_after_a_stop(spark, tmp_path, warehouse):
@@ -110,15 +121,52 @@ def test_reports_and_exports_reuse_a_build_without_touching_it(
     assert all(laps in file for file in report.inputFiles())
     assert_matches_definition(report, dirty_source, "stint_summary")
 
-    export = Release(spark, str(tmp_path / "export"))
     for _ in range(2):
-        profile = export_gold_parquet(spark, built, export=export.path)
+        profile = export_gold_parquet(spark, built, export=str(tmp_path / "export"))
     assert_matches_definition(profile, dirty_source, "export_gold_parquet")
-    files = {path.name for path in Path(export.location()).glob("*.parquet")}
+    files = {path.name for path in (tmp_path / "export").glob("*.parquet")}
     assert files == {"sessions.parquet", "lap_times.parquet", "driver_season_stats.parquet"}
     assert warehouse.table("gold.gold_lap_times").location() == laps
 
 
+def test_a_plain_read_of_an_export_gives_only_the_latest(spark, tmp_path):
+    export = str(tmp_path / "export")
+    for name, numbers in {"first": [1, 2, 3], "second": [4]}.items():
+        source = write_source(tmp_path / name, laps=list(map(lap, numbers)))
+        export_gold_parquet(spark, source, export=export)
+        exported = spark.read.parquet(f"{export}/lap_times.parquet")
+        assert rows_of(exported, "lap_number") == list(zip(numbers))
+
+
+@pytest.mark.parametrize("stopped_at, writes", [("bronze.laps", 1), ("exports", 4)])
+def test_a_backfill_replaces_whole_ranges_also_after_a_stop(
+    spark, tmp_path, warehouse, stopped_at, writes
+):
+    refetched = [lap(1, 80.0), lap(2, session_key=2), lap(1, session_key=3), lap(1, session_key=9)]
+    # The cut-off body is made up for the test.
+    responses = [
+        response(1, "laps", refetched, min_key=-(2**63), max_key=3),
+        response(2, "laps", None, status=404, min_key=3, max_key=4),
+        response(3, "laps", "[{", min_key=1, max_key=5),
+    ]
+    laps = [lap(1, session_key=key) for key in range(1, 6)]
+    source = write_source(tmp_path, laps=laps, api_responses=responses)
+    with stopped_while_writing(stopped_at, after_writes=writes):
+        backfill_to_exports(spark, source, warehouse.root)
+    changes = backfill_to_exports(spark, source, warehouse.root)
+    assert rows_of(changes, "session_key", "lap_number", "change") == [
+        (1, 1, "updated"),
+        (2, 1, "deleted"),
+        (2, 2, "inserted"),
+        (3, 1, "deleted"),
+        (4, 1, "deleted"),
+        (5, 1, "unchanged"),
+    ]
+    assert warehouse.read("bronze.laps").count() == 3
+    assert spark.read.parquet(f"{warehouse.root}/exports/lap_times.parquet").count() == 3
+    assert rows_of(warehouse.read("monitoring.failed_requests"), "min_key", "max_key") == [(1, 5)]
+
+
 def test_every_row_is_either_published_or_quarantined(spark, dirty_source, warehouse):
     validated_publish(spark, dirty_source, warehouse.root)
     for name in ("sessions", "lap_times"):
@@ -184,11 +232,18 @@ def test_an_increment_rewrites_only_the_sessions_it_touches(spark, tmp_path, war
     shown = ("session_key", "lap_number", "under_vsc")
     laps.apply(raw, late["loaded_at"])
     assert rows_of(laps.table.read(), *shown) == [(1, 1, True), (2, 1, True), (3, 1, False)]
-    for _ in range(2):
-        laps.catch_up(raw)
-    assert rows_of(laps.table.added_by(1), *shown) == [(1, 1, False), (1, 2, True), (3, 1, True)]
+    assert rows_of(laps.apply(raw), *shown) == [(1, 1, False), (1, 2, True), (3, 1, True)]
+    assert laps.apply(raw) is None and laps.apply(raw, late["loaded_at"]) is None
     assert_same_table(laps.table.read().toArrow(), Timing(raw).laps(*MEASURES).toArrow())
-    assert laps.ledger.read().count() == 2
+
+
+def test_rows_that_land_behind_the_newest_applied_one_are_not_lost(spark, tmp_path, warehouse):
+    source = write_source(tmp_path, laps=[lap(1, loaded_at=at(300))])
+    incremental_lap_times(spark, source, warehouse.root)
+    add_file(source, "pit", [stop(1, 21.0, loaded_at=at(240))])
+    add_file(source, "laps", [lap(1, session_key=2, loaded_at=at(300))])
+    laps = incremental_lap_times(spark, source, warehouse.root)
+    assert rows_of(laps, "session_key", "pit_duration") == [(1, "21.000"), (2, None)]
 
 
 def test_increments_resume_after_a_stop_before_the_ledger(spark, dirty_source, warehouse):
@@ -203,11 +258,11 @@ def test_a_late_correction_moves_a_race_to_another_season(spark, tmp_path, wareh
 
     def race_laps() -> list[tuple]:
         stats = incremental_season_stats(spark, source, warehouse.root)
-        return rows_of(stats.where("driver_number = 1"), "year", "total_race_laps")
+        return rows_of(stats.where("driver_number = 7"), "year", "total_race_laps")
 
-    assert race_laps() == [(2023, 0), (2024, 12)]
-    add_file(source, "sessions", [session(RACE, year=2023, loaded_at=at(60))])
-    assert race_laps() == [(2023, 12), (2024, 0)]
+    assert race_laps() == [(2025, 5), (2026, 0)]
+    add_file(source, "sessions", [session(RACE, year=2026, loaded_at=at(60))])
+    assert race_laps() == [(2025, 0), (2026, 5)]
 
 
 def test_the_sample_is_a_tenth_of_each_stratum_with_all_its_rows(spark, dirty_source, warehouse):
@@ -217,7 +272,7 @@ def test_the_sample_is_a_tenth_of_each_stratum_with_all_its_rows(spark, dirty_so
     drawn, sizes = (rows.groupby(stratum, dropna=False).size() for rows in (chosen, sessions))
     assert list(drawn) == [max(1, (size + 5) // 10) for size in sizes]
 
-    keys, copy = tuple(chosen.session_key), warehouse.release("fixtures").location()
+    keys, copy = tuple(chosen.session_key), warehouse.release("fixtures").path
     counts = {}
     for name in RAW_TABLES:
         expected = run_sql(dirty_source, f"FROM {name} WHERE session_key IN {keys}")

@@ -1,19 +1,30 @@
 """The streams end at the batch result, whatever the order of arrival and wherever they stop."""
 
 import random
+import shutil
+from pathlib import Path
 
 import pytest
 
+from lapwing import Timing
+from lapwing.models.laps import MEASURES
+from lapwing.plans.build import gold_driver_season_stats
+from lapwing.plans.ingest import ingest_all_restartable
+from lapwing.plans.publish import quarantine_orphan_laps, validated_publish
 from lapwing.registry import all_jobs
-from lapwing.settings import STREAM_BATCH_BYTES
+from lapwing.settings import SMALL_INPUT_BYTES, STREAM_BATCH_BYTES
+from lapwing.sources.bronze import loaded_tables
+from lapwing.sources.scratch import shared_folder
 from lapwing.streaming.boards import stream_driver_outings
 from lapwing.streaming.ingest import stream_ingest_laps, stream_lap_validation
-from lapwing.streaming.laps import stream_lap_flags
-from tests.support.compare import assert_matches_definition, rows_of
+from lapwing.streaming.laps import stream_best_lap_upsert, stream_lap_flags
+from lapwing.streaming.live import stream_landing_to_published
+from tests.support.compare import assert_matches_definition, assert_same_table, rows_of
 from tests.support.dirty import dirty_tables
 from tests.support.sessions import session_with
-from tests.support.sources import add_file, at, event, lap, response, session, write_source
+from tests.support.sources import add_file, at, entry, event, lap, response, session, write_source
 from tests.support.stops import stopped_while_writing
+from tests.support.weekend import RACE, weekend_responses, weekend_tables
 
 STREAMED_TABLES = ["laps", "race_control", "api_responses"]
 
@@ -21,7 +32,8 @@ STREAMED_TABLES = ["laps", "race_control", "api_responses"]
 @pytest.mark.parametrize(
     "name, stopped_at",
     [
-        ("stream_ingest_laps", "bronze.streamed_laps"),
+        ("stream_ingest_laps", "bronze.laps"),
+        ("stream_landing_to_published", "gold.gold_driver_season_stats"),
         ("stream_best_lap_upsert", "live.best_laps"),
         ("stream_lap_flags", "live.lap_flags"),
         ("stream_track_activity", "live.track_activity"),
@@ -82,7 +94,7 @@ def test_only_the_newest_response_counts_even_if_unreadable(spark, tmp_path, war
     add_file(source, "api_responses", later)
     laps = stream_ingest_laps(spark, source, warehouse.root)
     assert rows_of(laps, "response_id", "position", "lap_number") == [(9, 1, 2)]
-    set_aside = warehouse.read("quarantine.streamed_responses")
+    set_aside = warehouse.read("quarantine.unreadable_laps")
     assert rows_of(set_aside, "response_id", "body") == [(3, "<html>")]
 
 
@@ -96,3 +108,61 @@ def test_every_row_is_routed_to_one_table_once(spark, tmp_path, warehouse):
     assert rows_of(warehouse.read("live.accepted_laps"), "row_id") == [(1,), (4,)]
     held = warehouse.read("quarantine.streamed_laps")
     assert rows_of(held, "row_id", "outcome") == [(2, "bad_lap_number"), (3, "orphan")]
+
+
+def test_a_reset_checkpoint_is_refused_instead_of_losing_a_batch(spark, tmp_path, warehouse):
+    source = write_source(tmp_path, laps=[lap(1)])
+    stream_best_lap_upsert(spark, source, warehouse.root)
+    shutil.rmtree(warehouse.path("checkpoints.best_laps"))
+    add_file(source, "laps", [lap(2)])
+    with pytest.raises(Exception, match="checkpoint reset"):
+        stream_best_lap_upsert(spark, source, warehouse.root)
+
+
+def test_micro_batches_leave_no_scratch_folders(spark, tmp_path, warehouse):
+    for number in range(3):
+        add_file(tmp_path, "api_responses", [response(number, "laps", [lap(number)])])
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    large = session_with(spark, {STREAM_BATCH_BYTES.name: 1, SMALL_INPUT_BYTES.name: 0})
+    assert stream_ingest_laps(large, str(tmp_path), warehouse.root).count() == 3
+    assert set(shared.iterdir()) <= before
+
+
+def test_loads_streams_builds_and_publishers_share_one_warehouse(spark, tmp_path, warehouse):
+    source = write_source(tmp_path, api_responses=weekend_responses())
+    ingest_all_restartable(spark, source, warehouse.root)
+    landed = [lap(1, session_key=RACE), lap(2, -1.0, session_key=RACE), lap(3, session_key=999)]
+    add_file(source, "api_responses", [response(50, "laps", landed)])
+    stream_ingest_laps(spark, source, warehouse.root)
+    for job in (gold_driver_season_stats, validated_publish, quarantine_orphan_laps):
+        job(spark, Timing.from_loads(warehouse), warehouse.root)
+
+    def streamed_laps(table: str) -> list[tuple]:
+        return rows_of(warehouse.read(table).where("driver_number = 1"), "lap_number")
+
+    assert warehouse.read("bronze.laps").count() == 17 + 3
+    assert streamed_laps("gold.gold_lap_times") == [(1,), (2,), (3,)]
+    assert streamed_laps("published.session_laps") == [(1,), (2,)]
+    assert streamed_laps("published.lap_times") == [(1,)]
+
+
+def test_live_gold_follows_late_sessions_and_withdrawn_records(spark, tmp_path, warehouse):
+    first = [response(1, "laps", [lap(1), lap(2)]), response(2, "drivers", [entry("Kit", "Tern")])]
+    source = write_source(tmp_path, **weekend_tables(), api_responses=first)
+
+    def new_drivers_laps() -> list[tuple]:
+        accepted = stream_landing_to_published(spark, source, warehouse.root)
+        full = Timing(loaded_tables(warehouse))
+        built = (full.sessions, full.laps(*MEASURES), full.season_stats())
+        for name, rows in zip(("sessions", "lap_times", "driver_season_stats"), built):
+            assert_same_table(warehouse.read(f"gold.gold_{name}").toArrow(), rows.toArrow())
+        return rows_of(accepted.where("driver_number = 1"), "total_laps")
+
+    assert new_drivers_laps() == []
+    add_file(source, "api_responses", [response(3, "sessions", [session()])])
+    assert new_drivers_laps() == [(2,)]
+    # The error page is made up for the test.
+    later = [response(4, "laps", [], request_id=1), response(5, "drivers", "<html>", request_id=2)]
+    add_file(source, "api_responses", later)
+    assert new_drivers_laps() == []
