@@ -90,21 +90,19 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
         .distinct()
         .withColumn("item", F.xxhash64("item_id", "item_tokens"))
     )
-    item_seeds = _seeds(items.select("item", F.col("item_tokens").alias("tokens")), overlap.masks)
-    item_seeds = item_seeds.where("is_whole").select("item", "seed", *named(item_start="start"))
+    sized = items.select("item", *named(tokens="item_tokens", size=F.size("item_tokens")))
+    item_seeds = _seeds(sized, overlap.masks).where("is_whole")
+    item_seeds = item_seeds.select("item", "size", "seed", *named(item_start="start"))
+    seeds = _seeds(docs.select(_key(), _tokens().alias("tokens")), overlap.masks)
     if item_seeds.count() <= BROADCAST_SEEDS.get(docs.sparkSession):
-        item_seeds = F.broadcast(item_seeds)
-
-    alignment = F.struct("item", (F.col("start") - F.col("item_start")).alias("shift"))
-    hits = staged(
-        _seeds(docs.select(_key(), _tokens().alias("tokens")), overlap.masks)
-        .join(item_seeds, "seed")
-        .groupBy("key")
-        .agg(F.collect_set(alignment).alias("alignments"))
-    )
-    # Only the stretch that the longest item could cover travels with each alignment.
-    longest = items.agg(or_zero(F.max(F.size("item_tokens")))).first()[0]
-    stretch = F.slice("tokens", F.greatest("shift", F.lit(0)) + 1, longest)
+        shared = seeds.join(F.broadcast(item_seeds), "seed")
+    else:
+        shared = joined_to_few(seeds, item_seeds, ["seed"])
+    alignment = F.struct("item", "size", (F.col("start") - F.col("item_start")).alias("shift"))
+    hits = staged(shared.groupBy("key").agg(F.collect_set(alignment).alias("alignments")))
+
+    # Only the stretch that the item would cover travels with each alignment.
+    stretch = F.slice("tokens", F.greatest("shift", F.lit(0)) + 1, F.col("size"))
     aligned = (
         joined_to_few(docs.select(_key(), "text"), hits, ["key"])
         .select("key", "alignments", _tokens().alias("tokens"))
