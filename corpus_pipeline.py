@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-    python corpus_pipeline.py <source folder> <new target folder>
+    python corpus_pipeline.py <source folder> <target folder>
 
 Every stage takes all that the one before it kept, and is stored as Parquet before the next begins.
 The stages treat odd rows as their operators do; see `lapwing.llm`.
@@ -19,8 +19,8 @@ from lapwing.llm.packing import pack
 from lapwing.llm.quality_rules import filter_by_quality
 from lapwing.llm.queries import checked_pieces, read
 from lapwing.session import get_session
-from lapwing.sources.scratch import new_folder
-from lapwing.sources.tables import table_path
+from lapwing.sources.scratch import scratch_scope
+from lapwing.sources.warehouse import Warehouse
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,6 +30,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that repeat an earlier one, and the documents that lose all their words."""
+    # The other columns travel in a struct, where the operator's own cannot replace them.
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     cleaned = remove_similar_lines(docs.select("doc_id", "text", others))
     kept = cleaned.where((F.col("n_removed") == 0) | has_word("text"))
@@ -63,20 +64,23 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Apply all stages to the source's documents, and return the packed pieces.
 
-    Each stage is written to ``<target>/<stage>.parquet``, which must not exist yet. The target is
-    by default a new folder in the cluster's shared checkpoint folder.
+    Each stage becomes the table ``corpus.<stage>`` of the warehouse at `target`, by default a new
+    one in the cluster's shared folder. Stages that it already has are skipped, so a run that was
+    stopped goes on where it was. New documents need a new target.
     """
-    target = target or new_folder(spark, "corpus")
-    docs = read(spark, sf_dir)
+    warehouse, docs = Warehouse(spark, target), read(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(table_path(target, name))
-        docs = read(spark, target, name)
+        table = warehouse.table(f"corpus.{name}")
+        if not table.exists():
+            with scratch_scope(spark):
+                table.replace(stage(spark, docs, sf_dir))
+        docs = table.read()
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("source", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("target", help="new folder for the result of every stage")
+    parser.add_argument("target", help="warehouse for the result of every stage")
     folders = parser.parse_args()
     run(get_session(), folders.source, folders.target)

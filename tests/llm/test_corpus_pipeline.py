@@ -1,18 +1,18 @@
 import pytest
 
 from corpus_pipeline import STAGES, run
-from lapwing.llm.queries import read
 from tests.llm.corpora import Prose, documents
+from tests.support.stops import stopped_while_writing
 
 
 def write_source(folder, docs, items: list[str]) -> str:
     docs.write.parquet(str(folder / "documents.parquet"))
-    benchmark = docs.sparkSession.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    benchmark = docs.sparkSession.createDataFrame(enumerate(items), "item_id long, text string")
     benchmark.write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
+def test_every_stage_takes_effect_once_in_spite_of_a_stop(spark, tmp_path, warehouse):
     prose = Prose(1)
     texts = ["\n".join(prose.text(30) for _ in range(3)) for _ in range(10)]
     item, own = prose.text(20), prose.text(40)
@@ -23,10 +23,15 @@ def test_every_stage_takes_effect(spark, tmp_path):
         f"{prose.text(30)} {prose.edited(item, 1)}",
         f"{own}\n{texts[2].splitlines()[1]}",
     ]
-    docs, target = documents(spark, texts), str(tmp_path / "target")
-    run(spark, write_source(tmp_path, docs, [item]), target)
-
-    stored = [read(spark, target, name) for name, _ in STAGES]
+    docs = documents(spark, texts)
+    source = write_source(tmp_path, docs, [item])
+    with stopped_while_writing("corpus.decontamination"):
+        run(spark, source, warehouse.root)
+    finished = warehouse.table("corpus.near_dedup").location()
+    run(spark, source, warehouse.root)
+    assert warehouse.table("corpus.near_dedup").location() == finished
+
+    stored = [warehouse.read(f"corpus.{name}") for name, _ in STAGES]
     gone = [set(range(len(texts))) - {row.doc_id for row in rows.collect()} for rows in stored]
     assert gone == [{10}, {10, 11}, {10, 11, 12}, {10, 11, 12, 13}, {10, 11, 12, 13}]
     assert all(rows.dtypes == docs.dtypes for rows in stored[:-1])
@@ -34,8 +39,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 
 @pytest.mark.parametrize("rows, left", [(100, {5, None, -(2**63)}), (0, set())])
-def test_odd_rows_and_no_rows(spark, odd, tmp_path, rows, left):
-    target = str(tmp_path / "target")
-    pieces = run(spark, write_source(tmp_path, odd.limit(rows), []), target)
+def test_odd_rows_and_no_rows(spark, odd, tmp_path, warehouse, rows, left):
+    pieces = run(spark, write_source(tmp_path, odd.limit(rows), []), warehouse.root)
     assert {piece.doc_id for piece in pieces.collect()} == left
-    assert all(read(spark, target, name).dtypes == odd.dtypes for name, _ in STAGES[:-1])
+    assert all(warehouse.read(f"corpus.{name}").dtypes == odd.dtypes for name, _ in STAGES[:-1])
