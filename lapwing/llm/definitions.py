@@ -23,7 +23,8 @@ judged AS (
     FROM windows
 ),
 covered AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING)
+        AS removed
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
@@ -51,7 +52,8 @@ windows AS (
 ),
 judged AS (SELECT *, count(*) OVER (PARTITION BY doc_id, passage) > 1 AS repeats FROM windows),
 covered AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 4 PRECEDING) AS repeated
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 4 PRECEDING)
+        AS repeated
     FROM judged
 ),
 totals AS (

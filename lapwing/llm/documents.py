@@ -67,7 +67,7 @@ def has_word(text: ColumnOrName) -> Column:
 
 
 def bind(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with `value` computed once, even if `body` uses it for every array element."""
+    """``body(value)`` with `value` computed once, even if `body` uses it per array element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

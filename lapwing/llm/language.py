@@ -126,8 +126,8 @@ def _predict(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
     rows, buckets, counts = _ngram_counts(texts, model.longest_ngram)
     if model.languages and len(rows):
         firsts = run_bounds(rows)[:-1]
-        evidence = [np.add.reduceat(row[buckets] * counts, firsts) for row in model.log_probabilities]
-        joint = np.column_stack(evidence) + model.log_priors
+        terms = (row[buckets] * counts for row in model.log_probabilities)
+        joint = np.column_stack([np.add.reduceat(one, firsts) for one in terms]) + model.log_priors
         names[rows[firsts]] = np.array(model.languages, dtype=object)[joint.argmax(axis=1)]
         scores[rows[firsts]] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-    return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
+    return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])

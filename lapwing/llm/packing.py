@@ -74,7 +74,7 @@ def pack(
 
     Every `length` must be from 1 to `sequence_tokens`. Lengths are rounded up to one of `sizes`
     equal steps, and only their histogram is collected and planned on. The pieces of a size are
-    numbered by `doc_id` and `start`, in slices if they are many, and take that size's places in turn.
+    numbered by `doc_id` and `start`, in slices if they are many, and take its places in turn.
     """
     if sequence_tokens % sizes:
         raise ValueError("the number of sizes must divide the sequence length")
@@ -104,7 +104,9 @@ def pack(
     return unkeyed(stored.join(places, "piece"), sequence_id="sequence_id", offset="offset")
 
 
-def assemble(packed: DataFrame, padding_id: int, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def assemble(
+    packed: DataFrame, padding_id: int, sequence_tokens: int = SEQUENCE_TOKENS
+) -> DataFrame:
     """One row per sequence: its padded `ids`, `n_tokens` before padding, and its pieces' `offsets`.
 
     A trainer needs the offsets to keep attention from crossing between documents.

@@ -36,7 +36,7 @@ def read(spark: SparkSession, source: str, table: str = "documents") -> DataFram
 
 
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
-    """Every document's language, by a model that has not seen the fifth of them that is held out."""
+    """Every document's language, by a model that has not seen the fifth that is held out."""
     docs = read(spark, source).select("doc_id", "text", "lang", _held_out(0, of=5))
     model = fit_language_model(docs.where("NOT held_out"))
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")

@@ -56,7 +56,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, first_length: int = 4) ->
 
     Returns one row per input row: `doc_id`, `text` without the removed words and the blanks after
     them, `n_words` of the input and `n_removed`. A null text stays null. Texts shorter than a
-    window and rows without an id are left alone, and rows of one id never remove each other's words.
+    window and rows without an id are left alone. Rows of one id never remove each other's words.
     """
     shorter = takewhile(lambda length: length < window, _doubling(first_length))
     levels = [*(_Level(length, np.uint32) for length in shorter), _Level(window, later_only=True)]

@@ -84,7 +84,7 @@ class Encoder:
         self._bounds = np.zeros(1, np.int64)
 
     def _places(self, words: pa.Array) -> np.ndarray:
-        """Where the distinct `words` are among the known ones, after learning those that are new."""
+        """Where the distinct `words` are among the known ones, after learning the new ones."""
         if len(self._known) > _REMEMBERED_WORDS:
             self._forget()
         asked = pc.index_in(self._known, words).fill_null(-1).to_numpy()

@@ -37,12 +37,12 @@ def fit_url_model(
 
     `labelled` has `url` and a boolean `blocked`. Rows with a null are ignored, and repeated ones
     count once. Each class gives up to half of `max_examples`, chosen by hash, and half of the loss.
-    Every step of accelerated gradient descent is one aggregation. Without examples all weights are 0.
+    Each step of accelerated gradient descent is one aggregation. With no example all weights are 0.
     """
     distinct = labelled.select("url", "blocked").dropna().distinct()
     sample = union_all(
-        distinct.where(F.col("blocked") == label).orderBy(F.xxhash64("url")).limit(max_examples // 2)
-        for label in (False, True)
+        distinct.where(label).orderBy(F.xxhash64("url")).limit(max_examples // 2)
+        for label in ("blocked", "NOT blocked")
     )
     features = bind(_parts(F.col("url")), _buckets).alias("buckets")
     # The sample is bounded, and in one partition its steps need no shuffle.
@@ -111,7 +111,8 @@ def _buckets(parts: Column) -> Column:
 
     def of_part(name: str) -> Column:
         marked = F.concat(F.lit("^"), parts[name], F.lit("$"))
-        ngrams = (F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{n}}}))")) for n in _NGRAM_LENGTHS)
+        patterns = (f"(?s)(?=(.{{{length}}}))" for length in _NGRAM_LENGTHS)
+        ngrams = (F.regexp_extract_all(marked, F.lit(pattern)) for pattern in patterns)
         return F.transform(
             F.concat(*ngrams), lambda ngram: F.pmod(F.hash(F.lit(name), ngram), F.lit(_BUCKETS))
         )

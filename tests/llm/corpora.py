@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 # Names that the operators use for their own columns.
-CLASHING = ["row", "key", "variant", "kept", "score", "results", "repeat", "new", "_lookup_key", "a.b"]
+CLASHING = "row key variant kept score results new _repeat _word _lookup_key a.b".split()
 
 _SYLLABLES = "ka lo mi ru te sa no vi é ün".split()
 

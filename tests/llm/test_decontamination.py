@@ -15,7 +15,7 @@ def leaks(text: str, item: str) -> bool:
     own, theirs = (re.findall(r"[^\W_]+", one.lower()) for one in (text, item))
     needed = min(len(theirs), 11)
     for shift in range(-len(theirs), len(own)) if len(theirs) >= 6 else []:
-        same = [0 <= shift + n < len(own) and own[shift + n] == word for n, word in enumerate(theirs)]
+        same = [0 <= at < len(own) and own[at] == word for at, word in enumerate(theirs, shift)]
         if any(sum(same[start : start + 13]) >= needed for start in range(len(same))):
             return True
     return False
@@ -29,7 +29,9 @@ def test_matches_brute_force(session):
         words = prose.edited(prose.choice(items), prose.choice([0, 0, 1, 2, 3, 8])).split()
         return ", ".join(words[prose.choice([0, 0, 1, 9]) :]).upper()
 
-    texts = [f"{prose.text(n % 3 * 7)} {passage()}\n{passage()} {prose.text(n % 2)}" for n in range(150)]
+    texts = [
+        f"{prose.text(n % 3 * 7)} {passage()}\n{passage()} {prose.text(n % 2)}" for n in range(150)
+    ]
     benchmark = session.createDataFrame(list(enumerate(items)), ITEMS)
     found = find_contamination(documents(session, texts), benchmark)
     expected = [[n for n, item in enumerate(items) if leaks(text, item)] for text in texts]
@@ -40,7 +42,8 @@ def test_two_substitutions_are_tolerated_wherever_they_fall_and_three_are_not(sp
     item = [f"w{number}" for number in range(13)]
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
     texts = [" ".join("x" if n in at else word for n, word in enumerate(item)) for at in changes]
-    found = find_contamination(documents(spark, texts), spark.createDataFrame([(0, " ".join(item))], ITEMS))
+    benchmark = spark.createDataFrame([(0, " ".join(item))], ITEMS)
+    found = find_contamination(documents(spark, texts), benchmark)
     expected = [(n, len(at) == 2, 11 if len(at) == 2 else 0) for n, at in enumerate(changes)]
     assert rows_of(found, "doc_id", "contaminated", "matched_tokens") == expected
 
@@ -65,5 +68,6 @@ def test_odd_rows_and_no_rows(spark, odd):
     assert clean.columns == odd.columns
     expected = [row for row in odd_rows() if shared not in (row[1] or "")]
     assert sorted((row[:4] for row in clean.collect()), key=str) == sorted(expected, key=str)
-    assert find_contamination(odd, benchmark.limit(0)).where("NOT contaminated").count() == odd.count()
+    unsuspected = find_contamination(odd, benchmark.limit(0)).where("NOT contaminated")
+    assert unsuspected.count() == odd.count()
     assert find_contamination(odd.limit(0), benchmark).collect() == []

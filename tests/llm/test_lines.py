@@ -25,7 +25,9 @@ def outcome(session, texts: list[str], threshold: str) -> list[tuple]:
     return rows_of(result, "doc_id", "text", "n_lines", "n_removed")
 
 
-@pytest.mark.parametrize("name, threshold", [("spark", "0.8"), ("spark", "0.5"), ("cramped", "0.8")])
+@pytest.mark.parametrize(
+    "name, threshold", [("spark", "0.8"), ("spark", "0.5"), ("cramped", "0.8")]
+)
 def test_matches_brute_force(request, name, threshold):
     prose = Prose(3)
     originals = [prose.text(size) for size in (1, 2, 5, 9, 10, 20, 20, 45, 400)] + ["", " "]

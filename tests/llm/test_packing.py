@@ -16,7 +16,8 @@ from lapwing.llm.queries import packed_pieces, read
 from lapwing.llm.tokens import Encoder
 from tests.llm.corpora import odd_rows
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000", " ", " ", "a", "é", "'s", "1", ".", "<", "<|endoftext|>"]
+BLANKS = "   \n\t\r\x0b\x1c\x85\xa0\u2003\u3000"
+FRAGMENTS = [*BLANKS, "a", "é", "'s", "1", ".", "<", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -22,7 +22,8 @@ def test_nearer_neighbours_weigh_more(spark):
     good, bad = prose.text(200), "buy ### now ### " * 50
     docs = documents(spark, [good, bad, prose.edited(good, 20), prose.edited(bad, 5)])
     model = fit_neighbour_model(docs, spark.createDataFrame([(0, 1), (1, 0)], LABELS))
-    assert rows_of(score_quality(docs, model, 1), "doc_id", "score") == [(0, 1), (1, 0), (2, 1), (3, 0)]
+    nearest = rows_of(score_quality(docs, model, 1), "doc_id", "score")
+    assert nearest == [(0, 1), (1, 0), (2, 1), (3, 0)]
     scores = dict(rows_of(score_quality(docs, model, 2), "doc_id", "score"))
     cosine = float(model.vectors[0] @ model.vectors[1])
     assert scores[0] == pytest.approx(1 / (1 + cosine), abs=1e-3)

@@ -26,8 +26,8 @@ def test_the_query_counts_as_defined_and_tells_junk_from_prose(spark, source):
 
 
 def test_counts_at_the_edges(spark):
-    texts = [None, "", "a a a a a", "a a a a a a", "a b c d e x a b c d e", "é😀\n \n \né😀\r\né😀", "<#>"]
-    docs = documents(spark, texts)
+    texts = [None, "", "a a a a a", "a a a a a a", "a b c d e x a b c d e"]
+    docs = documents(spark, [*texts, "é😀\n \n \né😀\r\né😀", "<#>"])
     expected = defined_counts(docs)
     assert_same_table(judge_quality(docs).select(*expected.column_names).toArrow(), expected)
     assert expected.sort_by("doc_id")["n_repeat_words"].to_pylist() == [0, 0, 0, 6, 10, 0, 0]

@@ -40,10 +40,8 @@ def outcome(result) -> list[tuple]:
 def test_matches_brute_force(request, name, length):
     prose = Prose(1)
     passages = [prose.text(size) for size in (7, 12, 13, 14, 30)] + ["a b " * 10]
-    rows = [
-        (prose.randrange(-50, 50), " ".join(prose.choice([*passages, prose.text(3)]) for _ in range(2)))
-        for _ in range(40)
-    ]
+    texts = (" ".join(prose.choices([*passages, prose.text(3)], k=2)) for _ in range(40))
+    rows = [(prose.randrange(-50, 50), text) for text in texts]
     rows += [(100 + n, prose.edited(passages[4], 1).replace(" ", "\n\t", 3)) for n in range(20)]
     docs = documents(request.getfixturevalue(name), rows)
     assert outcome(remove_repeats(docs, length)) == brute_force(rows, length)

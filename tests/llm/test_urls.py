@@ -6,7 +6,7 @@ LABELLED = "url string, blocked boolean"
 
 
 def test_the_longest_fitting_rule_decides(spark):
-    rules = [Rule(BLOCK, "test"), Rule(ALLOW, "site.test", "/en/"), Rule(BLOCK, "site.test", "/en/")]
+    rules = [Rule(BLOCK, "test"), *(Rule(tied, "site.test", "/en/") for tied in (ALLOW, BLOCK))]
     cases = {
         "https://A.Site.TEST/en/X?q=/y#z": ("a.site.test", "/en/X", "site.test/en/", ALLOW),
         "https://site.test/EN/": ("site.test", "/EN/", "test/", BLOCK),
@@ -18,7 +18,8 @@ def test_the_longest_fitting_rule_decides(spark):
         "": ("", "", None, ALLOW),
         None: ("", "", None, ALLOW),
     }
-    pages = spark.createDataFrame([(url, *CLASHING, "x") for url in cases], ["url", *CLASHING, "host"])
+    extras = [*CLASHING, "host"]
+    pages = spark.createDataFrame([(url, *extras) for url in cases], ["url", *extras])
     untaught = fit_url_model(spark.createDataFrame([(None, True), ("a", None)], LABELLED))
     judged = judge_urls(pages.union(pages), untaught, rules).collect()
     assert len(judged) == 2 * len(cases)
@@ -41,5 +42,5 @@ def test_the_model_recognises_unseen_hosts_and_paths(spark):
     rows = [labelled(number) for number in range(700)]
     weights = fit_url_model(spark.createDataFrame(rows[:500], LABELLED), max_examples=400)
     judged = judge_urls(spark.createDataFrame(rows[500:], LABELLED), weights)
-    right = [blocked == (verdict == BLOCK) for blocked, verdict in rows_of(judged, "blocked", "verdict")]
+    right = [row.blocked == (row.verdict == BLOCK) for row in judged.collect()]
     assert sum(right) >= 0.98 * len(right)
