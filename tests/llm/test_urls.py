@@ -1,6 +1,5 @@
 from lapwing.llm.urls import ALLOW, BLOCK, Rule, fit_url_model, judge_urls
 from tests.llm.corpora import CLASHING, Prose
-from tests.support.compare import rows_of
 
 LABELLED = "url string, blocked boolean"
 
