@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lapwing.definitions import definition
-from lapwing.sources.schemas import SOURCE_COLUMNS
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -26,11 +25,9 @@ def run_sql(source: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a source folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in SOURCE_COLUMNS:
-            path = Path(source) / f"{name}.parquet"
+        for path in Path(source).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            if path.exists():
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
