@@ -40,7 +40,7 @@ def fit_language_model(
     """Learn from the whole `text` of every row that has a `lang` and a letter.
 
     Repeated rows count as often as they come. Each task sums its counts before the shuffle, so a
-    dominant language costs no more than a rare one.
+    dominant language costs no more than a rare one. More than `MAX_LANGUAGES` are refused.
     """
     examples = labelled.select("lang", "text").where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")

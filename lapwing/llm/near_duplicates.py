@@ -3,7 +3,7 @@
 Exact copies are merged first. Distinct texts that agree in a whole band of their signatures share
 a bucket, and every link within a bucket is verified on the texts, without listing its pairs:
 
-1. Each member is compared with the bucket's earliest. That joins a group of near copies in
+1. Each member is compared with the bucket's pivot. That joins a group of near copies in
    linear work, however large it is.
 2. Where members still belong to different classes, those outside the bucket's largest class are
    compared with all the others, in tiles of bounded size. So no link is lost that could join two.
@@ -25,7 +25,7 @@ from lapwing.llm.probminhash import Bag, signatures, similarity, upper_bounds
 from lapwing.llm.sieve import sift
 from lapwing.llm.text import Bags, Words, text_blocks
 from lapwing.operators.components import with_component
-from lapwing.operators.frames import union_all
+from lapwing.operators.frames import best_per_key, union_all
 from lapwing.operators.skew import join_lookup
 from lapwing.settings import SHUFFLE_PARTITIONS, Setting
 
@@ -121,13 +121,14 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
 def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The `component` of every `node` that shares a bucket with another."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    pivots = (
-        entries.groupBy("bucket")
-        .agg(*named(pivot=F.min("node"), size=F.count("*")))
-        .where("size > 1")
-    )
-    members = staged(join_lookup(entries, pivots, ["bucket"]))
-    candidates = staged(nodes.select(*DOCUMENT, "node", "load").join(members, "node", "left_semi"))
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = staged(join_lookup(entries, sizes, ["bucket"]))
+    # The pivot is the member that meets the most texts in all. In a group of edited copies that
+    # is their original, which may be the only text that they are all near to.
+    reach = members.groupBy("node").agg(F.sum("size").alias("reach"))
+    candidates = staged(nodes.select(*DOCUMENT, "node", "load").join(reach, "node"))
+    pivots = best_per_key(members.join(candidates, "node"), ["bucket"], ["reach", "node"], ["node"])
+    members = staged(join_lookup(members, pivots.toDF("bucket", "pivot"), ["bucket"]))
     texts, _ = sift(texts, candidates, DOCUMENT)
     texts = staged(once_each(texts).join(candidates, DOCUMENT).select("node", "text"))
 

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from lapwing.llm import near_duplicates
 from lapwing.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
 from lapwing.llm.probminhash import signatures, similarity, upper_bounds
 from tests.llm.corpora import Prose, documents, odd_rows, split
@@ -64,6 +65,20 @@ def test_matches_brute_force(session):
     assert rows_of(near_duplicate_classes(documents(session, texts))) == brute_force(texts)
 
 
+def test_copies_that_are_near_only_to_a_late_original_need_no_tiles(spark, monkeypatch):
+    prose, tiles, deal = Prose(4), [], near_duplicates._tiles
+
+    def counted(members):
+        tiles.append(deal(members).count())
+        return deal(members)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted)
+    original = prose.text(160)
+    texts = [*(prose.edited(original, 3) for _ in range(2000)), original]
+    assert set(rows_of(near_duplicate_classes(documents(spark, texts)), "cluster_id")) == {(0,)}
+    assert tiles == [0]
+
+
 def test_odd_rows_and_no_rows(odd):
     classes = near_duplicate_classes(odd).collect()
     assert len(classes) == len(odd_rows())
