@@ -70,5 +70,14 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match `pattern`. They come from the JVM as one text, not one call each."""
+    file_system, path = hadoop_path(spark, pattern)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path))
+    if paths is None:
+        return []
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
+
+
 def _is_single_machine(master: str) -> bool:
     return master == "local" or master.startswith("local[")

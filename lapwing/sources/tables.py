@@ -20,7 +20,7 @@ from lapwing.operators.frames import constant_rows, union_all
 from lapwing.operators.skew import join_lookup
 from lapwing.session import concurrently
 from lapwing.sources.schemas import ddl
-from lapwing.sources.scratch import hadoop_path
+from lapwing.sources.scratch import glob, hadoop_path
 
 # False in the stored rows that only clear their key.
 PRESENT = "_present"
@@ -83,10 +83,9 @@ class _Folders:
         return current[::-1]
 
     def _complete(self) -> list[_Part]:
-        file_system, markers = hadoop_path(self.spark, f"{self.path}/*/{_MARKER}")
         parts = []
-        for marker in file_system.globStatus(markers) or []:
-            name = marker.getPath().getParent().getName()
+        for marker in glob(self.spark, f"{self.path}/*/{_MARKER}"):
+            name = marker.split("/")[-2]
             if found := _FOLDER_NAME.fullmatch(name):
                 batch = found[3] and Batch(found[4], int(found[3]))
                 parts.append(_Part(int(found[1]), int(found[2]), f"{self.path}/{name}", batch))

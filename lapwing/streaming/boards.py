@@ -13,8 +13,8 @@ from lapwing.operators.frames import union_all
 from lapwing.operators.ordered import Ordered, before, so_far
 from lapwing.operators.skew import crowded_groups
 from lapwing.registry import job
-from lapwing.sources.raw import stream_table
-from lapwing.sources.tables import Batch
+from lapwing.sources.raw import RawTables, stream_table
+from lapwing.sources.tables import Batch, key_filter
 from lapwing.sources.warehouse import Warehouse
 from lapwing.streaming.runner import run_stream
 
@@ -159,7 +159,8 @@ def stream_fastest_lap_board(
     board = warehouse.growing_table("live.fastest_laps", _BOARD_COLUMNS, [CIRCUIT])
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
-        laps = Timing.of(spark, source).races().with_session(arrived, *_BOARD)
+        nearby = RawTables.read(spark, source).where(key_filter(arrived, "session_key"))
+        laps = Timing(nearby).races().with_session(arrived, *_BOARD)
         board.commit(fastest_drivers(union_all([laps, board.read(before=batch)])), batch)
 
     timed = _valid_laps(spark, source).select(*LAP, "lap_duration").dropna()

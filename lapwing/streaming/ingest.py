@@ -76,7 +76,8 @@ def stream_lap_validation(
         rows = arrived.distinct()
         for table in (accepted, held):
             rows = rows.join(table.lookup(arrived, ["row_id"], before=batch), "row_id", "left_anti")
-        judged = materialize(judge_lap_rows(rows, read_table(spark, source, "sessions")))
+        sessions = read_table(spark, source, "sessions").where(key_filter(arrived, "session_key"))
+        judged = materialize(judge_lap_rows(rows, sessions))
         is_accepted = F.col("outcome") == ACCEPTED
         concurrently(
             spark,
