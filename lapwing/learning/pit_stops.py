@@ -23,10 +23,11 @@ def laps_with_wear(timing: Timing) -> DataFrame:
     """Laps with their compound, flags, whether the car `stopped` after them, and `laps_on_tyres`.
 
     That is the tyre age made proof against lost rows: it goes by lap numbers, and also starts
-    anew where the compound changes without a pit-out lap.
+    anew where the compound changes, or after a stop was booked, without a pit-out lap.
     """
     laps = timing.lap_order.add(
-        timing.laps("compound", "is_pit_out_lap", *FLAGS),
+        timing.laps("compound", "is_pit_out_lap", "pit_duration", *FLAGS),
+        last_stop=previous(F.expr("nvl2(pit_duration, lap_number, NULL)")),
         compound_before=previous("compound"),
         next_pit_out=following(F.expr("IF(is_pit_out_lap, lap_number, NULL)")),
     )
@@ -36,7 +37,7 @@ def laps_with_wear(timing: Timing) -> DataFrame:
         "compound",
         *FLAGS,
         "next_pit_out - 1 <=> lap_number AS stopped",
-        "lap_number - fitted_on + 1 AS laps_on_tyres",
+        "lap_number - greatest(fitted_on, last_stop) + 1 AS laps_on_tyres",
     )
 
 

@@ -20,7 +20,7 @@ from lapwing.learning.strategy import (
 )
 from lapwing.learning.tyre_profiles import SHARES, cluster_tyre_profiles, with_cluster
 from lapwing.session import concurrently
-from lapwing.sources.schemas import RAW_TABLES
+from lapwing.sources.schemas import RANGED_TABLES, RAW_TABLES
 from tests.support.compare import assert_same_table, defined_rows, run_sql
 from tests.support.sources import lap, session, stint, write_source
 
@@ -63,6 +63,18 @@ def assert_rows_are(result: pa.Table, source: str, name: str) -> None:
     assert_same_table(result.select(result.column_names[:-1]), defined_rows(source, name))
 
 
+def error_over_baseline(laps: pd.DataFrame) -> float:
+    actual = laps.actual_seconds.astype(float)
+    error, baseline = ((actual - laps[f"{of}_seconds"]).abs() for of in ("predicted", "baseline"))
+    return error.mean(skipna=False) / baseline.mean()
+
+
+def area_under_curve(laps: pd.DataFrame) -> float:
+    stops = laps.stopped.sum()
+    ordered_pairs = laps.stop_probability.rank()[laps.stopped].sum() - stops * (stops + 1) / 2
+    return ordered_pairs / (stops * (len(laps) - stops))
+
+
 def test_forecasts_beat_the_opening_laps_without_seeing_later_ones(source, run_twice):
     slower_targets = f"""
         SELECT laps.* REPLACE (lap_duration + if(actual_seconds > 0, 0.01, 0) AS lap_duration)
@@ -71,9 +83,7 @@ def test_forecasts_beat_the_opening_laps_without_seeing_later_ones(source, run_t
     assert_rows_are(result, source, "forecast_targets")
 
     laps = result.to_pandas()
-    actual = laps.actual_seconds.astype(float)
-    error, baseline = ((actual - laps[f"{of}_seconds"]).abs() for of in ("predicted", "baseline"))
-    assert error.mean(skipna=False) < 0.5 * baseline.mean()
+    assert error_over_baseline(laps) < 0.5
     both = laps.merge(altered.to_pandas(), on=[*LAP, "baseline_seconds"])
     assert len(both) > 0.99 * len(laps)
     assert list(both.predicted_seconds_x) == pytest.approx(list(both.predicted_seconds_y))
@@ -88,13 +98,22 @@ def test_stop_probabilities_rank_stops_high_without_seeing_later_laps(source, ru
 
     laps, altered = result.to_pandas(), altered.to_pandas()
     assert laps.stop_probability.between(0, 1).all()
-    stops = laps.stopped.sum()
-    ordered_pairs = laps.stop_probability.rank()[laps.stopped].sum() - stops * (stops + 1) / 2
-    assert ordered_pairs / (stops * (len(laps) - stops)) > 0.9
+    assert area_under_curve(laps) > 0.9
     changes = (altered.stop_probability - laps.stop_probability).abs()
     assert changes[laps.lap_number <= 20].max(skipna=False) < 1e-6 < changes.max()
 
 
+def test_both_forecasts_hold_up_when_a_third_of_every_race_is_torn_out(spark, source, tmp_path):
+    moved = "if(hash(row_id) % 3 = 0, (SELECT mode(session_key) FROM laps), session_key)"
+    tables = {
+        name: run_sql(source, f"SELECT * REPLACE ({moved} AS session_key) FROM {name}").to_pylist()
+        for name in RANGED_TABLES
+    }
+    torn = write_source(tmp_path, sessions=run_sql(source, "FROM sessions").to_pylist(), **tables)
+    assert error_over_baseline(predict_lap_times(spark, torn).toPandas()) <= 0.75
+    assert area_under_curve(predict_pit_stops(spark, torn).toPandas()) >= 0.83
+
+
 def test_compounds_are_mostly_right_without_seeing_the_recorded_ones(source, run_twice):
     all_wet = f"""
         SELECT * REPLACE (if(session_key IN ({LATER_SESSIONS}), 'WET', compound) AS compound)
