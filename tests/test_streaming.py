@@ -2,7 +2,6 @@
 
 import random
 import shutil
-from pathlib import Path
 
 import pytest
 
@@ -13,8 +12,8 @@ from lapwing.plans.ingest import ingest_all_restartable
 from lapwing.plans.publish import quarantine_orphan_laps, validated_publish
 from lapwing.registry import all_jobs
 from lapwing.settings import SMALL_INPUT_BYTES, STREAM_BATCH_BYTES
+from lapwing.sources import scratch
 from lapwing.sources.bronze import loaded_tables
-from lapwing.sources.scratch import shared_folder
 from lapwing.streaming.boards import stream_driver_outings
 from lapwing.streaming.ingest import stream_ingest_laps, stream_lap_validation
 from lapwing.streaming.laps import stream_best_lap_upsert, stream_lap_flags
@@ -119,14 +118,14 @@ def test_a_reset_checkpoint_is_refused_instead_of_losing_a_batch(spark, tmp_path
         stream_best_lap_upsert(spark, source, warehouse.root)
 
 
-def test_micro_batches_leave_no_scratch_folders(spark, tmp_path, warehouse):
+def test_micro_batches_leave_no_scratch_folders(spark, tmp_path, warehouse, monkeypatch):
     for number in range(3):
         add_file(tmp_path, "api_responses", [response(number, "laps", [lap(number)])])
-    shared = Path(shared_folder(spark).removeprefix("file:"))
-    before = set(shared.iterdir())
+    shared = tmp_path / "shared"
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(shared))
     large = session_with(spark, {STREAM_BATCH_BYTES.name: 1, SMALL_INPUT_BYTES.name: 0})
     assert stream_ingest_laps(large, str(tmp_path), warehouse.root).count() == 3
-    assert set(shared.iterdir()) <= before
+    assert list(shared.iterdir()) == []
 
 
 def test_loads_streams_builds_and_publishers_share_one_warehouse(spark, tmp_path, warehouse):
