@@ -23,11 +23,13 @@ from lapwing.llm.documents import (
     has_word,
     identified_texts,
     keyed,
+    once_each,
     staged,
     unkeyed,
     words,
 )
 from lapwing.llm.prefix_filter import LINE, SLOTS
+from lapwing.llm.sieve import sift
 from lapwing.llm.text import Words, text_blocks
 from lapwing.operators.frames import union_all
 from lapwing.operators.skew import join_lookup
@@ -179,10 +181,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFr
         .groupBy(*DOCUMENT)
         .agg(F.collect_set("line").alias("numbers"))
     )
+    texts, _ = sift(texts, wanted, DOCUMENT)
     lines = staged(
-        texts.join(wanted, DOCUMENT)
-        .withColumn("repeat", F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy("variant")))
-        .where("repeat = 1")
+        once_each(texts)
+        .join(wanted, DOCUMENT)
         .select(*DOCUMENT, "numbers", F.split("text", "\n").alias("lines"))
         .select(*DOCUMENT, "lines", F.explode_outer("numbers").alias("line"))
         .select(*named(key=F.struct(*LINE), text=F.get("lines", "line")))
