@@ -62,7 +62,12 @@ def lap_facts(
     elif needs_flags:
         entries["race_control"] = _flag_hits(entries["laps"], raw["race_control"], sessions, by_car)
 
+    # Likewise, only few sessions can sort out orphans before the shuffle without one of their own.
+    drop_orphans_early = not keep_orphans and is_small(raw["sessions"])
+
     def fold_laps(rows: DataFrame, in_order: Ordered) -> DataFrame:
+        if not keep_orphans and not drop_orphans_early:
+            rows = _without_orphans(rows, in_order, entries["laps"], sessions)
         rows = in_order.add(rows, **running).where("unnumbered IS NOT true")
         if events_join_laps:
             rows = with_session(rows, sessions, "date_end", how="left")
@@ -71,7 +76,7 @@ def lap_facts(
         return rows.groupBy(*LAP).agg(*per_lap).where("driven").drop("driven")
 
     rows = union_all(entries.values())
-    if not keep_orphans:
+    if drop_orphans_early:
         rows = with_session(rows, sessions, how="left_semi")
     return by_car.apply(rows, fold_laps)
 
@@ -105,6 +110,16 @@ def _stints(stints: DataFrame) -> DataFrame:
     return stint_starts(stints).select(*LAP, "row_id", "lap_end", compound)
 
 
+def _without_orphans(
+    rows: DataFrame, in_order: Ordered, versions: DataFrame, sessions: DataFrame
+) -> DataFrame:
+    """The entries of `sessions`. Only the cars' keys travel to them; the entries stay in place."""
+    if in_order.crowded:
+        return with_session(rows, sessions, how="left_semi")
+    cars = with_session(versions.select(*CAR).distinct(), sessions, how="left_semi")
+    return rows.join(cars.hint("shuffle_hash"), CAR)
+
+
 def _flag_hits(
     versions: DataFrame, race_control: DataFrame, sessions: DataFrame, by_car: Ordered
 ) -> DataFrame:

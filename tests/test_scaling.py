@@ -14,6 +14,7 @@ from lapwing.analysis.ratings import fit_ratings
 from lapwing.analysis.tyres import stint_summary, tyre_age, tyre_degradation
 from lapwing.domain import CAR
 from lapwing.models.laps import MEASURES
+from lapwing.models.runs import laps_with_pace
 from lapwing.models.sessions import with_session
 from lapwing.quality.keys import check_foreign_keys
 from lapwing.settings import CROWDED_GROUP_ROWS, SMALL_INPUT_BYTES
@@ -48,8 +49,10 @@ def test_runs_take_one_shuffle_and_one_sort_from_the_raw_tables(spark, source):
     assert "Join" not in plan_of(runs)
 
 
-def test_whole_laps_are_shuffled_once_even_if_nothing_can_be_broadcast(spark, source):
-    laps = Timing.of(session_with(spark, NO_BROADCAST), source).laps(*MEASURES)
+@pytest.mark.parametrize("races_only", [False, True])
+def test_whole_laps_are_shuffled_once_even_if_nothing_can_be_broadcast(spark, source, races_only):
+    timing = Timing.of(session_with(spark, NO_BROADCAST), source)
+    laps = laps_with_pace(timing.races()) if races_only else timing.laps(*MEASURES)
     shuffled = re.findall(r"Exchange\nInput.*", plan_of(laps, "formatted"))
     assert sum("lap_duration" in columns for columns in shuffled) == 1
     assert not re.search("Broadcast|Cartesian", plan_of(laps))
