@@ -5,7 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 _END_MARKER = "lapwing: end of body"
 
 # How a field of a `loose_record` is read as each declared type. Spark's own casts would also take
@@ -87,11 +91,15 @@ def _whole_array(body: Column, element_type: str) -> Column:
     """The body as an array of this type, or null.
 
     The parser stops after the first value it finds. A marker placed behind the body makes it
-    read on, so that trailing text is noticed too.
+    read on, so that trailing text is noticed too. It may also read on after an error within a
+    field, and only tells so by `damage`.
     """
-    framed = F.concat(F.lit('{"body":'), body, F.lit(f',"{_END_MARKER}":[]}}'))
-    parsed = F.from_json(framed, f"map<string, array<{element_type}>>", _STRICT)
+
+    def is_whole(frame: Column) -> Column:
+        return frame[_END_MARKER] & frame["damage"].isNull() & (F.size(frame["values"]) == 1)
+
+    framed = F.concat(F.lit('{"values":['), body, F.lit(f'],"{_END_MARKER}":true}}'))
+    schema = f"values array<array<{element_type}>>, `{_END_MARKER}` boolean, damage string"
     # Filtering a one-element array looks at the parsed value twice without parsing it twice.
-    keys = F.lit(["body", _END_MARKER])
-    whole = F.filter(F.array(parsed), lambda frame: F.map_keys(frame) == keys)
-    return F.get(whole, 0)["body"]
+    whole = F.filter(F.array(F.from_json(framed, schema, _STRICT)), is_whole)
+    return F.get(whole, 0)["values"][0]

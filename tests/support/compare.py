@@ -1,6 +1,8 @@
 """Comparing a job's result with expected rows, or with its definition in plain SQL."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from decimal import Decimal
 from pathlib import Path
 
@@ -21,6 +23,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     ]
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def run_sql(source: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a source folder."""
     with duckdb.connect() as database:

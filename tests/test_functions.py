@@ -1,3 +1,4 @@
+import json
 import random
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
@@ -61,6 +62,21 @@ def test_only_one_complete_array_is_readable(spark):
     assert readable == [size is not None for size in sizes.values()]
 
 
+def test_a_damaged_body_is_readable_exactly_if_it_is_still_json(spark):
+    # Made up for the test: one body, damaged in thousands of ways.
+    rng, whole = random.Random(0), r'[{"a": [1, {"x": "y"}], "b": "\u00e9"}, {"b": {"x": 2.5}}, {}]'
+    sizes = {}
+    for _ in range(4000):
+        place = rng.randrange(len(whole))
+        body = whole[:place] + rng.choice('[]{},:"\\\n x1') + whole[place + rng.randrange(3) :]
+        try:
+            sizes[body] = len(json.loads(body))
+        except ValueError:
+            sizes[body] = None
+    size = F.array_size(loose_records(F.col("body"), {"a": "int", "b": "string"}))
+    assert dict(zip(sizes, evaluate(spark, size, "body string", *zip(sizes)))) == sizes
+
+
 def test_an_element_that_is_no_object_is_a_record_without_fields(spark):
     body = r'[{"a": 1}, "{\"a\": 2}", [{"a": 3}], 4, "", null, {"a": 5}]'
     values = loose_records(F.col("body"), {"a": "int"})["a"]

@@ -1,8 +1,6 @@
 """The properties of the physical plans that large data depends on."""
 
-import io
 import re
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import pytest
@@ -20,6 +18,7 @@ from lapwing.quality.keys import check_foreign_keys
 from lapwing.settings import CROWDED_GROUP_ROWS, SMALL_INPUT_BYTES
 from lapwing.sources import scratch
 from lapwing.sources.landing import parse_responses, read_landing
+from tests.support.compare import plan_of
 from tests.support.sessions import session_with
 from tests.support.sources import lap, write_source
 
@@ -31,12 +30,6 @@ def source(data_dir) -> str:
     return str(data_dir / "sf0.001")
 
 
-def plan_of(rows: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
-
-
 def shuffle_keys(rows: DataFrame) -> list[list[str]]:
     shuffles = re.findall(r"Exchange hashpartitioning\((.*)\)", plan_of(rows))
     return [re.findall(r"(\w+)#", keys) for keys in shuffles]
@@ -110,7 +103,7 @@ def test_a_lookup_filters_every_scan_of_a_growing_table(spark, warehouse):
 def test_a_body_is_read_once_for_both_records_and_quarantine(spark, source):
     plan = plan_of(parse_responses(read_landing(spark, source), "pit"), "formatted")
     assert plan.count("ReadSchema") == 1
-    assert len(re.findall(r"from_json\(MapType\(StringType,ArrayType\(StructType", plan)) == 1
+    assert len(re.findall(r"StructField\(values,ArrayType\(ArrayType\(StructType", plan)) == 1
 
 
 def test_inputs_that_several_steps_need_are_reduced_once(spark, source):
