@@ -3,10 +3,10 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapwing.functions.columns import named
+from lapwing.functions.columns import named, or_zero
 from lapwing.llm.documents import bind, has_word, or_empty, staged, words
 from lapwing.llm.sieve import without_few
 from lapwing.operators.skew import join_lookup
@@ -17,8 +17,9 @@ REPEAT_WINDOW = 5
 
 
 class Rule(NamedTuple):
-    """A signal, as SQL over the counts of `measure`, that must not stray far from its quartiles."""
+    """A signal that must not stray far from its quartiles."""
 
+    # SQL over the counts of `measure`, never below 0.
     signal: str
     # Stands in for a smaller distance between the quartiles, which is 0 where most texts score 0.
     least_spread: float
@@ -34,6 +35,8 @@ RULES = {
 }
 
 _GROUP = ["lang", "source"]
+# Neighbouring buckets of a sketch differ by this factor.
+_BUCKET_RATIO = 1.005
 
 
 def measure(text: Column) -> Column:
@@ -132,17 +135,34 @@ def _verdicts(
 def _quartiles(measured: DataFrame, rules: Mapping[str, Rule], min_group_size: int) -> DataFrame:
     """Per `group`, the `quartiles` of every signal at the finest level that has enough texts.
 
-    Each task sums its rows up in Greenwald-Khanna sketches, and only those are shuffled and merged.
+    A sketch counts values in logarithmic buckets (Masson, Rim and Lee, "DDSketch", VLDB 2019).
+    Sketches merge by adding counts, bucket by bucket: across tasks, then across sources and
+    languages. So a dominant source crowds no task, and the order of the rows changes nothing.
     """
     signals = {"n_words": "n_words", **{name: rule.signal for name, rule in rules.items()}}
-    sketched = {
-        name: F.percentile_approx(F.expr(signal), [0.25, 0.5, 0.75], 1000)
-        for name, signal in signals.items()
-    }
-    levels = staged(
+    values = (F.expr(signal).cast("double").alias(name) for name, signal in signals.items())
+    bucket = or_zero(F.pow(_BUCKET_RATIO, F.round(F.log(_BUCKET_RATIO, "value"))))
+    sketches = (
         measured.where("NOT base_failed")
-        .rollup(*_GROUP)
-        .agg(*named(level=F.grouping_id(), size=F.count("*"), of=F.struct(*named(**sketched))))
+        .select(*_GROUP, *values)
+        .unpivot(_GROUP, list(signals), "signal", "value")
+        .groupBy(*_GROUP, "signal", bucket.alias("value"))
+        .count()
+    )
+    cell = ["signal", "value"]
+    merged = sketches.groupingSets(
+        [[*cell, *_GROUP[:depth]] for depth in range(len(_GROUP) + 1)], *cell, *_GROUP
+    ).agg(*named(level=F.grouping_id(), count=F.sum("count")))
+
+    sketch = Window.partitionBy("level", *_GROUP, "signal")
+    size, up_to_here = (F.sum("count").over(span) for span in (sketch, sketch.orderBy("value")))
+    marks = (F.min(F.when(F.col("share") >= share, F.col("value"))) for share in (0.25, 0.5, 0.75))
+    levels = staged(
+        merged.withColumns({"size": size, "share": up_to_here / size})
+        .groupBy("level", *_GROUP, "signal", "size")
+        .agg(F.array(*marks).alias("marks"))
+        .groupBy("level", *_GROUP, "size")
+        .agg(F.map_from_entries(F.collect_list(F.struct("signal", "marks"))).alias("of"))
     )
     large = levels.withColumn("of", F.when(F.col("size") >= min_group_size, F.col("of")))
     languages = large.where("level = 1").select(*named(language="lang", of_language="of"))
