@@ -258,11 +258,11 @@ def test_a_late_correction_moves_a_race_to_another_season(spark, tmp_path, wareh
 
     def race_laps() -> list[tuple]:
         stats = incremental_season_stats(spark, source, warehouse.root)
-        return rows_of(stats.where("driver_number = 7"), "year", "total_race_laps")
+        return rows_of(stats.where("driver_number = 58"), "year", "total_race_laps")
 
-    assert race_laps() == [(2025, 5), (2026, 0)]
+    assert race_laps() == [(2025, 2), (2026, 0)]
     add_file(source, "sessions", [session(RACE, year=2026, loaded_at=at(60))])
-    assert race_laps() == [(2025, 0), (2026, 5)]
+    assert race_laps() == [(2025, 0), (2026, 2)]
 
 
 def test_the_sample_is_a_tenth_of_each_stratum_with_all_its_rows(spark, dirty_source, warehouse):
