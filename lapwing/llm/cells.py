@@ -5,7 +5,7 @@ records that a task sends to one cell travel as a single row: a compressed Arrow
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -31,7 +31,6 @@ CELL_RECORDS = Setting("spark.lapwing.llm.cellRecords", 1_000_000)
 FAN_OUT = Setting("spark.lapwing.llm.fanOut", 512)
 
 _CELLS_PER_CORE = 4
-_GATHERED_RECORDS = 500_000
 
 
 class Cells(NamedTuple):
@@ -58,14 +57,6 @@ class Cells(NamedTuple):
             }
         )
 
-    def pack_rows(self, rows: DataFrame) -> DataFrame:
-        """The `PARCELS` of rows of numbers and booleans without nulls."""
-
-        def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (self.pack(_records(table)) for table in _gathered(batches))
-
-        return rows.mapInArrow(pack_all, PARCELS)
-
     def apply(
         self, parcels: DataFrame, work: Callable[[Records], pa.RecordBatch], schema: str
     ) -> DataFrame:
@@ -78,7 +69,8 @@ class Cells(NamedTuple):
         self, parcels: DataFrame, work: Callable[[Records], pa.RecordBatch], schema: str
     ) -> DataFrame:
         def unpack_and_work(group: pa.Table) -> pa.Table:
-            records = _records(pa.concat_tables(map(_deserialized, group["parcel"])))
+            table = pa.concat_tables(map(_deserialized, group["parcel"]))
+            records = {name: table[name].to_numpy() for name in table.column_names}
             return pa.Table.from_batches([work(records)])
 
         # Addresses are dealt out in turn; hashing would give some tasks several times their share.
@@ -96,22 +88,6 @@ def cells_for(spark: SparkSession, expected_records: int) -> Cells:
     return Cells(count, tasks, tuple(fan_out**hop for hop in reversed(range(hops))))
 
 
-def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held, count = [], 0
-    for batch in batches:
-        held.append(batch)
-        count += batch.num_rows
-        if count >= _GATHERED_RECORDS:
-            yield pa.Table.from_batches(held)
-            held, count = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _records(table: pa.Table) -> Records:
-    return {name: table[name].to_numpy() for name in table.column_names}
-
-
 def _serialized(batch: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)

@@ -8,15 +8,18 @@ another wave with a larger quota, until all its candidates have been tried.
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwing.functions.columns import named, or_zero
 from lapwing.llm import prefix_filter
-from lapwing.llm.cells import CELL_RECORDS, PARCELS, Records, cells_for
+from lapwing.llm.arrays import mix, ranges
+from lapwing.llm.cells import CELL_RECORDS, PARCELS, Cells, Records, cells_for
 from lapwing.llm.documents import (
     DOCUMENT,
     bind,
@@ -35,6 +38,7 @@ from lapwing.operators.frames import union_all
 from lapwing.operators.skew import join_lookup
 from lapwing.settings import SHUFFLE_PARTITIONS
 
+_BATCHES_PER_BLOCK = 6
 _FIRST_QUOTA = 2
 _QUOTA_GROWTH = 64
 
@@ -140,24 +144,19 @@ def _later_matches(sets: DataFrame, texts: DataFrame, threshold: Fraction) -> It
     postings = postings.withColumn("home", F.col("token") % cells.count)
     spread = F.least(F.ceil(F.count("*") / capacity), F.lit(cells.count)).alias("spread")
     crowded = staged(postings.groupBy("home").agg(spread).where("spread > 2"))
-    postings = join_lookup(postings, crowded, ["home"], "left")
-    width = F.coalesce("spread", F.lit(1))
-
-    def sent(rows: DataFrame, step: Column, asks: bool, answers: bool) -> DataFrame:
-        cell = ((F.col("home") + F.col("step")) % cells.count).cast("int")
-        return (
-            rows.withColumn("step", step)
-            .withColumns({"cell": cell, "asks": F.lit(asks), "answers": F.lit(answers)})
-            .drop("home", "spread", "step")
-        )
-
-    own_step = F.pmod(F.xxhash64(*LINE), width)
-    every_step = F.explode(F.sequence(F.lit(0), width - 1))
-    wave, quota = sent(postings, own_step, asks=True, answers=True), _FIRST_QUOTA
-    asked_in_part = [postings.where("spread IS NOT NULL").select(*LINE)]
+    spreads = spark.sparkContext.broadcast(dict(crowded.collect()))
+
+    def sent(rows: DataFrame, asks: bool, answers: bool) -> DataFrame:
+        if "token" in rows.columns:
+            rows = rows.withColumn("prefix", F.array("token"))
+        send = partial(_send_postings, cells, spreads, asks, answers)
+        return rows.select(*sets.columns, "place").mapInArrow(send, PARCELS)
+
+    wave, quota = sent(sets.withColumn("place", F.lit(0)), asks=True, answers=True), _FIRST_QUOTA
+    asked_in_part = [join_lookup(postings, crowded, ["home"], "left_semi").select(*LINE)]
     while True:
         search = partial(prefix_filter.candidates, threshold, quota)
-        candidates = staged(cells.apply(cells.pack_rows(wave), search, prefix_filter.CANDIDATES))
+        candidates = staged(cells.apply(wave, search, prefix_filter.CANDIDATES))
         matched = _verified(candidates.select("later", "earlier").distinct(), texts, threshold)
         yield matched
 
@@ -167,12 +166,33 @@ def _later_matches(sets: DataFrame, texts: DataFrame, threshold: Fraction) -> It
             return
         asking = staged(postings.join(undecided, LINE, "left_semi"))
         answering = join_lookup(postings, asking.select("token").distinct(), ["token"], "left_semi")
-        wave = sent(asking, every_step, asks=True, answers=False).unionByName(
-            sent(answering, own_step, asks=False, answers=True)
-        )
+        wave = sent(asking, asks=True, answers=False)
+        wave = wave.union(sent(answering, asks=False, answers=True))
         quota, asked_in_part = quota * _QUOTA_GROWTH, []
 
 
+def _send_postings(
+    cells: Cells, spreads: Broadcast, asks: bool, answers: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Send a posting that answers to one of its home's cells, and one that only asks to all."""
+    while some := list(islice(batches, _BATCHES_PER_BLOCK)):
+        postings = prefix_filter.postings_of(pa.concat_batches(some))
+        homes = postings["token"] % cells.count
+        postings["cell"] = homes
+        if spreads.value:
+            distinct, places = np.unique(homes, return_inverse=True)
+            widths = np.array([spreads.value.get(home, 1) for home in distinct.tolist()])[places]
+            if answers:
+                lines = mix(mix(postings["doc_id"].view(np.uint64)) + postings["line"].astype("u8"))
+                postings["cell"] += lines.view(np.int64) % widths
+            else:
+                postings = {name: np.repeat(values, widths) for name, values in postings.items()}
+                postings["cell"] += ranges(0, widths)
+        cell = (postings["cell"] % cells.count).astype(np.uint32)
+        roles = {"asks": np.full(len(cell), asks), "answers": np.full(len(cell), answers)}
+        yield cells.pack({**postings, "cell": cell, **roles})
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
     """The later lines of the pairs whose very words reach the threshold."""
     pairs = staged(pairs)
@@ -187,15 +207,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFr
         .join(wanted, DOCUMENT)
         .select(*DOCUMENT, "numbers", F.split("text", "\n").alias("lines"))
         .select(*DOCUMENT, "lines", F.explode_outer("numbers").alias("line"))
-        .select(*named(key=F.struct(*LINE), text=F.get("lines", "line")))
+        .select(F.struct(*LINE), F.array_distinct(words(F.get("lines", "line"))))
+        .toDF("key", "words")
     )
-
-    def is_similar(both: Column) -> Column:
-        shared = F.size(F.array_intersect(both[0], both[1])).cast("bigint")
-        either = F.size(F.array_union(both[0], both[1])).cast("bigint")
-        return shared * threshold.denominator >= either * threshold.numerator
-
     for side in ("later", "earlier"):
-        pairs = join_lookup(pairs, lines.toDF(side, f"{side}_text"), [side])
-    similar = bind(F.array(words("later_text"), words("earlier_text")), is_similar)
-    return staged(pairs.where(similar).select("later.*").distinct())
+        pairs = join_lookup(pairs, lines.toDF(side, f"{side}_words"), [side])
+    shared = F.size(F.array_intersect("later_words", "earlier_words")).cast("bigint")
+    both = F.size("later_words").cast("bigint") + F.size("earlier_words")
+    share = threshold / (1 + threshold)
+    similar = pairs.where(shared * share.denominator >= both * share.numerator)
+    return staged(similar.select("later.*").distinct())

@@ -74,6 +74,15 @@ def summarise(lines: pa.RecordBatch, ranks: np.ndarray, threshold: Fraction) ->
     )
 
 
+def postings_of(sets: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """A posting for every `token` of each set's `prefix`, whose first is at the set's `place`."""
+    lengths = sets["prefix"].value_lengths().to_numpy()
+    shared = (name for name in sets.column_names if name != "prefix")
+    postings = {name: np.repeat(sets[name].to_numpy(), lengths) for name in shared}
+    postings["place"] += ranges(0, lengths)
+    return postings | {"token": sets["prefix"].flatten().to_numpy()}
+
+
 def candidates(threshold: Fraction, quota: int, postings: Records) -> pa.RecordBatch:
     """For each posting that `asks`, up to `quota` earlier lines that pass all filters.
 

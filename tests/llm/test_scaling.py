@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from lapwing.llm import documents as shared
-from lapwing.llm.cells import Cells, cells_for
+from lapwing.llm.cells import PARCELS, Cells, cells_for
 from lapwing.llm.decontamination import decontaminate
 from lapwing.llm.lines import remove_similar_lines
 from lapwing.llm.pii import pseudonymize
@@ -42,7 +42,10 @@ def test_records_reach_their_cell_in_several_hops(cramped):
         (cell,) = set(records["cell"].tolist())
         return pa.record_batch({"cell": [cell], "n": [len(records["cell"])]})
 
-    parcels = cells.pack_rows(cramped.range(30_000).select((F.col("id") % 300).alias("cell")))
+    def send(batches):
+        return (cells.pack({"cell": batch["id"].to_numpy() % 300}) for batch in batches)
+
+    parcels = cramped.range(30_000).mapInArrow(send, PARCELS)
     found = rows_of(cells.apply(parcels, describe, "cell long, n long"))
     assert found == [(cell, 100) for cell in range(300)]
 
