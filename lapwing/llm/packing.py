@@ -4,6 +4,7 @@
 Ids are held as bytes, four to an id, unsigned and little-endian.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -15,16 +16,18 @@ from pyspark.sql import functions as F
 from lapwing.functions.columns import named
 from lapwing.llm.arrays import bounds_of, ranges
 from lapwing.llm.documents import staged, unkeyed
-from lapwing.llm.packing_plan import plan_sequences
+from lapwing.llm.packing_plan import Combination, plan_sequences, well_filled
+from lapwing.llm.sieve import joined_to_few
 from lapwing.llm.text import text_blocks
 from lapwing.llm.tokens import Encoder
 from lapwing.operators.frames import constant_rows
-from lapwing.operators.ordered import Ordered, row_number
+from lapwing.operators.ordered import Ordered, row_number, so_far
 
 SEQUENCE_TOKENS = 2048
 
 _ID_BYTES = 4
 _BLOCK_BYTES = 2**22
+_PIECE_ORDER = ["doc_id", "start", "piece"]
 _SLOTS = "size int, first_rank bigint, first_sequence bigint, repeats bigint, places int"
 
 
@@ -33,9 +36,9 @@ def cut_into_pieces(
 ) -> DataFrame:
     """The ids of every `text`, followed by `end_id`, cut only where they overflow a sequence.
 
-    Returns `doc_id`, the `start` and `length` of each piece among the document's `doc_tokens`, and
-    its `ids`. A null or empty text is `end_id` alone. Every row is a document, whatever its id.
-    The tokenizer's file need only exist where the job is submitted.
+    Returns `doc_id`, the `start` and `length` of each piece among the document's `doc_tokens`, its
+    `ids` and their `ids_crc32`. A null or empty text is `end_id` alone. Every row is a document,
+    whatever its id. The tokenizer's file need only exist where the job is submitted.
     """
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
@@ -62,46 +65,53 @@ def cut_into_pieces(
                 }
             )
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+    pieces = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
     )
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def pack(
-    pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, sizes: int = 256, depth: int = 3
+    pieces: DataFrame,
+    sequence_tokens: int = SEQUENCE_TOKENS,
+    sizes: int = 256,
+    depth: int = 3,
+    max_padding: float = 0.01,
+    keep_ids: bool = True,
 ) -> DataFrame:
     """`pieces` with the `sequence_id` and `offset` at which each lies, without gaps from 0.
 
     Every `length` must be from 1 to `sequence_tokens`. Lengths are rounded up to one of `sizes`
     equal steps, and only their histogram is collected and planned on. The pieces of a size are
     numbered by `doc_id` and `start`, in slices if they are many, and take its places in turn.
+
+    Some lengths fill no sequence in any combination. Where padding would exceed `max_padding` of
+    the tokens, the pieces of the emptiest sequences are laid end to end instead, and those that
+    overflow a sequence are cut in two. Without `keep_ids` the result has no `ids`, which spares
+    storing them unless such cuts are needed. No pieces give no rows.
     """
     if sequence_tokens % sizes:
         raise ValueError("the number of sizes must divide the sequence length")
     step = sequence_tokens // sizes
-    spark = pieces.sparkSession
-    stored = staged(pieces.select(*named(piece=F.monotonically_increasing_id(), row=F.struct("*"))))
-    sized = stored.select("piece", "row.doc_id", "row.start", "row.length").withColumn(
-        "size", F.ceil(F.col("length") / step).cast("int")
-    )
-    histogram = np.zeros(sizes + 1, np.int64)
-    for size, count in sized.groupBy("size").count().take(sizes + 1):
-        if size is None or not 1 <= size <= sizes:
-            raise ValueError(f"a piece's length must be from 1 to {sequence_tokens}")
-        histogram[size] = count
-
-    # The plan's size is bounded by the number of sizes.
-    slots = F.broadcast(constant_rows(spark, _slots(histogram, depth), _SLOTS))
-    ranked = Ordered(["size"], ["doc_id", "start", "piece"]).add(sized, rank=row_number())
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
-    places = (
-        ranked.join(slots, "size")
-        .where("rank >= first_rank AND rank < first_rank + repeats * places")
-        .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) % repeats"))
-        .withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))
-        .select("piece", "sequence_id", "offset")
-    )
-    return unkeyed(stored.join(places, "piece"), sequence_id="sequence_id", offset="offset")
+    stored = _stored(pieces if keep_ids else pieces.drop("ids"), step)
+    histogram, mean_lengths = _histogram(stored, sizes)
+    shares = mean_lengths / sequence_tokens
+    plan = well_filled(plan_sequences(histogram, depth), shares, max_padding)
+    planned = np.zeros_like(histogram)
+    for combination, repeats in plan.items():
+        np.add.at(planned, list(combination), repeats)
+    needs_cuts = (planned < histogram).any()
+    if needs_cuts and not keep_ids:
+        stored = _stored(pieces, step)
+
+    sized = stored.select("piece", "size", "row.doc_id", "row.start", "row.length")
+    ranked = Ordered(["size"], _PIECE_ORDER).add(sized, rank=row_number())
+    packed = _in_planned_places(stored, ranked, plan)
+    if needs_cuts:
+        loose = ranked.where(F.col("rank") > F.lit(planned)[F.col("size")])
+        packed = packed.unionByName(_end_to_end(stored, loose, plan.total(), sequence_tokens))
+    return packed if keep_ids else packed.drop("ids")
 
 
 def assemble(
@@ -122,18 +132,80 @@ def assemble(
     )
 
 
-def _slots(histogram: np.ndarray, depth: int) -> Iterator[dict[str, int]]:
+def _stored(pieces: DataFrame, step: int) -> DataFrame:
+    """Each piece as a `row`, with a unique `piece` number and its `size` in steps."""
+    size = F.ceil(F.col("length") / step).cast("int")
+    return staged(
+        pieces.select(*named(piece=F.monotonically_increasing_id(), size=size, row=F.struct("*")))
+    )
+
+
+def _histogram(stored: DataFrame, sizes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per size, the number of pieces and their mean length."""
+    counts, mean_lengths = np.zeros(sizes + 1, np.int64), np.zeros(sizes + 1)
+    per_size = stored.groupBy("size").agg(F.count("*"), F.sum("row.length"))
+    for size, count, tokens in per_size.take(sizes + 1):
+        if size is None or not 1 <= size <= sizes:
+            raise ValueError("a piece's length must be from 1 to that of a sequence")
+        counts[size], mean_lengths[size] = count, tokens / count
+    return counts, mean_lengths
+
+
+def _in_planned_places(
+    stored: DataFrame, ranked: DataFrame, plan: Counter[Combination]
+) -> DataFrame:
+    """The pieces that the plan has a place for, whole."""
+    # The plan's size is bounded by the number of sizes.
+    slots = F.broadcast(constant_rows(stored.sparkSession, _slots(plan), _SLOTS))
+    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
+    places = (
+        ranked.join(slots, "size")
+        .where("rank >= first_rank AND rank < first_rank + repeats * places")
+        .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) % repeats"))
+        .withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))
+        .select("piece", "sequence_id", "offset")
+    )
+    return unkeyed(stored.join(places, "piece"), sequence_id="sequence_id", offset="offset")
+
+
+def _slots(plan: Counter[Combination]) -> Iterator[dict[str, int]]:
     """For each planned combination and size in it, the ranks and sequences that it takes."""
-    next_rank, next_sequence = [1] * len(histogram), 0
-    for combination, repeats in plan_sequences(histogram, depth).items():
+    taken, next_sequence = Counter(), 0
+    for combination, repeats in plan.items():
         for size in sorted(set(combination)):
             places = combination.count(size)
             yield {
                 "size": size,
-                "first_rank": next_rank[size],
+                "first_rank": taken[size] + 1,
                 "first_sequence": next_sequence,
                 "repeats": repeats,
                 "places": places,
             }
-            next_rank[size] += repeats * places
+            taken[size] += repeats * places
         next_sequence += repeats
+
+
+def _end_to_end(
+    stored: DataFrame, loose: DataFrame, first_sequence: int, sequence_tokens: int
+) -> DataFrame:
+    """The `loose` pieces in one line from `first_sequence` on, cut wherever a sequence ends."""
+    ends = Ordered([], _PIECE_ORDER).add(loose, end=so_far(F.sum, "length"))
+    sequences = F.expr(f"sequence(head div {sequence_tokens}, (end - 1) div {sequence_tokens})")
+    parts = (
+        joined_to_few(stored, staged(ends.select("piece", "end")), ["piece"])
+        .withColumn("head", F.col("end") - F.col("row.length"))
+        .withColumn("sequence", F.explode(sequences))
+    )
+    opening = F.col("sequence") * sequence_tokens
+    first = F.greatest("head", opening)
+    skipped, length = first - F.col("head"), F.least("end", opening + sequence_tokens) - first
+    ids = F.substring("row.ids", skipped * _ID_BYTES + 1, length * _ID_BYTES)
+    return unkeyed(
+        parts,
+        start=F.col("row.start") + skipped,
+        length=length,
+        ids=ids,
+        ids_crc32=F.crc32(ids),
+        sequence_id=F.col("sequence") + first_sequence,
+        offset=first - opening,
+    )

@@ -4,6 +4,7 @@ This follows Krell, Kosec, Perez and Fitzgibbon, "Efficient Sequence Packing wit
 Cross-contamination" (2021). The work depends on the number of lengths, not of documents.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -47,6 +48,27 @@ def plan_sequences(histogram: np.ndarray, depth: int = 3) -> Counter[Combination
     return +plan
 
 
+def well_filled(
+    plan: Counter[Combination], shares: np.ndarray, max_padding: float
+) -> Counter[Combination]:
+    """`plan` without its emptiest sequences, as few as bring its padding down to `max_padding`.
+
+    ``shares[n]`` is how much of a sequence the items of length n really take on average. Padding
+    is measured against all items, and one sequence of it is free, since the last is seldom full.
+    """
+    fills = {combination: shares[list(combination)].sum() for combination in plan}
+    filled = sum(fills[combination] * repeats for combination, repeats in plan.items())
+    excess = plan.total() - filled * (1 + max_padding) - 1
+    given_up = Counter()
+    for combination in sorted(plan, key=fills.get):
+        if excess <= 0:
+            break
+        padding = 1 - fills[combination]
+        given_up[combination] = min(plan[combination], math.ceil(excess / padding))
+        excess -= given_up[combination] * padding
+    return plan - given_up
+
+
 def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
     """The x >= 0 that brings ``matrix @ x`` closest to `target`, by Lawson and Hanson's method.
 

@@ -69,7 +69,7 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences, and its checksum."""
-    return pack(checked_pieces(read(spark, source)).drop("ids"))
+    return pack(checked_pieces(read(spark, source)), keep_ids=False)
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
@@ -94,9 +94,7 @@ def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
 def checked_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """The documents' pieces by the 50k byte-level vocabulary, each with the CRC-32 of its ids."""
     folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
-    pieces = cut_into_pieces(docs, os.path.join(folder, "byte_bpe_50k.json"), END_OF_DOCUMENT)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
+    return cut_into_pieces(docs, os.path.join(folder, "byte_bpe_50k.json"), END_OF_DOCUMENT)
 
 
 def _held_out(fold: int, of: int) -> Column:

@@ -11,10 +11,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from lapwing.llm.packing import assemble, cut_into_pieces, pack
-from lapwing.llm.packing_plan import non_negative_least_squares, plan_sequences
+from lapwing.llm.packing_plan import non_negative_least_squares, plan_sequences, well_filled
 from lapwing.llm.queries import packed_pieces, read
 from lapwing.llm.tokens import Encoder
-from tests.llm.corpora import odd_rows
+from tests.llm.corpora import documents, odd_rows
 
 BLANKS = "   \n\t\r\x0b\x1c\x85\xa0\u2003\u3000"
 FRAGMENTS = [*BLANKS, "a", "é", "'s", "1", ".", "<", "<|endoftext|>"]
@@ -71,7 +71,15 @@ def test_the_plan_gives_every_item_one_place(scale):
     assert (placed == histogram).all()
 
 
-def test_the_query_places_every_id_once_with_little_padding(spark, source, ids_of):
+def test_only_the_emptiest_sequences_are_given_up_and_no_more_than_needed():
+    plan, shares = Counter({(4,): 100, (3,): 40, (2,): 20}), np.arange(5) / 4
+    assert well_filled(plan, shares, 0.2) == plan
+    assert well_filled(plan, shares, 0.125) == {(4,): 100, (3,): 40, (2,): 17}
+    assert well_filled(plan, shares, 0.0) == {(4,): 100, (3,): 4}
+    assert well_filled(Counter({(1,): 1}), shares, 0.0) == {(1,): 1}
+
+
+def assert_places_every_id_once_with_little_padding(spark, source, ids_of):
     ids = {row.doc_id: ids_of(row.text) for row in read(spark, source).collect()}
     covered, filled = Counter(), Counter()
     pieces = packed_pieces(spark, source).collect()
@@ -89,6 +97,25 @@ def test_the_query_places_every_id_once_with_little_padding(spark, source, ids_o
     assert filled.total() > 0.98 * 2048 * len(filled)
 
 
+def test_the_query_places_every_id_once_with_little_padding(spark, source, ids_of):
+    assert_places_every_id_once_with_little_padding(spark, source, ids_of)
+
+
+def test_lengths_that_fill_no_sequence_are_cut_rather_than_padded(cramped, tmp_path, ids_of):
+    texts = [" a b" * 550, " c d" * 700, " e f" * 1600] * 100
+    documents(cramped, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_places_every_id_once_with_little_padding(cramped, str(tmp_path), ids_of)
+
+
+def test_repeated_rows_far_shorter_than_a_step_fill_their_sequences(spark, vocabulary, ids_of):
+    pieces = cut_into_pieces(documents(spark, [(None, "a b")] * 500), str(vocabulary), 1, 64)
+    packed = pack(pieces, 64, sizes=4, max_padding=0)
+    sequences = assemble(packed, 7, 64).orderBy("sequence_id").collect()
+    ids = np.concatenate([np.frombuffer(row.ids, "<u4")[: row.n_tokens] for row in sequences])
+    assert ids.tolist() == ids_of("a b") * 500
+    assert len(sequences) <= len(ids) / 64 + 2
+
+
 def test_odd_rows_come_back_out_of_their_sequences(odd, vocabulary, ids_of):
     packed = pack(cut_into_pieces(odd, str(vocabulary), 1, 512), 512, sizes=32)
     sequences = {row.sequence_id: row for row in assemble(packed, 7, 512).collect()}
