@@ -78,7 +78,7 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         untouched = F.array_compact(F.transform(lines, if_untouched))
         return bind(F.sort_array(F.concat(untouched, F.coalesce("kept", F.array()))), result)
 
-    rows = keyed(docs).join(kept, DOCUMENT, "left")
+    rows = join_lookup(keyed(docs), kept, DOCUMENT, "left")
     rows = rows.withColumn("new", bind(F.split("row.text", "\n"), rewrite))
     return unkeyed(rows, text="new.text", n_lines="new.n_lines", n_removed="new.n_removed")
 

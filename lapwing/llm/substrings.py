@@ -126,6 +126,19 @@ def _flat_spans(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return pc.list_parent_indices(spans).to_numpy(), starts, ends
 
 
+def _without_repeated_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of a task's rows, which are sorted by `DOCUMENT`, the first of each document."""
+    previous = None
+    for batch in batches:
+        keys = [batch[name].to_numpy() for name in DOCUMENT]
+        firsts = run_bounds(*keys)[:-1]
+        if [values[0] for values in keys] == previous:
+            firsts = firsts[1:]
+        previous = [values[-1] for values in keys]
+        if len(firsts):
+            yield batch if len(firsts) == batch.num_rows else batch.take(firsts)
+
+
 def _send_windows(
     level: _Level, cells: Cells, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -134,7 +147,7 @@ def _send_windows(
     Of equal windows in a block, only the earliest document's go there. The others are known to
     survive and take any way home, so that even a passage in every document crowds no cell.
     """
-    for block in text_blocks(batches, _BLOCK_BYTES):
+    for block in text_blocks(_without_repeated_rows(batches), _BLOCK_BYTES):
         words = Words.of(block["text"])
         if "spans" in block.column_names:
             rows, starts, ends = _flat_spans(block["spans"])
@@ -182,7 +195,7 @@ def _merge_into_spans(level: _Level, windows: Records) -> pa.RecordBatch:
     """Per document, the words covered by each run of windows that start one word apart."""
     places = [windows[name] for name in (*DOCUMENT, "start")]
     order = np.lexsort(places[::-1])
-    # A row that is repeated has sent each of its windows more than once.
+    # A repeated row has sent its windows once from each task that read it.
     distinct = order[run_bounds(*(values[order] for values in places))[:-1]]
     doc_ids, variants, starts = (values[distinct] for values in places)
     runs = run_bounds(doc_ids, variants, starts - np.arange(len(starts)))

@@ -16,6 +16,7 @@ from lapwing.llm.substrings import remove_repeats
 from lapwing.llm.urls import fit_url_model, judge_urls
 from tests.llm.corpora import Prose, documents
 from tests.support.compare import plan_of, rows_of
+from tests.support.sessions import session_with
 
 
 def largest_cells(monkeypatch) -> list[int]:
@@ -57,6 +58,27 @@ def test_a_window_that_every_document_has_crowds_no_cell(spark, monkeypatch):
     assert max(sizes) < 20_000 / 2
 
 
+def test_a_much_repeated_row_sends_its_windows_once_per_task(spark, monkeypatch):
+    small_batches = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 37})
+    sizes, text = largest_cells(monkeypatch), Prose(1).text(20)
+    docs = documents(small_batches, [(1, text)] + [(2, text)] * 3_000, partitions=3)
+    assert remove_repeats(docs).where("n_removed = 20").count() == 3_000
+    assert max(sizes) <= 4 * 20
+
+
+def test_a_much_repeated_row_has_its_lines_removed_by_several_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1_000,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1_000,
+    }
+    text = Prose(1).text(20)
+    docs = documents(session_with(spark, settings), [(1, text)] + [(2, text)] * 3_000)
+    result = remove_similar_lines(docs)
+    assert sum(row.n_removed for row in result.collect()) == 3_000
+    assert "skew=true" in plan_of(result)
+
+
 def test_a_large_group_of_near_copies_of_a_line_crowds_no_cell(cramped, monkeypatch):
     sizes, line = largest_cells(monkeypatch), Prose(1).text(12)
     docs = documents(cramped, [f"{line} {number}" for number in range(2_000)])
