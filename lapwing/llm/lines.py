@@ -12,6 +12,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ from lapwing.operators.skew import join_lookup
 from lapwing.settings import SHUFFLE_PARTITIONS
 
 _BATCHES_PER_BLOCK = 6
+_SPLIT_BYTES = 2**22
 _FIRST_QUOTA = 2
 _QUOTA_GROWTH = 64
 
@@ -67,16 +69,19 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
 
     def rewrite(lines: Column) -> Column:
-        def if_untouched(line: Column, number: Column) -> Column:
-            return F.when(F.col("doc_id").isNull() | ~has_word(line), number)
+        numbers = F.sequence(F.lit(0), F.array_size(lines) - 1)
 
-        def result(numbers: Column) -> Column:
-            text = F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
-            n_lines, n_kept = or_zero(F.array_size(lines)), or_zero(F.array_size(numbers))
-            return F.struct(*named(text=text, n_lines=n_lines, n_removed=n_lines - n_kept))
+        def took_part(number: Column) -> Column:
+            return F.col("doc_id").isNotNull() & has_word(lines[number])
 
-        untouched = F.array_compact(F.transform(lines, if_untouched))
-        return bind(F.sort_array(F.concat(untouched, F.coalesce("kept", F.array()))), result)
+        def without(removed: Column) -> Column:
+            n_lines, n_removed = or_zero(F.array_size(lines)), or_zero(F.array_size(removed))
+            left = F.transform(F.array_except(numbers, removed), lambda number: lines[number])
+            text = F.when(n_removed > 0, F.array_join(left, "\n")).otherwise(F.col("row.text"))
+            return F.struct(*named(text=text, n_lines=n_lines, n_removed=n_removed))
+
+        unlisted = F.array_except(numbers, F.coalesce("kept", F.array()))
+        return bind(F.filter(unlisted, took_part), without)
 
     rows = join_lookup(keyed(docs), kept, DOCUMENT, "left")
     rows = rows.withColumn("new", bind(F.split("row.text", "\n"), rewrite))
@@ -109,20 +114,27 @@ def _word_ranks(texts: DataFrame) -> np.ndarray:
     return ranks
 
 
+def _worded_lines(texts: pa.RecordBatch) -> pa.RecordBatch:
+    """The `LINE` and `text` of each line in a block of documents that has a word."""
+    split = pc.split_pattern(texts["text"].fill_null(""), "\n")
+    counts, lines = split.value_lengths().to_numpy(), split.flatten()
+    documents = {name: np.repeat(texts[name].to_numpy(), counts) for name in DOCUMENT}
+    rows = pa.record_batch({**documents, "line": ranges(0, counts).astype(np.int32), "text": lines})
+    return rows.filter(pc.and_not(pc.not_equal(lines, ""), pc.ascii_is_space(lines)))
+
+
 def _distinct_sets(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """The earliest line of every set of words, summed up for the filters."""
     ranks = texts.sparkSession.sparkContext.broadcast(_word_ranks(texts.select("text")))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(map(_worded_lines, text_blocks(batches, _SPLIT_BYTES))):
             yield prefix_filter.summarise(block, ranks.value, threshold)
 
     # Spark keeps only each task's first line of a set before this shuffle.
     equal_sets = Window.partitionBy("fingerprint", "low_bits", "high_bits").orderBy(*LINE)
     return staged(
-        texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line", "text"))
-        .where(has_word("text"))
-        .mapInArrow(summarise, prefix_filter.SETS)
+        texts.mapInArrow(summarise, prefix_filter.SETS)
         .withColumn("copy", F.row_number().over(equal_sets))
         .where("copy = 1")
         .drop("copy", "fingerprint")
@@ -138,7 +150,8 @@ def _later_matches(sets: DataFrame, texts: DataFrame, threshold: Fraction) -> It
     """
     spark = sets.sparkSession
     postings = sets.select("*", F.posexplode("prefix").alias("place", "token")).drop("prefix")
-    expected = sets.agg(or_zero(F.sum(F.size("prefix")))).first()[0]
+    prefix_length = F.floor(F.col("size") * float(1 - threshold)) + 1
+    expected = sets.agg(or_zero(F.sum(prefix_length))).first()[0]
     # A posting takes twice the memory of the records that a cell is sized for.
     cells, capacity = cells_for(spark, 2 * expected), CELL_RECORDS.get(spark) / 2
     postings = postings.withColumn("home", F.col("token") % cells.count)

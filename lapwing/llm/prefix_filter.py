@@ -37,7 +37,7 @@ _PAIRS_AT_ONCE = 1_000_000
 
 
 def slots_of(word_hashes: np.ndarray) -> np.ndarray:
-    return (word_hashes % SLOTS).view(np.int64)
+    return (word_hashes & (SLOTS - 1)).view(np.int64)
 
 
 def rank_of(counts: np.ndarray) -> np.ndarray:

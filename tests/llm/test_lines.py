@@ -62,6 +62,19 @@ def test_a_removed_line_still_removes_later_ones(spark):
     assert [row[3] for row in outcome(spark, texts, "0.8")] == [0, 1, 1, 0]
 
 
+def test_only_ascii_blanks_leave_a_line_without_words(spark):
+    texts = ["\n \t\n\x0b\x0c\r\n\x1c\n\x00\n\x85\n\xa0\n\u2028\na b\r\n"] * 2
+    result = outcome(spark, texts, "0.8")
+    assert result == brute_force(texts, "0.8")
+    assert [row[3] for row in result] == [0, 6]
+
+
+def test_a_text_with_more_lines_than_a_block_holds(spark):
+    lines = [f"{number:x}" for number in range(70_000)]
+    result = outcome(spark, ["\n".join(lines + lines[:3])], "0.8")
+    assert result == [(0, "\n".join(lines), 70_003, 3)]
+
+
 def test_odd_rows_and_no_rows(odd):
     result = remove_similar_lines(odd)
     assert result.columns == [*odd.columns, "n_lines", "n_removed"]
