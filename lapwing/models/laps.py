@@ -52,7 +52,7 @@ def lap_facts(
     if "compound" in columns or "has_stint" in columns:
         entries["stints"] = _stints(raw["stints"])
         running = compound_reaches()
-    by_car = Ordered(CAR, _ENTRY_ORDER, raw.crowded(CAR, *entries))
+    by_car = Ordered.sized_for(CAR, _ENTRY_ORDER, *(raw[name] for name in entries))
 
     # While events and sessions are few, Spark sends them to the laps, which need not move again.
     needs_flags = any(flag in columns for flag in FLAGS)

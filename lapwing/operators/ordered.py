@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lapwing.functions.columns import ColumnOrName, column
 from lapwing.operators.frames import union_all
-from lapwing.operators.skew import Crowding
+from lapwing.operators.skew import Crowding, group_sizes, spread
 from lapwing.settings import SHUFFLE_PARTITIONS
 from lapwing.sources.scratch import materialize
 
@@ -70,12 +70,21 @@ class Ordered:
     """Groups of rows, each ascending by `order` (nulls first), which should leave few ties.
 
     `crowded` marks the groups to be sliced, as given by `crowded_groups`; by default, all are.
-    It decides how the work is laid out, never the result.
+    `expected_rows` sizes the tasks of `apply`. Both decide how the work is laid out, never the
+    result.
     """
 
     group: Sequence[str]
     order: Sequence[ColumnOrName]
     crowded: Crowding = True
+    expected_rows: int = 0
+
+    @classmethod
+    def sized_for(
+        cls, group: Sequence[str], order: Sequence[ColumnOrName], *tables: DataFrame
+    ) -> "Ordered":
+        """Groups that are about as large as those of `tables` together."""
+        return cls(group, order, *group_sizes(group, *tables))
 
     def add(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """`rows` with the new `columns`."""
@@ -96,7 +105,7 @@ class Ordered:
         """
         return union_all(
             work(
-                part.distinct() if is_crowded else part.repartition(*self.group),
+                part.distinct() if is_crowded else spread(part, self.group, self.expected_rows),
                 replace(self, crowded=is_crowded),
             )
             for is_crowded, part in self._parts(rows).items()

@@ -1,13 +1,15 @@
 """Finding crowded groups, and joins that stay spread out when one key is very common."""
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapwing.functions.columns import all_present, named
 from lapwing.operators.frames import union_all
-from lapwing.settings import CROWDED_GROUP_ROWS, SMALL_INPUT_BYTES
+from lapwing.settings import CROWDED_GROUP_ROWS, SMALL_INPUT_BYTES, TASK_ROWS
 from lapwing.sources.scratch import materialize
 
 # The crowded groups: a condition on the group columns, or True for all and False for none.
@@ -17,6 +19,13 @@ _SAMPLED_ROWS_OF_CROWDED_GROUP = 100
 _MAX_LISTED_GROUPS = 1_000
 
 
+class GroupSizes(NamedTuple):
+    """Which groups are crowded, and about how many rows all groups have together."""
+
+    crowded: Crowding
+    rows: int
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether the files behind `table` are small. That says nothing of how many rows they hold."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -24,7 +33,12 @@ def is_small(table: DataFrame) -> bool:
 
 
 def crowded_groups(group: Sequence[str], *tables: DataFrame) -> Crowding:
-    """Which groups have too many rows in `tables` for one task, judged by a sample of their keys.
+    """Which groups have too many rows in `tables` for one task; see `group_sizes`."""
+    return group_sizes(group, *tables).crowded
+
+
+def group_sizes(group: Sequence[str], *tables: DataFrame) -> GroupSizes:
+    """How large the groups of `tables` are, judged by a sample of their keys.
 
     Groups with a null in their key are not looked at. Where crowded groups are too many to list,
     all groups count as crowded. Small files are sampled too: copies compress to next to nothing.
@@ -32,21 +46,42 @@ def crowded_groups(group: Sequence[str], *tables: DataFrame) -> Crowding:
     limit = CROWDED_GROUP_ROWS.get(tables[0].sparkSession)
     sampled_rows = min(limit, _SAMPLED_ROWS_OF_CROWDED_GROUP)
     fingerprint = F.xxhash64(*group)
-    found = (
+    if_crowded = F.when(F.col("count") >= sampled_rows, F.struct(group[0], "_fingerprint"))
+    # All ordinary groups are summed up in one row, without a key.
+    counts = (
         union_all(table.select(*group) for table in tables)
         .where(all_present(group))
         .sample(sampled_rows / limit, seed=0)
-        .groupBy(group[0], fingerprint)
+        .groupBy(group[0], fingerprint.alias("_fingerprint"))
         .count()
-        .where(F.col("count") >= sampled_rows)
-        .take(_MAX_LISTED_GROUPS + 1)
+        .groupBy(if_crowded.alias("crowded"))
+        .agg(F.sum("count").alias("sampled"))
+        .orderBy(F.desc("sampled"))
+        .take(_MAX_LISTED_GROUPS + 2)
     )
-    if not 0 < len(found) <= _MAX_LISTED_GROUPS:
-        return bool(found)
-    first_values, fingerprints, _ = zip(*found)
+    found = [key for key, _ in counts if key is not None]
+    if len(found) > _MAX_LISTED_GROUPS:
+        return GroupSizes(True, sum(table.count() for table in tables))
+    rows = sum(sampled for _, sampled in counts) * limit // sampled_rows
+    if not found:
+        return GroupSizes(False, rows)
+    first_values, fingerprints = zip(*found)
     # This adds nothing to the fingerprints, but Parquet can skip files by it.
     nearby = F.col(group[0]).isin(*first_values)
-    return all_present(group) & nearby & fingerprint.isin(*fingerprints)
+    return GroupSizes(all_present(group) & nearby & fingerprint.isin(*fingerprints), rows)
+
+
+def spread(rows: DataFrame, key: Sequence[str], expected_rows: int) -> DataFrame:
+    """Shuffle `rows` by `key` into so many tasks that their size does not grow with the data.
+
+    Spark sizes tasks by compressed bytes, which for narrow rows are a small part of the memory that
+    sorting and grouping them takes, and never makes more than the session's shuffle partitions.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(expected_rows / TASK_ROWS.get(spark))
+    if tasks <= 1:
+        return rows.repartition(*key)
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *key)
 
 
 def join_lookup(

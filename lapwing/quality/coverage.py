@@ -66,7 +66,7 @@ def stint_coverage_audit(spark: SparkSession, source: Source) -> DataFrame:
         return in_order.add(once, cover=so_far(F.sum, or_zero("change")), **compound_reaches())
 
     edges_then_lap = ["lap_number", F.isnull("stint"), "stint"]
-    by_car = Ordered(CAR, edges_then_lap, raw.crowded(CAR, "laps", "stints"))
+    by_car = Ordered.sized_for(CAR, edges_then_lap, laps, edges)
     covered = by_car.apply(union_all([laps, edges]), sweep).where("stint IS NULL")
 
     cover = F.col("cover")

@@ -18,6 +18,9 @@ SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 # From about this many rows, an ordered group is cut into slices and spread over many tasks.
 CROWDED_GROUP_ROWS = Setting("spark.lapwing.crowdedGroupRows", 500_000)
 
+# A step that holds its rows in memory gets a task for about every so many of them.
+TASK_ROWS = Setting("spark.lapwing.taskRows", 500_000)
+
 # Sessions, events and responses in smaller files get plans that count on Spark broadcasting them.
 SMALL_INPUT_BYTES = Setting("spark.lapwing.smallInputBytes", 16 * 1024 * 1024)
 
