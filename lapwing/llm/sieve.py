@@ -3,32 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lapwing.functions.columns import or_false
+from lapwing.operators.sieve import sift
 from lapwing.operators.skew import join_lookup
 
-# The filter has at most two to this power words of 64 bits, which bounds what is broadcast.
-_WORD_BITS = 21
-
-
-def sift(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The `rows` that may match one of `keys`, and those that cannot, by a blocked Bloom filter.
-
-    Beyond some fifty million keys the filter fills up, and ever more rows may match.
-    """
-    code = F.xxhash64(*key)
-    word = F.shiftrightunsigned(code, 64 - _WORD_BITS).alias("_word")
-    one, other = (
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63).cast("int"))
-        for place in (code, F.shiftright(code, 6))
-    )
-    bits = one.bitwiseOR(other)
-    words = keys.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
-    marked = rows.select("*", word).join(F.broadcast(words), "_word", "left")
-    may_match = or_false(F.col("_bits").bitwiseAND(bits) == bits)
-    return tuple(marked.where(side).drop("_word", "_bits") for side in (may_match, ~may_match))
-
 
 def joined_to_few(rows: DataFrame, few: DataFrame, key: Sequence[str]) -> DataFrame:
     """The inner join of wide `rows` with a stored table that concerns few of them."""

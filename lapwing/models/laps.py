@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapwing.domain import CAR, FLAG_CATEGORIES, FLAGS, LAP, SECTORS, UNKNOWN_COMPOUND
+from lapwing.domain import CAR, FLAG_CATEGORIES, FLAGS, LAP, SECTORS, SESSION, UNKNOWN_COMPOUND
 from lapwing.functions.columns import all_present, named, or_false
 from lapwing.functions.durations import raw_millis, seconds
 from lapwing.functions.laps import is_valid_lap, mapped_compound
@@ -20,9 +20,12 @@ from lapwing.models.sessions import with_session
 from lapwing.models.stints import compound_reaches, covering_compounds, stint_starts
 from lapwing.operators.frames import union_all
 from lapwing.operators.ordered import Ordered
+from lapwing.operators.sieve import join_stored
 from lapwing.operators.skew import is_small
+from lapwing.settings import TASK_ROWS
 from lapwing.sources.raw import RawTables
 from lapwing.sources.schemas import PUBLISHED_COLUMNS
+from lapwing.sources.scratch import materialize
 
 MEASURES = tuple(name for name in PUBLISHED_COLUMNS["lap_times"] if name not in LAP)
 
@@ -33,6 +36,9 @@ _KEPT_DETAILS = [*SECTORS, "is_pit_out_lap", "date_start"]
 _AFTER_ALL_LAPS = 2**31 - 1
 _ENTRY_ORDER = ["lap_number", "unnumbered", "row_id"]
 
+# So many tasks' worth of laps still fit into one, should a join bring them together.
+_FEW_TASKS = 4
+
 
 def lap_facts(
     raw: RawTables,
@@ -56,7 +62,7 @@ def lap_facts(
 
     # While events and sessions are few, Spark sends them to the laps, which need not move again.
     needs_flags = any(flag in columns for flag in FLAGS)
-    events_join_laps = needs_flags and is_small(raw["race_control"]) and is_small(raw["sessions"])
+    events_join_laps = needs_flags and _can_join_whole_laps(raw, by_car)
     if events_join_laps:
         running |= next_version()
     elif needs_flags:
@@ -81,6 +87,12 @@ def lap_facts(
     return by_car.apply(rows, fold_laps)
 
 
+def _can_join_whole_laps(raw: RawTables, by_car: Ordered) -> bool:
+    """Small files may still hold too many events to broadcast, so the laps must be few as well."""
+    few_laps = by_car.expected_rows <= _FEW_TASKS * TASK_ROWS.get(raw["laps"].sparkSession)
+    return few_laps and is_small(raw["race_control"]) and is_small(raw["sessions"])
+
+
 def _versions(laps: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The raw rows that have a car, with what `columns` need. Durations are in milliseconds."""
     needed = {name for name in ("lap_duration", *_KEPT_DETAILS) if name in columns}
@@ -128,8 +140,9 @@ def _flag_hits(
     Only the bare windows of sessions with events travel to them, and only the hits come back.
     """
     starts = versions.select(*CAR, *_ENTRY_ORDER, "is_lap", "date_start")
+    flagged = materialize(flagged_sessions(race_control, sessions))
     starts = by_car.apply(
-        with_session(starts, flagged_sessions(race_control, sessions), "date_end"),
+        join_stored(starts, flagged, SESSION),
         lambda rows, in_order: in_order.add(rows, **next_version()),
     )
     windows = with_flag_events(starts, race_control)

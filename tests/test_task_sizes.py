@@ -11,6 +11,7 @@ from tests.support.sources import write_source
 TASK_ROWS = 1_000
 JOBS = [
     "stint_coverage_audit",
+    "stream_lap_flags",
 ]
 
 
@@ -30,3 +31,14 @@ def test_tasks_get_no_more_laps_than_they_are_sized_for(spark, source, name):
         all_jobs()[name](session_with(spark, settings), source).collect()
     largest = max(stage.rows_received / stage.tasks for stage in stages if stage.rows_received)
     assert largest < 1.5 * TASK_ROWS
+
+
+def test_many_laps_move_once_if_events_in_a_small_file_are_not_broadcast(spark, source):
+    settings = {
+        "spark.lapwing.taskRows": TASK_ROWS,
+        CROWDED_GROUP_ROWS.name: 4 * TASK_ROWS,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+    with recorded_stages(spark) as stages:
+        laps = all_jobs()["stream_lap_flags"](session_with(spark, settings), source).collect()
+    assert sum(stage.rows_sent for stage in stages) < 1.5 * len(laps)
