@@ -10,8 +10,9 @@ from lapwing.functions.columns import named
 from lapwing.models.laps import MEASURES
 from lapwing.operators.frames import best_per_key, union_all
 from lapwing.operators.intervals import greatest_covering
+from lapwing.operators.sieve import join_stored
 from lapwing.operators.skew import join_lookup
-from lapwing.plans.build import Build
+from lapwing.plans.build import Build, EarlierLaps
 from lapwing.plans.export import export_folder, export_tables
 from lapwing.plans.ingest import report_requests
 from lapwing.registry import job
@@ -49,8 +50,15 @@ def replace_refetched(bronze: Bronze, landing: DataFrame) -> DataFrame:
     return unreadable
 
 
-def compare_laps(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Every lap of either table with its latest values, and its `change` from `old` to `new`."""
+def compare_laps(old: DataFrame, new: DataFrame, changed: DataFrame | None = None) -> DataFrame:
+    """Every lap of either table with its latest values, and its `change` from `old` to `new`.
+
+    If the tables can differ only in the stored `changed` sessions, other laps are not shuffled.
+    """
+    if changed is not None:
+        differing = (join_stored(laps, changed, SESSION, "left_semi") for laps in (old, new))
+        same = join_stored(new, changed, SESSION, "left_anti").select(*LAP, *MEASURES)
+        return compare_laps(*differing).unionByName(same.withColumn("change", F.lit("unchanged")))
     values = F.struct(*MEASURES)
     both = old.select(*LAP, values.alias("old")).join(
         new.select(*LAP, values.alias("new")), LAP, "full"
@@ -80,18 +88,25 @@ def backfill_to_exports(
     """
     warehouse = Warehouse(spark, target)
 
-    def build_and_export() -> DataFrame:
-        gold = Build(warehouse, loaded_tables(warehouse), keep_silver=False).everything()
+    def build_and_export(earlier: EarlierLaps | None = None) -> DataFrame:
+        gold = Build(warehouse, loaded_tables(warehouse), keep_silver=False).everything(earlier)
         return export_tables(export_folder(warehouse, export), gold)["lap_times"]
 
-    before = warehouse.table("backfill.lap_times_before")
+    before, built_at = warehouse.table("backfill.lap_times_before"), {}
     if not before.exists():
         load_history(warehouse, RawTables.read(spark, source))
+        built_at = {name: Bronze(warehouse, name).table.next_number() for name in RAW_TABLES}
         before.replace(build_and_export())
     responses = read_landing(spark, landing or source)
     steps = (partial(replace_refetched, Bronze(warehouse, name), responses) for name in RAW_TABLES)
     report_requests(warehouse, responses, concurrently(spark, *steps))
-    return compare_laps(before.read(), build_and_export())
+    if not built_at:
+        # Any load may have fed bronze since the run that kept the laps.
+        return compare_laps(before.read(), build_and_export())
+    keys = (Bronze(warehouse, name).table.changes_from(number) for name, number in built_at.items())
+    changed = materialize(union_all(keys).select(*SESSION).dropna().distinct())
+    earlier = EarlierLaps(before.read(), changed)
+    return compare_laps(earlier.laps, build_and_export(earlier), changed)
 
 
 def _answered_ranges(responses: DataFrame, unreadable: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 """Building the silver and gold layers. Each model reads the stored results of those before it."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapwing.domain import SESSION
 from lapwing.functions.columns import named
 from lapwing.models.drivers import season_drivers
 from lapwing.models.laps import lap_facts
@@ -10,6 +13,7 @@ from lapwing.models.seasons import car_totals, season_stats
 from lapwing.models.sessions import clean_sessions
 from lapwing.models.timing import Source, Timing
 from lapwing.operators.frames import union_all
+from lapwing.operators.sieve import join_stored
 from lapwing.registry import job
 from lapwing.session import concurrently
 from lapwing.sources.raw import RawTables
@@ -21,6 +25,13 @@ LAYERS = ["bronze", "silver", "gold"]
 SILVER_TABLES = {name: f"silver.silver_{name}" for name in ("sessions", "drivers", "lap_times")}
 
 
+class EarlierLaps(NamedTuple):
+    """The laps of an earlier build, and the stored keys of all sessions that changed since."""
+
+    laps: DataFrame
+    changed: DataFrame
+
+
 class Build:
     """The steps of one build of `raw` into `warehouse`.
 
@@ -46,14 +57,25 @@ class Build:
     def drivers(self, sessions: DataFrame) -> DataFrame:
         return self._silver("drivers", season_drivers(self.raw["drivers"], sessions))
 
-    def lap_times(self, sessions: DataFrame) -> DataFrame:
-        return self._gold("lap_times", self._silver("lap_times", lap_facts(self.raw, sessions)))
+    def lap_times(self, sessions: DataFrame, earlier: EarlierLaps | None = None) -> DataFrame:
+        """Write all laps. Only a session's own rows decide them, so `earlier` ones may stand."""
+        if earlier is None:
+            laps = lap_facts(self.raw, sessions)
+        else:
+            changed = RawTables(
+                lambda name: join_stored(self.raw[name], earlier.changed, SESSION, "left_semi")
+            )
+            standing = join_stored(earlier.laps, earlier.changed, SESSION, "left_anti")
+            laps = standing.unionByName(lap_facts(changed, sessions))
+        return self._gold("lap_times", self._silver("lap_times", laps))
 
-    def everything(self) -> dict[str, DataFrame]:
+    def everything(self, earlier: EarlierLaps | None = None) -> dict[str, DataFrame]:
         """Build all models, and return the gold tables by their published names."""
         sessions = self.sessions()
         drivers, laps = concurrently(
-            self.warehouse.spark, lambda: self.drivers(sessions), lambda: self.lap_times(sessions)
+            self.warehouse.spark,
+            lambda: self.drivers(sessions),
+            lambda: self.lap_times(sessions, earlier),
         )
         stats = self._gold("driver_season_stats", season_stats(drivers, car_totals(laps), sessions))
         return {"sessions": sessions, "lap_times": laps, "driver_season_stats": stats}

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwing.operators.frames import constant_rows, union_all
-from lapwing.operators.skew import join_lookup
+from lapwing.operators.sieve import sift
+from lapwing.operators.skew import is_small, join_lookup
 from lapwing.session import concurrently
 from lapwing.sources.schemas import ddl
 from lapwing.sources.scratch import glob, hadoop_path
@@ -283,9 +284,13 @@ class GrowingTable(_Folders):
             F.max("_commit").alias("_newest")
         )
         same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.key]
+        untouched = []
+        if not is_small(first):
+            first, others = sift(first, later, self.key[:1])
+            untouched.append(others)
         if len(parts) > 2:
             later = later.join(newest, [*same_key, F.expr("_commit = _newest")], "left_semi")
-        return first.join(newest, same_key, "left_anti").union(later)
+        return union_all([*untouched, first.join(newest, same_key, "left_anti"), later])
 
     def _shown(self, rows: DataFrame, with_cleared: bool = False) -> DataFrame:
         # A plain table, which lacks the mark, may serve as the first folder.
