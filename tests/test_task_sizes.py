@@ -13,6 +13,7 @@ JOBS = [
     "stint_coverage_audit",
     "stream_lap_flags",
     "lap_clock_rebuild",
+    "lap_sequence_gaps",
 ]
 
 
