@@ -1,5 +1,7 @@
 """Who passed whom, counted without listing the pairs."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,21 @@ from lapwing.domain import CAR, FIELD, FLAGS, LAP
 from lapwing.functions.columns import named, or_zero
 from lapwing.functions.laps import is_neutralised
 from lapwing.models.timing import Source, Timing
+from lapwing.operators.frames import union_all
 from lapwing.operators.ordered import Ordered, Running, following, overall, row_number, so_far
+from lapwing.operators.skew import spread
 from lapwing.registry import job
+from lapwing.settings import CROWDED_GROUP_ROWS
+from lapwing.sources.scratch import materialize
 
 # Each car's lap is of one of these kinds, and a pass is of the later of its two cars' kinds.
 KINDS = ["track", "neutralised", "pit"]
 
+# A lap becomes a row per level: about so many in an ordinary field, and in a pack of a crowded one.
+_USUAL_LEVELS = 4
+_PACK_LEVELS = 16
+_NEXT_ORDER = ["next_start", "driver_number"]
+
 
 @job
 def race_overtakes(spark: SparkSession, source: Source) -> DataFrame:
@@ -34,41 +45,71 @@ def race_overtakes(spark: SparkSession, source: Source) -> DataFrame:
         .when(is_neutralised(), KINDS.index("neutralised"))
         .otherwise(KINDS.index("track"))
     )
-    crowded = timing.raw.crowded(FIELD, "laps")
-    placed = Ordered(FIELD, ["date_start", "driver_number"], crowded).add(
-        laps.select(*LAP, "date_start", *named(next_start="next.date_start", kind=kind)),
-        position=row_number(),
-        cars=overall(F.sum, F.lit(1)),
+    starts = laps.select(*LAP, "date_start", *named(next_start="next.date_start", kind=kind))
+    by_field = Ordered.sized_for(FIELD, ["date_start", "driver_number"], timing.raw["laps"])
+    by_field = replace(by_field, expected_rows=by_field.expected_rows * _USUAL_LEVELS)
+    counted = by_field.apply(starts, _tallies_by_level)
+    is_behind, numbers = F.col("is_behind"), range(len(KINDS))
+
+    def total(name: str, half: Column, rivals: str) -> Column:
+        def of_kind(number: int) -> Column:
+            counts = half & (F.greatest("kind", F.lit(number)) == KINDS.index(name))
+            return F.when(counts & F.isnotnull("kind"), F.expr(rivals.format(number))).otherwise(0)
+
+        return or_zero(F.sum(sum(map(of_kind, numbers))))
+
+    totals = {}
+    for name in ("track", "pit", "neutralised"):
+        totals[f"{name}_passes"] = total(name, is_behind, "were_ahead_{0} - stayed_ahead_{0}")
+        totals[f"{name}_losses"] = total(name, ~is_behind, "came_past_{0}")
+    return counted.groupBy(*CAR).agg(*named(**totals))
+
+
+def _tallies_by_level(starts: DataFrame, by_field: Ordered) -> DataFrame:
+    """A row per lap and level, with the running counts of both halves of its block.
+
+    A crowded field is cut into packs of neighbours. The levels within a pack are unfolded inside
+    its task, so only the few levels above them are shuffled as rows of their own.
+    """
+    placed = by_field.add(starts, position=row_number(), cars=overall(F.sum, F.lit(1)))
+    blocks = Ordered([*FIELD, "level", "block"], _NEXT_ORDER, crowded=False)
+    if not by_field.crowded:
+        return _tallied(_halves(placed), blocks)
+
+    limit, level = CROWDED_GROUP_ROWS.get(starts.sparkSession), F.col("level")
+    pack_bits = (limit // _PACK_LEVELS).bit_length()
+    placed = materialize(placed.drop("date_start"))
+    packs = placed.withColumn("pack", F.shiftright(F.col("position") - 1, pack_bits))
+    packs = spread(packs, [*FIELD, "pack"], placed.count() * _PACK_LEVELS)
+    within = replace(blocks, group=[*blocks.group, "pack"])
+    across = replace(blocks, crowded=level >= limit.bit_length() - 1)
+    return union_all(
+        [
+            _tallied(_halves(packs).where(level < pack_bits), within).drop("pack"),
+            _tallied(_halves(placed).where(level >= pack_bits), across),
+        ]
     )
-    halves = (
+
+
+def _halves(placed: DataFrame) -> DataFrame:
+    return (
         placed.withColumn("level", F.expr("explode(sequence(0, length(bin(cars - 1)) - 1))"))
         .withColumn("block", F.expr("shiftright(position - 1, level + 1)"))
         .withColumn("is_behind", F.expr("getbit(position - 1, level) = 1"))
     )
-    is_behind, numbers = F.col("is_behind"), range(len(KINDS))
 
+
+def _tallied(halves: DataFrame, blocks: Ordered) -> DataFrame:
     def tallies(name: str, frame, half: Column) -> dict[str, Running]:
         return {
             f"{name}_{number}": frame(F.sum, (half & F.col("kind").eqNullSafe(number)).cast("int"))
-            for number in numbers
+            for number in range(len(KINDS))
         }
 
-    counted = Ordered([*FIELD, "level", "block"], ["next_start", "driver_number"], crowded).add(
+    is_behind = F.col("is_behind")
+    return blocks.add(
         halves,
         **tallies("came_past", so_far, is_behind),
         **tallies("stayed_ahead", so_far, ~is_behind),
         **tallies("were_ahead", overall, ~is_behind),
     )
-
-    def total(name: str, half: Column, rivals: str) -> Column:
-        def of_kind(number: int) -> Column:
-            counts = half & (F.greatest("kind", F.lit(number)) == KINDS.index(name))
-            return F.when(counts & F.isnotnull("kind"), F.expr(rivals.format(number))).otherwise(0)
-
-        return or_zero(F.sum(sum(map(of_kind, numbers))))
-
-    totals = {}
-    for name in ("track", "pit", "neutralised"):
-        totals[f"{name}_passes"] = total(name, is_behind, "were_ahead_{0} - stayed_ahead_{0}")
-        totals[f"{name}_losses"] = total(name, ~is_behind, "came_past_{0}")
-    return counted.groupBy(*CAR).agg(*named(**totals))

@@ -21,7 +21,7 @@ from lapwing.models.stints import compound_reaches, covering_compounds, stint_st
 from lapwing.operators.frames import union_all
 from lapwing.operators.ordered import Ordered
 from lapwing.operators.sieve import join_stored
-from lapwing.operators.skew import is_small
+from lapwing.operators.skew import is_small, spread
 from lapwing.settings import TASK_ROWS
 from lapwing.sources.raw import RawTables
 from lapwing.sources.schemas import PUBLISHED_COLUMNS
@@ -129,7 +129,7 @@ def _without_orphans(
     if in_order.crowded:
         return with_session(rows, sessions, how="left_semi")
     cars = with_session(versions.select(*CAR).distinct(), sessions, how="left_semi")
-    return rows.join(cars.hint("shuffle_hash"), CAR)
+    return rows.join(spread(cars, CAR, in_order.expected_rows).hint("shuffle_hash"), CAR)
 
 
 def _flag_hits(

@@ -38,3 +38,15 @@ def shuffled_rows(spark: SparkSession, name: str, source: str, settings: dict =
 
 def test_a_backfill_shuffles_the_laps_of_other_sessions_once(spark, one_race_refetched):
     assert shuffled_rows(spark, "backfill_to_exports", one_race_refetched) < 2 * LAP_COUNT
+
+
+def test_a_crowded_field_is_not_shuffled_once_per_level(spark, tmp_path):
+    cars = 2**12
+    laps = [
+        lap(number, driver_number=car, date_start=at(90 * number + car * stride % cars / 100))
+        for number, stride in ((1, 1), (2, 1237))
+        for car in range(cars)
+    ]
+    source = write_source(tmp_path, sessions=races(1)["sessions"], laps=laps)
+    settings = {CROWDED_GROUP_ROWS.name: cars // 2}
+    assert shuffled_rows(spark, "race_overtakes", source, settings) < 20 * len(laps)
