@@ -14,6 +14,7 @@ JOBS = [
     "stream_lap_flags",
     "lap_clock_rebuild",
     "lap_sequence_gaps",
+    "circuit_mileage",
 ]
 
 
