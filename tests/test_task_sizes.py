@@ -15,6 +15,7 @@ JOBS = [
     "lap_clock_rebuild",
     "lap_sequence_gaps",
     "circuit_mileage",
+    "approx_lap_quantiles",
 ]
 
 
