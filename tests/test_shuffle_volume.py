@@ -50,3 +50,7 @@ def test_a_crowded_field_is_not_shuffled_once_per_level(spark, tmp_path):
     source = write_source(tmp_path, sessions=races(1)["sessions"], laps=laps)
     settings = {CROWDED_GROUP_ROWS.name: cars // 2}
     assert shuffled_rows(spark, "race_overtakes", source, settings) < 20 * len(laps)
+
+
+def test_a_streamed_response_does_not_reshuffle_the_history(spark, one_race_refetched):
+    assert shuffled_rows(spark, "stream_landing_to_published", one_race_refetched) < 2 * LAP_COUNT
