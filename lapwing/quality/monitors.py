@@ -1,7 +1,8 @@
 """Watching the source over time: when its rows arrive, and which words it uses."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from lapwing.domain import SESSION
 from lapwing.functions.clock import DAY, SECOND, micros_between, month_name, utc_month, whole
@@ -9,6 +10,7 @@ from lapwing.functions.columns import named, or_false, sum_if
 from lapwing.functions.laps import is_flag_event
 from lapwing.models.timing import Source, Timing
 from lapwing.operators.frames import union_all
+from lapwing.operators.ordered import Ordered
 from lapwing.registry import job
 from lapwing.sources.schemas import RAW_TABLES
 from lapwing.sources.scratch import materialize
@@ -16,6 +18,9 @@ from lapwing.sources.scratch import materialize
 # A row is late if it is loaded more than this long after its session began.
 LATE_AFTER = DAY
 
+# Row ids that differ only in so many low bits are told apart in the same task.
+_ID_BLOCK_BITS = 10
+
 
 @job
 def source_freshness(spark: SparkSession, source: Source) -> DataFrame:
@@ -25,8 +30,12 @@ def source_freshness(spark: SparkSession, source: Source) -> DataFrame:
         timing.raw[name].select(F.lit(name).alias("table_name"), "row_id", *SESSION, "loaded_at")
         for name in RAW_TABLES
     )
-    loads = rows.groupBy("table_name", *SESSION, "loaded_at").agg(
-        F.count_distinct("row_id").alias("load_rows")
+    rows = rows.withColumn("id_block", _id_block(rows))
+    by_id = Ordered.sized_for(["id_block", "table_name"], ["row_id"], rows)
+    loads = (
+        by_id.apply(rows, lambda block, _: block.distinct())
+        .groupBy("table_name", *SESSION, "loaded_at")
+        .agg(F.count("*").alias("load_rows"))
     )
     delay = micros_between("date_start", "loaded_at")
     return (
@@ -68,3 +77,10 @@ def race_control_category_monitor(spark: SparkSession, source: Source) -> DataFr
             "is_new": or_false((year == first_seen) & (year > first_season)),
         }
     )
+
+
+def _id_block(rows: DataFrame) -> Column:
+    """A number that few ids share. Whole numbers share it with neighbours, often of one load."""
+    if isinstance(rows.schema["row_id"].dataType, IntegralType):
+        return F.shiftright("row_id", _ID_BLOCK_BITS)
+    return F.xxhash64("row_id")

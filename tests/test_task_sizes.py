@@ -16,6 +16,7 @@ JOBS = [
     "lap_sequence_gaps",
     "circuit_mileage",
     "approx_lap_quantiles",
+    "source_freshness",
 ]
 
 
