@@ -17,6 +17,7 @@ JOBS = [
     "circuit_mileage",
     "approx_lap_quantiles",
     "source_freshness",
+    "driver_careers",
 ]
 
 
