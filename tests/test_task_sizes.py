@@ -18,6 +18,7 @@ JOBS = [
     "approx_lap_quantiles",
     "source_freshness",
     "driver_careers",
+    "season_over_season",
 ]
 
 
