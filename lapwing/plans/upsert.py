@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwing.domain import LAP, SESSION
+from lapwing.domain import CAR, LAP, SESSION
 from lapwing.functions.columns import all_present
 from lapwing.operators.frames import best_per_key
+from lapwing.operators.ordered import Ordered
 from lapwing.registry import job
 from lapwing.session import concurrently
 from lapwing.sources.landing import counted_responses, parse_responses, read_landing
@@ -19,8 +20,14 @@ _VALUES = [name for name in RECORD_FIELDS["laps"] if name not in LAP]
 
 
 def latest_laps(laps: DataFrame) -> DataFrame:
-    """The last row of each whole lap key, with its values as they came."""
-    return best_per_key(laps.where(all_present(LAP)), LAP, ["row_id"], _VALUES)
+    """The last row of each whole lap key, with its values as they came.
+
+    Most laps come once, so they are sorted only after the shuffle, in tasks of bounded size.
+    """
+    whole = laps.where(all_present(LAP)).select(*LAP, "row_id", *_VALUES)
+    return Ordered.sized_for(CAR, ["lap_number"], whole).apply(
+        whole, lambda rows, _: best_per_key(rows, LAP, ["row_id"], _VALUES)
+    )
 
 
 def merge_laps(table: GrowingTable, incoming: DataFrame) -> None:
@@ -52,7 +59,8 @@ def upsert_landed_laps(spark: SparkSession, source: str, target: str | None = No
     def read_incoming() -> DataFrame:
         records = parse_responses(counted_responses(read_landing(spark, source), ["laps"]), "laps")
         in_order = records.withColumn("row_id", F.struct("response_id", "position"))
-        return materialize(latest_laps(in_order))
+        parsed = materialize(in_order.select(*LAP, "row_id", *_VALUES))
+        return materialize(latest_laps(parsed))
 
     _, incoming = concurrently(spark, start_table, read_incoming)
     merge_laps(table, incoming)

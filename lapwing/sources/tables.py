@@ -197,6 +197,8 @@ class GrowingTable(_Folders):
             matching = self._scan(parts).where(nearby)
             nearby = key_filter(matching, self.key[0]) | F.isnull(self.key[0])
         rows = self._shown(self._merged(parts, nearby), with_cleared)
+        if not is_small(self._scan(parts)):
+            rows = sift(rows, wanted, on[:1])[0].select(*self.columns)
         return join_lookup(rows, wanted.select(*on).distinct(), on, "left_semi")
 
     def changes_from(self, number: int) -> DataFrame | None:

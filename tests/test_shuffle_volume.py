@@ -54,3 +54,7 @@ def test_a_crowded_field_is_not_shuffled_once_per_level(spark, tmp_path):
 
 def test_a_streamed_response_does_not_reshuffle_the_history(spark, one_race_refetched):
     assert shuffled_rows(spark, "stream_landing_to_published", one_race_refetched) < 2 * LAP_COUNT
+
+
+def test_a_merge_shuffles_the_laps_of_other_sessions_once(spark, one_race_refetched):
+    assert shuffled_rows(spark, "upsert_landed_laps", one_race_refetched) < 1.5 * LAP_COUNT
