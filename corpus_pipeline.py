@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lapwing.llm.decontamination import decontaminate
 from lapwing.llm.documents import has_word, unkeyed
 from lapwing.llm.lines import remove_similar_lines
+from lapwing.llm.memory import small_batches
 from lapwing.llm.near_duplicates import drop_near_duplicates
 from lapwing.llm.packing import pack
 from lapwing.llm.quality_rules import filter_by_quality
@@ -49,7 +50,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into pieces of token ids, each with its place in a training sequence."""
-    return pack(checked_pieces(docs))
+    with small_batches(spark):
+        return pack(checked_pieces(docs))
 
 
 STAGES = [

@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from lapwing.llm.arrays import run_bounds
+from lapwing.llm.memory import release_unused
 from lapwing.settings import SHUFFLE_PARTITIONS, Setting
 
 # Equally long columns by name.
@@ -69,9 +70,9 @@ class Cells(NamedTuple):
         self, parcels: DataFrame, work: Callable[[Records], pa.RecordBatch], schema: str
     ) -> DataFrame:
         def unpack_and_work(group: pa.Table) -> pa.Table:
-            table = pa.concat_tables(map(_deserialized, group["parcel"]))
-            records = {name: table[name].to_numpy() for name in table.column_names}
-            return pa.Table.from_batches([work(records)])
+            result = work(_unpacked(group["parcel"]))
+            release_unused()
+            return pa.Table.from_batches([result])
 
         # Addresses are dealt out in turn; hashing would give some tasks several times their share.
         dealt = parcels.repartitionById(self.tasks, "address")
@@ -88,6 +89,11 @@ def cells_for(spark: SparkSession, expected_records: int) -> Cells:
     return Cells(count, tasks, tuple(fan_out**hop for hop in reversed(range(hops))))
 
 
+def _unpacked(parcels: pa.ChunkedArray) -> Records:
+    table = pa.concat_tables(map(_deserialized, parcels))
+    return {name: table[name].to_numpy() for name in table.column_names}
+
+
 def _serialized(batch: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)

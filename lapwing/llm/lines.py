@@ -32,6 +32,7 @@ from lapwing.llm.documents import (
     unkeyed,
     words,
 )
+from lapwing.llm.memory import release_unused, small_batches
 from lapwing.llm.prefix_filter import LINE, SLOTS
 from lapwing.llm.sieve import sift
 from lapwing.llm.text import Words, text_blocks
@@ -60,8 +61,9 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     if not 0 < exact <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     texts = identified_texts(docs)
-    sets = _distinct_sets(texts, exact)
-    matched = union_all(_later_matches(sets, texts, exact))
+    with small_batches(docs.sparkSession):
+        sets = _distinct_sets(texts, exact)
+        matched = union_all(_later_matches(sets, texts, exact))
     kept = (
         union_all([sets.select(*LINE), matched.select(*DOCUMENT, F.col("line").alias("matched"))])
         .groupBy(*DOCUMENT)
@@ -204,6 +206,7 @@ def _send_postings(
         cell = (postings["cell"] % cells.count).astype(np.uint32)
         roles = {"asks": np.full(len(cell), asks), "answers": np.full(len(cell), answers)}
         yield cells.pack({**postings, "cell": cell, **roles})
+    release_unused()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from lapwing.functions.columns import named
 from lapwing.llm.arrays import GOLDEN, bounds_of, mix
 from lapwing.llm.documents import DOCUMENT, identified_texts, keyed, once_each, staged
+from lapwing.llm.memory import release_unused, small_batches
 from lapwing.llm.probminhash import Bag, signatures, similarity, upper_bounds
 from lapwing.llm.sieve import sift
 from lapwing.llm.text import Bags, Words, text_blocks
@@ -34,6 +35,8 @@ TILE_BYTES = Setting("spark.lapwing.llm.tileBytes", 2**21)
 
 # In a tile, every text counts as this many bytes more, for its row of the comparison matrix.
 _ROW_BYTES = 2048
+# Smaller tiles leave too little memory behind to be worth giving back.
+_LARGE_TILE_BYTES = 2**19
 _LINKS = "source bigint, target bigint"
 
 
@@ -63,7 +66,8 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     `doc_id`, whose text represents it, and its size counts its rows. A text shorter than a shingle
     matches only the same words. A row without words or without an id is a class of its own.
     """
-    return _classes(docs, likeness).drop("variant")
+    with small_batches(docs.sparkSession):
+        return _classes(docs, likeness).drop("variant")
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -71,7 +75,8 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
     Of rows that repeat both an id and a text, one stays.
     """
-    grouped = staged(_classes(docs, likeness).where("cluster_size > 1").distinct())
+    with small_batches(docs.sparkSession):
+        grouped = staged(_classes(docs, likeness).where("cluster_size > 1").distinct())
     rows = keyed(docs)
     suspects, alone = sift(rows.where("doc_id IS NOT NULL"), grouped, DOCUMENT)
     copies = grouped.where("NOT is_representative")
@@ -138,13 +143,19 @@ def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
     links = pairs.mapInArrow(partial(_verify_pairs, likeness), _LINKS)
     joined = staged(with_component(candidates.select("node", "load"), "node", links))
 
+    def link(tile: pa.Table) -> pa.Table:
+        found = _link_within_tile(likeness, tile)
+        if tile.nbytes > _LARGE_TILE_BYTES:
+            release_unused()
+        return found
+
     tiles = _tiles(staged(others.where("size > 2").select("bucket", "node").join(joined, "node")))
     further_links = (
         join_lookup(tiles, texts, ["node"])
         # Left to itself, Spark would size the tasks by their bytes, which say little of their work.
         .repartition(SHUFFLE_PARTITIONS.get(nodes.sparkSession), "bucket", "tile")
         .groupBy("bucket", "tile")
-        .applyInArrow(lambda tile: _link_within_tile(likeness, tile), _LINKS)
+        .applyInArrow(link, _LINKS)
     )
     parts = joined.select("node", F.col("component").alias("part"))
     return with_component(parts, "part", further_links).select("node", "component")
