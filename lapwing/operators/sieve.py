@@ -33,9 +33,14 @@ def sift(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> tuple[DataFram
 def join_stored(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, semi or anti join to a stored table, in which only rows that may match can move."""
+    """An inner, semi or anti join to a stored table, in which only rows that may match can move.
+
+    A large table is joined plainly in a session that has turned broadcasts off.
+    """
     if is_small(stored):
         return join_lookup(rows, F.broadcast(stored), key, how)
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return join_lookup(rows, stored, key, how)
     suspects, others = sift(rows, stored, key)
     joined = join_lookup(suspects, stored, key, how)
     return joined.unionByName(others) if how == "left_anti" else joined
