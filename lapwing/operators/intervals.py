@@ -96,6 +96,8 @@ def greatest_covering(points: DataFrame, ranges: DataFrame) -> DataFrame:
         .withColumn("_prefix", prefix(low))
     )
     asking = points.withColumn("_free_bits", F.expr("explode(sequence(1, 64))"))
+    # Ranges are filed under few of the 64 lengths, and only those prefixes need to travel.
+    asking = asking.join(F.broadcast(filed.select("_free_bits").distinct()), "_free_bits")
     return (
         join_lookup(asking.withColumn("_prefix", prefix(point)), filed, ["_prefix", "_free_bits"])
         .where(F.col(point).between(F.col(low), F.col(high)))
