@@ -64,3 +64,10 @@ def test_laps_are_not_sorted_to_meet_sessions_that_are_too_many_to_broadcast(spa
 
 def test_few_sessions_are_sent_to_the_laps(spark, source):
     assert "BroadcastHashJoin" in plan_of(all_jobs()["lap_clock_rebuild"](spark, source))
+
+
+def test_laps_reach_their_sketch_unsorted_if_sessions_are_too_many_to_broadcast(spark, source):
+    result = all_jobs()["approx_lap_quantiles"](session_with(spark, MANY_SESSIONS), source)
+    assert "Sort [_lookup_key" not in plan_of(result)
+    assert "Broadcast" not in plan_of(result)
+    assert [row.lap_count for row in result.collect()] == [4_000, 4_000]
