@@ -85,12 +85,14 @@ def safety_car_exposure(spark: SparkSession, source: Source) -> DataFrame:
 @job
 def unflagged_slow_laps(spark: SparkSession, source: Source) -> DataFrame:
     """Spot race laps on which the field was slow but most cars have no flag: a missed event."""
-    laps = Timing.of(spark, source).races().laps("lap_duration", *FLAGS).where("lap_duration > 0")
+    races = Timing.of(spark, source).races()
+    laps = races.laps("lap_duration", *FLAGS).where("lap_duration > 0")
     # Each lap counts under its number and, under a null number, for its race as a whole.
     laps = laps.withColumn("lap_number", F.explode(F.array("lap_number", F.lit(None))))
     field = [*SESSION, "lap_number"]
+    flagged = F.count_if(is_neutralised())
     medians = (
-        value_counts(laps, field, "lap_duration", flagged=F.count_if(is_neutralised()))
+        value_counts(laps, field, "lap_duration", races.lap_time_sizes, flagged=flagged)
         .groupBy(*field)
         .agg(
             *named(

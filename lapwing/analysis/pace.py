@@ -67,7 +67,7 @@ def lap_time_percentiles(spark: SparkSession, source: Source) -> DataFrame:
         for percent in (10, 50, 90)
     }
     return (
-        value_counts(flying, group, "lap_duration")
+        value_counts(flying, group, "lap_duration", timing.lap_time_sizes)
         .groupBy(*group)
         .agg(*named(lap_count=F.sum("occurrences"), **percentiles))
     )

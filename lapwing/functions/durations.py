@@ -10,6 +10,8 @@ from lapwing.functions.columns import ColumnOrName, column, ratio
 SECONDS = "decimal(10,3)"
 TOTAL_SECONDS = "decimal(18,3)"
 MEDIAN_SECONDS = "decimal(11,4)"
+# The longest duration that `SECONDS` can hold.
+MAX_SECONDS = 9_999_999.999
 
 
 def millis(duration: ColumnOrName) -> Column:

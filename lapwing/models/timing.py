@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwing.domain import CAR, FLAGS, LAP
+from lapwing.functions.durations import MAX_SECONDS, raw_millis, seconds
 from lapwing.models.drivers import season_drivers
 from lapwing.models.laps import MEASURES, lap_facts
 from lapwing.models.seasons import SUMMARISED_COLUMNS, car_totals, season_stats
 from lapwing.models.sessions import clean_sessions, with_session
 from lapwing.operators.ordered import Ordered
-from lapwing.operators.skew import is_small
+from lapwing.operators.skew import GroupSizes, group_sizes, is_small
 from lapwing.settings import CROWDED_GROUP_ROWS
 from lapwing.sources.bronze import Bronze, loaded_tables
 from lapwing.sources.raw import RawTables
@@ -81,6 +82,17 @@ class Timing:
         high = F.col("lap_number") > CROWDED_GROUP_ROWS.get(self.raw["laps"].sparkSession)
         return Ordered(CAR, ["lap_number"], self.raw.where(high).crowded(CAR, "laps"))
 
+    @cached_property
+    def lap_time_sizes(self) -> GroupSizes:
+        """Which values of `lap_duration` are crowded, and about how many timed laps there are."""
+        if self.built:
+            laps = self.built.read(gold_table("lap_times"))
+        else:
+            # Rows that are never published may hold times that could not be converted.
+            laps = self.raw["laps"].where(F.abs("lap_duration") <= MAX_SECONDS)
+            laps = laps.withColumn("lap_duration", seconds(raw_millis("lap_duration")))
+        return group_sizes(["lap_duration"], laps)
+
     def laps(self, *columns: str) -> DataFrame:
         """One row per lap with its key and `columns`; see `lap_facts`."""
         everything = self.scope is None

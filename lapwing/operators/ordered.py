@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lapwing.functions.columns import ColumnOrName, column
 from lapwing.operators.frames import union_all
-from lapwing.operators.skew import Crowding, group_sizes, spread
+from lapwing.operators.skew import Crowding, by_crowding, group_sizes, spread
 from lapwing.settings import SHUFFLE_PARTITIONS
 from lapwing.sources.scratch import materialize
 
@@ -92,7 +92,7 @@ class Ordered:
             return rows
         return union_all(
             self._by_slice(part, columns) if is_crowded else self._by_group(part, columns)
-            for is_crowded, part in self._parts(rows).items()
+            for is_crowded, part in by_crowding(rows, self.crowded).items()
         )
 
     def apply(
@@ -108,14 +108,9 @@ class Ordered:
                 part.distinct() if is_crowded else spread(part, self.group, self.expected_rows),
                 replace(self, crowded=is_crowded),
             )
-            for is_crowded, part in self._parts(rows).items()
+            for is_crowded, part in by_crowding(rows, self.crowded).items()
         )
 
-    def _parts(self, rows: DataFrame) -> dict[bool, DataFrame]:
-        if isinstance(self.crowded, bool):
-            return {self.crowded: rows}
-        return {False: rows.where(~self.crowded), True: rows.where(self.crowded)}
-
     def _by_group(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
         window = Window.partitionBy(*self.group).orderBy(*self.order)
         return rows.withColumns(

@@ -11,17 +11,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwing.functions.columns import named
-from lapwing.operators.skew import join_lookup
+from lapwing.operators.frames import union_all
+from lapwing.operators.skew import GroupSizes, by_crowding, join_lookup, spread
 from lapwing.sources.scratch import materialize
 
 
-def value_counts(rows: DataFrame, group: Sequence[str], value: str, **extras: Column) -> DataFrame:
+def value_counts(
+    rows: DataFrame,
+    group: Sequence[str],
+    value: str,
+    sizes: GroupSizes | None = None,
+    **extras: Column,
+) -> DataFrame:
     """One row per group and non-null value, with `occurrences` and any further aggregates.
 
     `rows_up_to` counts the group's rows with this value or a lower one. Group the result by
     `group` again, which needs no further shuffle, and aggregate it with `percentile` or `median`.
+
+    Many groups can have about as many counts as rows. Given the `sizes` of the rows by `value`
+    alone, tasks keep their size: only the few crowded values are counted before the shuffle.
     """
-    counts = rows.groupBy(*group, value).agg(*named(occurrences=F.count("*"), **extras))
+    key, totals = [*group, value], named(occurrences=F.count("*"), **extras)
+    if sizes is None:
+        counts = rows.groupBy(*key).agg(*totals)
+    else:
+        counts = union_all(
+            (part if is_crowded else spread(part, key, sizes.rows)).groupBy(*key).agg(*totals)
+            for is_crowded, part in by_crowding(rows, sizes.crowded).items()
+        )
+        counts = spread(counts, group, sizes.rows)
     in_order = Window.partitionBy(*group).orderBy(value)
 
     def rows_until(last_row: int) -> Column:

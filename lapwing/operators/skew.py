@@ -70,6 +70,13 @@ def group_sizes(group: Sequence[str], *tables: DataFrame) -> GroupSizes:
     return GroupSizes(all_present(group) & nearby & fingerprint.isin(*fingerprints), rows)
 
 
+def by_crowding(rows: DataFrame, crowded: Crowding) -> dict[bool, DataFrame]:
+    """The `rows` of ordinary groups under False and of crowded ones under True, if any can be."""
+    if isinstance(crowded, bool):
+        return {crowded: rows}
+    return {False: rows.where(~crowded), True: rows.where(crowded)}
+
+
 def spread(rows: DataFrame, key: Sequence[str], expected_rows: int) -> DataFrame:
     """Shuffle `rows` by `key` into so many tasks that their size does not grow with the data.
 

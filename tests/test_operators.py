@@ -14,8 +14,8 @@ from lapwing.operators.components import with_component
 from lapwing.operators.intervals import count_points, join_events
 from lapwing.operators.ordered import Ordered, before, following, overall, previous, row_number
 from lapwing.operators.quantiles import percentile, value_counts, with_rank
-from lapwing.operators.skew import crowded_groups, with_group_totals
-from lapwing.settings import CROWDED_GROUP_ROWS, SMALL_INPUT_BYTES
+from lapwing.operators.skew import GroupSizes, crowded_groups, with_group_totals
+from lapwing.settings import CROWDED_GROUP_ROWS, SMALL_INPUT_BYTES, TASK_ROWS
 from tests.support.compare import rows_of
 from tests.support.sessions import session_with
 
@@ -152,6 +152,16 @@ def test_percentiles_interpolate_between_neighbours(spark, rng):
         assert list(map(float, found)) == pytest.approx(np.percentile(groups[size], percents))
 
 
+@pytest.mark.parametrize("crowded", [False, True, "v <=> 1"])
+def test_value_counts_do_not_depend_on_task_sizes(spark, rng, crowded):
+    session = session_with(spark, {TASK_ROWS.name: 20})
+    rows = [(rng.choice([None, 1, 2]), rng.choice([None, 1, 1, 1, 2, 3])) for _ in range(200)]
+    values = session.createDataFrame(rows, "g int, v int")
+    sizes = GroupSizes(F.expr(crowded) if isinstance(crowded, str) else crowded, len(rows))
+    sized = value_counts(values, ["g"], "v", sizes, total=F.sum("v"))
+    assert rows_of(sized) == rows_of(value_counts(values, ["g"], "v", total=F.sum("v")))
+
+
 def test_ties_share_a_rank(spark):
     rows = spark.createDataFrame([(None, 5), (None, 5), (None, 7), (1, 9)], "g int, v int")
     ranked = with_rank(rows, ["g"], "v", "rank")

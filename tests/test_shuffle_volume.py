@@ -58,3 +58,13 @@ def test_a_streamed_response_does_not_reshuffle_the_history(spark, one_race_refe
 
 def test_a_merge_shuffles_the_laps_of_other_sessions_once(spark, one_race_refetched):
     assert shuffled_rows(spark, "upsert_landed_laps", one_race_refetched) < 1.5 * LAP_COUNT
+
+
+def test_a_crowded_lap_time_is_counted_before_it_is_shuffled(spark, tmp_path):
+    tables = races(RACES)
+    alike = [{**row, "lap_duration": 90.0004} for row in tables["laps"]]
+    # Made up for the test: rows without a car, whose time is too long to be published.
+    unpublished = [lap(1, 1e30, driver_number=None)] * 200
+    source = write_source(tmp_path, sessions=tables["sessions"], laps=alike + unpublished)
+    settings = {"spark.lapwing.taskRows": 1_000, CROWDED_GROUP_ROWS.name: 4_000}
+    assert shuffled_rows(spark, "lap_time_percentiles", source, settings) < 1.5 * LAP_COUNT
