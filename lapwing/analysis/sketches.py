@@ -64,7 +64,8 @@ def approx_lap_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate lap-time quantiles per season and session type. Each is a time that was driven."""
     timing = Timing.of(spark, source)
     group = ["year", "session_type"]
-    laps = timing.with_session(timing.laps("lap_duration").where("lap_duration > 0"), *group)
+    # A task that meets many groups sorts its laps before it sketches them, so it must stay small.
+    laps = timing.laps_with_session(["lap_duration"], group).where("lap_duration > 0")
     fractions = [percent / 100 for percent in PERCENTS]
     sketch = F.percentile_approx(millis("lap_duration"), fractions, QUANTILE_ACCURACY)
     quantiles = {

@@ -45,11 +45,13 @@ def lap_facts(
     sessions: DataFrame | None,
     columns: Sequence[str] = MEASURES,
     keep_orphans: bool = True,
+    session_details: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per valid lap, with its key and `columns`. Only the tables these need are read.
 
     Besides the published measures, `date_start` and `has_stint` may be asked for. The session
-    dimension `sessions` is needed only for the flags, and to leave out the laps it doesn't know.
+    dimension `sessions` is needed only for the flags, to leave out the laps it doesn't know, and
+    to add `session_details`, which leaves those laps out as well.
     """
     entries = {"laps": _versions(raw["laps"], columns)}
     running = {}
@@ -79,7 +81,10 @@ def lap_facts(
             rows = with_session(rows, sessions, "date_end", how="left")
             rows = with_flag_events(rows, raw["race_control"])
         per_lap = named(driven=F.max("is_lap"), **{name: _fold(name, columns) for name in columns})
-        return rows.groupBy(*LAP).agg(*per_lap).where("driven").drop("driven")
+        laps = rows.groupBy(*LAP).agg(*per_lap).where("driven").drop("driven")
+        if session_details is None:
+            return laps
+        return with_session_by_car(laps, in_order, entries["laps"], sessions, session_details)
 
     rows = union_all(entries.values())
     if drop_orphans_early:
@@ -87,6 +92,25 @@ def lap_facts(
     return by_car.apply(rows, fold_laps)
 
 
+def with_session_by_car(
+    laps: DataFrame, in_order: Ordered, keys: DataFrame, sessions: DataFrame, details: Sequence[str]
+) -> DataFrame:
+    """A step of `Ordered.apply` by car: the `laps` of `sessions`, with the `details` of these.
+
+    Only the cars, as read from `keys`, travel to the sessions, so the laps stay in the tasks that
+    were sized for them. Those of crowded cars go themselves, and are spread again afterwards.
+    """
+    if in_order.crowded:
+        return spread(with_session(laps, sessions, *details), LAP, in_order.expected_rows)
+    cars = with_session(keys.select(*CAR).distinct(), sessions, *details)
+    return _join_cars(laps, in_order, cars)
+
+
+def _join_cars(rows: DataFrame, in_order: Ordered, cars: DataFrame) -> DataFrame:
+    """Join `rows`, already spread by car, to one row per car without moving or sorting them."""
+    return rows.join(spread(cars, CAR, in_order.expected_rows).hint("shuffle_hash"), CAR)
+
+
 def _can_join_whole_laps(raw: RawTables, by_car: Ordered) -> bool:
     """Small files may still hold too many events to broadcast, so the laps must be few as well."""
     few_laps = by_car.expected_rows <= _FEW_TASKS * TASK_ROWS.get(raw["laps"].sparkSession)
@@ -129,7 +153,7 @@ def _without_orphans(
     if in_order.crowded:
         return with_session(rows, sessions, how="left_semi")
     cars = with_session(versions.select(*CAR).distinct(), sessions, how="left_semi")
-    return rows.join(spread(cars, CAR, in_order.expected_rows).hint("shuffle_hash"), CAR)
+    return _join_cars(rows, in_order, cars)
 
 
 def _flag_hits(

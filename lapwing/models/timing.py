@@ -1,19 +1,20 @@
 """The models of one data set, as the reports ask for them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwing.domain import CAR, FLAGS, LAP
+from lapwing.domain import CAR, FLAGS, LAP, SESSION
 from lapwing.functions.durations import MAX_SECONDS, raw_millis, seconds
 from lapwing.models.drivers import season_drivers
-from lapwing.models.laps import MEASURES, lap_facts
+from lapwing.models.laps import MEASURES, lap_facts, with_session_by_car
 from lapwing.models.seasons import SUMMARISED_COLUMNS, car_totals, season_stats
 from lapwing.models.sessions import clean_sessions, with_session
 from lapwing.operators.ordered import Ordered
-from lapwing.operators.skew import GroupSizes, group_sizes, is_small
+from lapwing.operators.skew import GroupSizes, can_broadcast, group_sizes, is_small
 from lapwing.settings import CROWDED_GROUP_ROWS
 from lapwing.sources.bronze import Bronze, loaded_tables
 from lapwing.sources.raw import RawTables
@@ -103,6 +104,23 @@ class Timing:
         sessions = self.sessions if needs_sessions else None
         return lap_facts(self.raw, sessions, columns, keep_orphans=everything)
 
+    def laps_with_session(self, columns: Sequence[str], details: Sequence[str]) -> DataFrame:
+        """`laps` joined as by `with_session`, but in tasks that do not grow with the data.
+
+        A join to sessions that are too many to broadcast would leave the laps in a fixed number of
+        tasks, which is too few for a next step that holds its rows in memory.
+        """
+        sessions = self.sessions
+        if can_broadcast(sessions.select(*SESSION, *details)):
+            return self.with_session(self.laps(*columns), *details)
+        if self.built and set(columns) <= set(MEASURES):
+            laps = self.built.read(gold_table("lap_times")).select(*LAP, *columns)
+            join = partial(with_session_by_car, keys=laps, sessions=sessions, details=details)
+            return Ordered.sized_for(CAR, ["lap_number"], laps).apply(laps, join)
+        return lap_facts(
+            self.raw, sessions, columns, keep_orphans=self.scope is None, session_details=details
+        )
+
     def season_stats(self, *lap_columns: str) -> DataFrame:
         """The season summary, or at least the figures that the named lap columns give."""
         if self.built and self.scope is None:

@@ -31,6 +31,11 @@ def is_small(table: DataFrame) -> bool:
     return _estimated_bytes(table) < SMALL_INPUT_BYTES.get(table.sparkSession)
 
 
+def can_broadcast(lookup: DataFrame) -> bool:
+    """Whether Spark, left to itself, would send `lookup` to the rows that are joined to it."""
+    return _estimated_bytes(lookup) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def crowded_groups(group: Sequence[str], *tables: DataFrame) -> Crowding:
     """Which groups have too many rows in `tables` for one task; see `group_sizes`."""
     return group_sizes(group, *tables).crowded
@@ -114,9 +119,8 @@ def hashed(lookup: DataFrame) -> DataFrame:
     its share of the rows. This way it holds only its share of the lookup, which cannot spill: use
     it for tables that are far smaller than the data and have few rows per key.
     """
-    broadcast_limit = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
     # The hint would rule out a broadcast too.
-    return lookup if _estimated_bytes(lookup) <= broadcast_limit else lookup.hint("shuffle_hash")
+    return lookup if can_broadcast(lookup) else lookup.hint("shuffle_hash")
 
 
 def with_group_totals(rows: DataFrame, group: Sequence[str], **totals: Column) -> DataFrame:

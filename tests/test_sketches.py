@@ -8,7 +8,10 @@ from lapwing.analysis.sketches import (
     approx_lap_quantiles,
     coverage_by_period,
 )
+from lapwing.models.timing import Timing
 from tests.support.compare import defined_rows, rows_of
+from tests.support.sessions import as_on_a_cluster
+from tests.support.sources import lap, session, write_source
 
 
 @pytest.fixture(params=["generated", "dirty"])
@@ -31,6 +34,30 @@ def test_quantiles_are_driven_times_of_nearly_the_right_rank(spark, source):
             assert sum(time <= quantile for time in times) >= (percent / 100 - 0.005) * count - 1
 
 
+def test_quantiles_count_each_lap_of_a_known_session_once_however_the_work_is_laid_out(
+    spark, tmp_path
+):
+    sessions = [session(1, year=2023), session(1), session(2, year=None, session_type=None)]
+    crowded_car = [lap(number, float(number)) for number in range(1, 98)] * 2
+    other_cars = [lap(1, float(car), driver_number=car) for car in (98, 99, 100)]
+    corrected = [lap(1, duration, session_key=2) for duration in (80.0, 70.0)]
+    left_out = [
+        lap(1, session_key=3),
+        lap(1, session_key=None),
+        lap(1, driver_number=None),
+        lap(None, session_key=2),
+        lap(2, 0.0, session_key=2),
+        lap(3, None, session_key=2),
+    ]
+    laps = crowded_car + other_cars + corrected + left_out
+    source = write_source(tmp_path, sessions=sessions, laps=laps)
+    untyped = (None, None, 1, "70.000", "70.000", "70.000", "70.000")
+    race = (2024, "Race", 100, "5.000", "50.000", "95.000", "99.000")
+    for layout in (spark, as_on_a_cluster(spark)):
+        assert rows_of(approx_lap_quantiles(layout, source)) == [untyped, race]
+        assert rows_of(approx_lap_quantiles(layout, Timing.of(layout, source).races())) == [race]
+
+
 def test_distinct_counts_are_close_and_come_from_the_stored_months(spark, source, warehouse):
     exact = defined_rows(source, "exact_distinct_coverage")
     estimates = rows_of(approx_distinct_coverage(spark, source, warehouse.root))

@@ -2,8 +2,11 @@
 
 import pytest
 
+from lapwing.analysis.sketches import approx_lap_quantiles
+from lapwing.models.timing import Timing
 from lapwing.registry import all_jobs
 from lapwing.settings import CROWDED_GROUP_ROWS
+from lapwing.sources.warehouse import gold_table
 from tests.support.compare import assert_matches_definition, plan_of
 from tests.support.load import races, recorded_stages
 from tests.support.sessions import session_with
@@ -71,3 +74,27 @@ def test_laps_reach_their_sketch_unsorted_if_sessions_are_too_many_to_broadcast(
     assert "Sort [_lookup_key" not in plan_of(result)
     assert "Broadcast" not in plan_of(result)
     assert [row.lap_count for row in result.collect()] == [4_000, 4_000]
+
+
+@pytest.mark.parametrize("is_built", [False, True], ids=["raw", "built"])
+def test_laps_move_once_and_are_sketched_in_small_tasks_if_sessions_are_many(
+    spark, source, warehouse, is_built
+):
+    if is_built:
+        derived = Timing.of(spark, source)
+        warehouse.replace(gold_table("sessions"), derived.sessions)
+        warehouse.replace(gold_table("lap_times"), derived.laps("lap_duration"))
+    settings = {
+        **MANY_SESSIONS,
+        "spark.lapwing.taskRows": TASK_ROWS,
+        CROWDED_GROUP_ROWS.name: TASK_ROWS,
+        "spark.sql.shuffle.partitions": 2,
+    }
+    session = session_with(spark, settings)
+    timing = Timing.of(session, source, warehouse.root if is_built else None)
+    with recorded_stages(spark) as stages:
+        counts = [row.lap_count for row in approx_lap_quantiles(session, timing).collect()]
+    assert counts == [4_000, 4_000]
+    largest = max(stage.rows_received / stage.tasks for stage in stages if stage.rows_received)
+    assert largest < 1.5 * TASK_ROWS
+    assert sum(stage.rows_sent for stage in stages) < 1.5 * sum(counts)
